@@ -21,9 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size of a file in bytes; None if the path is no file."""
     storage, location = _locate(spark, path)
-    return storage.exists(location) and storage.getFileStatus(location).isFile()
+    status = storage.getFileStatus(location) if storage.exists(location) else None
+    return status.getLen() if status is not None and status.isFile() else None
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

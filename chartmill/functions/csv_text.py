@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A cell is an optional quoted part followed by bare text. Possessive quantifiers keep matching linear.
-_CELL = r'(?:"((?:[^"]++|"")*+)"?+)?+((?:[^,\r\n]++|\r(?!\n))*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = r"\A﻿"
 _COMMENT_LINE = r"(?md)^#.*\n?"
@@ -20,15 +21,17 @@ def split_records(content: Column | str) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
-def split_cells(record: Column) -> Column:
-    """The cells of one record, with their quoting undone."""
-    terminated, pattern = F.concat(record, F.lit(",")), F.lit(f"{_CELL},")
-    unquoted = F.zip_with(
-        F.regexp_extract_all(terminated, pattern, 1),
-        F.regexp_extract_all(terminated, pattern, 2),
-        lambda quoted, bare: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), bare),
+def split_cells(record: Column | str) -> Column:
+    """The cells of one record, still quoted."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+
+
+def unquote(cell: Column) -> Column:
+    """The text that a cell stands for."""
+    inside = F.when(cell.like('"%"'), F.substr(cell, F.lit(2), F.length(cell) - 2)).otherwise(
+        F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
     )
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
 def column_index(header: Column | str, name: str) -> Column:

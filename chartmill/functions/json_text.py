@@ -11,6 +11,7 @@ WRITE_OPTIONS = {
 }
 # By default Spark accepts some text that is not JSON.
 READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
+_MARK_MISFITS = {"columnNameOfCorruptRecord": "misfit"}
 
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -26,8 +27,10 @@ def parse_whole(text: Column | str, data_type: str) -> Column:
     ``from_json`` stops after the first value and ignores the rest. Here the text is parsed as the first
     of two array elements: the second is reached only if nothing is cut off or left over.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", READ_OPTIONS)
-    return F.get(F.get(F.filter(F.array(pair), lambda values: F.array_size(values) == 2), 0), 0)
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"pair array<{data_type}>, misfit string", READ_OPTIONS | _MARK_MISFITS)
+    accepted = F.filter(F.array(parsed), lambda result: result["misfit"].isNull() & (F.array_size(result["pair"]) == 2))
+    return F.get(F.get(accepted, 0)["pair"], 0)
 
 
 def object_members(text: Column | str) -> Column:
@@ -68,24 +71,28 @@ def pad_dates_in_text(object_text: Column, name: str) -> Column:
     return F.regexp_replace(with_month, rf'({opening}(?:[^"\\-]++|\\.)*+-[0-9]++)"', '$1-01"')
 
 
-def member_types(text: Column | str) -> Column:
-    """``array<struct<field, json_type>>`` for the members of a JSON object; null if the text is no object."""
-    # Every string gets a leading marker, so that the first character of a value gives its type.
+def typed_members(text: Column | str) -> Column:
+    """The members of a JSON object as ``array<struct<field, mark>>``; ``json_type`` reads the marks."""
+    # Every string gets a leading 's', so that the first character of a value gives its type.
     marked = object_members(F.regexp_replace(text, _STRING, '"s$1"'))
-
-    def describe(entry: Column) -> Column:
-        first = F.substring(entry["value"], 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), json_type.alias("json_type"))
-
-    return F.transform(marked, describe)
+    return F.transform(
+        marked,
+        lambda entry: F.struct(
+            F.substr(entry["key"], F.lit(2)).alias("field"), F.substring(entry["value"], 1, 1).alias("mark")
+        ),
+    )
+
+
+def json_type(mark: Column) -> Column:
+    """The name of the JSON type that a mark from ``typed_members`` stands for."""
+    return (
+        F.when(mark.isNull(), "null")
+        .when(mark == "s", "string")
+        .when(mark == "{", "object")
+        .when(mark == "[", "array")
+        .when(mark.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def without_strings(text: Column | str) -> Column:

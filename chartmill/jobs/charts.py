@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.dates import year_month
 from chartmill.jobs.tables import CHART_TABLE, read_charts
+from chartmill.operators.cleaning import absent_from
 from chartmill.operators.joins import lookup
 from chartmill.plans.chart_history import distinct_lines
 from chartmill.plans.silver import chart_lines
@@ -51,9 +52,7 @@ def merge_chart_lines(warehouse: Warehouse, deliveries: DataFrame) -> Load:
     candidates = materialize(chart_lines(deliveries))
     delivered_charts = materialize(candidates.select(*CHART_IDENTITY).distinct())
     stored = lookup(read_charts(warehouse), delivered_charts, CHART_IDENTITY, "left_semi")
-    both = candidates.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
-    lines = both.groupBy(*candidates.columns).agg(F.expr("bool_or(is_stored) AS is_stored"))
-    load = warehouse.append(CHART_TABLE, lines.where("NOT is_stored").drop("is_stored"))
+    load = warehouse.append(CHART_TABLE, absent_from(candidates, stored))
     log.info("inserted %d new chart lines", load.row_count)
     return load
 

@@ -15,7 +15,15 @@ from chartmill.plans import extraction
 from chartmill.schemas import RESOURCES
 from chartmill.session import in_parallel, literal_rows, materialize
 from chartmill.sources import bronze
-from chartmill.sources.api_pages import FAN_OUTS, PROFILES, SEARCH_PAGE_CAP, SEARCHES, page_facts, page_ledger
+from chartmill.sources.api_pages import (
+    FAN_OUTS,
+    PROFILES,
+    SEARCH_PAGE_CAP,
+    SEARCHES,
+    open_pages,
+    page_facts,
+    page_ledger,
+)
 from chartmill.sources.staging import load_id_or_new
 from chartmill.sources.warehouse import Warehouse
 
@@ -51,7 +59,7 @@ class ResourceResult(NamedTuple):
 
 
 class Extraction:
-    """One run over saved responses. Their requests are judged once; each resource is then landed on its own.
+    """One run over saved responses. They are parsed and judged once; each resource is then landed on its own.
 
     ``read`` gives the tables of known ids by name; by default they are the warehouse's. With a
     ``load_id``, a restart lands nothing twice.
@@ -74,8 +82,9 @@ class Extraction:
         self.resources = tuple(dict.fromkeys(resources))
         self.load_id = load_id_or_new(load_id)
         self._read = read or functools.partial(read_table, warehouse)
-        self._pages = pages.where(F.col("resource").isin(*resources))
-        self._ledger = materialize(page_ledger(page_facts(self._pages, search_page_cap)))
+        chosen_pages = pages.where(F.col("resource").isin(*resources))
+        self._pages = materialize(open_pages(chosen_pages, search_page_cap), partition_by=["resource"])
+        self._ledger = materialize(page_ledger(page_facts(self._pages)))
         requests = self._ledger.select("resource", "request_id", "is_broken").distinct()
         counts = requests.groupBy("resource").agg(F.count("*"), F.count_if("is_broken")).collect()
         self._requests = dict.fromkeys(resources, (0, 0)) | {name: (total, broken) for name, total, broken in counts}

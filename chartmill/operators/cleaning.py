@@ -22,6 +22,16 @@ def union_sources(sources: Iterable[DataFrame | None]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, [source for source in sources if source is not None])
 
 
+def absent_from(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct candidates that equal no stored row, with nulls equal.
+
+    ``subtract`` would send all copies of a row to one task; here they are merged before the one shuffle.
+    """
+    both = candidates.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+    merged = both.groupBy(*candidates.columns).agg(F.bool_or("_stored").alias("_stored"))
+    return merged.where("NOT _stored").drop("_stored")
+
+
 def latest_by_key(rows: DataFrame, keys: Sequence[str], timestamp: str) -> DataFrame:
     """The newest whole row of each key, for a table or a stream.
 

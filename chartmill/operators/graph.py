@@ -1,11 +1,12 @@
 """Graph algorithms as joins and aggregations. Every pass is stored, so a lost executor costs one pass."""
 
+import functools
 import itertools
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.operators.cleaning import union_sources
 from chartmill.operators.joins import lookup
 from chartmill.session import counting, materialize, scratch_folder
 
@@ -13,26 +14,45 @@ from chartmill.session import counting, materialize, scratch_folder
 SMALL_GROUP = 32
 
 
-def step_distances(seeds: DataFrame, hops: Sequence[DataFrame]) -> DataFrame:
+def _routes(into: DataFrame, out_of: DataFrame, small_group: int) -> list[list[DataFrame]]:
+    """The ways to take one step, each a list of stored edge tables to follow in turn.
+
+    A middle node with few edges into it is replaced by direct edges, which mostly coincide and so leave
+    far less to scan at every step. Around a busy one that would be quadratic, so it stays.
+    """
+    busy = materialize(into.groupBy("via").count().where(F.col("count") > small_group).select("via"))
+    direct = lookup(lookup(into, busy, ["via"], "left_anti"), out_of, ["via"], "inner")
+    routes = [[direct.where("source <> target").select("source", "target").distinct()]]
+    if not busy.isEmpty():
+        entries, exits = (lookup(edges, busy, ["via"], "left_semi") for edges in (into, out_of))
+        routes.append([entries.withColumnRenamed("via", "target"), exits.withColumnRenamed("via", "source")])
+    return [[materialize(edges) for edges in route] for route in routes]
+
+
+def _follow(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    leaving = lookup(edges, nodes.selectExpr("node AS source"), ["source"], "left_semi")
+    return leaving.selectExpr("target AS node").distinct()
+
+
+def step_distances(seeds: DataFrame, into: DataFrame, out_of: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
     """Breadth-first search: ``node`` and its least number of ``steps`` from any ``node`` of ``seeds``.
 
-    One step follows an edge (``source``, ``target``) of each of the ``hops`` in turn. The hops are never
-    multiplied out, which would be quadratic around a busy node in the middle.
+    One step follows an edge ``into`` a middle node (``source``, ``via``) and then one ``out_of`` it
+    (``via``, ``target``). Each pass writes only the nodes that it has newly reached.
     """
     spark = seeds.sparkSession
     folder = scratch_folder(spark, "reached")
-    edges = [materialize(hop) for hop in hops]
+    routes = _routes(into, out_of, small_group)
     found = seeds.select("node").distinct()
+    schema = f"{found.schema.toDDL()}, steps bigint"
     for steps in itertools.count():
         counted, size = counting(found)
         frontier = materialize(counted, f"{folder}/steps={steps}")
-        reached = spark.read.schema(f"{frontier.schema.toDDL()}, steps bigint").parquet(folder)
+        reached = spark.read.schema(schema).parquet(folder)
         if size() == 0:
             return reached
-        for hop in edges:
-            leaving = lookup(hop, frontier.selectExpr("node AS source"), ["source"], "left_semi")
-            frontier = leaving.selectExpr("target AS node").distinct()
-        found = frontier.join(reached, "node", "left_anti")
+        ahead = union_sources(functools.reduce(_follow, route, frontier) for route in routes)
+        found = ahead.distinct().join(reached, "node", "left_anti")
 
 
 def _contract(edges: DataFrame) -> DataFrame:

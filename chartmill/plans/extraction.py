@@ -1,6 +1,6 @@
 """From saved responses to the JSON lines that are landed in bronze.
 
-Each function takes the saved pages and their ledger, and returns ``resource``, ``request_id``, ``page_no``,
+Each function takes the opened pages and their ledger, and returns ``resource``, ``request_id``, ``page_no``,
 ``item_no``, ``parent_id`` and the ``line`` to land. A line keeps every member that the service sent.
 """
 
@@ -18,10 +18,10 @@ def _of(rows: DataFrame, *resources: str) -> DataFrame:
     return rows.where(F.col("resource").isin(*resources))
 
 
-def _lines(pages: DataFrame, chosen: DataFrame, added_members: Sequence[str] = ()) -> DataFrame:
+def _lines(opened: DataFrame, chosen: DataFrame, added_members: Sequence[str] = ()) -> DataFrame:
     added = F.struct(*added_members, *lineage_stamps(F.col("fetched_at"), F.col("market")))
     return (
-        page_records(pages, chosen.select(*PAGE, "parent_id", *added_members))
+        page_records(opened, chosen.select(*PAGE, "parent_id", *added_members))
         .withColumn("record", json_text.pad_dates_in_text(F.col("record"), "release_date"))
         .withColumn("line", json_text.with_members(F.col("record"), json_text.to_json_text(added)))
         .select(*PAGE, "item_no", "parent_id", "line")
@@ -33,18 +33,18 @@ def of_known_parents(ledger: DataFrame, parents: DataFrame) -> DataFrame:
     return lookup(ledger, parents.selectExpr("id AS parent_id"), ["parent_id"], "left_semi")
 
 
-def search_records(pages: DataFrame, ledger: DataFrame, resources: Sequence[str] = SEARCHES) -> DataFrame:
+def search_records(opened: DataFrame, ledger: DataFrame, resources: Sequence[str] = SEARCHES) -> DataFrame:
     """The records that searches found. A broken search yields nothing, not even its earlier pages."""
-    return _lines(_of(pages, *resources), _of(ledger, *resources).where("is_read AND NOT is_broken"))
+    return _lines(_of(opened, *resources), _of(ledger, *resources).where("is_read AND NOT is_broken"))
 
 
-def artist_album_records(pages: DataFrame, ledger: DataFrame, artists: DataFrame) -> DataFrame:
+def artist_album_records(opened: DataFrame, ledger: DataFrame, artists: DataFrame) -> DataFrame:
     """The discographies of silver artists. Pages before a failure are kept."""
     chosen = of_known_parents(_of(ledger, "artist_albums").where("is_read"), artists)
-    return _lines(_of(pages, "artist_albums"), chosen)
+    return _lines(_of(opened, "artist_albums"), chosen)
 
 
-def album_track_records(pages: DataFrame, ledger: DataFrame, albums: DataFrame) -> DataFrame:
+def album_track_records(opened: DataFrame, ledger: DataFrame, albums: DataFrame) -> DataFrame:
     """The track lists of silver albums, with the album nested in each track as a search would give it."""
     parents = albums.selectExpr(
         "id AS parent_id",
@@ -52,11 +52,11 @@ def album_track_records(pages: DataFrame, ledger: DataFrame, albums: DataFrame)
                   array(struct(primary_artist_id AS id, primary_artist_name AS name)) AS artists) AS album""",
     )
     chosen = lookup(_of(ledger, "album_tracks").where("is_read"), parents, ["parent_id"], "inner")
-    return _lines(_of(pages, "album_tracks"), chosen, ["album"])
+    return _lines(_of(opened, "album_tracks"), chosen, ["album"])
 
 
-def artist_profile_records(pages: DataFrame, ledger: DataFrame, bronze_artists: DataFrame) -> DataFrame:
+def artist_profile_records(opened: DataFrame, ledger: DataFrame, bronze_artists: DataFrame) -> DataFrame:
     """The full profiles of artists seen in bronze. A lookup run with a broken batch yields nothing."""
-    lines = _lines(_of(pages, PROFILES), _of(ledger, PROFILES).where("is_read AND NOT is_broken"))
+    lines = _lines(_of(opened, PROFILES), _of(ledger, PROFILES).where("is_read AND NOT is_broken"))
     identified = lines.withColumn("id", F.from_json("line", "id string")["id"])
     return lookup(identified, bronze_artists.select("id").distinct(), ["id"], "left_semi").drop("id")

@@ -34,17 +34,15 @@ def _declared_fields(spark: SparkSession) -> DataFrame:
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per resource, top-level field and JSON type: how many lines had it, and from when to when.
 
-    A field that the service withdrew or renamed shows as a period that ends.
+    A field that the service withdrew or renamed shows as a period that ends. Lines come in few shapes, so
+    they are counted by shape before their members are listed.
     """
+    shapes = lines.groupBy("resource", "year", "month", "day", json_text.typed_members("line").alias("members")).count()
     last_of_each_name = """filter(members, (entry, index) ->
-        array_position(names_backwards, entry.field) = array_size(members) - index)"""
-    found = (
-        lines.select("resource", "year", "month", "day", json_text.member_types("line").alias("members"))
-        .withColumn("names_backwards", F.expr("reverse(members.field)"))
-        .selectExpr("resource", "year", "month", "day", f"inline({last_of_each_name})")
-    )
+        array_position(reverse(members.field), entry.field) = array_size(members) - index)"""
+    found = shapes.selectExpr("*", f"inline({last_of_each_name})").withColumn("json_type", json_text.json_type(F.col("mark")))
     upload = "if(year BETWEEN 1 AND 9999, try_cast(format_string('%04d-%d-%d', year, month, day) AS date), NULL)"
-    periods = found.groupBy(*found.columns).count().groupBy("resource", "field", "json_type").agg(
+    periods = found.groupBy("resource", "field", "json_type").agg(
         F.expr("sum(count) AS line_count"),
         F.expr(f"min({upload}) AS first_upload"),
         F.expr(f"max({upload}) AS last_upload"),

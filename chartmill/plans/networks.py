@@ -24,9 +24,9 @@ def crawl_depth(seeds: DataFrame, album_records: Sequence[DataFrame], track_reco
     One fan-out leads from an artist to the albums that credit them, and on to the artists of those
     albums' tracks.
     """
-    to_albums = credits(album_records, "id", "album_id").selectExpr("artist_id AS source", "album_id AS target")
-    to_artists = credits(track_records, "album.id", "album_id").selectExpr("album_id AS source", "artist_id AS target")
-    return graph.step_distances(seeds.selectExpr("id AS node"), [to_albums, to_artists]).toDF("artist_id", "rounds")
+    to_albums = credits(album_records, "id", "via").withColumnRenamed("artist_id", "source")
+    to_artists = credits(track_records, "album.id", "via").withColumnRenamed("artist_id", "target")
+    return graph.step_distances(seeds.selectExpr("id AS node"), to_albums, to_artists).toDF("artist_id", "rounds")
 
 
 def collaboration_groups(track_credits: DataFrame) -> DataFrame:

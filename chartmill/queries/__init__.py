@@ -28,6 +28,11 @@ def table(spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF) ->
     return derive_table(Snapshot(spark, data_dir), name, as_of)
 
 
+def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw text in the snapshot, for a query that parses it."""
+    return Snapshot(spark, data_dir).read_raw(name)
+
+
 def stored_table(spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF) -> DataFrame:
     """Compute a silver or gold table, store it in its layout and read it back."""
     warehouse = Warehouse.scratch(spark)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartmill.jobs.bronze_tables import open_bronze_tables
 from chartmill.operators.cleaning import pad_nested_dates, union_sources
 from chartmill.plans import landed_schemas
-from chartmill.queries import table
+from chartmill.queries import raw_table, table
 from chartmill.schemas import STAMP_COLUMNS, UPLOAD_COLUMNS
 from chartmill.sources.archive import archived_bronze_lines, restore_bronze_files
 from chartmill.sources.bronze import read_bronze, write_bronze
@@ -56,9 +56,9 @@ def read_bronze_files(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def infer_bronze_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested type of every field of every resource, as its landed files show it."""
-    return landed_schemas.inferred_fields(archived_bronze_lines(table(spark, data_dir, "landed_lines")))
+    return landed_schemas.inferred_fields(archived_bronze_lines(raw_table(spark, data_dir, "landed_lines")))
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the landed files held, and when."""
-    return landed_schemas.schema_drift(archived_bronze_lines(table(spark, data_dir, "landed_lines")))
+    return landed_schemas.schema_drift(archived_bronze_lines(raw_table(spark, data_dir, "landed_lines")))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.jobs.extract import CATALOG_RESOURCES, Extraction
-from chartmill.queries import AS_OF, table
+from chartmill.queries import AS_OF, raw_table, table
 from chartmill.schemas import RECORD_SCHEMAS, STAMP_COLUMNS
-from chartmill.sources.api_pages import PROFILES, SEARCHES, page_facts, page_ledger, request_outcomes
+from chartmill.sources.api_pages import PROFILES, SEARCHES, open_pages, page_facts, page_ledger, request_outcomes
 from chartmill.sources.warehouse import Warehouse
 
 _ORIGIN = ("request_id", "page_no", "item_no")
@@ -18,7 +18,8 @@ _ORIGIN = ("request_id", "page_no", "item_no")
 
 def _extraction(spark: SparkSession, data_dir: str, resources: Sequence[str], upload_date: date) -> Extraction:
     read = functools.cache(functools.partial(table, spark, data_dir))
-    return Extraction(Warehouse.scratch(spark), read("api_pages"), upload_date, resources, read=read)
+    pages = raw_table(spark, data_dir, "api_pages")
+    return Extraction(Warehouse.scratch(spark), pages, upload_date, resources, read=read)
 
 
 def _landed(spark: SparkSession, data_dir: str, resource: str, upload_date: date) -> DataFrame:
@@ -33,7 +34,7 @@ def _with_fields(lines: DataFrame, schema: str) -> DataFrame:
 
 def api_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each paged request ended, with the pages and records read until then."""
-    return request_outcomes(page_ledger(page_facts(table(spark, data_dir, "api_pages"))))
+    return request_outcomes(page_ledger(page_facts(open_pages(raw_table(spark, data_dir, "api_pages")))))
 
 
 def extract_search_records(spark: SparkSession, data_dir: str, upload_date: date = AS_OF) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartmill.jobs import flows, refresh
 from chartmill.jobs.tables import read_table
 from chartmill.plans.models import MODELS
-from chartmill.queries import AS_OF, delivery_folder, table
+from chartmill.queries import AS_OF, delivery_folder, raw_table
 from chartmill.sources.bronze import uploaded_before
 from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
@@ -43,13 +43,13 @@ def refresh_selected(
 
 def weekly_flow(spark: SparkSession, data_dir: str, as_of: date = AS_OF, check: bool = True) -> DataFrame:
     """Land the new responses and charts, then rebuild and check everything; one row per table."""
-    pages, folder = table(spark, data_dir, "api_pages"), delivery_folder(spark, data_dir)
+    pages, folder = raw_table(spark, data_dir, "api_pages"), delivery_folder(spark, data_dir)
     return flows.weekly_flow(_warehouse(spark, data_dir), pages, folder, as_of, check).summary
 
 
 def full_harvest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Land the responses with longer searches, then rebuild the catalog tables; one row per table."""
-    return flows.full_harvest(_warehouse(spark, data_dir), table(spark, data_dir, "api_pages"), as_of).summary
+    return flows.full_harvest(_warehouse(spark, data_dir), raw_table(spark, data_dir, "api_pages"), as_of).summary
 
 
 def weekly_chart_update(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

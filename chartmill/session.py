@@ -65,14 +65,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to a new folder in shared scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also shows the planner the true
     size of the rows, so a join broadcasts them only if they are under Spark's threshold.
     """
     folder = folder or scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -31,7 +31,7 @@ PAGE = (*REQUEST, "page_no")
 
 
 def _open_bodies(pages: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``is_object``, ``next`` and ``entries``, where entries that are no record are null."""
+    """Replace ``body`` by ``is_object``, ``next`` and ``entries``. Searches wrap the last two in an envelope."""
     kept = [column for column in pages.columns if column != "body"]
     wrapper = json_text.member("top", F.col("resource"))
     envelope = F.when(wrapper.isNull(), F.col("top")).otherwise(json_text.object_members(wrapper["value"]))
@@ -49,10 +49,11 @@ def _open_bodies(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_facts(pages: DataFrame, search_page_cap: int = SEARCH_PAGE_CAP) -> DataFrame:
-    """Reduce each saved page to its ``parent_id``, its ``records`` count and its ``ending``.
+def open_pages(pages: DataFrame, search_page_cap: int = SEARCH_PAGE_CAP) -> DataFrame:
+    """Parse each saved page into its ``entries``, its ``records`` count and its ``ending``.
 
-    ``ending`` is the outcome of the request if reading gets as far as this page, or null if it goes on.
+    ``entries`` has the JSON text of each record, and null for each entry that is none. ``ending`` is the
+    outcome of the request if reading gets as far as this page, or null if it goes on.
     """
     ending = (
         F.when(F.expr("status >= 400 OR NOT is_object"), "failed")
@@ -62,7 +63,14 @@ def page_facts(pages: DataFrame, search_page_cap: int = SEARCH_PAGE_CAP) -> Data
         .when(F.col("resource").isin(*SEARCHES) & (F.col("page_no") == search_page_cap - 1), "cap")
     )
     records = element_count(F.array_compact("entries"))
-    return _open_bodies(pages).select(*PAGE, "parent_id", ending.alias("ending"), records.alias("records"))
+    return _open_bodies(pages).select(
+        *PAGE, "parent_id", "fetched_at", "market", "entries", records.alias("records"), ending.alias("ending")
+    )
+
+
+def page_facts(opened: DataFrame) -> DataFrame:
+    """The few columns of the opened pages that decide how their requests end."""
+    return opened.select(*PAGE, "parent_id", "ending", "records")
 
 
 def _request_endings(facts: DataFrame) -> DataFrame:
@@ -110,14 +118,14 @@ def request_outcomes(ledger: DataFrame) -> DataFrame:
     )
 
 
-def page_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+def page_records(opened: DataFrame, chosen: DataFrame) -> DataFrame:
     """The records on the chosen pages as JSON text, each with its ``item_no`` among the page's entries.
 
     ``chosen`` has one row per page. Its further columns are passed on to the records.
     """
-    bodies = pages.select(*PAGE, "body", "fetched_at", "market").dropDuplicates(list(PAGE))
-    entries = _open_bodies(bodies.join(chosen, list(PAGE))).select(
-        *chosen.columns, "fetched_at", "market", F.posexplode_outer("entries").alias("item_no", "record")
+    distinct = opened.select(*PAGE, "entries", "fetched_at", "market").dropDuplicates(list(PAGE))
+    entries = distinct.join(chosen, list(PAGE)).select(
+        *chosen.columns, "fetched_at", "market", F.posexplode("entries").alias("item_no", "record")
     )
     return entries.where("record IS NOT NULL")
 

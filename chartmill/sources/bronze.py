@@ -118,13 +118,16 @@ def parse_lines(lines: DataFrame, resource: str, strict: bool = False) -> DataFr
 def read_bronze(warehouse: Warehouse, resource: str, strict: bool = False) -> DataFrame:
     """All rows of a resource: its history, and what has been landed since. Neither has to exist.
 
-    An invalid line shows as a row of nulls, which the silver models drop and the null checks report.
+    Spark's JSON source parses only the columns that a query needs. What it cannot read is null, so the
+    silver models drop a broken line and the null checks report it. In strict mode it fails the job.
     """
-    history = warehouse.read_history(f"bronze_{resource}")
-    if history is not None and not has_landed_files(warehouse, resource):
-        return history
-    landed = parse_lines(landed_lines(warehouse, resource), resource, strict)
-    return union_sources([history, landed.drop("invalid_line", "is_valid")])
+    table = f"bronze_{resource}"
+    history = warehouse.read_history(table)
+    if not has_landed_files(warehouse, resource):
+        return literal_rows(warehouse.spark, [], TABLE_SCHEMAS[table]) if history is None else history
+    reader = warehouse.spark.read.schema(TABLE_SCHEMAS[table]).options(**json_text.READ_OPTIONS)
+    landed = reader.json(bronze_folder(warehouse, resource), mode="FAILFAST" if strict else "PERMISSIVE")
+    return union_sources([history, landed])
 
 
 def register_landed_table(warehouse: Warehouse, resource: str) -> str:

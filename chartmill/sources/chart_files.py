@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chartmill import files
 from chartmill.functions import csv_text
 from chartmill.functions.dates import parse_partial_date
-from chartmill.session import literal_rows
+from chartmill.session import literal_rows, shuffle_partitions
 
 # The columns of a chart file, in their usual order.
 CSV_COLUMNS = (
@@ -46,7 +46,8 @@ def read_chart_folder(spark: SparkSession, folder: str, name_pattern: str = "*")
     """The files in a folder and its subfolders as deliveries. A missing folder has none."""
     if not files.exists(spark, str(folder)):
         return literal_rows(spark, [], "file_name string, arrived_at timestamp, content string")
-    return _as_deliveries(spark.read, str(folder), name_pattern)
+    # Spark gives a task only a few dozen files however small they are, and each task would write a file.
+    return _as_deliveries(spark.read, str(folder), name_pattern).coalesce(shuffle_partitions(spark))
 
 
 def stream_chart_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,9 +94,10 @@ def chart_records(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         classify_files(deliveries)
         .where("status = 'accepted'")
         .select(*passed_on, csv_text.split_records("content").alias("records"))
-        .withColumn("header", csv_text.split_cells(F.get("records", 0)))
+        .withColumn("header", F.transform(csv_text.split_cells(F.get("records", 0)), csv_text.unquote))
         .withColumn("positions", positions)
         .selectExpr(*passed_on, "positions", "explode(slice(records, 2, array_size(records))) AS record")
-        .withColumn("cells", csv_text.split_cells(F.col("record")))
+        .withColumn("cells", csv_text.split_cells("record"))
         .selectExpr(*passed_on, *cells)
+        .withColumns({name: csv_text.unquote(F.col(name)) for name in CSV_COLUMNS})
     )

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chartmill import files
 from chartmill.schemas import TABLE_SCHEMAS
 
+_SMALL_FILE_BYTES = 256 * 2**20
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -24,6 +26,16 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table))
 
+    def read_raw(self, table: str) -> DataFrame:
+        """A table of raw text that is about to be parsed.
+
+        Parsing costs far more than reading, and a small file may be one unsplittable row group. So such a
+        file is dealt out to all cores. Larger tables are parsed where they are read.
+        """
+        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        size = files.file_size(self.spark, self._path(table))
+        return rows.repartition(cores) if size is not None and size < _SMALL_FILE_BYTES else rows
+
     def bronze(self, resource: str) -> DataFrame:
         return self.read(f"bronze_{resource}")
 
@@ -34,4 +46,4 @@ class Snapshot:
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        return reader.parquet(f"{path[:-1]}[{path[-1]}]" if files.is_file(self.spark, path) else path)
+        return reader.parquet(path if files.file_size(self.spark, path) is None else f"{path[:-1]}[{path[-1]}]")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from chartmill.operators.joins import lookup
 from chartmill.plans import silver
-from chartmill.sources.api_pages import REQUEST, page_facts, page_ledger, request_outcomes
+from chartmill.sources.api_pages import REQUEST, open_pages, page_facts, page_ledger, request_outcomes
 from chartmill.sources.warehouse import Warehouse
 from chartmill.streaming.sinks import KeyedTable, catch_up, keep_current
 
@@ -23,7 +23,7 @@ def request_status(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     Each body is parsed once, into a few facts. They are kept in a table rather than in stream state,
     where a long request would be one huge value. Only requests with new pages are judged again.
     """
-    facts = page_facts(pages)
+    facts = page_facts(open_pages(pages))
     warehouse.create_if_absent(_PAGE_TABLE, facts)
 
     def judged(page_rows: DataFrame) -> DataFrame:

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import year_month
+from chartmill.operators.cleaning import absent_from
 from chartmill.plans.silver import chart_lines
 from chartmill.schemas import CHART_COLUMNS
 from chartmill.session import materialize
 from chartmill.sources.warehouse import Warehouse
-from chartmill.streaming.sinks import catch_up, keep_current
+from chartmill.streaming.sinks import KeyedTable, catch_up, keep_current
+
+_SEEN_LINES = "chart_lines_seen"
+_MONTHLY_TOTALS = "gold_monthly_totals"
 
 
 def ingest_chart_files(warehouse: Warehouse, deliveries: DataFrame, table: str = "chart_entries_streamed") -> DataFrame:
@@ -22,18 +26,40 @@ def ingest_chart_files(warehouse: Warehouse, deliveries: DataFrame, table: str =
     return warehouse.read(table)
 
 
+def _fingerprinted(lines: DataFrame) -> DataFrame:
+    """What the monthly totals need of each line, with a 128-bit hash of all its chart columns."""
+    # Hashing skips nulls, so each column comes with a flag for them.
+    parts = ", ".join(f"{column} IS NULL, {column}" for column in CHART_COLUMNS)
+    return lines.selectExpr("chart_date", "country", "streams", *(f"xxhash64({n}, {parts}) AS hash_{n}" for n in (1, 2)))
+
+
+def _totals_per_month(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("country", year_month("chart_date").alias("year_month")).agg(
+        F.expr("count(*) AS chart_rows"), F.expr("sum(streams) AS streams")
+    )
+
+
 def monthly_totals(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Keep the lines and streams per country and month current, counting a line that comes again once.
 
-    A repeat may come any time later, so every line has to be remembered. The state holds its SHA-256
-    digest, which is far smaller than the line and spreads evenly over the tasks.
+    A repeat may come any time later, so every line has to be remembered. As stream state that would have
+    to be loaded whole for every run. The fingerprints are kept in a table instead, of which a batch reads
+    only the dates and months that it touches.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*CHART_COLUMNS)), 256))
-    first_arrivals = lines.select(digest.alias("digest"), "country", "chart_date", "streams").dropDuplicates(["digest"])
-    totals = first_arrivals.groupBy("country", year_month("chart_date").alias("year_month")).agg(
-        F.expr("count(*) AS chart_rows"), F.expr("sum(streams) AS streams")
-    )
-    return keep_current(warehouse, "gold_monthly_totals", ["country", "year_month"], totals)
+    arriving = _fingerprinted(lines)
+    warehouse.create_if_absent(_SEEN_LINES, arriving)
+    totals = KeyedTable(warehouse, _MONTHLY_TOTALS, ["country", "year_month"], like=_totals_per_month(arriving))
+
+    def take_batch(batch: DataFrame, number: int) -> None:
+        dates = [day for (day,) in batch.select("chart_date").distinct().collect()]
+        seen = warehouse.read(_SEEN_LINES).where(F.col("chart_date").isin(dates))
+        warehouse.append(_SEEN_LINES, absent_from(batch, seen), f"batch-{number}")
+        months = {day.replace(day=1) for day in dates}
+        touched = (F.col("chart_date") >= min(months, default=None)) & F.trunc("chart_date", "month").isin(months)
+        totals.upsert(_totals_per_month(warehouse.read(_SEEN_LINES).where(touched)), number)
+
+    catch_up(warehouse, _MONTHLY_TOTALS, arriving, take_batch)
+    return totals.read()
 
 
 def track_totals(warehouse: Warehouse, lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -49,21 +51,21 @@ def at(day: int, hour: int = 0) -> datetime:
     return datetime(2026, 1, day, hour, tzinfo=UTC)
 
 
-def _arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
+def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[table]))
     return pa.Table.from_pylist([_DEFAULTS | dict(row) for row in rows], schema)
 
 
 def rows_of(spark: SparkSession, table: str, *rows: Mapping) -> DataFrame:
     """Rows of an input table. Columns that are never null have defaults, and the others are null."""
-    return spark.createDataFrame(_arrow_table(table, rows), TABLE_SCHEMAS[table])
+    return spark.createDataFrame(arrow_table(table, rows), TABLE_SCHEMAS[table])
 
 
 def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Add a file of rows to a table of the snapshot in a folder."""
     table_folder = folder / f"{table}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(table, rows), table_folder / f"{len(list(table_folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(table, rows), table_folder / f"{len(list(table_folder.iterdir()))}.parquet")
 
 
 def read_rows(folder: str, table: str) -> list[dict]:
@@ -136,3 +138,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
+
+
+class Stopped(BaseException):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Raise ``Stopped`` in place of the given call of a function or method."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stand_in(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stand_in):
+        yield
