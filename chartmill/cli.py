@@ -16,6 +16,7 @@ from chartmill.jobs.tables import CHART_TABLE
 from chartmill.operators.cleaning import union_sources
 from chartmill.schemas import RESOURCES, TABLE_SCHEMAS
 from chartmill.session import build_session, literal_rows
+from chartmill.sources.api_pages import SEARCH_PAGE_CAP
 from chartmill.sources.chart_files import stream_chart_folder
 from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
@@ -27,6 +28,7 @@ _OPTIONS = {
     "--pages": {"required": True, "help": "Parquet table of saved catalog responses"},
     "--charts": {"required": True, "help": "folder of chart CSV files"},
     "--resources": {"nargs": "+", "choices": RESOURCES, "default": CATALOG_RESOURCES, "help": "what to extract"},
+    "--max-pages": {"type": int, "default": SEARCH_PAGE_CAP, "help": "pages that a search may read"},
     "--only": {"nargs": "*", "default": (), "metavar": "PATTERN", "help": "parts of the table names to rebuild"},
     "--no-checks": {"dest": "check", "action": "store_false", "help": "skip the data-quality rules"},
     "--strict": {"action": "store_true", "help": "fail on the first invalid line"},
@@ -40,7 +42,8 @@ def _pages(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _extract(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
     """Land the records of saved catalog responses in bronze."""
-    return Extraction(warehouse, _pages(warehouse, args), args.as_of, args.resources, args.run_id).run()
+    pages = _pages(warehouse, args)
+    return Extraction(warehouse, pages, args.as_of, args.resources, args.run_id, args.max_pages).run()
 
 
 def _open_bronze(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
@@ -101,7 +104,7 @@ def _chart_update(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
 
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "extract": (_extract, ["--pages", "--resources", "--run-id"]),
+    "extract": (_extract, ["--pages", "--resources", "--max-pages", "--run-id"]),
     "open-bronze": (_open_bronze, ["--strict"]),
     "load-charts": (_load_charts, ["--charts", "--run-id"]),
     "load-new-charts": (_load_new_charts, ["--charts"]),

@@ -7,34 +7,36 @@ header is in another order. With these expressions each file can be bound by its
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A cell is an optional quoted part followed by bare text. Possessive quantifiers keep matching linear.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = r"\A﻿"
-_COMMENT_LINE = r"(?md)^#.*\n?"
+# A quote is special only at the start of a cell. Doubled quotes just make two quoted runs in a row.
+# Nothing here can backtrack, so matching is linear even for a quote that is never closed.
+_QUOTED = r'(?>"[^"]*"?)++'
+_RECORD = rf'(?>(?<![^,\n]){_QUOTED}|[^"\r\n]+|"|\r(?!\n))++'
+_CELL_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*)"
+_BYTE_ORDER_MARK_OR_COMMENT = r"(?md)\A﻿(?:#.*\n?)?|^#.*\n?"
 
 
-def split_records(content: Column | str) -> Column:
+def split_records(content: Column) -> Column:
     """The records of a CSV text, without byte-order mark, '#' lines and empty lines."""
-    text = F.regexp_replace(F.regexp_replace(content, _BYTE_ORDER_MARK, ""), _COMMENT_LINE, "")
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    needs_cleaning = content.startswith("﻿") | content.contains("#")
+    text = F.when(needs_cleaning, F.regexp_replace(content, _BYTE_ORDER_MARK_OR_COMMENT, "")).otherwise(content)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def split_cells(record: Column | str) -> Column:
-    """The cells of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+def _unquote(cell: Column) -> Column:
+    inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(cell.endswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+        .otherwise(F.regexp_replace(cell, r'\A"|"("?)', "$1"))
+    )
 
 
-def unquote(cell: Column) -> Column:
-    """The text that a cell stands for."""
-    inside = F.when(cell.like('"%"'), F.substr(cell, F.lit(2), F.length(cell) - 2)).otherwise(
-        F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    )
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+def split_cells(record: Column | str) -> Column:
+    """The cells of one record, with their quoting undone."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_AFTER_COMMA), 1), _unquote)
 
 
-def column_index(header: Column | str, name: str) -> Column:
+def column_index(header: Column | str, name: Column) -> Column:
     """The index, from 0, of the last header cell with this name; null if there is none."""
     from_end = F.nullif(F.array_position(F.reverse(header), name), F.lit(0))
     return (F.array_size(header) - from_end).cast("int")

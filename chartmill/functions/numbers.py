@@ -12,23 +12,17 @@ def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
 def round_ratio(numerator: Column, denominator: Column | int, digits: int, factor: int = 1) -> Column:
     """``factor * numerator / denominator`` to ``digits`` digits, with exact halves away from zero.
 
-    Both operands are integers, and the rounding is decided in integer arithmetic: as a double,
-    33900 / 60000 lies just below 0.565 and could go either way. Null if the denominator is 0.
+    Both operands are integers. As a double, 33900 / 60000 lies just below 0.565 and could go either way,
+    so the quotient is taken in integers with one digit to spare. Null if the denominator is 0.
     """
-    scale = factor * 10**digits
-    value = numerator.cast("bigint")
-    divisor = F.nullif(F.lit(denominator).cast("bigint"), F.lit(0))
-    half = F.abs(whole_quotient(divisor, 2))
-    nudge = F.when(value < 0, -half).otherwise(half)
-    largest_safe = 2**62 // scale
-    units = F.when(
-        value.between(-largest_safe, largest_safe), whole_quotient(value * scale + nudge, divisor)
-    ).otherwise(_wide_quotient(value.cast("decimal(20,0)") * scale + nudge, divisor))
-    return units / float(10**digits)
-
-
-def _wide_quotient(numerator: Column, denominator: Column) -> Column:
-    return ((numerator - numerator % denominator) / denominator).cast("double")
+    spare = 10 ** (digits + 1)
+    scale, value = factor * spare, numerator.cast("bigint")
+    divisor = F.when(denominator != 0, denominator) if isinstance(denominator, Column) else denominator
+    largest_safe = (2**63 - 1) // scale
+    truncated = F.when(value.between(-largest_safe, largest_safe), whole_quotient(value * scale, divisor)).otherwise(
+        whole_quotient(value.cast("decimal(19,0)") * scale, divisor)
+    )
+    return F.round(truncated, -1) / spare
 
 
 def percent(part: Column, whole: Column, digits: int | None = None) -> Column:

@@ -12,8 +12,9 @@ from chartmill.operators.cleaning import absent_from
 from chartmill.operators.joins import lookup
 from chartmill.plans.chart_history import distinct_lines
 from chartmill.plans.silver import chart_lines
+from chartmill.schemas import CHART_IDENTITY
 from chartmill.session import materialize
-from chartmill.sources.chart_files import CHART_IDENTITY, classify_files, read_chart_folder
+from chartmill.sources.chart_files import classify_files, read_chart_folder
 from chartmill.sources.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)

@@ -1,12 +1,12 @@
 """Bringing a stored table up to date from new rows, with the same result as rebuilding it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.jobs.tables import store_model
 from chartmill.operators.joins import lookup
 from chartmill.plans import streams
-from chartmill.plans.models import SILVER_MODELS
+from chartmill.plans.models import MODELS
 from chartmill.plans.silver import newest_versions
 from chartmill.session import counting, materialize
 from chartmill.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ def merge_silver(warehouse: Warehouse, table: str, batch: DataFrame) -> DataFram
     ``action`` per row: 'inserted', 'updated' or 'unchanged'. Updates move rows out of partitions all over
     the table, so it is switched over as a whole; a batch that changes nothing writes nothing.
     """
-    warehouse.create_if_absent(table, batch, SILVER_MODELS[table].partition_by)
+    warehouse.create_if_absent(table, batch, MODELS[table].partition_by)
     stored, batch = warehouse.read(table), materialize(batch)
     contested = stored.join(batch.select("id"), "id", "left_semi")
     versions = contested.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
@@ -49,16 +49,15 @@ def restate_track_streams(
     if earliest is None:
         return stored.limit(0)
 
-    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that the arrivals can change, and the others."""
-        marked = lookup(rows, starts, ["country"])
-        is_affected = (F.col("chart_date") >= earliest) & F.expr("since IS NOT NULL AND chart_date >= since")
-        return marked.where(is_affected).drop("since"), marked.where(~is_affected).drop("since")
+    def where(rows: DataFrame, condition: Column) -> DataFrame:
+        return lookup(rows, starts, ["country"]).where(condition).drop("since")
 
-    affected_lines, earlier_lines = split(charts)
-    outdated, kept = split(stored.where(F.col("year_month") >= earliest.isoformat()[:7]))
-    restated = streams.track_streams(affected_lines, catalog, earlier_lines)
-    months = warehouse.stage(_STREAMS_TABLE, load_id, restated.unionByName(kept))
-    changes = warehouse.stage(f"{_STREAMS_TABLE}_changes", load_id, split(months)[0].exceptAll(outdated))
+    is_affected = (F.col("chart_date") >= earliest) & F.expr("since IS NOT NULL AND chart_date >= since")
+    restated = streams.track_streams(where(charts, is_affected), catalog, where(charts, F.expr("chart_date < since")))
+    old_months = stored.where(F.col("year_month") >= earliest.isoformat()[:7])
+    new_months = restated.unionByName(where(old_months, ~is_affected))
+    months = warehouse.stage(_STREAMS_TABLE, load_id, new_months, MODELS[_STREAMS_TABLE].partition_by)
+    moved = where(months, is_affected).exceptAll(where(old_months, is_affected))
+    changes = warehouse.stage(f"{_STREAMS_TABLE}_changes", load_id, moved)
     warehouse.replace_partitions(_STREAMS_TABLE, months, load_id)
     return changes

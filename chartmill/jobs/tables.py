@@ -19,7 +19,8 @@ CHART_TABLE = "chart_entries"
 
 def read_charts(warehouse: Warehouse) -> DataFrame:
     """All chart lines: the history, and what has been loaded since. Neither has to exist."""
-    parts = [warehouse.read_history(CHART_TABLE), warehouse.read(CHART_TABLE) if warehouse.exists(CHART_TABLE) else None]
+    loaded = warehouse.read(CHART_TABLE) if warehouse.exists(CHART_TABLE) else None
+    parts = [warehouse.read_history(CHART_TABLE), loaded]
     present = [part.select(*CHART_COLUMNS) for part in parts if part is not None]
     return union_sources(present or [literal_rows(warehouse.spark, [], CHART_SCHEMA)])
 

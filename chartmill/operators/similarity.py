@@ -26,11 +26,13 @@ def _buckets(hashed: DataFrame, threshold: float) -> DataFrame:
 
 def _candidates(buckets: DataFrame) -> DataFrame:
     """The pairs of sets that share a bucket. A crowded bucket is cut into tiles for several tasks."""
-    tiles = buckets.groupBy("bucket").count().where("count > 1").selectExpr("bucket", f"ceil(count / {_TILE_SIZE}) AS tiles")
+    sizes = buckets.groupBy("bucket").count().where("count > 1")
+    tiles = sizes.selectExpr("bucket", f"ceil(count / {_TILE_SIZE}) AS tiles")
     shared = lookup(buckets, tiles, ["bucket"], "inner")
     in_one_tile = shared.selectExpr("set AS set_a", "bucket", "pmod(xxhash64(set), tiles) AS tile")
     in_every_tile = shared.selectExpr("set AS set_b", "bucket", "explode(sequence(0, tiles - 1)) AS tile")
-    return in_one_tile.join(in_every_tile, ["bucket", "tile"]).where("set_a < set_b").select("set_a", "set_b").distinct()
+    pairs = in_one_tile.join(in_every_tile, ["bucket", "tile"]).where("set_a < set_b")
+    return pairs.select("set_a", "set_b").distinct()
 
 
 def similar_sets(items: DataFrame, threshold: float) -> DataFrame:

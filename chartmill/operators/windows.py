@@ -7,13 +7,13 @@ one-row summary across the borders, which gives the same result with all tasks b
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartmill.functions.numbers import add_known, percent
 from chartmill.operators.joins import lookup
 from chartmill.operators.skew import hot_key_test, spread_in_order
-from chartmill.session import materialize
+from chartmill.session import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -28,8 +28,7 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     The rows are stored, so that all later steps see the same borders.
     """
     spread = spread_in_order(rows, [*keys, *_ascending(order)])
-    stored = materialize(spread.withColumn(SLICE, F.spark_partition_id()))
-    return stored.withColumn(SLICE, F.struct(F.struct(*keys).alias("group"), F.col(SLICE).alias("number")))
+    return materialize(spread.withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_hot_groups_sliced(
@@ -50,28 +49,34 @@ def with_hot_groups_sliced(
     return step(rows.where(~is_hot)).unionByName(step(sliced).drop(SLICE))
 
 
-def _ordered_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-    return Window.partitionBy(*([SLICE] if SLICE in rows.columns else keys)).orderBy(*_ascending(order))
+def _row_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, *([SLICE] if SLICE in rows.columns else [])).orderBy(*_ascending(order))
 
 
-def _slice_window():
-    return Window.partitionBy(f"{SLICE}.group").orderBy(f"{SLICE}.number")
+def _slice_window(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(SLICE)
 
 
-def _with_carry(rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
-    """Add ``_carry``, a window expression over the ``_summary`` of each slice of the row's group."""
-    carries = rows.groupBy(SLICE).agg(summary.alias("_summary")).select(SLICE, carry.alias("_carry"))
-    return rows.join(carries, SLICE).select(*rows.columns, "_carry")
+def _with_carry(rows: DataFrame, keys: Sequence[str], summary: Column, carry: Column) -> DataFrame:
+    """Give each slice a task, and add ``_carry``: a window expression over the group's slices' ``_summary``.
+
+    Only one group can cross each border, so fewer carries than slices are broadcast.
+    """
+    piece = F.struct(*keys, SLICE)
+    summaries = rows.groupBy(*keys, SLICE).agg(summary.alias("_summary"))
+    carries = summaries.select(piece.alias("_piece"), carry.alias("_carry")).where("_carry IS NOT NULL")
+    placed = rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+    return placed.withColumn("_piece", piece).join(F.broadcast(carries), "_piece", "left").drop("_piece")
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` within the group, row by row through this one (ascending, nulls last)."""
-    so_far = _ordered_window(rows, keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _row_window(rows, keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = F.sum(value).over(so_far)
     if SLICE not in rows.columns:
         return rows.withColumn(name, local)
-    earlier_slices = _slice_window().rowsBetween(Window.unboundedPreceding, -1)
-    carried = _with_carry(rows, F.sum(value), F.sum("_summary").over(earlier_slices)).withColumn(name, local)
+    earlier_slices = _slice_window(keys).rowsBetween(Window.unboundedPreceding, -1)
+    carried = _with_carry(rows, keys, F.sum(value), F.sum("_summary").over(earlier_slices)).withColumn(name, local)
     return carried.withColumn(name, add_known(F.col(name), F.col("_carry"))).drop("_carry")
 
 
@@ -83,10 +88,10 @@ def neighbour_value(
     ``order`` must be unique within a group, and neither it nor ``value`` may be null.
     """
     shift, at_border = (F.lead, F.min_by) if following else (F.lag, F.max_by)
-    local = shift(value).over(_ordered_window(rows, keys, [order]))
+    local = shift(value).over(_row_window(rows, keys, [order]))
     if SLICE not in rows.columns:
         return rows.withColumn(name, local)
-    carried = _with_carry(rows, at_border(value, order), shift("_summary").over(_slice_window()))
+    carried = _with_carry(rows, keys, at_border(value, order), shift("_summary").over(_slice_window(keys)))
     return carried.withColumn(name, F.coalesce(local, F.col("_carry"))).drop("_carry")
 
 

@@ -1,11 +1,11 @@
-"""Chart streams seen through the catalog: by artist, genre and release year, and what stays unmatched.
+"""Chart streams seen through the catalog: by artist, genre, label and release year, and what stays unmatched.
 
 Every plan sums the chart lines up per track first, so the joins never see single lines.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import year_month
@@ -13,6 +13,7 @@ from chartmill.functions.numbers import percent
 from chartmill.functions.text import clean_text
 from chartmill.operators.cleaning import require_fields, union_sources
 from chartmill.operators.joins import lookup
+from chartmill.operators.windows import group_totals, share_of_partition
 from chartmill.plans.silver import valid_records
 
 # Charts join the artists of a line with this text. Names may hold it too.
@@ -23,8 +24,8 @@ def _per_track(charts: DataFrame, *keys: str) -> DataFrame:
     return charts.groupBy("track_id", *keys).agg(F.expr("count(*) AS chart_rows"), F.expr("sum(streams) AS streams"))
 
 
-def _per_track_and_month(charts: DataFrame) -> DataFrame:
-    months = _per_track(charts.withColumn("month", F.trunc("chart_date", "month")), "country", "month")
+def _per_track_and_month(charts: DataFrame, *keys: str) -> DataFrame:
+    months = _per_track(charts.withColumn("month", F.trunc("chart_date", "month")), "country", "month", *keys)
     return months.withColumn("year_month", year_month("month"))
 
 
@@ -49,6 +50,10 @@ def catalog_coverage(charts: DataFrame, catalog: DataFrame) -> DataFrame:
     return coverage.withColumn("pct_artist_streams", percent(F.col("artist_streams"), F.col("streams")))
 
 
+def _part_count(names: str) -> Column:
+    return F.array_size(F.split(names, _NAME_SEPARATOR))
+
+
 def resolve_artist_names(charts: DataFrame, catalog: DataFrame, artists: DataFrame) -> DataFrame:
     """Find the main artist by name for the chart lines that get none through their track id.
 
@@ -61,9 +66,12 @@ def resolve_artist_names(charts: DataFrame, catalog: DataFrame, artists: DataFra
         .groupBy("artist_names")
         .agg(F.expr("sum(chart_rows) AS chart_rows"))
     )
-    leading_runs = unresolved.selectExpr(
-        "*", f"explode(sequence(1, array_size(split(artist_names, '{_NAME_SEPARATOR}')))) AS parts"
-    ).withColumn("spelling", F.expr(f"substring_index(lower(artist_names), '{_NAME_SEPARATOR}', parts)"))
+    most_parts = artists.select(F.max(_part_count("name"))).scalar()
+    leading_runs = (
+        unresolved.withColumn("parts", F.least(_part_count("artist_names"), most_parts))
+        .withColumn("parts", F.expr("explode(sequence(1, parts))"))
+        .withColumn("spelling", F.expr(f"substring_index(lower(artist_names), '{_NAME_SEPARATOR}', parts)"))
+    )
     spellings = artists.where("name <> ''").groupBy(F.lower("name").alias("spelling")).agg(
         F.expr("struct(count(*) AS candidates, min(id) AS id, min(name) AS name) AS found")
     )
@@ -82,7 +90,8 @@ def resolve_artist_names(charts: DataFrame, catalog: DataFrame, artists: DataFra
 def credited_artist_streams(charts: DataFrame, track_credits: DataFrame, artists: DataFrame) -> DataFrame:
     """The streams of every credited artist: each track's in full, and split evenly between its artists."""
     credit_counts = track_credits.groupBy("track_id").agg(F.expr("count(*) AS credit_count"))
-    tracks = _per_track(charts).selectExpr("track_id", "coalesce(streams, 0) AS streams").join(credit_counts, "track_id")
+    track_totals = _per_track(charts).selectExpr("track_id", "coalesce(streams, 0) AS streams")
+    tracks = track_totals.join(credit_counts, "track_id")
     totals = lookup(track_credits, tracks, ["track_id"], "inner").groupBy("artist_id").agg(
         F.expr("count(*) AS charted_tracks"),
         F.expr("sum(streams) AS streams"),
@@ -118,6 +127,17 @@ def genre_streams(charts: DataFrame, tracks: DataFrame, profiles: DataFrame) ->
     )
 
 
+def label_market_share(charts: DataFrame) -> DataFrame:
+    """Each record label's tracks, streams and share of the streams, per country and month."""
+    per_track = _per_track_and_month(charts.withColumn("label", F.expr("nullif(source, '')")), "label")
+    labels = per_track.groupBy("country", "year_month", "label").agg(
+        F.expr("count(*) AS charted_tracks"), F.expr("sum(streams) AS streams")
+    )
+    market_month = ["country", "year_month"]
+    totals = group_totals(charts.withColumn("year_month", year_month("chart_date")), market_month, "streams")
+    return share_of_partition(labels, market_month, "streams", "pct_monthly_streams", 2, totals)
+
+
 def streams_by_release_year(charts: DataFrame, tracks: DataFrame) -> DataFrame:
     """How each country's streams divide between release years, and how much of them is explicit."""
     releases = tracks.selectExpr("id AS track_id", "bigint(year(album_release_date)) AS release_year", "explicit")

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chartmill.functions.dates import utc_date
 from chartmill.operators.joins import lookup
-from chartmill.schemas import CHART_COLUMNS
+from chartmill.schemas import CHART_COLUMNS, CHART_IDENTITY
 from chartmill.session import materialize
 
 
@@ -19,6 +20,29 @@ def distinct_lines(charts: DataFrame) -> DataFrame:
     )
 
 
+def audit_charts(charts: DataFrame) -> DataFrame:
+    """One row per chart with what could distort its figures.
+
+    That is lines loaded again, lines without a rank or streams, ranks that are skipped or taken by
+    several different lines, and the days until the chart was first loaded.
+    """
+    ranks = distinct_lines(charts).groupBy(*CHART_IDENTITY, "rank").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("sum(copies - 1) AS repeats"),
+        F.expr("count_if(streams IS NULL) AS without_streams"),
+        F.expr("min(first_loaded_at) AS first_loaded_at"),
+    )
+    return ranks.groupBy(*CHART_IDENTITY).agg(
+        F.expr("sum(lines) AS distinct_lines"),
+        F.expr("sum(repeats) AS repeated_lines"),
+        F.expr("sum(if(rank >= 1, 0, lines)) AS lines_without_rank"),
+        F.expr("sum(without_streams) AS lines_without_streams"),
+        F.expr("greatest(max(rank), 0) - count_if(rank >= 1) AS skipped_ranks"),
+        F.expr("count_if(rank >= 1 AND lines > 1) AS shared_ranks"),
+        F.datediff(utc_date(F.min("first_loaded_at")), "chart_date").cast("bigint").alias("days_until_loaded"),
+    )
+
+
 def _weekly(charts: DataFrame) -> DataFrame:
     return charts.where("lower(chart_type) = 'weekly'")
 
@@ -70,7 +94,7 @@ def weekly_positions(charts: DataFrame, chart_measures: Sequence[Column] = ()) -
     return lookup(positions, materialize(calendar), ["country", "chart_date"])
 
 
-def track_timeline():
+def track_timeline() -> WindowSpec:
     """The window over one track's weekly positions in one country."""
     return Window.partitionBy("country", "track_id").orderBy("chart_no")
 
@@ -92,7 +116,8 @@ def chart_movers(charts: DataFrame) -> DataFrame:
     moves = compared.selectExpr(
         "country", "track_id", f"stack(2, {present}, {gone}) AS (chart_date, rank, last_rank, move)"
     )
-    return moves.where("chart_date IS NOT NULL").select("country", "chart_date", "track_id", "rank", "last_rank", "move")
+    dated = moves.where("chart_date IS NOT NULL")
+    return dated.select("country", "chart_date", "track_id", "rank", "last_rank", "move")
 
 
 def chart_runs(charts: DataFrame) -> DataFrame:

@@ -78,9 +78,9 @@ def album_trends(albums: DataFrame, as_of: date) -> DataFrame:
     """
     year, order = ["release_year"], ["release_month", *_RELEASED_BY]
     groups = windows.slice_in_order(monthly_album_groups(albums, as_of), year, order)
-    counted = windows.running_total(groups, year, order, "album_count", "cumulative_albums_in_year")
+    counted = windows.running_total(groups, year, order, "album_count", "cumulative_albums_in_year").drop(windows.SLICE)
     totals = windows.group_totals(groups, year, "album_count")
-    return windows.share_of_partition(counted.drop(windows.SLICE), year, "album_count", "pct_of_year_by_type", 2, totals)
+    return windows.share_of_partition(counted, year, "album_count", "pct_of_year_by_type", 2, totals)
 
 
 def _exactly_dated(albums: DataFrame) -> DataFrame:
@@ -114,6 +114,17 @@ def release_patterns(albums: DataFrame) -> DataFrame:
     return lookup(shared, cadence, ["primary_artist_id"])
 
 
+def release_weekdays(albums: DataFrame) -> DataFrame:
+    """Each weekday's share of a year's exactly dated releases.
+
+    ``release_patterns`` cannot tell how common Friday releases are, because the weekday is one of its keys.
+    """
+    days = _exactly_dated(albums).select(*calendar_parts("release_date", "release"))
+    counts = days.groupBy("release_year", "release_dow", "release_day_name").agg(F.expr("count(*) AS releases_count"))
+    year_total = F.sum("releases_count").over(Window.partitionBy("release_year"))
+    return counts.withColumn("pct_of_year", percent(F.col("releases_count"), year_total, 2))
+
+
 def sized_playlists(playlists: DataFrame) -> DataFrame:
     """The playlists of known size, with their ``size_bucket``."""
     return require_fields(playlists, ["track_count"]).withColumn("size_bucket", F.expr(size_bucket("track_count")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartmill.operators.cleaning import union_sources
 from chartmill.operators.joins import attach_rollups
 from chartmill.operators.ranking import batch_ids, top_k
+from chartmill.sources.api_pages import FAN_OUTS, REQUEST
 
 SEED_ARTISTS = 100
 SEED_ALBUMS = 200
@@ -30,6 +31,19 @@ def artist_id_batches(bronze_artists: DataFrame, size: int = IDS_PER_LOOKUP) ->
     return batch_ids(bronze_artists, "id", size)
 
 
+def requests_to_retry(ledger: DataFrame) -> DataFrame:
+    """The broken requests of a page ledger, with the page to fetch again and the saved records held back.
+
+    A fan-out has landed its pages before the break. A search or lookup has landed nothing.
+    """
+    has_landed = F.col("is_read") & F.col("resource").isin(*FAN_OUTS)
+    broken = ledger.where("is_broken").withColumnRenamed("pages_read", "retry_page")
+    return broken.groupBy(*REQUEST, "outcome", "retry_page").agg(
+        F.expr("min(parent_id) AS parent_id"),
+        F.sum(F.when(has_landed, 0).otherwise(F.col("records"))).alias("records_held_back"),
+    )
+
+
 def catalog_backlog(charts: DataFrame, tracks: DataFrame, albums: DataFrame, artists: DataFrame) -> DataFrame:
     """The tracks, albums and artists that other rows point to but the catalog lacks, with how many do.
 

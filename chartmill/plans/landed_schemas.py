@@ -40,7 +40,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     shapes = lines.groupBy("resource", "year", "month", "day", json_text.typed_members("line").alias("members")).count()
     last_of_each_name = """filter(members, (entry, index) ->
         array_position(reverse(members.field), entry.field) = array_size(members) - index)"""
-    found = shapes.selectExpr("*", f"inline({last_of_each_name})").withColumn("json_type", json_text.json_type(F.col("mark")))
+    members = shapes.selectExpr("*", f"inline({last_of_each_name})")
+    found = members.withColumn("json_type", json_text.json_type(F.col("mark")))
     upload = "if(year BETWEEN 1 AND 9999, try_cast(format_string('%04d-%d-%d', year, month, day) AS date), NULL)"
     periods = found.groupBy("resource", "field", "json_type").agg(
         F.expr("sum(count) AS line_count"),

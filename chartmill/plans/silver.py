@@ -52,6 +52,18 @@ def artists(records: DataFrame) -> DataFrame:
     )
 
 
+def artist_history(records: DataFrame) -> DataFrame:
+    """The periods in which an artist kept their name."""
+    return change_history(_versions([records]), "id", "extraction_timestamp", ["name"])
+
+
+def artist_profiles(records: DataFrame) -> DataFrame:
+    """One row per artist with a full profile. Genres are trimmed, lower-case, distinct and sorted."""
+    spellings = F.array_compact(F.transform("genres", lambda genre: F.lower(clean_text(genre))))
+    genres = F.sort_array(F.array_distinct(F.array_remove(spellings, "")))
+    return newest_versions(_versions([records], "popularity", "followers.total AS followers", genres.alias("genres")))
+
+
 def albums(searched: DataFrame, discographies: DataFrame | None = None) -> DataFrame:
     """One row per album, with a parsed release date and its first artist and image."""
     versions = _versions(

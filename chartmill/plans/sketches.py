@@ -26,9 +26,9 @@ def stream_quantiles(charts: DataFrame) -> DataFrame:
     """The approximate streams of a low, typical and top chart line, per country and chart frequency."""
     quantiles = F.percentile_approx("streams", list(_STREAM_QUANTILES.values()), QUANTILE_ACCURACY)
     groups = charts.where("streams IS NOT NULL").groupBy("country", F.lower("chart_type").alias("chart_type"))
-    return groups.agg(F.expr("count(*) AS chart_rows"), quantiles.alias("quantiles")).selectExpr(
-        "country", "chart_type", "chart_rows", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(_STREAM_QUANTILES))
-    )
+    summary = groups.agg(F.expr("count(*) AS chart_rows"), quantiles.alias("quantiles"))
+    named = {name: F.col("quantiles")[index] for index, name in enumerate(_STREAM_QUANTILES)}
+    return summary.withColumns(named).drop("quantiles")
 
 
 def monthly_track_sketches(charts: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def table(spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF) ->
 
 def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of raw text in the snapshot, for a query that parses it."""
-    return Snapshot(spark, data_dir).read_raw(name)
+    snapshot = Snapshot(spark, data_dir)
+    return snapshot.spread(name, snapshot.read(name))
 
 
 def stored_table(spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF) -> DataFrame:

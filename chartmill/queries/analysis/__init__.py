@@ -47,6 +47,11 @@ def genre_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.genre_streams(_charts(spark, data_dir), tracks, profiles)
 
 
+def label_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record label's share of a country's monthly streams."""
+    return attribution.label_market_share(_charts(spark, data_dir))
+
+
 def streams_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each country's streams divide between new releases and back catalog."""
     return attribution.streams_by_release_year(_charts(spark, data_dir), table(spark, data_dir, "silver_tracks"))

@@ -5,7 +5,8 @@ WITH listed AS (
     FROM (SELECT * FROM bronze_artist_enriched WHERE genres IS NOT NULL
           QUALIFY _extraction_timestamp = max(_extraction_timestamp) OVER (PARTITION BY id))
 ), artist_genres AS (
-    SELECT DISTINCT artist_id, lower(regexp_replace(spelling, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g')) AS genre
+    SELECT DISTINCT artist_id,
+           lower(regexp_replace(spelling, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g')) AS genre
     FROM listed WHERE genre <> ''
 )
 SELECT country, strftime(chart_date, '%Y-%m') AS year_month, genre, count(*) AS chart_rows,

@@ -49,7 +49,8 @@ def read_bronze_files(spark: SparkSession, data_dir: str, strict: bool = False)
             f"{field if field.split('.')[0] in rows.columns else 'bigint(NULL)'} AS {name}"
             for name, field in _SIZE_FIELDS.items()
         )
-        return rows.selectExpr(f"'{resource}' AS resource", *UPLOAD_COLUMNS, "is_valid", "id", "name", *sizes, *STAMP_COLUMNS)
+        origin = (f"'{resource}' AS resource", *UPLOAD_COLUMNS)
+        return rows.selectExpr(*origin, "is_valid", "id", "name", *sizes, *STAMP_COLUMNS)
 
     return union_sources(overview(resource, rows) for resource, rows in open_bronze_tables(warehouse, strict).items())
 

@@ -11,7 +11,7 @@ from chartmill.plans import networks, sketches
 from chartmill.queries import table
 from chartmill.sources.warehouse import Warehouse
 
-# The models learn from the charts up to this date, which leaves eight weeks to judge them on.
+# The models learn from the charts up to this date, and are measured on the weeks after it.
 TRAIN_UNTIL = date(2026, 3, 5)
 
 

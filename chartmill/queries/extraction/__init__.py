@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.jobs.extract import CATALOG_RESOURCES, Extraction
+from chartmill.plans import harvest
 from chartmill.queries import AS_OF, raw_table, table
 from chartmill.schemas import RECORD_SCHEMAS, STAMP_COLUMNS
 from chartmill.sources.api_pages import PROFILES, SEARCHES, open_pages, page_facts, page_ledger, request_outcomes
@@ -32,9 +33,18 @@ def _with_fields(lines: DataFrame, schema: str) -> DataFrame:
     return lines.withColumn("record", F.from_json("line", schema)).select(*lines.columns, "record.*")
 
 
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_ledger(page_facts(open_pages(raw_table(spark, data_dir, "api_pages"))))
+
+
 def api_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each paged request ended, with the pages and records read until then."""
-    return request_outcomes(page_ledger(page_facts(open_pages(raw_table(spark, data_dir, "api_pages")))))
+    return request_outcomes(_ledger(spark, data_dir))
+
+
+def requests_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broken requests, the page at which each must be resumed, and the saved records that wait for it."""
+    return harvest.requests_to_retry(_ledger(spark, data_dir))
 
 
 def extract_search_records(spark: SparkSession, data_dir: str, upload_date: date = AS_OF) -> DataFrame:

@@ -44,6 +44,11 @@ def release_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.release_cadence(table(spark, data_dir, "silver_albums"))
 
 
+def release_weekday_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weekday's share of the releases of each year."""
+    return gold.release_weekdays(table(spark, data_dir, "silver_albums"))
+
+
 def restate_track_streams(
     spark: SparkSession, data_dir: str, arrived_since: datetime = datetime(2026, 4, 20, tzinfo=UTC)
 ) -> DataFrame:

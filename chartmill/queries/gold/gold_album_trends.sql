@@ -9,7 +9,8 @@ FROM (
     SELECT year(release_date) AS release_year, month(release_date) AS release_month,
            strftime(release_date, '%Y-%m') AS year_month, album_type, primary_artist_id, primary_artist_name,
            count(*) AS album_count,
-           sign(sum(total_tracks)) * ((20::HUGEINT * abs(sum(total_tracks)) // nullif(count(total_tracks), 0) + 1) // 2) / 10
+           sign(sum(total_tracks))
+               * ((20::HUGEINT * abs(sum(total_tracks)) // nullif(count(total_tracks), 0) + 1) // 2) / 10
                AS avg_tracks_per_album,
            max(total_tracks) AS max_tracks, min(total_tracks) AS min_tracks,
            sum(count(*)) OVER (PARTITION BY release_year) AS year_total

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartmill.jobs.extract import CATALOG_RESOURCES
 from chartmill.jobs.refresh import run_checks
 from chartmill.operators.cleaning import union_sources
-from chartmill.plans import quality
+from chartmill.plans import chart_history, quality
 from chartmill.queries import table
 from chartmill.sources.warehouse import Warehouse
 
@@ -18,7 +18,8 @@ _BRONZE_TABLES = tuple(f"bronze_{resource}" for resource in CATALOG_RESOURCES)
 def _violations(
     spark: SparkSession, data_dir: str, names: Iterable[str], check: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    return union_sources(check(table(spark, data_dir, name)).selectExpr(f"'{name}' AS table_name", "*") for name in names)
+    found = {name: check(table(spark, data_dir, name)) for name in names}
+    return union_sources(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in found.items())
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,8 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
         return quality.check_accepted_values(albums, "album_type", quality.ALBUM_TYPES)
 
     return _violations(spark, data_dir, ["bronze_albums", "bronze_artist_albums", "silver_albums"], unknown_types)
+
+
+def audit_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loaded chart: repeated and incomplete lines, skipped and shared ranks, and how late it came."""
+    return chart_history.audit_charts(table(spark, data_dir, "chart_entries"))

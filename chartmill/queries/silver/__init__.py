@@ -17,6 +17,11 @@ def silver_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_table(spark, data_dir, "silver_artists")
 
 
+def silver_artist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest popularity, followers and cleaned genres of each artist."""
+    return silver.artist_profiles(table(spark, data_dir, "bronze_artist_enriched"))
+
+
 def silver_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest valid version of each album from searches and discographies."""
     return stored_table(spark, data_dir, "silver_albums")
@@ -50,3 +55,8 @@ def merge_silver_tracks(spark: SparkSession, data_dir: str, new_since: date = da
 def playlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each playlist, with the periods in which they were valid."""
     return silver.playlist_history(table(spark, data_dir, "bronze_playlists"))
+
+
+def artist_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that each artist has had, with the periods in which they were valid."""
+    return silver.artist_history(table(spark, data_dir, "bronze_artists"))

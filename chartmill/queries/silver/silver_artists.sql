@@ -1,6 +1,7 @@
 -- The newest named version of each artist, with its tallest image.
 SELECT * FROM (
-    SELECT id, regexp_replace(name, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS name, external_urls.web AS web_url,
+    SELECT id, regexp_replace(name, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS name,
+           external_urls.web AS web_url,
            (SELECT image.url FROM unnest(images) AS listed(image)
             ORDER BY image.height DESC NULLS LAST, image.url DESC NULLS LAST LIMIT 1) AS image_url,
            _extraction_date AS extraction_date, _extraction_timestamp AS extraction_timestamp

@@ -9,9 +9,14 @@ from chartmill.streaming.catalog import current_albums, request_status
 from chartmill.streaming.charts import ingest_chart_files, monthly_totals, track_totals
 
 
+def _raw_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    snapshot = Snapshot(spark, data_dir)
+    return snapshot.spread(name, snapshot.stream(name))
+
+
 def stream_chart_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest chart files as they arrive, each delivery exactly once."""
-    return ingest_chart_files(Warehouse.scratch(spark), Snapshot(spark, data_dir).stream("chart_files"))
+    return ingest_chart_files(Warehouse.scratch(spark), _raw_stream(spark, data_dir, "chart_files"))
 
 
 def stream_silver_albums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +28,7 @@ def stream_silver_albums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a running harvest: each request's outcome and record count so far."""
-    return request_status(Warehouse.scratch(spark), Snapshot(spark, data_dir).stream("api_pages"))
+    return request_status(Warehouse.scratch(spark), _raw_stream(spark, data_dir, "api_pages"))
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

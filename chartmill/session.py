@@ -31,6 +31,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            # A weekly run generates far more classes than the default of 100, and uses many twice.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

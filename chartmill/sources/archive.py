@@ -1,5 +1,7 @@
 """Raw files that a snapshot keeps as table rows, and putting them back into folders for a replay."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def restore_chart_folder(deliveries: DataFrame, folder: str) -> None:
     spark = deliveries.sparkSession
     if files.exists(spark, str(folder)):
         raise FileExistsError(folder)
-    target = files.qualified(spark, str(folder))
+    target = re.sub(r"^s3[an]:", "s3:", files.qualified(spark, str(folder)))
 
     def write_files(batches):
         from urllib.parse import quote

@@ -54,7 +54,7 @@ def land_lines(
     spark, load_id = warehouse.spark, staging.load_id_or_new(load_id)
     target = f"{bronze_folder(warehouse, resource)}/{upload_date:year=%Y/month=%m/day=%d}"
     parent = warehouse.staging_folder(f"landed_{resource}", load_id)
-    staged = staging.write_once(spark, parent, lines.select("line"), "text")
+    staged = staging.write_once(spark, parent, lines.select("line"), file_format="text")
     staging.hand_over(spark, staged, target, load_id, "ndjson")
     return staged.row_count
 

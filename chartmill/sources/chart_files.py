@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chartmill import files
 from chartmill.functions import csv_text
 from chartmill.functions.dates import parse_partial_date
+from chartmill.schemas import CHART_IDENTITY
 from chartmill.session import literal_rows, shuffle_partitions
 
 # The columns of a chart file, in their usual order.
@@ -26,7 +27,6 @@ CSV_COLUMNS = (
     "weeks_on_chart",
     "streams",
 )
-CHART_IDENTITY = ("chart_date", "country", "chart_type")
 
 # Chart file names: <kind>-<country>-<frequency>-<date>.csv, where the date may be a range <date>--<date>.
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -88,16 +88,15 @@ def chart_records(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Columns are bound by the header of each file. What a file or a row lacks is ''.
     """
     passed_on = [*keep, *CHART_IDENTITY]
-    positions = F.array(*(csv_text.column_index("header", column) for column in CSV_COLUMNS))
+    positions = F.transform(F.lit(list(CSV_COLUMNS)), lambda name: csv_text.column_index("header", name))
     cells = (f"coalesce(get(cells, positions[{index}]), '') AS {name}" for index, name in enumerate(CSV_COLUMNS))
     return (
         classify_files(deliveries)
         .where("status = 'accepted'")
-        .select(*passed_on, csv_text.split_records("content").alias("records"))
-        .withColumn("header", F.transform(csv_text.split_cells(F.get("records", 0)), csv_text.unquote))
+        .select(*passed_on, csv_text.split_records(F.col("content")).alias("records"))
+        .withColumn("header", csv_text.split_cells(F.get("records", 0)))
         .withColumn("positions", positions)
         .selectExpr(*passed_on, "positions", "explode(slice(records, 2, array_size(records))) AS record")
         .withColumn("cells", csv_text.split_cells("record"))
         .selectExpr(*passed_on, *cells)
-        .withColumns({name: csv_text.unquote(F.col(name)) for name in CSV_COLUMNS})
     )

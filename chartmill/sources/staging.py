@@ -7,14 +7,15 @@ Readers ignore folders without a receipt, so a stopped job leaves nothing half v
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartmill import files
-from chartmill.session import counting, in_parallel
+from chartmill.session import counting
 
 _RECEIPT = "_receipt.json"
 
@@ -90,18 +91,22 @@ def write_next(
     return _finish(spark, Written(folder, rows.schema.toNullable(), tuple(partition_by), row_count()))
 
 
-def write_once(spark: SparkSession, parent: str, rows: DataFrame, file_format: str = "parquet") -> Written:
+def write_once(
+    spark: SparkSession, parent: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> Written:
     """Write the rows under ``parent``, unless an earlier attempt has finished doing so."""
-    return last_written(spark, parent) or write_next(spark, parent, rows, file_format=file_format)
+    return last_written(spark, parent) or write_next(spark, parent, rows, partition_by, file_format)
 
 
-def hand_over(spark: SparkSession, staged: Written, target: str, load_id: str, extension: str) -> None:
-    """Move staged files into a folder as ``<load_id>.<part>.<extension>``. A repeat moves what is left."""
-    if staged.row_count == 0:
-        return
-    files.make_folder(spark, target)
+def move_data_files(spark: SparkSession, source: str, target: str, rename: Callable[[str], str] = str) -> None:
+    """Move the data files of one folder into another, one by one. A repeat moves what is left."""
+    if names := [name for name in files.child_names(spark, source) if name.startswith("part-")]:
+        files.make_folder(spark, target)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda name: files.move(spark, f"{source}/{name}", f"{target}/{rename(name)}"), names))
 
-    def move(name: str) -> None:
-        files.move(spark, f"{staged.folder}/{name}", f"{target}/{load_id}.{name.split('.')[0]}.{extension}")
 
-    in_parallel(spark, move, [name for name in files.child_names(spark, staged.folder) if name.startswith("part-")])
+def hand_over(spark: SparkSession, staged: Written, target: str, load_id: str, extension: str) -> None:
+    """Move staged files into a folder as ``<load_id>.<part>.<extension>``, unless they hold no rows."""
+    if staged.row_count:
+        move_data_files(spark, staged.folder, target, lambda name: f"{load_id}.{name.split('.')[0]}.{extension}")

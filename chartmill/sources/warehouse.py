@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartmill import files
 from chartmill.session import scratch_folder
@@ -105,28 +104,24 @@ class Warehouse:
         self._register(table, written)
         return written.row_count
 
-    def replace_partitions(self, table: str, rows: DataFrame, load_id: str, cleared: Sequence = ()) -> None:
-        """Replace the partitions that occur in ``rows`` or are named in ``cleared``; keep all others.
+    def replace_partitions(self, table: str, rows: DataFrame, load_id: str, cleared: Sequence[str] = ()) -> None:
+        """Replace the partitions that occur in ``rows`` or whose values are in ``cleared``; keep all others.
 
-        The rows are staged first, so they may be computed from the table, and a stopped load is completed
-        by running it again with the same id. A completed load is not applied twice.
+        The rows are staged first, so they may be computed from the table. Then the old files move out, to
+        beside the staged ones, and the new files move in. A load that is stopped on the way is completed by
+        running it again with the same id, and a completed one is not applied twice.
         """
-        applied = f"{self.staging_folder(table, load_id)}/_applied"
-        if files.exists(self.spark, applied):
-            return
-        current = self._current(table)
+        spark, current, parent = self.spark, self._current(table), self.staging_folder(table, load_id)
         (column,) = current.partition_by
-        staged = self.stage(table, load_id, rows).select(*current.schema.names)
-        is_cleared = F.col(column).isin(*cleared)
-        if cleared and staged.where(is_cleared).select(column).distinct().count() < len(set(cleared)):
-            # Overwriting cannot empty a partition, so the table is written anew.
-            others = self.read(table).where(~is_cleared).join(staged.select(column).distinct(), column, "left_anti")
-            self.replace(table, staged.unionByName(others), current.partition_by)
-        else:
-            writer = staged.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(current.folder, mode="overwrite", partitionBy=column)
-            self._register(table, current)
-        files.write_text(self.spark, applied, "")
+        staged = staging.write_once(spark, parent, rows, current.partition_by).folder
+        incoming = [name for name in files.child_names(spark, staged) if name.startswith(f"{column}=")]
+        if not files.exists(spark, f"{parent}/_moved_out"):
+            for partition in {*incoming, *(f"{column}={value}" for value in cleared)}:
+                staging.move_data_files(spark, f"{current.folder}/{partition}", f"{parent}/replaced/{partition}")
+            files.write_text(spark, f"{parent}/_moved_out", "")
+        for partition in incoming:
+            staging.move_data_files(spark, f"{staged}/{partition}", f"{current.folder}/{partition}")
+        self._register(table, current)
 
     def create_if_absent(self, table: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table with the columns of a DataFrame or stream."""
@@ -148,9 +143,13 @@ class Warehouse:
         self._register(table, current)
         return Load(current.read(self.spark, pathGlobFilter=f"{load_id}.*"), staged.row_count)
 
-    def stage(self, purpose: str, load_id: str, rows: DataFrame) -> DataFrame:
-        """Store intermediate rows once per load. A restart gets the rows of the first finished attempt."""
-        return staging.write_once(self.spark, self.staging_folder(purpose, load_id), rows).read(self.spark)
+    def stage(self, purpose: str, load_id: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store intermediate rows once per load. A restart gets the rows of the first finished attempt.
+
+        Rows staged under a table's name are the ones that this load then puts into the table.
+        """
+        parent = self.staging_folder(purpose, load_id)
+        return staging.write_once(self.spark, parent, rows, partition_by).read(self.spark)
 
     def register(self, table: str) -> str:
         """Make a stored table known to this session's catalog, and return its SQL name."""

@@ -30,7 +30,8 @@ def _fingerprinted(lines: DataFrame) -> DataFrame:
     """What the monthly totals need of each line, with a 128-bit hash of all its chart columns."""
     # Hashing skips nulls, so each column comes with a flag for them.
     parts = ", ".join(f"{column} IS NULL, {column}" for column in CHART_COLUMNS)
-    return lines.selectExpr("chart_date", "country", "streams", *(f"xxhash64({n}, {parts}) AS hash_{n}" for n in (1, 2)))
+    halves = (f"xxhash64({seed}, {parts}) AS hash_{seed}" for seed in (1, 2))
+    return lines.selectExpr("chart_date", "country", "streams", *halves)
 
 
 def _totals_per_month(lines: DataFrame) -> DataFrame:

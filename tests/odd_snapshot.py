@@ -64,7 +64,8 @@ class _Dice(random.Random):
 
     def stamped(self, record: dict) -> dict:
         moment = at(self.randint(1, 3), self.randrange(12))
-        return record | {"_extraction_timestamp": moment, "_extraction_date": moment.date(), "month": self.randint(1, 4)}
+        stamps = {"_extraction_timestamp": moment, "_extraction_date": moment.date()}
+        return record | stamps | {"month": self.randint(1, 4)}
 
     def chart_line(self) -> dict:
         country = self.choice(["GLOBAL", "GLOBAL", "GLOBAL", "FR", "FR", "BE", "fr"])
@@ -105,7 +106,8 @@ class _Dice(random.Random):
         header = self.sample(["rank", "uri", "track_name", "streams", "note"], self.randint(2, 5))
         cells = ["1", " 2 ", '"1,234"', "n/a", "", "x:t0", '"a ""b""\nc"']
         records = [",".join(self.choices(cells, k=self.randint(1, 6))) for _ in range(self.randrange(5))]
-        name = f"regional-fr-weekly-2026-0{self.randint(1, 4)}-{self.choice([12, 30])}.{self.choice(['csv'] * 5 + ['txt'])}"
+        day = f"2026-0{self.randint(1, 4)}-{self.choice([12, 30])}"
+        name = f"regional-fr-weekly-{day}.{self.choice(['csv'] * 5 + ['txt'])}"
         return {
             "file_id": file_id,
             "file_name": name,

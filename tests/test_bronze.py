@@ -107,7 +107,8 @@ def test_schema_drift_equals_counting_each_member(spark):
 
 
 def test_schema_drift_takes_the_last_of_a_name_and_ignores_impossible_dates(spark):
-    lines = archive(spark, ['{"id": 1, "ID": "{", "id": "2", "": -1e3}', '{"cut": 1'], "bronze/artists/year=2026/month=02/day=30")
+    folder = "bronze/artists/year=2026/month=02/day=30"
+    lines = archive(spark, ['{"id": 1, "ID": "{", "id": "2", "": -1e3}', '{"cut": 1'], folder)
     members = [("id", "string", True), ("ID", "string", False), ("", "number", False)]
     drift = landed_schemas.schema_drift(archived_bronze_lines(lines))
     assert_same_rows(drift, [("artists", field, kind, 1, None, None, declared) for field, kind, declared in members])

@@ -22,7 +22,7 @@ JANUARY, FEBRUARY = "regional-fr-weekly-2026-01-08.csv", "regional-fr-weekly-202
 
 def deliveries(spark, *files):
     """Deliveries from (file_id, file_name, content), arriving in the order of their ids."""
-    rows = ({"file_id": n, "file_name": name, "content": content, "arrived_at": at(1 + n)} for n, name, content in files)
+    rows = ({"file_id": n, "file_name": name, "content": text, "arrived_at": at(1 + n)} for n, name, text in files)
     return rows_of(spark, "chart_files", *rows)
 
 
@@ -40,7 +40,8 @@ def csv_files(draw):
     text = io.StringIO(newline="")
     text.write(draw(st.sampled_from(["", "﻿", '﻿# a "note\n', "\n"])))
     quoting, ending = draw(st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])), draw(st.sampled_from(["\n", "\r\n"]))
-    csv.writer(text, quoting=quoting, lineterminator=ending).writerows([header, *draw(st.lists(st.lists(cell, max_size=7)))])
+    records = draw(st.lists(st.lists(cell, max_size=7)))
+    csv.writer(text, quoting=quoting, lineterminator=ending).writerows([header, *records])
     return text.getvalue().removesuffix(draw(st.sampled_from(["", ending])))
 
 
@@ -79,7 +80,8 @@ def test_file_names_decide_what_is_a_chart(spark):
 
 def test_lines_are_trimmed_and_typed(spark):
     lines = chart_lines(deliveries(spark, (1, JANUARY, 'streams,uri,rank,source\n"1,234", a:b:c\xa0,n/a')))
-    assert_same_rows(lines, [(date(2026, 1, 8), "FR", "weekly", None, "a:b:c", "c", "", "", 1234, None, None, None, "")])
+    chart = (date(2026, 1, 8), "FR", "weekly")
+    assert_same_rows(lines, [(*chart, None, "a:b:c", "c", "", "", 1234, None, None, None, "")])
 
 
 def test_restored_folders_keep_repeated_and_awkward_names(spark, tmp_path):

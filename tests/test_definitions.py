@@ -3,8 +3,10 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 import chartmill.queries
 from chartmill.operators.skew import HOT_KEY_SETTING
@@ -22,25 +24,40 @@ QUERIES = {
 AS_IF_LARGE = {HOT_KEY_SETTING: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def run_selected(request, spark, folder):
+    """Run the queries of the selected tests side by side, as most of their time goes into planning."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+    def actual_and_expected(name):
+        return QUERIES[name](spark, folder).toArrow(), duck(folder).sql(definition(name)).to_arrow_table()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(actual_and_expected), name) for name in names}
+
+
 @pytest.fixture(scope="module")
-def odd_snapshot(tmp_path_factory):
+def sample_results(request, spark):
+    return run_selected(request, spark, data_dir("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     write_odd_snapshot(folder)
-    return str(folder)
+    with settings(spark, AS_IF_LARGE):
+        return run_selected(request, spark, str(folder))
 
 
-def assert_matches_definition(spark, name, folder):
-    expected = duck(folder).sql(definition(name)).to_arrow_table()
+def assert_agree(actual, expected):
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, name):
-    assert_matches_definition(spark, name, data_dir("sf0.01"))
+def test_on_the_sample_tables(sample_results, name):
+    assert_agree(*sample_results[name].result())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_and_skewed_rows(spark, odd_snapshot, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_definition(spark, name, odd_snapshot)
+def test_on_odd_and_skewed_rows(odd_results, name):
+    assert_agree(*odd_results[name].result())

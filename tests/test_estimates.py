@@ -56,8 +56,9 @@ def test_stream_quantiles_are_within_half_a_percent_of_their_rank(spark, large_s
 
 
 def test_distinct_track_estimates_are_within_five_percent(spark, large_sample):
-    query = f"SELECT country, year_month, chart_rows, unique_tracks FROM ({definition('streams_rollup')}) WHERE chart_type IS NULL"
-    expected = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=1)) for row in tuples(duck(large_sample).sql(query).fetchall())]
+    rollup = duck(large_sample).sql(definition("streams_rollup")).filter("chart_type IS NULL")
+    exact = tuples(rollup.select("country, year_month, chart_rows, unique_tracks").fetchall())
+    expected = [(*group, pytest.approx(tracks, rel=0.05, abs=1)) for *group, tracks in exact]
     assert tuples(estimates.approx_distinct_tracks(spark, large_sample)) == expected
 
 
@@ -83,7 +84,8 @@ def later_positions(folder, outcome, condition):
                                FROM ({definition("weekly_positions")}))
             SELECT now.country, now.track_id, now.chart_date, {outcome}
             FROM positions AS now
-            LEFT JOIN positions AS later ON later.country = now.country AND later.track_id = now.track_id AND {condition}
+            LEFT JOIN positions AS later
+              ON later.country = now.country AND later.track_id = now.track_id AND {condition}
             WHERE now.chart_date >= DATE '{TRAIN_UNTIL}'"""
     ).fetchall()
 
@@ -96,20 +98,23 @@ def test_the_forecast_beats_expecting_no_change(spark, sample):
     assert np.isfinite(rows.predicted_streams).all() and (rows.predicted_streams >= 0).all()
     judged = np.log1p(rows.query("streams > 0 and next_streams > 0")[["streams", "next_streams", "predicted_streams"]])
     assert len(judged) > 1000
-    assert (judged.predicted_streams - judged.next_streams).abs().mean() < (judged.streams - judged.next_streams).abs().mean()
+    errors = judged.sub(judged.next_streams, axis="index").abs().mean()
+    assert errors.predicted_streams < errors.streams
 
 
 def test_exit_probabilities_rank_well_and_are_calibrated(spark, sample):
     backtest = predict_exits(table(spark, sample, "chart_entries"), TRAIN_UNTIL)
     outcome = "now.rank, if(now.chart_no < now.charts, later.rank IS NULL, NULL)"
-    assert_same_rows(backtest.predictions.drop("exit_probability"), later_positions(sample, outcome, "later.chart_no = now.chart_no + 1"))
+    expected = later_positions(sample, outcome, "later.chart_no = now.chart_no + 1")
+    assert_same_rows(backtest.predictions.drop("exit_probability"), expected)
     scores = tuples(backtest.predictions, "exited", "exit_probability")
     assert all(0 <= score <= 1 for _, score in scores)
     exits, stays = (np.array([score for exited, score in scores if exited is outcome]) for outcome in (True, False))
     area = (np.sign(exits[:, None] - stays).mean() + 1) / 2
     mean, share = np.concatenate([exits, stays]).mean(), len(exits) / (len(exits) + len(stays))
     assert area >= 0.8 and abs(mean - share) < 0.03
-    assert backtest.quality == pytest.approx({"area_under_roc": area, "mean_probability": mean, "exit_share": share}, abs=1e-3)
+    measured = {"area_under_roc": area, "mean_probability": mean, "exit_share": share}
+    assert backtest.quality == pytest.approx(measured, abs=1e-3)
 
 
 @pytest.mark.parametrize("learn", [forecast_streams, predict_exits])
@@ -128,13 +133,16 @@ def test_without_history_the_models_fall_back_to_a_baseline(spark):
     later = TRAIN_UNTIL + timedelta(days=7)
     lines = ({"chart_date": later, "track_id": str(streams), "rank": 0, "streams": streams} for streams in (-5, 0, 70))
     charts = rows_of(spark, "chart_entries", *lines)
-    assert_same_rows(forecast_streams(charts, TRAIN_UNTIL).predictions.select("predicted_streams"), [(0.0,), (0.0,), (70.0,)])
+    forecasts = forecast_streams(charts, TRAIN_UNTIL).predictions
+    assert_same_rows(forecasts.select("predicted_streams"), [(0.0,), (0.0,), (70.0,)])
     assert tuples(predict_exits(charts, TRAIN_UNTIL).predictions, "exited", "exit_probability") == [(None, 0.5)] * 3
 
 
 def test_artist_segments_are_tight_and_each_artist_is_in_the_nearest(spark, large_sample):
-    features = "ln(1 + total_tracks), ln(1 + total_albums), explicit_track_count / total_tracks, coalesce(career_span_years, 0)"
-    artists = duck(large_sample).sql(f"SELECT artist_id, {features} FROM ({definition('gold_top_artists')}) WHERE total_tracks > 0").fetchall()
+    features = """ln(1 + total_tracks), ln(1 + total_albums), explicit_track_count / total_tracks,
+                  coalesce(career_span_years, 0)"""
+    active = duck(large_sample).sql(definition("gold_top_artists")).filter("total_tracks > 0")
+    artists = active.select(f"artist_id, {features}").fetchall()
     assigned = dict(estimates.cluster_artists(spark, large_sample).select("artist_id", "segment").collect())
     segments = np.array([assigned.pop(artist[0]) for artist in artists])
     assert not assigned and set(segments) == set(range(5))
@@ -148,6 +156,6 @@ def test_artist_segments_are_tight_and_each_artist_is_in_the_nearest(spark, larg
 
 @pytest.mark.parametrize(("track_counts", "sizes"), [([], []), ([3, 3, 0], [2]), ([1, 1, 9], [2, 1])])
 def test_few_kinds_of_artist_get_one_segment_each(spark, track_counts, sizes):
-    schema = "artist_id int, total_tracks bigint, total_albums bigint, explicit_track_count bigint, career_span_years bigint"
+    schema = "artist_id int, total_tracks int, total_albums int, explicit_track_count int, career_span_years int"
     artists = literal_rows(spark, [(n, count, 1, 0, None) for n, count in enumerate(track_counts)], schema)
     assert [profile.artists for profile in segment_artists(artists).profiles] == sizes

@@ -12,11 +12,16 @@ from chartmill.sources.bronze import bronze_folder
 from tests.support import assert_same_rows, local_path, rows_of
 
 UPLOAD_DATE = date(2025, 6, 5)
-STAMPS = {"_extraction_timestamp": "2026-04-27T23:59:59.999999+00:00", "_extraction_date": "2026-04-27", "_market": "FR"}
+STAMPS = {
+    "_extraction_timestamp": "2026-04-27T23:59:59.999999+00:00",
+    "_extraction_date": "2026-04-27",
+    "_market": "FR",
+}
 
 
 def page(request_id, page_no=0, items=({"id": "x"},), more=False, resource="tracks", **columns):
-    envelope = {"artists": items} if resource == "artist_enriched" else {"items": items, "next": "url" if more else None}
+    paged = {"items": items, "next": "url" if more else None}
+    envelope = {"artists": items} if resource == "artist_enriched" else paged
     body = json.dumps(envelope if "_" in resource else {resource: envelope})
     return {"resource": resource, "request_id": request_id, "page_no": page_no, "body": body} | columns
 
@@ -53,7 +58,8 @@ def test_the_first_rule_that_applies_ends_a_request(spark):
 
 def test_searches_land_whole_padded_records_and_nothing_of_a_broken_request(spark, warehouse):
     record = {"id": "t", "name": " Ça\n🎵", "album": {"release_date": "1996"}, "unheard_of": [{"release_date": "96-3"}]}
-    pages = rows_of(spark, "api_pages", page("good", items=[record]), page("bad", more=True), page("bad", 1, status=500))
+    broken = page("bad", more=True), page("bad", 1, status=500)
+    pages = rows_of(spark, "api_pages", page("good", items=[record]), *broken)
     expected = record | {"album": {"release_date": "1996-01-01"}, "unheard_of": [{"release_date": "96-3-01"}]} | STAMPS
 
     report = Extraction(warehouse, pages, UPLOAD_DATE, ["tracks", "albums"]).run()
@@ -73,8 +79,8 @@ def test_fan_outs_keep_pages_before_a_failure_and_nest_the_parent(spark, warehou
         for parent in ("b", "unknown")
         for number, status in enumerate([200, 503])
     ]
-    extraction = Extraction(warehouse, rows_of(spark, "api_pages", *pages), UPLOAD_DATE, ["album_tracks"], read=lambda _: albums)
-    report = extraction.run()
+    saved = rows_of(spark, "api_pages", *pages)
+    report = Extraction(warehouse, saved, UPLOAD_DATE, ["album_tracks"], read=lambda _: albums).run()
     parent = album | {"name": "LP", "release_date": "2001-01-01", "album_type": None}
     assert landed(warehouse, "album_tracks") == [{"id": "x", "album": parent} | STAMPS]
     assert_same_rows(report.summary, [("album_tracks", 2, 2, 1, 1, True)])
@@ -83,11 +89,13 @@ def test_fan_outs_keep_pages_before_a_failure_and_nest_the_parent(spark, warehou
 
 def test_profiles_are_all_or_nothing_and_get_a_table(spark, warehouse):
     known = rows_of(spark, "bronze_artists", {"id": "a"}, {"id": "a"}, {"id": None})
-    batch = page("run", items=[{"id": "a", "genres": ["pop"]}, {"id": "other"}, {"id": None}], resource="artist_enriched")
+    profiles = [{"id": "a", "genres": ["pop"]}, {"id": "other"}, {"id": None}]
+    batch = page("run", items=profiles, resource="artist_enriched")
 
     def enrich(*pages):
         rows = rows_of(spark, "api_pages", *pages)
-        return Extraction(warehouse, rows, UPLOAD_DATE, ["artist_enriched"], read=lambda _: known).land("artist_enriched")
+        extraction = Extraction(warehouse, rows, UPLOAD_DATE, ["artist_enriched"], read=lambda _: known)
+        return extraction.land("artist_enriched")
 
     assert not enrich(batch, batch | {"page_no": 1, "status": 500}).success
     assert not local_path(bronze_folder(warehouse, "artist_enriched")).exists()

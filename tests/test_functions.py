@@ -82,8 +82,10 @@ def test_calendar_fields(evaluate):
 
 def test_rounded_ratios_equal_exact_fractions(evaluate):
     dice = random.Random(0)
-    pairs = [(1, 16_000), (-1, 16_000), (1, -16_000), (2**63 - 1, 2**63 - 1), (-(2**63), 2**62), (5 * 10**14, 8 * 10**18)]
-    pairs += [(dice.randint(-(10**size), 10**size), dice.randint(1, 10**size)) for size in range(1, 19) for _ in range(30)]
+    pairs = [(1, 16_000), (-1, 16_000), (1, -16_000), (5 * 10**14, 8 * 10**18)]
+    pairs += [(2**63 - 1, 2**63 - 1), (-(2**63), 2**62)]
+    for limit in [10**size for size in range(1, 19)] * 30:
+        pairs.append((dice.randint(-limit, limit), dice.randint(1, limit)))
 
     def exact(part, whole):
         ratio = Fraction(100 * part, whole)
@@ -118,7 +120,8 @@ def test_bucket_borders(evaluate):
 
 def test_only_one_whole_json_object_has_members(evaluate):
     # Deliberately broken JSON, made up for the test.
-    broken = ['{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{}', '{"a":1}]', "{'a':1}", '{"a":NaN}', "[{}]", "null", ""]
+    broken = ['{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{}', '{"a":1}]', "{'a':1}", '{"a":NaN}']
+    broken += ["[{}]", "null", ""]
     cases = dict.fromkeys(broken) | {' {"a": 1, "a": [ 2 ]}\n': "[2]", '{"a": "x"}': "x"}
     check(evaluate, lambda value: json_text.member(json_text.object_members(value), "a")["value"], cases)
 

@@ -20,9 +20,8 @@ def test_components_of_a_long_shuffled_chain_a_cycle_and_a_loop(spark):
 def test_partner_counts_equal_listing_all_pairs(spark, small_group):
     dice = random.Random(0)
     groups = [set(dice.sample(range(90), size)) for size in [40, 30, 12, 5, *[4] * 10, *[2] * 20]] + [{99}]
-    partners = {
-        member: set().union(*(group for group in groups if member in group)) - {member} for member in set().union(*groups)
-    }
+    members = set().union(*groups)
+    partners = {member: set().union(*(group for group in groups if member in group)) - {member} for member in members}
     rows = [(number, member) for number, group in enumerate(groups) for member in group]
     counts = graph.partner_counts(literal_rows(spark, rows, "group int, member int"), small_group)
     assert_same_rows(counts, [(member, len(others)) for member, others in partners.items()])
@@ -50,7 +49,8 @@ def test_similar_sets_are_found_at_any_size(spark):
         "tiny copy": [-1, -2, -2],
         "tiny apart": [-1, -3],
     }
-    items = literal_rows(spark, [(name, item) for name, members in sets.items() for item in members], "set string, item int")
+    rows = [(name, item) for name, members in sets.items() for item in members]
+    items = literal_rows(spark, rows, "set string, item int")
     expected = [("large", "large shifted", pytest.approx(2 / 3, abs=0.04)), ("tiny", "tiny copy", 1.0)]
     assert tuples(similar_sets(items, 0.5)) == expected
 

@@ -21,7 +21,8 @@ def tracks(spark, *versions):
 
 
 def test_merging_keeps_the_version_that_a_rebuild_would(spark, warehouse):
-    store_model(warehouse, "silver_tracks", tracks(spark, ("moved", "x", 1), ("late", "x", 2), ("tie", "x", 2), ("same", "x", 2)))
+    stored = tracks(spark, ("moved", "x", 1), ("late", "x", 2), ("tie", "x", 2), ("same", "x", 2))
+    store_model(warehouse, "silver_tracks", stored)
     batch = tracks(spark, ("moved", "y", 3), ("late", "older", 1), ("tie", "a", 2), ("same", "x", 2), ("new", "z", 3))
     with stopping_at(staging, "_finish"), pytest.raises(Stopped):
         incremental.merge_silver(warehouse, "silver_tracks", batch)
@@ -69,7 +70,7 @@ def test_restating_equals_a_rebuild_and_leaves_earlier_months_alone(spark, wareh
 def test_restated_rows_are_the_difference_of_two_full_builds(spark):
     tables = duck(data_dir("sf0.01"))
     tables.execute(f"CREATE TABLE new AS {definition('gold_track_streams')}")
-    tables.execute("CREATE TABLE early AS SELECT * FROM chart_entries WHERE loaded_at < TIMESTAMPTZ '2026-04-20 00:00:00Z'")
+    tables.execute("CREATE TABLE early AS FROM chart_entries WHERE loaded_at < TIMESTAMPTZ '2026-04-20 00:00:00Z'")
     tables.execute("CREATE OR REPLACE VIEW chart_entries AS SELECT * FROM early")
     expected = tables.sql(f"SELECT * FROM new EXCEPT ALL ({definition('gold_track_streams')})").to_arrow_table()
     assert_same_rows(gold.restate_track_streams(spark, data_dir("sf0.01")).toArrow(), expected)

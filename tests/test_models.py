@@ -14,7 +14,8 @@ ANA = [{"id": "a", "name": "Ana"}]
 
 def albums_of(spark, *albums):
     defaults = {"name": "LP", "release_date_precision": "day", "artists": ANA}
-    return silver.albums(rows_of(spark, "bronze_albums", *(defaults | {"id": str(n)} | row for n, row in enumerate(albums))))
+    records = (defaults | {"id": str(number)} | album for number, album in enumerate(albums))
+    return silver.albums(rows_of(spark, "bronze_albums", *records))
 
 
 def test_a_newer_nameless_version_loses_to_an_older_named_one(spark):
@@ -60,7 +61,8 @@ def test_an_artist_without_releases_has_zero_counts_and_no_measures(spark):
 
 
 def test_album_trends_run_from_2000_to_the_end_of_the_given_year(spark):
-    albums = albums_of(spark, *({"release_date": day} for day in ["1999", "2000", "2000-02", "2000-02-09", "2010-12", "2011"]))
+    days = ["1999", "2000", "2000-02", "2000-02-09", "2010-12", "2011"]
+    albums = albums_of(spark, *({"release_date": day} for day in days))
     trends = gold.album_trends(albums, date(2010, 1, 1))
     assert tuples(trends, "year_month", "album_count", "cumulative_albums_in_year", "pct_of_year_by_type") == [
         ("2000-01", 1, 1, 33.33),
@@ -77,9 +79,9 @@ def test_cadence_needs_an_artist_and_two_exact_dates(spark):
         {"release_date": "2024-01-05", "artists": [{"id": "once", "name": "Bo"}]},
         {"release_date": "2024-01-05", "artists": []},
     )
-    columns = ["primary_artist_id", "release_day_name", "pct_friday", "avg_days_between_releases", "artist_total_releases"]
+    cadence = ["avg_days_between_releases", "artist_total_releases"]
     assert_same_rows(
-        gold.release_patterns(albums).select(*columns),
+        gold.release_patterns(albums).select("primary_artist_id", "release_day_name", "pct_friday", *cadence),
         [
             ("a", "Friday", 100.0, 13.0, 3),
             ("a", "Monday", 0.0, 13.0, 3),
@@ -92,7 +94,10 @@ def test_cadence_needs_an_artist_and_two_exact_dates(spark):
 
 def test_playlist_median_is_the_lower_one_and_a_nameless_top_owner_stays_nameless(spark):
     sizes = [("1", 1, "Ana"), ("2", 2, "Ana"), ("3", 9, None), ("4", 9, "Bo")]
-    records = ({"id": n, "name": "Mix", "items": {"total": size}, "owner": {"id": by, "display_name": by}} for n, size, by in sizes)
+    records = (
+        {"id": key, "name": "Mix", "items": {"total": size}, "owner": {"id": owner, "display_name": owner}}
+        for key, size, owner in sizes
+    )
     segments = gold.playlist_insights(silver.playlists(rows_of(spark, "bronze_playlists", *records)))
     assert tuples(VIEWS["view_playlist_insights"].over(segments)) == [
         ("micro (< 10)", None, None, 4, 5.3, 9, 1, 2, 2, None, 100.0, "Privée", "Solo")

@@ -83,7 +83,8 @@ def test_sliced_running_totals_equal_a_plain_loop(spark, many_slices):
 def test_history_of_a_hot_key_spans_slices_without_a_change(spark, many_slices):
     states = ["x"] * 150 + [None, None, "y", "x"] + ["x"] * 100 + ["z"]
     seen = [("hot", step, state) for step, state in enumerate(states)] + [("cold", 0, None), ("cold", 1, None)]
-    history = change_history(literal_rows(spark, seen * 2, "id string, step int, state string"), "id", "step", ["state"])
+    observations = literal_rows(spark, seen * 2, "id string, step int, state string")
+    history = change_history(observations, "id", "step", ["state"])
     periods = [(1, "x", 0, 150), (2, None, 150, 152), (3, "y", 152, 153), (4, "x", 153, 254), (5, "z", 254, None)]
     assert_same_rows(history, [("cold", 1, None, 0, None), *(("hot", *period) for period in periods)])
 

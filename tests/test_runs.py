@@ -55,7 +55,8 @@ class Expected:
             parents = {row["id"]: row for row in self.rows(parent_table).to_pylist()} if parent_table else {}
             records = []
             for row in read:
-                if row["resource"] == resource and (row["parent_id"] in parents if parent_table else not row["is_broken"]):
+                is_landed = row["parent_id"] in parents if parent_table else not row["is_broken"]
+                if row["resource"] == resource and is_landed:
                     record = json.loads(row["entry"], object_hook=padded) | {name: row[name] for name in STAMP_COLUMNS}
                     if resource == "album_tracks":
                         album = parents[row["parent_id"]]
@@ -91,7 +92,8 @@ def test_the_first_weekly_run_needs_no_history_and_waits_for_a_weekly_regional_c
     (tmp_path / "charts").mkdir()
     (tmp_path / "charts" / "viral-fr-daily-2026-04-23.csv").write_text("rank\n1\n")
     arguments = f"--warehouse {tmp_path}/new --namespace first_run --as-of {AS_OF} weekly --no-checks"
-    assert cli.main(f"{arguments} --pages {data_dir('sf0.001')}/api_pages.parquet --charts {tmp_path}/charts".split(), spark) == 0
+    inputs = f"--pages {data_dir('sf0.001')}/api_pages.parquet --charts {tmp_path}/charts"
+    assert cli.main(f"{arguments} {inputs}".split(), spark) == 0
     assert "gold_track_streams" in capsys.readouterr().out
     assert spark.table("first_run_gold.gold_track_streams").isEmpty()
     assert not spark.table("first_run_silver.silver_playlists").isEmpty()
@@ -100,7 +102,8 @@ def test_the_first_weekly_run_needs_no_history_and_waits_for_a_weekly_regional_c
 def test_full_harvest(spark):
     expected = Expected("sf0.01")
     expected.land_catalog(20)
-    assert_same_rows(runs.full_harvest(spark, data_dir("sf0.01")), expected.sizes(MODELS.keys() - {"gold_track_streams"}))
+    catalog_tables = MODELS.keys() - {"gold_track_streams"}
+    assert_same_rows(runs.full_harvest(spark, data_dir("sf0.01")), expected.sizes(catalog_tables))
 
 
 def test_failed_harvest_phases_are_only_warnings(spark, warehouse, monkeypatch):
@@ -129,7 +132,8 @@ def test_refresh_selected(spark):
 
 def test_a_failing_table_keeps_its_rows_and_later_ones_still_run(warehouse, monkeypatch):
     (rows,) = refresh.rebuild(warehouse, ["silver_playlists"], AS_OF).values()
-    monkeypatch.setitem(MODELS, "silver_playlists", dataclasses.replace(MODELS["silver_playlists"], plan=lambda _: 1 / 0))
+    failing = dataclasses.replace(MODELS["silver_playlists"], plan=lambda _: 1 / 0)
+    monkeypatch.setitem(MODELS, "silver_playlists", failing)
     report = refresh.refresh_selected(warehouse, AS_OF, ["playlist"])
     assert not report.succeeded
     assert tuples(report.summary.where("rebuilt"), "table_name") == [("gold_playlist_insights",)]

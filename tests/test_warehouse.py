@@ -3,7 +3,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from chartmill import files
-from chartmill.session import materialize
+from chartmill.session import literal_rows, materialize
 from chartmill.sources.warehouse import Warehouse
 from tests.support import Stopped, assert_same_rows, local_path, stopping_at
 
@@ -13,7 +13,8 @@ def test_replace_partitions_clusters_and_registers(spark, warehouse):
     assert warehouse.replace("silver_things", rows, ["part"], ["id"]) == 90
     assert warehouse.read("silver_things").dtypes == rows.dtypes
     assert_same_rows(spark.table(f"{warehouse.namespace}_silver.silver_things").select("part", "id"), rows)
-    stored = [pq.read_table(path)["id"].to_pylist() for path in local_path(warehouse.location("silver_things")).glob("part=*/*.parquet")]
+    folder = local_path(warehouse.location("silver_things"))
+    stored = [pq.read_table(path)["id"].to_pylist() for path in folder.glob("part=*/*.parquet")]
     assert len(stored) >= 3 and all(ids == sorted(ids) for ids in stored)
 
 
@@ -46,6 +47,23 @@ def test_a_stopped_append_is_completed_exactly_once(spark, warehouse, call):
     assert_same_rows(spark.table(warehouse.sql_name("things")), rows)
 
 
+@pytest.mark.parametrize("call", range(1, 7))
+def test_a_stopped_partition_swap_is_completed_exactly_once(spark, warehouse, call):
+    rows = literal_rows(spark, [(1, "kept"), (2, "doubled"), (3, "cleared")], "id bigint, part string").coalesce(1)
+    warehouse.replace("things", rows, ["part"])
+
+    def swap():
+        doubled = warehouse.read("things").where("part = 'doubled'")
+        new_rows = doubled.selectExpr("id * 2 AS id", "explode(array(part, 'new')) AS part")
+        warehouse.replace_partitions("things", new_rows, "load", cleared=["cleared"])
+
+    with stopping_at(files, "move", call), pytest.raises(Stopped):
+        swap()
+    for _ in range(2):
+        swap()
+        assert_same_rows(spark.table(warehouse.sql_name("things")), [(1, "kept"), (4, "doubled"), (4, "new")])
+
+
 def test_bad_appends_are_refused(spark, warehouse):
     warehouse.append("things", spark.range(1))
     with pytest.raises(ValueError, match="columns"):
