@@ -67,7 +67,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file that appears whole or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}"
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     storage, location = _locate(spark, draft)
     stream = storage.create(location, False)
     try:

@@ -20,7 +20,9 @@ from chartmill.sources.api_pages import SEARCHES
 from chartmill.sources.chart_files import read_chart_folder
 from chartmill.sources.warehouse import Warehouse
 
+# The pages that a search reads at most in the deep harvest.
 DEEP_SEARCH_PAGE_CAP = 20
+# The file names whose presence shows that the week's charts have been delivered.
 WEEKLY_CHART_FILES = "regional-*-weekly-*.csv"
 
 _STREAMS_TABLE = "gold_track_streams"

@@ -23,7 +23,8 @@ def _fit(examples: DataFrame) -> LinearScore:
     exits, stays = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if min(exits, stays) <= len(_FEATURES):
         return LinearScore(math.log((exits + 0.5) / (stays + 0.5)), {})
-    return LinearScore.fit(GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-2), examples)
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-2)
+    return LinearScore.fit(logistic, examples, _FEATURES)
 
 
 def _quality(predictions: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Row filters, source unions and keeping the newest version of a key."""
 
 import functools
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from chartmill.functions.dates import pad_partial_date
+from chartmill.session import literal_rows
 
 Rewrite = Callable[[Column], Column]
 
@@ -22,6 +23,17 @@ def union_sources(sources: Iterable[DataFrame | None]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, [source for source in sources if source is not None])
 
 
+def with_grand_total(cube: DataFrame, dimensions: Sequence[str], if_empty: Mapping[str, int | None]) -> DataFrame:
+    """Sum the measures of a cube per combination of dimensions, and make sure it has its all-null row.
+
+    Spark leaves that row out when there is no input. ``if_empty`` has each measure's value for that case.
+    """
+    schema = ", ".join(f"{name} bigint" for name in if_empty)
+    neutral = literal_rows(cube.sparkSession, [list(if_empty.values())], schema)
+    completed = cube.unionByName(neutral, allowMissingColumns=True)
+    return completed.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in if_empty))
+
+
 def absent_from(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct candidates that equal no stored row, with nulls equal.
 

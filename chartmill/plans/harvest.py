@@ -10,6 +10,7 @@ from chartmill.operators.joins import attach_rollups
 from chartmill.operators.ranking import batch_ids, top_k
 from chartmill.sources.api_pages import FAN_OUTS, REQUEST
 
+# How many parents each fan-out starts from, and how many ids the service takes in one profile lookup.
 SEED_ARTISTS = 100
 SEED_ALBUMS = 200
 IDS_PER_LOOKUP = 50

@@ -10,6 +10,7 @@ from chartmill.functions.labels import SIZE_BUCKETS
 from chartmill.operators.cleaning import require_fields, union_sources
 from chartmill.session import literal_rows
 
+# The album types that the catalog service documents.
 ALBUM_TYPES = ("album", "single", "compilation")
 CHECKS = ("not_null", "unique", "accepted_values")
 
@@ -32,6 +33,7 @@ def _keyed(table: str, key: str, *required: str) -> list[Rule]:
     return [Rule(table, key, "unique"), *(Rule(table, column, "not_null") for column in (key, *required))]
 
 
+# The 25 rules that every refresh is checked against.
 RULES = (
     *_keyed("silver_artists", "id", "name", "extraction_date", "extraction_timestamp"),
     *_keyed("silver_albums", "id", "name", "extraction_date"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import year_month
+from chartmill.operators.cleaning import with_grand_total
 from chartmill.plans.gold import SEGMENT, sized_playlists
 
 # A quantile's rank is off by about one part in this many at most.
@@ -42,7 +43,8 @@ def monthly_track_sketches(charts: DataFrame) -> DataFrame:
 
 def distinct_track_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct tracks per country and month and for their totals (null), by merging stored summaries."""
-    return sketches.cube("country", "year_month").agg(
+    estimates = sketches.cube("country", "year_month").agg(
         F.expr("sum(chart_rows) AS chart_rows"),
         F.expr("hll_sketch_estimate(hll_union_agg(track_sketch)) AS approx_tracks"),
     )
+    return with_grand_total(estimates, ["country", "year_month"], {"chart_rows": 0, "approx_tracks": 0})

@@ -12,11 +12,12 @@ from chartmill.functions.dates import year_month
 from chartmill.functions.labels import flag_label
 from chartmill.functions.numbers import to_units
 from chartmill.operators import ranking
-from chartmill.operators.cleaning import latest_snapshot
+from chartmill.operators.cleaning import latest_snapshot, with_grand_total
 from chartmill.operators.joins import lookup
 from chartmill.operators.windows import share_of_total
 from chartmill.plans.streams import prefer_catalog_name
 
+# The dashboard's rows per page, and its label for the folded slice of a pie.
 LEADERBOARD_PAGE_SIZE = 25
 REST_LABEL = "Autres"
 
@@ -160,11 +161,9 @@ def streams_rollup(lines: ChartLines) -> DataFrame:
     )
     charted = months.select(*dimensions, "track_id").distinct()
     tracks = charted.cube(*dimensions).agg(F.expr("count(DISTINCT track_id) AS unique_tracks"))
-    return (
-        lookup(totals, tracks, dimensions, match_nulls=True)
-        .withColumn("year_month", year_month("year_month"))
-        .select(*dimensions, "chart_rows", "streams", "unique_tracks", "chart_dates")
-    )
+    measures = {"chart_rows": 0, "streams": None, "unique_tracks": 0, "chart_dates": 0}
+    rollup = with_grand_total(totals.unionByName(tracks, allowMissingColumns=True), dimensions, measures)
+    return rollup.withColumn("year_month", year_month("year_month"))
 
 
 def weekly_top_tracks(lines: ChartLines, limit: int = 20) -> DataFrame:

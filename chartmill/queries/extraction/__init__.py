@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartmill.jobs.extract import CATALOG_RESOURCES, Extraction
 from chartmill.plans import harvest
@@ -23,14 +24,17 @@ def _extraction(spark: SparkSession, data_dir: str, resources: Sequence[str], up
     return Extraction(Warehouse.scratch(spark), pages, upload_date, resources, read=read)
 
 
-def _landed(spark: SparkSession, data_dir: str, resource: str, upload_date: date) -> DataFrame:
-    extraction = _extraction(spark, data_dir, [resource], upload_date)
-    extraction.land(resource)
-    return _with_fields(extraction.records(resource), RECORD_SCHEMAS[resource])
+def _with_fields(lines: DataFrame, resources: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Add the stamps and the named members of the landed lines as columns."""
+    declared = {field.name: field for resource in resources for field in StructType.fromDDL(RECORD_SCHEMAS[resource])}
+    schema = StructType([declared[name] for name in (*names, *STAMP_COLUMNS)])
+    return lines.withColumn("record", F.from_json("line", schema)).select(*lines.columns, "record.*")
 
 
-def _with_fields(lines: DataFrame, schema: str) -> DataFrame:
-    return lines.withColumn("record", F.from_json("line", schema)).select(*lines.columns, "record.*")
+def _landed(spark: SparkSession, data_dir: str, resource: str, upload_date: date, names: Sequence[str]) -> DataFrame:
+    extraction = _extraction(spark, data_dir, [resource], upload_date)
+    extraction.land(resource)
+    return _with_fields(extraction.records(resource), [resource], names)
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,23 +55,22 @@ def extract_search_records(spark: SparkSession, data_dir: str, upload_date: date
     """Land the albums, artists, tracks and playlists of all unbroken searches."""
     extraction = _extraction(spark, data_dir, SEARCHES, upload_date)
     extraction.land_all(SEARCHES)
-    schema = f"{RECORD_SCHEMAS['albums']}, album struct<release_date: string>"
     release_date = "if(resource = 'tracks', album.release_date, release_date) AS release_date"
-    records = _with_fields(extraction.search_records(), schema)
+    records = _with_fields(extraction.search_records(), SEARCHES, ["id", "name", "release_date", "album"])
     return records.selectExpr("resource", *_ORIGIN, "id", "name", release_date, *STAMP_COLUMNS)
 
 
 def extract_artist_albums(spark: SparkSession, data_dir: str, upload_date: date = AS_OF) -> DataFrame:
     """Land the discographies of the known artists."""
     album = ("id", "name", "album_type", "total_tracks", "release_date", "release_date_precision")
-    records = _landed(spark, data_dir, "artist_albums", upload_date)
+    records = _landed(spark, data_dir, "artist_albums", upload_date, album)
     return records.selectExpr(*_ORIGIN, "parent_id AS artist_id", *album, *STAMP_COLUMNS)
 
 
 def extract_album_tracks(spark: SparkSession, data_dir: str, upload_date: date = AS_OF) -> DataFrame:
     """Land the track lists of the known albums, each track with its album."""
     track = ("id", "name", "duration_ms", "explicit", "track_number", "disc_number")
-    return _landed(spark, data_dir, "album_tracks", upload_date).selectExpr(
+    return _landed(spark, data_dir, "album_tracks", upload_date, [*track, "album"]).selectExpr(
         *_ORIGIN,
         *track,
         "album.id AS album_id",
@@ -82,8 +85,9 @@ def extract_album_tracks(spark: SparkSession, data_dir: str, upload_date: date =
 
 def enrich_artists(spark: SparkSession, data_dir: str, upload_date: date = AS_OF) -> DataFrame:
     """Land the popularity, followers and genres of the bronze artists, all or nothing per lookup run."""
+    records = _landed(spark, data_dir, PROFILES, upload_date, ["id", "name", "popularity", "followers", "genres"])
     profile = ("id", "name", "popularity", "followers.total AS followers_total", "genres")
-    return _landed(spark, data_dir, PROFILES, upload_date).selectExpr(*_ORIGIN, *profile, *STAMP_COLUMNS)
+    return records.selectExpr(*_ORIGIN, *profile, *STAMP_COLUMNS)
 
 
 def ingest_summary(

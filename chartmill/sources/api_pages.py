@@ -23,6 +23,7 @@ SEARCHES = ("albums", "artists", "tracks", "playlists")
 FAN_OUTS = ("artist_albums", "album_tracks")
 PROFILES = "artist_enriched"
 
+# The pages that a search reads at most in a weekly run.
 SEARCH_PAGE_CAP = 10
 BROKEN_OUTCOMES = ("failed", "missing")
 

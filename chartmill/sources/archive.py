@@ -59,7 +59,8 @@ def restore_chart_folder(deliveries: DataFrame, folder: str) -> None:
         for batch in batches:
             for task, name, content in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 last_name, copy = name, copy + 1 if name == last_name else 0
-                subfolder = f"{root}/{task}-{copy}"
+                # One level per digit keeps the folders narrow, which Spark lists much faster.
+                subfolder = f"{root}/{task}" + "".join(f"/+{digit}" for digit in str(copy))
                 if subfolder not in subfolders:
                     storage.create_dir(subfolder)
                     subfolders.add(subfolder)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from chartmill import files
 from chartmill.session import counting
 
-_RECEIPT = "_receipt.json"
+_RECEIPT = ".receipt.json"
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def write_once(
     return last_written(spark, parent) or write_next(spark, parent, rows, partition_by, file_format)
 
 
-def move_data_files(spark: SparkSession, source: str, target: str, rename: Callable[[str], str] = str) -> None:
+def _move_data_files(spark: SparkSession, source: str, target: str, rename: Callable[[str], str] = str) -> None:
     """Move the data files of one folder into another, one by one. A repeat moves what is left."""
     if names := [name for name in files.child_names(spark, source) if name.startswith("part-")]:
         files.make_folder(spark, target)
@@ -109,4 +109,20 @@ def move_data_files(spark: SparkSession, source: str, target: str, rename: Calla
 def hand_over(spark: SparkSession, staged: Written, target: str, load_id: str, extension: str) -> None:
     """Move staged files into a folder as ``<load_id>.<part>.<extension>``, unless they hold no rows."""
     if staged.row_count:
-        move_data_files(spark, staged.folder, target, lambda name: f"{load_id}.{name.split('.')[0]}.{extension}")
+        _move_data_files(spark, staged.folder, target, lambda name: f"{load_id}.{name.split('.')[0]}.{extension}")
+
+
+def swap_partitions(spark: SparkSession, staged: Written, target: str, cleared: Sequence[str]) -> None:
+    """Put staged partitions in place of a table's, and empty those with the ``cleared`` values.
+
+    The old files are kept beside the staged folder. A repeat does what is left.
+    """
+    (column,) = staged.partition_by
+    replaced = f"{staged.folder}-replaced"
+    incoming = [name for name in files.child_names(spark, staged.folder) if name.startswith(f"{column}=")]
+    if not files.exists(spark, f"{replaced}/complete"):
+        for partition in {*incoming, *(f"{column}={value}" for value in cleared)}:
+            _move_data_files(spark, f"{target}/{partition}", f"{replaced}/{partition}")
+        files.write_text(spark, f"{replaced}/complete", "")
+    for partition in incoming:
+        _move_data_files(spark, f"{staged.folder}/{partition}", f"{target}/{partition}")

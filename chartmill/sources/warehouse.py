@@ -13,6 +13,7 @@ from chartmill.sources.snapshot import Snapshot
 
 # The layer of a table follows from the start of its name. All others, like the charts, are silver.
 _LAYERS = {"bronze": "bronze", "landed": "bronze", "gold": "gold", "view": "serving"}
+_SWAP_MARKER = "swapping-"
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,12 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _drop_scratch_databases(spark: SparkSession, namespace: str) -> None:
+    if SparkSession.getActiveSession() is not None:
+        for database in spark.catalog.listDatabases(f"{namespace}_*"):
+            spark.sql(f"DROP DATABASE {database.name} CASCADE")
+
+
 class Warehouse:
     """Tables under ``root``, visible to SQL as ``<namespace>_<layer>.<table>``.
 
@@ -35,9 +42,9 @@ class Warehouse:
     are read where they lie, together with the rows added here. One job at a time may write a table.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, namespace: str = "chartmill", history: Snapshot | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = "chartmill", history: Snapshot | None = None):
+        if history and not files.exists(spark, str(history.folder)):
+            raise FileNotFoundError(f"there is no snapshot at {history.folder}")
         self.spark = spark
         self.root = files.qualified(spark, str(root))
         self.namespace = namespace
@@ -45,8 +52,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, history: Snapshot | None = None) -> "Warehouse":
-        """A new, empty warehouse whose files last until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"chartmill_{uuid.uuid4().hex[:12]}", history)
+        """A new, empty warehouse that lasts until the application ends."""
+        namespace = f"chartmill_{uuid.uuid4().hex[:12]}"
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_scratch_databases, spark, namespace)
+        return cls(spark, scratch_folder(spark, "warehouse"), namespace, history)
 
     def _database(self, table: str) -> str:
         return f"{self.namespace}_{_LAYERS.get(table.split('_')[0], 'silver')}"
@@ -109,18 +119,16 @@ class Warehouse:
 
         The rows are staged first, so they may be computed from the table. Then the old files move out, to
         beside the staged ones, and the new files move in. A load that is stopped on the way is completed by
-        running it again with the same id, and a completed one is not applied twice.
+        running it again with the same id; until then other loads are refused. None is applied twice.
         """
         spark, current, parent = self.spark, self._current(table), self.staging_folder(table, load_id)
-        (column,) = current.partition_by
-        staged = staging.write_once(spark, parent, rows, current.partition_by).folder
-        incoming = [name for name in files.child_names(spark, staged) if name.startswith(f"{column}=")]
-        if not files.exists(spark, f"{parent}/_moved_out"):
-            for partition in {*incoming, *(f"{column}={value}" for value in cleared)}:
-                staging.move_data_files(spark, f"{current.folder}/{partition}", f"{parent}/replaced/{partition}")
-            files.write_text(spark, f"{parent}/_moved_out", "")
-        for partition in incoming:
-            staging.move_data_files(spark, f"{staged}/{partition}", f"{current.folder}/{partition}")
+        if not files.exists(spark, f"{parent}/done"):
+            staged = self._stage(table, load_id, rows, current.partition_by)
+            marker = f"{self._folder(table)}/{_SWAP_MARKER}{load_id}"
+            if not files.exists(spark, marker):
+                files.write_text(spark, marker, "")
+            staging.swap_partitions(spark, staged, current.folder, cleared)
+            files.move(spark, marker, f"{parent}/done")
         self._register(table, current)
 
     def create_if_absent(self, table: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -148,8 +156,13 @@ class Warehouse:
 
         Rows staged under a table's name are the ones that this load then puts into the table.
         """
-        parent = self.staging_folder(purpose, load_id)
-        return staging.write_once(self.spark, parent, rows, partition_by).read(self.spark)
+        return self._stage(purpose, load_id, rows, partition_by).read(self.spark)
+
+    def _stage(self, purpose: str, load_id: str, rows: DataFrame, partition_by: Sequence[str]) -> staging.Written:
+        for name in files.child_names(self.spark, self._folder(purpose)):
+            if name.startswith(_SWAP_MARKER) and (stopped := name.removeprefix(_SWAP_MARKER)) != load_id:
+                raise RuntimeError(f"load {stopped!r} of table {purpose} was stopped part-way; run it again first")
+        return staging.write_once(self.spark, self.staging_folder(purpose, load_id), rows, partition_by)
 
     def register(self, table: str) -> str:
         """Make a stored table known to this session's catalog, and return its SQL name."""

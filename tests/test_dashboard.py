@@ -64,3 +64,4 @@ def test_a_single_leaderboard_page_equals_that_part_of_the_whole(track_streams):
 def test_an_empty_selection_still_has_headline_figures(track_streams):
     nothing = ChartLines(track_streams).filtered(StreamFilter(countries=[]))
     assert tuples(stream_reports.stream_kpis(nothing)) == [(None, 0, 0, 0)]
+    assert tuples(stream_reports.streams_rollup(nothing)) == [(None, None, None, 0, None, 0, 0)]

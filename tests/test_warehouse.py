@@ -1,9 +1,12 @@
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from chartmill import files
 from chartmill.session import literal_rows, materialize
+from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
 from tests.support import Stopped, assert_same_rows, local_path, stopping_at
 
@@ -47,7 +50,7 @@ def test_a_stopped_append_is_completed_exactly_once(spark, warehouse, call):
     assert_same_rows(spark.table(warehouse.sql_name("things")), rows)
 
 
-@pytest.mark.parametrize("call", range(1, 7))
+@pytest.mark.parametrize("call", range(1, 8))
 def test_a_stopped_partition_swap_is_completed_exactly_once(spark, warehouse, call):
     rows = literal_rows(spark, [(1, "kept"), (2, "doubled"), (3, "cleared")], "id bigint, part string").coalesce(1)
     warehouse.replace("things", rows, ["part"])
@@ -59,6 +62,9 @@ def test_a_stopped_partition_swap_is_completed_exactly_once(spark, warehouse, ca
 
     with stopping_at(files, "move", call), pytest.raises(Stopped):
         swap()
+    if call > 2:
+        with pytest.raises(RuntimeError, match="'load' of table things was stopped"):
+            warehouse.replace_partitions("things", rows, "other")
     for _ in range(2):
         swap()
         assert_same_rows(spark.table(warehouse.sql_name("things")), [(1, "kept"), (4, "doubled"), (4, "new")])
@@ -80,6 +86,23 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
     assert spark.table(warehouse.sql_name("gold_theirs")).count() == 3
 
 
+def test_a_mistyped_history_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Warehouse.scratch(spark, Snapshot(spark, str(tmp_path / "missing")))
+
+
+def test_scratch_databases_are_dropped_from_a_lasting_catalog_at_exit(spark, warehouse):
+    lasting = {"spark.sql.catalogImplementation": "hive"}
+    with mock.patch.object(spark.conf, "get", lasting.get), mock.patch("atexit.register") as register:
+        scratch = Warehouse.scratch(spark)
+    for owner in (warehouse, scratch):
+        owner.replace("gold_things", spark.range(1))
+    clean_up, *arguments = register.call_args.args
+    clean_up(*arguments)
+    assert not spark.catalog.databaseExists(f"{scratch.namespace}_gold")
+    assert spark.table(warehouse.sql_name("gold_things")).count() == 1
+
+
 def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
