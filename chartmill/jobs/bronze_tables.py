@@ -1,8 +1,11 @@
 """Typed, columnar tables of the landed JSON, with the bad lines set aside."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartmill.schemas import RESOURCES
+from chartmill.functions.json_text import READ_OPTIONS
+from chartmill.plans.landed_schemas import inferred_fields, inferred_schema
+from chartmill.schemas import RESOURCES, UPLOAD_COLUMNS
 from chartmill.session import in_parallel
 from chartmill.sources.bronze import landed_lines, parse_lines
 from chartmill.sources.warehouse import Warehouse
@@ -30,3 +33,11 @@ def open_bronze_tables(warehouse: Warehouse, strict: bool = False) -> dict[str,
     )
     warehouse.create_view(REJECTED_LINES, " UNION ALL ".join(rejected), "Landed lines that do not fit their schema.")
     return tables
+
+
+def read_with_inferred_schema(warehouse: Warehouse, resource: str) -> DataFrame:
+    """The landed records of a resource with every field that they hold, declared or not."""
+    lines = landed_lines(warehouse, resource)
+    schema = inferred_schema(inferred_fields(lines.withColumn("resource", F.lit(resource))), resource)
+    records = lines.withColumn("record", F.from_json("line", schema, READ_OPTIONS))
+    return records.select("record.*", *UPLOAD_COLUMNS)

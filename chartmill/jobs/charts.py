@@ -37,7 +37,8 @@ def load_chart_folder(warehouse: Warehouse, folder: str, load_id: str | None = N
     Another run adds the same lines again, unless it has the same ``load_id``.
     """
     deliveries = read_chart_folder(warehouse.spark, folder)
-    load = warehouse.append(CHART_TABLE, chart_lines(deliveries), load_id)
+    # A task reads only a few dozen small files. Rebalancing keeps the table from inheriting their size.
+    load = warehouse.append(CHART_TABLE, chart_lines(deliveries).hint("rebalance"), load_id)
     skipped = classify_files(deliveries).where("status <> 'accepted'").select("file_name", "status")
     for status, count, example in skipped.groupBy("status").agg(F.count("*"), F.min("file_name")).collect():
         log.warning("skipped %d files as %s, such as %s", count, status, example)

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.cleaning import require_fields
-
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -16,14 +14,14 @@ def lookup(
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. That fails in the most common cases: a
     dimension that was just aggregated by the key, or a result that is aggregated by it next. Joining on
-    a packed copy of the key always meets both conditions. A small dimension is still broadcast when
-    Spark finds it under its threshold.
+    copies that the planner cannot trace back to the keys meets both conditions. A small dimension is still
+    broadcast when Spark finds it under its threshold.
     """
-    if not match_nulls:
-        dimension = require_fields(dimension, keys)
-    packed = F.struct(*keys)
-    keyed = dimension.withColumn("_key", packed).drop(*keys)
-    return facts.withColumn("_key", packed).join(keyed, "_key", how).drop("_key")
+    if match_nulls:
+        copies = {"_key": F.struct(*keys)}
+    else:
+        copies = {f"_key_{key}": F.greatest(key, key) for key in keys}
+    return facts.withColumns(copies).join(dimension.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
 
 
 def attach_rollups(dimension: DataFrame, rollups: Sequence[DataFrame], key: str) -> DataFrame:

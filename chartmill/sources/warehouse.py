@@ -1,5 +1,6 @@
 """The stored tables: Parquet folders under one root, registered in one catalog namespace per layer."""
 
+import atexit
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
-from chartmill.jobs.bronze_tables import REJECTED_LINES, open_bronze_tables
+from chartmill.jobs.bronze_tables import REJECTED_LINES, open_bronze_tables, read_with_inferred_schema
 from chartmill.plans import landed_schemas
 from chartmill.queries import bronze as queries
 from chartmill.schemas import RECORD_SCHEMAS, TABLE_SCHEMAS
@@ -114,15 +114,17 @@ def test_schema_drift_takes_the_last_of_a_name_and_ignores_impossible_dates(spar
     assert_same_rows(drift, [("artists", field, kind, 1, None, None, declared) for field, kind, declared in members])
 
 
-def test_the_inferred_schema_reads_every_object_without_loss(spark):
-    first = {"n": 1, "mixed": 1, "day": "2026-01-02", "nested": {"a b": [{"STRING": 1}], "none": None}, "empty": []}
-    second = {"n": 1.5, "mixed": "one", "at": "2026-01-02T03:04:05+00:00", "nested": {"flag": True}, "day": None}
-    lines = archived_bronze_lines(archive(spark, [json.dumps(first), json.dumps(second), "17", '{"cut": ']))
-    schema = landed_schemas.inferred_schema(landed_schemas.inferred_fields(lines), "artist_enriched")
-    assert schema == StructType.fromDDL(
-        "at timestamp, day date, empty array<string>, mixed string, n double, "
-        "nested struct<`a b`: array<struct<STRING: bigint>>, flag: boolean, none: string>"
+def test_the_inferred_schema_reads_every_object_without_loss(spark, warehouse):
+    first = {"n": 1, "mixed": 1, "since": "2026-01-02", "nested": {"a b": [{"STRING": 1}], "none": None}, "empty": []}
+    second = {"n": 1.5, "mixed": "one", "at": "2026-01-02T03:04:05+00:00", "nested": {"flag": True}, "since": None}
+    restore_bronze_files(warehouse, archive(spark, [json.dumps(first), json.dumps(second), "17", '{"cut": ']))
+    records = read_with_inferred_schema(warehouse, "artist_enriched").drop("year", "month", "day")
+    assert records.schema == StructType.fromDDL(
+        "at timestamp, empty array<string>, mixed string, n double, "
+        "nested struct<`a b`: array<struct<STRING: bigint>>, flag: boolean, none: string>, since date"
     )
+    values = records.where("n IS NOT NULL").select("n", "mixed", "since", "nested.flag")
+    assert_same_rows(values, [(1.0, "1", date(2026, 1, 2), None), (1.5, "one", None, True)])
 
 
 def test_inferred_types_of_the_sample_agree_with_the_declared_ones(spark):

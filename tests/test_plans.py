@@ -86,6 +86,6 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, NO_BROADCASTS | scaled_down):
-        plain, packed = facts.join(dimension, "key", "left"), lookup(facts, dimension, ["key"])
+        plain, copied = facts.join(dimension, "key", "left"), lookup(facts, dimension, ["key"])
         assert "skew=true" not in final_plan(plain.groupBy("key").max("value", "count"))
-        assert "skew=true" in final_plan(packed.groupBy("key").max("value", "count"))
+        assert "skew=true" in final_plan(copied.groupBy("key").max("value", "count"))
