@@ -1,6 +1,7 @@
 """The command line. It prints the job's summary, and exits with 1 if the job counts as failed."""
 
 import argparse
+import functools
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -12,15 +13,17 @@ from chartmill.jobs.bronze_tables import open_bronze_tables
 from chartmill.jobs.charts import load_chart_folder
 from chartmill.jobs.extract import CATALOG_RESOURCES, Extraction
 from chartmill.jobs.report import RunReport
-from chartmill.jobs.tables import CHART_TABLE
+from chartmill.jobs.tables import CHART_TABLE, count_rows, stream_table
 from chartmill.operators.cleaning import union_sources
+from chartmill.plans.streams import track_catalog
 from chartmill.schemas import RESOURCES, TABLE_SCHEMAS
 from chartmill.session import build_session, literal_rows
 from chartmill.sources.api_pages import SEARCH_PAGE_CAP
 from chartmill.sources.chart_files import stream_chart_folder
 from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
-from chartmill.streaming.charts import ingest_chart_files
+from chartmill.streaming.catalog import current_albums
+from chartmill.streaming.charts import ingest_chart_files, monthly_totals, track_totals
 
 Command = Callable[[Warehouse, argparse.Namespace], RunReport]
 
@@ -68,6 +71,18 @@ def _load_new_charts(warehouse: Warehouse, args: argparse.Namespace) -> RunRepor
     return RunReport(charts.selectExpr("count(*) AS stored_rows"))
 
 
+def _catch_up(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
+    """Update the live album table and the running totals from what has been landed and loaded since."""
+    stream = functools.partial(stream_table, warehouse)
+    catalog = track_catalog(warehouse.read("silver_tracks"), warehouse.read("silver_artists"))
+    tables = {
+        "albums": current_albums(warehouse, stream("bronze_albums"), stream("bronze_artist_albums")),
+        "monthly totals": monthly_totals(warehouse, stream(CHART_TABLE)),
+        "track totals": track_totals(warehouse, stream(CHART_TABLE), catalog),
+    }
+    return RunReport(literal_rows(warehouse.spark, count_rows(tables).items(), "live_table string, row_count bigint"))
+
+
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
     """Rebuild all silver and gold tables, and check them."""
     return refresh.refresh_all(warehouse, args.as_of, args.check)
@@ -108,6 +123,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "open-bronze": (_open_bronze, ["--strict"]),
     "load-charts": (_load_charts, ["--charts", "--run-id"]),
     "load-new-charts": (_load_new_charts, ["--charts"]),
+    "catch-up": (_catch_up, []),
     "refresh": (_refresh, ["--no-checks"]),
     "rebuild": (_rebuild, ["--only"]),
     "check": (_check, []),

@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _locate(spark: SparkSession, path: str):
@@ -36,6 +37,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one that is a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     storage, location = _locate(spark, folder)
     storage.mkdirs(location)

@@ -72,6 +72,7 @@ def replace_redelivered(warehouse: Warehouse, deliveries: DataFrame, load_id: st
     offered = classify_files(deliveries).where("status = 'accepted'").select(
         "file_name", year_month("chart_date").alias("year_month"), F.struct("arrived_at", "file_id").alias("delivery")
     )
+    warehouse.check_no_other_swap(CURRENT_TABLE, load_id)
     warehouse.create_if_absent(DELIVERY_LOG, offered)
     loaded = _newest_deliveries(warehouse.read(DELIVERY_LOG)).selectExpr("file_name", "delivery AS loaded")
     compared = _newest_deliveries(offered).join(loaded, "file_name", "left")

@@ -1,37 +1,44 @@
-"""Bringing a stored table up to date from new rows, with the same result as rebuilding it."""
+"""Bringing a stored table up to date from new rows, with the same result as rebuilding it.
+
+Each job takes a ``load_id``. A job that was stopped is completed by running it again with the same one.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.jobs.tables import store_model
 from chartmill.operators.joins import lookup
 from chartmill.plans import streams
 from chartmill.plans.models import MODELS
 from chartmill.plans.silver import newest_versions
-from chartmill.session import counting, materialize
+from chartmill.session import materialize
 from chartmill.sources.warehouse import Warehouse
 
 _STREAMS_TABLE = "gold_track_streams"
 
 
-def merge_silver(warehouse: Warehouse, table: str, batch: DataFrame) -> DataFrame:
+def merge_silver(warehouse: Warehouse, table: str, batch: DataFrame, load_id: str) -> DataFrame:
     """Upsert the silver rows of newly uploaded records into a silver table, without reading older bronze.
 
-    A stored row gives way only to a version that would beat it in a rebuild. Returns the table with an
-    ``action`` per row: 'inserted', 'updated' or 'unchanged'. Updates move rows out of partitions all over
-    the table, so it is switched over as a whole; a batch that changes nothing writes nothing.
+    A stored row gives way only to a version that would beat it in a rebuild, and only the partitions that
+    gain or lose a row are rewritten. Returns the table with an ``action`` per row: 'inserted', 'updated'
+    or 'unchanged'.
     """
     warehouse.create_if_absent(table, batch, MODELS[table].partition_by)
+    warehouse.check_no_other_swap(table, load_id)
     stored, batch = warehouse.read(table), materialize(batch)
     contested = stored.join(batch.select("id"), "id", "left_semi")
     versions = contested.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-    action = F.when(F.bool_and("is_new").over(Window.partitionBy("id")), "inserted").otherwise("updated")
-    winners, change_count = counting(newest_versions(versions.withColumn("action", action)).where("is_new"))
-    changes = materialize(winners)
-    if change_count():
-        unchanged = stored.join(changes.select("id"), "id", "left_anti")
-        store_model(warehouse, table, unchanged.unionByName(changes.select(*stored.columns)))
-    return warehouse.read(table).join(changes.select("id", "action"), "id", "left").fillna({"action": "unchanged"})
+    old_partition = F.expr("max(if(is_new, NULL, extraction_date))").over(Window.partitionBy("id"))
+    winners = newest_versions(versions.withColumn("old_partition", old_partition))
+    changes = warehouse.stage(f"{table}_changes", load_id, winners.where("is_new"))
+
+    touched = changes.selectExpr("explode(array_compact(array(extraction_date, old_partition)))").distinct()
+    if dates := [day for (day,) in touched.collect()]:
+        kept = stored.where(F.col("extraction_date").isin(dates)).join(changes.select("id"), "id", "left_anti")
+        rows = MODELS[table].clustered(kept.unionByName(changes.select(*stored.columns)))
+        warehouse.replace_partitions(table, rows, load_id, cleared=[day.isoformat() for day in dates])
+    actions = changes.selectExpr("id", "if(old_partition IS NULL, 'inserted', 'updated') AS action")
+    return warehouse.read(table).join(actions, "id", "left").fillna({"action": "unchanged"})
 
 
 def restate_track_streams(
@@ -43,6 +50,7 @@ def restate_track_streams(
     was built with. A line changes the shares of its country's month and the running totals after it. So
     each country is recomputed from its first month with an arrival, and earlier months are not rewritten.
     """
+    warehouse.check_no_other_swap(_STREAMS_TABLE, load_id)
     stored = warehouse.read(_STREAMS_TABLE)
     starts = materialize(arrived.groupBy("country").agg(F.trunc(F.min("chart_date"), "month").alias("since")))
     (earliest,) = starts.agg(F.min("since")).first()

@@ -10,7 +10,7 @@ from chartmill.operators.cleaning import union_sources
 from chartmill.plans.models import MODELS
 from chartmill.schemas import CHART_COLUMNS, CHART_SCHEMA
 from chartmill.session import literal_rows
-from chartmill.sources.bronze import read_bronze
+from chartmill.sources.bronze import read_bronze, stream_bronze
 from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
 
@@ -32,6 +32,17 @@ def read_table(warehouse: Warehouse, table: str) -> DataFrame:
     return read_charts(warehouse) if table == CHART_TABLE else warehouse.read(table)
 
 
+def stream_table(warehouse: Warehouse, table: str) -> DataFrame:
+    """A bronze table or the chart table as a stream: its history, and every file that is added to it."""
+    if table == CHART_TABLE:
+        warehouse.create_if_absent(table, read_charts(warehouse))
+        added = warehouse.stream(table)
+    else:
+        added = stream_bronze(warehouse, table.removeprefix("bronze_"))
+    has_history = warehouse.read_history(table) is not None
+    return warehouse.history.stream(table).select(*added.columns).unionByName(added) if has_history else added
+
+
 def derive_table(snapshot: Snapshot, table: str, as_of: date) -> DataFrame:
     """A table of the snapshot, or a silver or gold table computed from those without storing it."""
     if table not in MODELS:
@@ -41,7 +52,7 @@ def derive_table(snapshot: Snapshot, table: str, as_of: date) -> DataFrame:
 
 def store_model(warehouse: Warehouse, table: str, rows: DataFrame) -> int:
     """Replace a silver or gold table, in its usual layout, and return its row count."""
-    return warehouse.replace(table, rows, MODELS[table].partition_by, MODELS[table].cluster_by)
+    return warehouse.replace(table, MODELS[table].clustered(rows), MODELS[table].partition_by)
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:

@@ -1,4 +1,4 @@
-"""Row filters, source unions and keeping the newest version of a key."""
+"""Row filters, unions and differences, the newest version of a key, and padding of nested dates."""
 
 import functools
 from collections.abc import Callable, Iterable, Mapping, Sequence

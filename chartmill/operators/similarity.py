@@ -45,7 +45,7 @@ def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
         raise ValueError(f"the threshold must lie between 0 and 1, got {threshold}")
     hashed = materialize(items.select("set", F.xxhash64("item").alias("item")).distinct())
     sketches = hashed.groupBy("set").agg(F.theta_sketch_agg("item", _SKETCH_PRECISION).alias("sketch"))
-    pairs = _candidates(_buckets(hashed, threshold))
+    pairs = _candidates(materialize(_buckets(hashed, threshold)))
     for side in "ab":
         pairs = lookup(pairs, sketches.toDF(f"set_{side}", f"sketch_{side}"), [f"set_{side}"])
     in_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))

@@ -22,6 +22,11 @@ class Model:
         tables = [read(name) for name in self.inputs]
         return self.plan(*tables, as_of) if self.takes_date else self.plan(*tables)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged so that each file of the table covers one sorted range of ``cluster_by``."""
+        layout = [*self.partition_by, *self.cluster_by]
+        return rows.repartitionByRange(*layout).sortWithinPartitions(*layout) if self.cluster_by else rows
+
 
 def _silver(plan: Callable[..., DataFrame], *inputs: str) -> Model:
     return Model(plan, inputs, partition_by=("extraction_date",), cluster_by=("id",))

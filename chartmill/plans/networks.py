@@ -9,7 +9,6 @@ from chartmill.operators import graph
 from chartmill.operators.joins import lookup
 from chartmill.operators.similarity import similar_sets
 from chartmill.plans.attribution import credits
-from chartmill.session import materialize
 
 
 def similar_markets(charts: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -32,9 +31,10 @@ def crawl_depth(seeds: DataFrame, album_records: Sequence[DataFrame], track_reco
 def collaboration_groups(track_credits: DataFrame) -> DataFrame:
     """Each credited artist's number of partners, and the group that chains of shared tracks connect.
 
-    For the groups it is enough to link every artist of a track to one of them.
+    For the groups it is enough to link every artist of a track to one of them. The credits are read
+    several times, so they should be stored.
     """
-    memberships = materialize(track_credits.selectExpr("track_id AS group", "artist_id AS member"))
+    memberships = track_credits.selectExpr("track_id AS group", "artist_id AS member")
     anchors = memberships.groupBy("group").agg(F.min("member").alias("target"))
     links = lookup(memberships, anchors, ["group"]).selectExpr("member AS source", "target")
     components = graph.connected_components(links)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.plans import attribution, chart_history, networks
 from chartmill.queries import catalog, entity_records, table
+from chartmill.session import materialize
 
 
 def _charts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,7 +12,7 @@ def _charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _track_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attribution.credits(entity_records(spark, data_dir, "tracks"))
+    return materialize(attribution.credits(entity_records(spark, data_dir, "tracks")))
 
 
 def chart_movers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def merge_silver_tracks(spark: SparkSession, data_dir: str, new_since: date = da
     warehouse, sources = Warehouse.scratch(spark), entity_records(spark, data_dir, "tracks")
     is_old = uploaded_before(new_since)
     store_model(warehouse, "silver_tracks", silver.tracks(*(source.where(is_old) for source in sources)))
-    return merge_silver(warehouse, "silver_tracks", silver.tracks(*(source.where(~is_old) for source in sources)))
+    batch = silver.tracks(*(source.where(~is_old) for source in sources))
+    return merge_silver(warehouse, "silver_tracks", batch, f"since-{new_since}")
 
 
 def playlist_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,6 +130,12 @@ def read_bronze(warehouse: Warehouse, resource: str, strict: bool = False) -> Da
     return union_sources([history, landed])
 
 
+def stream_bronze(warehouse: Warehouse, resource: str) -> DataFrame:
+    """The landed records of a resource as a stream, without their upload dates."""
+    reader = files.stream_reader(warehouse.spark).schema(RECORD_SCHEMAS[resource]).options(**json_text.READ_OPTIONS)
+    return reader.json(f"{bronze_folder(warehouse, resource)}/year=*/month=*/day=*")
+
+
 def register_landed_table(warehouse: Warehouse, resource: str) -> str:
     """Create or replace the JSON table ``landed_<resource>`` over the folder, and return its SQL name."""
     table, schema = f"landed_{resource}", TABLE_SCHEMAS[f"bronze_{resource}"]

@@ -6,8 +6,9 @@ and so apply to streams as well.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chartmill import files
 from chartmill.functions import csv_text
@@ -35,7 +36,7 @@ _FILE_NAME = rf"(?i)\A(?:regional|viral)-([a-z]+)-(weekly|daily)-({_DATE})(?:--{
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _as_deliveries(reader, folder: str, name_pattern: str) -> DataFrame:
+def _as_deliveries(reader: DataFrameReader | DataStreamReader, folder: str, name_pattern: str) -> DataFrame:
     found = reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=name_pattern)
     return found.selectExpr(
         "substring_index(path, '/', -1) AS file_name", "modificationTime AS arrived_at", "string(content) AS content"
@@ -51,7 +52,7 @@ def read_chart_folder(spark: SparkSession, folder: str, name_pattern: str = "*")
 
 def stream_chart_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files in a folder and its subfolders as a stream of deliveries."""
-    return _as_deliveries(spark.readStream, str(folder), "*")
+    return _as_deliveries(files.stream_reader(spark), str(folder), "*")
 
 
 def classify_files(deliveries: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ class Snapshot:
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, including those added later."""
         path = self._path(table)
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
+        reader = files.stream_reader(self.spark).schema(TABLE_SCHEMAS[table])
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.

@@ -96,21 +96,21 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self._current(table).read(self.spark)
 
+    def stream(self, table: str) -> DataFrame:
+        """An append-only table as a stream of its loads."""
+        current = self._current(table)
+        return files.stream_reader(self.spark).schema(current.schema).parquet(current.folder)
+
     def read_history(self, table: str) -> DataFrame | None:
         """The table's rows from before this warehouse, if there are any."""
         return self.history.read(table) if self.history and self.history.has(table) else None
 
-    def replace(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
-    ) -> int:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Replace a table in full and return its row count.
 
         The rows go into a new folder, and the table is switched over afterwards. So a failed build keeps
         the old rows, and ``rows`` may be computed from them. Old folders are never removed here.
         """
-        if cluster_by:
-            layout = [*partition_by, *cluster_by]
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
         written = staging.write_next(self.spark, self._folder(table), rows, partition_by)
         self._register(table, written)
         return written.row_count
@@ -124,7 +124,8 @@ class Warehouse:
         """
         spark, current, parent = self.spark, self._current(table), self.staging_folder(table, load_id)
         if not files.exists(spark, f"{parent}/done"):
-            staged = self._stage(table, load_id, rows, current.partition_by)
+            self.check_no_other_swap(table, load_id)
+            staged = staging.write_once(spark, parent, rows, current.partition_by)
             marker = f"{self._folder(table)}/{_SWAP_MARKER}{load_id}"
             if not files.exists(spark, marker):
                 files.write_text(spark, marker, "")
@@ -132,6 +133,12 @@ class Warehouse:
             files.move(spark, marker, f"{parent}/done")
         self._register(table, current)
 
+    def check_no_other_swap(self, table: str, load_id: str) -> None:
+        """Raise if another load has left the table half swapped. Call it before staging rows read from it."""
+        for name in files.child_names(self.spark, self._folder(table)):
+            if name.startswith(_SWAP_MARKER) and (stopped := name.removeprefix(_SWAP_MARKER)) != load_id:
+                raise RuntimeError(f"load {stopped!r} of table {table} was stopped part-way; run it again first")
+
     def create_if_absent(self, table: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table with the columns of a DataFrame or stream."""
         if not self.exists(table):
@@ -157,13 +164,8 @@ class Warehouse:
 
         Rows staged under a table's name are the ones that this load then puts into the table.
         """
-        return self._stage(purpose, load_id, rows, partition_by).read(self.spark)
-
-    def _stage(self, purpose: str, load_id: str, rows: DataFrame, partition_by: Sequence[str]) -> staging.Written:
-        for name in files.child_names(self.spark, self._folder(purpose)):
-            if name.startswith(_SWAP_MARKER) and (stopped := name.removeprefix(_SWAP_MARKER)) != load_id:
-                raise RuntimeError(f"load {stopped!r} of table {purpose} was stopped part-way; run it again first")
-        return staging.write_once(self.spark, self.staging_folder(purpose, load_id), rows, partition_by)
+        parent = self.staging_folder(purpose, load_id)
+        return staging.write_once(self.spark, parent, rows, partition_by).read(self.spark)
 
     def register(self, table: str) -> str:
         """Make a stored table known to this session's catalog, and return its SQL name."""

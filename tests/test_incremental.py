@@ -21,23 +21,30 @@ def tracks(spark, *versions):
 
 
 def test_merging_keeps_the_version_that_a_rebuild_would(spark, warehouse):
-    stored = tracks(spark, ("moved", "x", 1), ("late", "x", 2), ("tie", "x", 2), ("same", "x", 2))
+    def merge(load_id):
+        return tuples(incremental.merge_silver(warehouse, "silver_tracks", batch, load_id), "id", "name", "action")
+
+    def files_of(day):
+        return sorted(local_path(warehouse.location("silver_tracks")).glob(f"extraction_date=2026-01-{day}/*.parquet"))
+
+    stored = tracks(spark, ("moved", "x", 1), ("late", "x", 2), ("tie", "x", 2), ("same", "x", 9))
+    batch = tracks(spark, ("moved", "y", 3), ("late", "older", 1), ("tie", "a", 2), ("same", "x", 9), ("new", "z", 3))
     store_model(warehouse, "silver_tracks", stored)
-    batch = tracks(spark, ("moved", "y", 3), ("late", "older", 1), ("tie", "a", 2), ("same", "x", 2), ("new", "z", 3))
-    with stopping_at(staging, "_finish"), pytest.raises(Stopped):
-        incremental.merge_silver(warehouse, "silver_tracks", batch)
+    untouched = files_of("09")
+    with stopping_at(staging, "_move_data_files", call=5), pytest.raises(Stopped):
+        merge("week")
 
-    assert tuples(incremental.merge_silver(warehouse, "silver_tracks", batch), "id", "name", "action") == [
+    assert merge("week") == [
         ("late", "x", "unchanged"),
         ("moved", "y", "updated"),
         ("new", "z", "inserted"),
         ("same", "x", "unchanged"),
         ("tie", "a", "updated"),
     ]
-    location = warehouse.location("silver_tracks")
-    assert not (local_path(location) / "extraction_date=2026-01-01").exists()
-    assert set(tuples(incremental.merge_silver(warehouse, "silver_tracks", batch), "action")) == {("unchanged",)}
-    assert warehouse.location("silver_tracks") == location
+    assert files_of("01") == [] and files_of("09") == untouched != []
+    merged = files_of("*")
+    assert {action for *_, action in merge("again")} == {"unchanged"}
+    assert files_of("*") == merged
 
 
 def test_restating_equals_a_rebuild_and_leaves_earlier_months_alone(spark, warehouse):

@@ -1,13 +1,19 @@
 """The streams, fed shuffled rows in several batches and stopped between a write and its commit."""
 
+import os
 import random
+import time
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chartmill import cli
+from chartmill.jobs import refresh
 from chartmill.queries import catalog
 from chartmill.queries.definitions import definition
 from chartmill.session import literal_rows
+from chartmill.sources.bronze import write_bronze
 from chartmill.sources.chart_files import stream_chart_folder
 from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
@@ -15,7 +21,7 @@ from chartmill.streaming.catalog import current_albums, request_status
 from chartmill.streaming.charts import ingest_chart_files, monthly_totals, track_totals
 from chartmill.streaming.sinks import KeyedTable
 from tests.odd_snapshot import write_odd_snapshot
-from tests.support import add_file, assert_same_rows, duck, read_rows, tuples
+from tests.support import add_file, assert_same_rows, at, duck, read_rows, rows_of, tuples
 
 STREAMS = {
     "stream_chart_files": (ingest_chart_files, ["chart_files"]),
@@ -59,16 +65,36 @@ def test_the_result_is_independent_of_order_batches_and_restarts(spark, warehous
 
 
 def test_a_watched_folder_gives_each_file_once(spark, warehouse, tmp_path):
-    def ranks_after(name, content):
+    def ranks_after(name, content, age=timedelta()):
         (tmp_path / name).write_text(content)
+        os.utime(tmp_path / name, (time.time() - age.total_seconds(),) * 2)
         return tuples(ingest_chart_files(warehouse, stream_chart_folder(spark, tmp_path)), "rank")
 
     assert ranks_after("regional-fr-weekly-2026-01-08.csv", "rank,streams\n1,9") == [(1,)]
     assert ranks_after("regional-be-weekly-2026-01-08.csv", "streams,rank\n9,2") == [(1,), (2,)]
     assert ranks_after("notes.csv", "rank\n3") == [(1,), (2,)]
+    assert ranks_after("regional-ch-weekly-2025-01-09.csv", "rank\n4", age=timedelta(days=400)) == [(1,), (2,), (4,)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_catching_up_takes_the_history_and_then_what_a_warehouse_adds(spark, tmp_path):
+    add_file(tmp_path / "history", "chart_entries", [{"streams": 5}])
+    add_file(tmp_path / "history", "bronze_albums", [{"id": "b", "name": "Old", "_extraction_timestamp": at(1)}])
+    warehouse = Warehouse(spark, tmp_path / "root", "live", Snapshot(spark, str(tmp_path / "history")))
+    refresh.rebuild(warehouse, ["silver_artists", "silver_tracks"], at(5).date())
+
+    def catch_up():
+        arguments = f"--warehouse {tmp_path}/root --history {tmp_path}/history --namespace live catch-up"
+        assert cli.main(arguments.split(), spark) == 0
+        albums, totals = spark.table("live_silver.silver_albums_live"), spark.table("live_gold.gold_monthly_totals")
+        return tuples(albums, "name") + tuples(totals, "streams")
+
+    assert catch_up() == [("Old",), (5,)]
+    write_bronze(warehouse, "artist_albums", rows_of(spark, "bronze_artist_albums", {"id": "b", "name": "New"}))
+    warehouse.append("chart_entries", rows_of(spark, "chart_entries", {"streams": 5}, {"streams": 2}).drop("loaded_at"))
+    assert catch_up() == [("New",), (7,)]
+
+
 def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, warehouse):
     def rows(*pairs):
         return literal_rows(spark, pairs, "id string, value int")

@@ -5,15 +5,17 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from chartmill import files
+from chartmill.plans.models import Model
 from chartmill.session import literal_rows, materialize
 from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
 from tests.support import Stopped, assert_same_rows, local_path, stopping_at
 
 
-def test_replace_partitions_clusters_and_registers(spark, warehouse):
+def test_a_replaced_table_is_partitioned_clustered_and_registered(spark, warehouse):
     rows = spark.range(90).selectExpr("string(id % 3) AS part", "id * 7 % 90 AS id")
-    assert warehouse.replace("silver_things", rows, ["part"], ["id"]) == 90
+    model = Model(lambda: rows, inputs=(), partition_by=("part",), cluster_by=("id",))
+    assert warehouse.replace("silver_things", model.clustered(rows), model.partition_by) == 90
     assert warehouse.read("silver_things").dtypes == rows.dtypes
     assert_same_rows(spark.table(f"{warehouse.namespace}_silver.silver_things").select("part", "id"), rows)
     folder = local_path(warehouse.location("silver_things"))
