@@ -1,5 +1,7 @@
 """Partial release dates and calendar labels. Nothing here depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ from chartmill.functions.numbers import whole_quotient
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def date_literal(day: date) -> Column:
+    """A date as a column. ``F.lit`` rejects years before 1000, which a chart file's name may well have."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def parse_partial_date(text: Column) -> Column:
     """A date from 'YYYY', 'YYYY-MM' or 'YYYY-M-D', where a missing month or day is the first.
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.dates import year_month
+from chartmill.functions.dates import date_literal, year_month
 from chartmill.jobs.tables import CHART_TABLE, read_charts
 from chartmill.operators.cleaning import absent_from
 from chartmill.operators.joins import lookup
@@ -49,11 +49,13 @@ def load_chart_folder(warehouse: Warehouse, folder: str, load_id: str | None = N
 def merge_chart_lines(warehouse: Warehouse, deliveries: DataFrame) -> Load:
     """Insert, once each, the delivered lines that the chart table lacks. A rerun finds nothing to insert.
 
-    Only the stored lines of the delivered charts are compared, so the table itself is not shuffled.
+    The scan of the table is limited to the delivered dates, and only the delivered charts are shuffled.
     """
     candidates = materialize(chart_lines(deliveries))
     delivered_charts = materialize(candidates.select(*CHART_IDENTITY).distinct())
-    stored = lookup(read_charts(warehouse), delivered_charts, CHART_IDENTITY, "left_semi")
+    dates = [date_literal(day) for (day,) in delivered_charts.select("chart_date").distinct().collect()]
+    on_those_dates = read_charts(warehouse).where(F.col("chart_date").isin(*dates))
+    stored = lookup(on_those_dates, delivered_charts, CHART_IDENTITY, "left_semi")
     load = warehouse.append(CHART_TABLE, absent_from(candidates, stored))
     log.info("inserted %d new chart lines", load.row_count)
     return load

@@ -6,6 +6,7 @@ Each job takes a ``load_id``. A job that was stopped is completed by running it
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartmill.functions.dates import date_literal
 from chartmill.operators.joins import lookup
 from chartmill.plans import streams
 from chartmill.plans.models import MODELS
@@ -34,7 +35,8 @@ def merge_silver(warehouse: Warehouse, table: str, batch: DataFrame, load_id: st
 
     touched = changes.selectExpr("explode(array_compact(array(extraction_date, old_partition)))").distinct()
     if dates := [day for (day,) in touched.collect()]:
-        kept = stored.where(F.col("extraction_date").isin(dates)).join(changes.select("id"), "id", "left_anti")
+        is_touched = F.col("extraction_date").isin(*map(date_literal, dates))
+        kept = stored.where(is_touched).join(changes.select("id"), "id", "left_anti")
         rows = MODELS[table].clustered(kept.unionByName(changes.select(*stored.columns)))
         warehouse.replace_partitions(table, rows, load_id, cleared=[day.isoformat() for day in dates])
     actions = changes.selectExpr("id", "if(old_partition IS NULL, 'inserted', 'updated') AS action")
@@ -60,7 +62,7 @@ def restate_track_streams(
     def where(rows: DataFrame, condition: Column) -> DataFrame:
         return lookup(rows, starts, ["country"]).where(condition).drop("since")
 
-    is_affected = (F.col("chart_date") >= earliest) & F.expr("since IS NOT NULL AND chart_date >= since")
+    is_affected = (F.col("chart_date") >= date_literal(earliest)) & F.expr("since IS NOT NULL AND chart_date >= since")
     restated = streams.track_streams(where(charts, is_affected), catalog, where(charts, F.expr("chart_date < since")))
     old_months = stored.where(F.col("year_month") >= earliest.isoformat()[:7])
     new_months = restated.unionByName(where(old_months, ~is_affected))

@@ -25,8 +25,13 @@ def _buckets(hashed: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
-    """The pairs of sets that share a bucket. A crowded bucket is cut into tiles for several tasks."""
-    sizes = buckets.groupBy("bucket").count().where("count > 1")
+    """The pairs of sets that share a bucket.
+
+    Copies of a set meet in every band, so only one of the buckets with the same sets is used. A crowded
+    bucket is cut into tiles for several tasks.
+    """
+    contents = buckets.groupBy("bucket").agg(F.expr("count(*) AS count"), F.expr("bit_xor(xxhash64(set)) AS sets"))
+    sizes = contents.where("count > 1").groupBy("count", "sets").agg(F.expr("min(bucket) AS bucket"))
     tiles = sizes.selectExpr("bucket", f"ceil(count / {_TILE_SIZE}) AS tiles")
     shared = lookup(buckets, tiles, ["bucket"], "inner")
     in_one_tile = shared.selectExpr("set AS set_a", "bucket", "pmod(xxhash64(set), tiles) AS tile")

@@ -1,6 +1,6 @@
 -- Each record label's tracks, streams and share per country and month.
 SELECT * EXCLUDE (month_total),
-       sign(streams) * ((20000::HUGEINT * abs(streams) // nullif(month_total, 0) + 1) // 2) / 100
+       sign(streams * month_total) * ((20000::HUGEINT * abs(streams) // nullif(abs(month_total), 0) + 1) // 2) / 100
            AS pct_monthly_streams
 FROM (
     SELECT country, strftime(chart_date, '%Y-%m') AS year_month, nullif(source, '') AS label,

@@ -5,7 +5,7 @@ SELECT * EXCLUDE (month_total),
             PARTITION BY track_id, country
             ORDER BY chart_date, chart_type, rank, streams, peak_rank, weeks_on_chart, track_name, artist_names
             ROWS UNBOUNDED PRECEDING))::BIGINT AS cumulative_streams,
-       sign(streams) * ((2000000::HUGEINT * abs(streams) // nullif(month_total, 0) + 1) // 2) / 10000
+       sign(streams * month_total) * ((2000000::HUGEINT * abs(streams) // nullif(abs(month_total), 0) + 1) // 2) / 10000
            AS pct_monthly_streams
 FROM (
     SELECT chart_date, country, chart_type, year(chart_date) AS chart_year, month(chart_date) AS chart_month,

@@ -12,6 +12,7 @@ from chartmill.sources.bronze import bronze_folder, by_upload_folder
 from chartmill.sources.warehouse import Warehouse
 
 _BRONZE_PATH = r"\Abronze/([^/]+)/year=([0-9]{1,18})/month=([0-9]{1,18})/day=([0-9]{1,18})/"
+_LONGEST_NAME = 240
 
 
 def archived_bronze_lines(landed_lines: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def restore_chart_folder(deliveries: DataFrame, folder: str) -> None:
     """Write archived deliveries as files under their own names into a new folder.
 
     Each task has its own subfolders, and a name that comes again goes into the next of them. A task that
-    is run again writes the same files again.
+    is run again writes the same files again. A name that no file could have is escaped or shortened in
+    the middle, which keeps the start and the ending that say what it is.
     """
     spark = deliveries.sparkSession
     if files.exists(spark, str(folder)):
@@ -65,6 +67,8 @@ def restore_chart_folder(deliveries: DataFrame, folder: str) -> None:
                     storage.create_dir(subfolder)
                     subfolders.add(subfolder)
                 safe_name = quote(name, safe=" ()") if name.strip(".") else "unnamed"
+                if len(safe_name) > _LONGEST_NAME:
+                    safe_name = f"{safe_name[: _LONGEST_NAME - 20]}~{safe_name[-19:]}"
                 with storage.open_output_stream(f"{subfolder}/{safe_name}", compression=None) as file:
                     file.write(content)
         yield from ()

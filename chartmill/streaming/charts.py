@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.dates import year_month
+from chartmill.functions.dates import date_literal, year_month
 from chartmill.operators.cleaning import absent_from
 from chartmill.plans.silver import chart_lines
 from chartmill.schemas import CHART_COLUMNS
@@ -53,10 +53,12 @@ def monthly_totals(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     def take_batch(batch: DataFrame, number: int) -> None:
         dates = [day for (day,) in batch.select("chart_date").distinct().collect()]
-        seen = warehouse.read(_SEEN_LINES).where(F.col("chart_date").isin(dates))
-        warehouse.append(_SEEN_LINES, absent_from(batch, seen), f"batch-{number}")
-        months = {day.replace(day=1) for day in dates}
-        touched = (F.col("chart_date") >= min(months, default=None)) & F.trunc("chart_date", "month").isin(months)
+        if not dates:
+            return
+        seen = warehouse.read(_SEEN_LINES).where(F.col("chart_date").isin(*map(date_literal, dates)))
+        warehouse.append(_SEEN_LINES, absent_from(batch, seen).sortWithinPartitions("chart_date"), f"batch-{number}")
+        months = [date_literal(month) for month in sorted({day.replace(day=1) for day in dates})]
+        touched = (F.col("chart_date") >= months[0]) & F.trunc("chart_date", "month").isin(*months)
         totals.upsert(_totals_per_month(warehouse.read(_SEEN_LINES).where(touched)), number)
 
     catch_up(warehouse, _MONTHLY_TOTALS, arriving, take_batch)

@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
+            # The tests of lost executors strike one stage more often than a real cluster would allow.
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC, so that a result that depends on the session's zone shows up.
             "spark.sql.session.timeZone": "Pacific/Auckland",

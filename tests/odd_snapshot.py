@@ -129,6 +129,7 @@ def write_odd_snapshot(folder: Path, seed: int = 1) -> None:
     }
     tables = {f"bronze_{resource}": [dice.stamped(make()) for _ in range(200)] for resource, make in makers.items()}
     tables["chart_entries"] = [dice.chart_line() for _ in range(1500)]
+    tables["chart_entries"] += [{"chart_date": day, "streams": -7} for day in (date.min, date(1582, 10, 10))]
     tables["api_pages"] = [
         dice.page(resource, f"{resource}{request}", page_no)
         for resource in makers

@@ -85,7 +85,7 @@ def test_lines_are_trimmed_and_typed(spark):
 
 
 def test_restored_folders_keep_repeated_and_awkward_names(spark, tmp_path):
-    names = [JANUARY, JANUARY, f"{JANUARY} (1).csv", f"{JANUARY}:/../x.csv", "..", ""]
+    names = [JANUARY, JANUARY, f"{JANUARY} (1).csv", f"{JANUARY}:/../x.csv", f"{JANUARY}{'é' * 400}.csv", "..", ""]
     archived = deliveries(spark, *((n, name, f"rank\n{n}") for n, name in enumerate(names))).coalesce(1)
     restore_chart_folder(archived, tmp_path / "in box")
     assert_same_rows(chart_lines(read_chart_folder(spark, tmp_path / "in box")), chart_lines(archived))
