@@ -1,0 +1,45 @@
+"""Column expressions for spans: structs with a ``start`` and an exclusive ``end``, in code points from 0."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_UTF32_MARK = b"\x00\x00\xfe\xff"
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Spark shares no subexpressions inside array functions."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima of an array of numbers from 0 up, in a logarithmic number of sweeps."""
+
+    def sweep(totals: Column, power: Column) -> Column:
+        distance = F.pow(2, power).cast("int")
+        return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - distance), F.lit(0))))
+
+    def all_sweeps(numbers: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1))), numbers, sweep)
+
+    return let(values, all_sweeps)
+
+
+def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
+    """The text with each span replaced. Spans are sorted by start; those that overlap or touch count as one."""
+
+    def remainder(wide: Column, reach: Column) -> Column:
+        def gap(until: Column, at: Column) -> Column:
+            since = F.coalesce(F.get(reach, at - 1), F.lit(0))
+            piece = F.concat(F.lit(_UTF32_MARK), F.substring(wide, 4 * since + 1, 4 * (until - since)))
+            return F.when((at == 0) | (at == F.size(spans)) | (until > since), F.decode(piece, "UTF-32"))
+
+        return F.array_join(F.transform(F.array_append(spans["start"], F.length(text)), gap), replacement)
+
+    # In UTF-32 a position is found without counting from the start, so many spans in a long text stay cheap.
+    replaced = let(
+        F.encode(text, "UTF-32"),
+        lambda wide: let(running(spans["end"], F.greatest), lambda reach: remainder(wide, reach)),
+    )
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)
