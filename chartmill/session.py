@@ -1,10 +1,13 @@
 """Session setup, shared scratch space, and running independent Spark jobs side by side."""
 
 import functools
+import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +24,9 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
 
+_switch_lock = threading.Lock()
+_switches: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Sizing is left to the cluster's own configuration."""
@@ -40,31 +46,46 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a session setting on for a block. It is put back when the last thread that needs it is done."""
+    with _switch_lock:
+        users, before = _switches.get((spark, setting)) or (0, spark.conf.get(setting))
+        _switches[spark, setting] = users + 1, before
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _switch_lock:
+            users, before = _switches.pop((spark, setting))
+            if users > 1:
+                _switches[spark, setting] = users - 1, before
+            else:
+                spark.conf.set(setting, before)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chartmill-"))
-    return context.getCheckpointDir()
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @functools.cache
-def _scratch_root(spark: SparkSession, shared_folder: str) -> str:
+def _scratch_root(spark: SparkSession, shared_folder: str | None) -> str:
+    if shared_folder is None:
+        if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        shared_folder = f"file:{tempfile.gettempdir()}"
     root = f"{shared_folder.rstrip('/')}/chartmill-{uuid.uuid4().hex}"
     files.make_temporary_folder(spark, root)
     return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``. Its content lasts until the application ends."""
-    return f"{_scratch_root(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path under ``spark.checkpoint.dir``. Its content lasts until the application ends.
+
+    Only a session without executors of its own may leave that unset; it then uses the system's temporary folder.
+    """
+    shared_folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return f"{_scratch_root(spark, shared_folder)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
