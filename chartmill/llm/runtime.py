@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartmill import files
-from chartmill.session import materialize, scratch_folder
+from chartmill.session import materialize, scratch_folder, switched_on
 
 Fields = Mapping[str, pa.Array | np.ndarray | list]
 Kernel = Callable[..., Fields]
@@ -136,13 +136,8 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
     Nothing will be recomputed from those shuffles, so a job of many steps needs disk for one at a time.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with switched_on(rows.sparkSession, _SHUFFLE_CLEANUP):
         return materialize(rows, folder)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def store_each(spark: SparkSession, parts: Iterator[DataFrame], schema: str) -> DataFrame:
