@@ -101,7 +101,7 @@ class PieceModel:
         places, scores = arrays.bounds_of(lengths), arrays.list_sums(spellings.scores[words], bounds)
         ids = spellings.ids[arrays.ranges(spellings.id_bounds[words], lengths)]
         alternatives = [
-            spellings.alternatives(words[start:end], places[start : end + 1], score, n_best - 1)
+            spellings.alternatives(words[start:end], places[start : end + 1] - places[start], score, n_best - 1)
             for (start, end), score in zip(itertools.pairwise(bounds.tolist()), scores.tolist(), strict=True)
         ]
         return {
