@@ -35,8 +35,8 @@ class PieceEncoder:
     def __init__(self, content: bytes):
         self.model = SentencePieceProcessor(model_proto=content)
 
-    def tokens(self) -> list[str]:
-        return self.model.id_to_piece(list(range(len(self.model))))
+    def joins_words(self) -> bool:
+        return any(map(_INNER_SPACE.search, self.model.id_to_piece(list(range(len(self.model))))))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode(texts, num_threads=1)
@@ -50,8 +50,11 @@ class JsonEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def tokens(self) -> list[str]:
-        return list(self.tokenizer.get_vocab())
+    def joins_words(self) -> bool:
+        splitter = self.tokenizer.pre_tokenizer
+        if splitter and len(splitter.pre_tokenize_str("two words")) > 1:
+            return any(_INNER_SPACE.search(str(token)) for token in self.tokenizer.get_added_tokens_decoder().values())
+        return any(map(_INNER_SPACE.search, self.tokenizer.get_vocab()))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -84,7 +87,7 @@ class TokenCounter:
         if kind is None:
             raise ValueError(f"expected a .model or .json tokenizer file, got {name}")
         encoder = kind(read_vocabulary(spark, name, folder))
-        if any(map(_INNER_SPACE.search, encoder.tokens())):
+        if encoder.joins_words():
             return cls(encoder, None)
         (whole,) = encoder.encode([_PROBE])
         safe = (keep for keep in (False, True) if sum(encoder.encode(list(_split(_PROBE, 1, keep))), []) == whole)
