@@ -92,10 +92,12 @@ def _term_counts(texts: pa.Array, labels: pa.Array) -> Fields:
     return {"term": coded.dictionary, "texts": np.bincount(codes), "toxic": np.bincount(codes, toxic)}
 
 
-def _likely_cues(examples: DataFrame, limit: int) -> np.ndarray:
-    """The terms that lean most clearly towards the toxic examples, by their log-likelihood ratio."""
+def _likely_cues(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that lean most clearly towards the toxic examples, and their evidence: a log-likelihood ratio."""
     texts, toxic = examples.agg(F.count("*"), F.sum("label")).first()
-    share = ((toxic or 0) + 0.5) / (texts + 1)
+    if not toxic or toxic == texts:
+        return np.zeros(0, np.int64), np.zeros(0)
+    share = toxic / texts
     partial = map_slices(examples.select("text", "label"), _term_counts, "term bigint, texts bigint, toxic double")
     counts = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     evidence = sum(
@@ -103,7 +105,8 @@ def _likely_cues(examples: DataFrame, limit: int) -> np.ndarray:
         for seen, expected in ((F.col("toxic"), share), (F.col("texts") - F.col("toxic"), 1 - share))
     )
     leaning = counts.where((F.col("term") != _NO_TERM) & (F.col("toxic") > share * F.col("texts")))
-    return leaning.orderBy(evidence.desc(), "term").limit(limit).toArrow()["term"].to_numpy()
+    best = leaning.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
+    return best["term"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _bags(cues: np.ndarray, texts: pa.Array) -> Fields:
@@ -118,8 +121,9 @@ def _bags(cues: np.ndarray, texts: pa.Array) -> Fields:
     }
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int, penalty: float) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias that maximise the labels' likelihood under a lasso penalty, by Adam."""
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative weights and a bias that maximise the labels' likelihood under lasso penalties, by Adam."""
+    n_cues = len(penalties)
     sentences, bag_bounds = arrays.flat_lists(bags["cued"].combine_chunks())
     cues, sentence_bounds = arrays.flat_lists(sentences)
     cue, sentence, bag = cues.to_numpy(), arrays.owners_of(sentence_bounds), arrays.owners_of(bag_bounds)
@@ -131,7 +135,7 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int, penalty: float) -> tuple[np.ndarr
         by_total = np.where(toxic, -1 / np.expm1(totals), 1)
         by_logit = by_total[bag] * -np.expm1(-hazards)
         by_bias = by_logit.sum() + by_total @ plain * -np.expm1(-base)
-        return np.append(np.bincount(cue, by_logit[sentence], n_cues) + penalty, by_bias)
+        return np.append(np.bincount(cue, by_logit[sentence], n_cues) + penalties, by_bias)
 
     values = np.append(np.zeros(n_cues), _START_BIAS)
     mean, square = np.zeros((2, n_cues + 1))
@@ -164,26 +168,26 @@ def train_toxicity(
     label: str = "toxic",
     max_rows_per_label: int = 12_000,
     max_bytes_per_label: int = 48 * 2**20,
-    max_cues: int = 2048,
-    penalty: float = 0.3,
+    max_cues: int = 1024,
+    penalty: float = 10.0,
 ) -> ToxicityModel:
     """Fit sentence scores to ``labels``, which mark documents as toxic (1) or clean (0).
 
     The fit takes whole texts of a repeatable sample, bounded by ``max_rows_per_label`` and
-    ``max_bytes_per_label``. Spark picks the ``max_cues`` most telling terms from it; a higher ``penalty``
-    leaves fewer of them with a weight.
+    ``max_bytes_per_label``. Spark picks the ``max_cues`` most telling terms from it. A higher ``penalty``
+    leaves fewer of them with a weight; it bears hardest on those with the least evidence.
 
     Null ids, null or conflicting labels and empty texts teach nothing, and copies of a text count once.
-    Without any toxic example, and so for empty tables, the model has no cues and rejects nothing.
+    Without examples of both labels, and so for empty tables, the model has no cues and rejects nothing.
     """
     known = store(binary_labels(labels, doc_id, label))
     examples = _examples(docs, known, doc_id, text, max_rows_per_label, max_bytes_per_label)
-    cues = _likely_cues(examples, max_cues)
+    cues, evidence = _likely_cues(examples, max_cues)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0), -np.inf)
     bags = annotate(examples, functools.partial(_bags, cues), ["text"], "cued array<array<int>>, plain bigint")
     ordered = bags.drop("text").toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
-    weights, bias = _fit_noisy_or(ordered, len(cues), penalty)
+    weights, bias = _fit_noisy_or(ordered, penalty / (1 + evidence**2))
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
