@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.cleaning import union_sources
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import lookup, tiled_pairs
 from chartmill.session import counting, materialize, scratch_folder
 
 # Members of a group up to this size list each other; larger groups are counted without listing pairs.
@@ -107,10 +107,9 @@ def _reach_by_classes(in_large_groups: DataFrame, small_group_pairs: DataFrame)
     # A 128-bit fingerprint names a member's set of groups without collecting the set.
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)))
     classes = materialize(in_large_groups.groupBy("member").agg(fingerprint.alias("class")))
-    class_groups = lookup(in_large_groups, classes, ["member"]).select("class", "group").distinct()
-    overlaps = materialize(
-        lookup(class_groups, class_groups.selectExpr("group", "class AS other"), ["group"]).drop("group").distinct()
-    )
+    class_groups = materialize(lookup(in_large_groups, classes, ["member"]).select("class", "group").distinct())
+    meetings = tiled_pairs(class_groups, class_groups.groupBy("group").count(), "group", "class")
+    overlaps = materialize(meetings.toDF("class", "other").distinct())
     sizes = classes.groupBy(F.col("class").alias("other")).count()
     class_reach = lookup(overlaps, sizes, ["other"]).groupBy("class").agg(F.expr("sum(count) AS reach"))
     partner_classes = classes.selectExpr("member AS partner", "class AS other")

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.session import shuffle_partitions
+
+TILE_SIZE = 256
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -29,3 +33,17 @@ def attach_rollups(dimension: DataFrame, rollups: Sequence[DataFrame], key: str)
     for rollup in rollups:
         dimension = dimension.join(rollup, key, "left")
     return dimension
+
+
+def tiled_pairs(members: DataFrame, sizes: DataFrame, group: str, member: str) -> DataFrame:
+    """Every ``left`` and ``right`` member that share one of the groups in ``sizes``, which has their ``count``.
+
+    Adaptive execution judges a join by its input, and would leave all pairs of a crowded group to one task. So
+    each group is cut into square tiles, and these are dealt over a fixed number of tasks.
+    """
+    sided = lookup(members, sizes.select(group, F.ceil(F.col("count") / TILE_SIZE).alias("sides")), [group], "inner")
+    own, every = f"pmod(xxhash64({member}), sides)", "explode(sequence(0, sides - 1))"
+    left = sided.selectExpr(f"{member} AS left", group, f"{own} AS tile_row", f"{every} AS tile_column")
+    right = sided.selectExpr(f"{member} AS right", group, f"{every} AS tile_row", f"{own} AS tile_column")
+    tile, tasks = [group, "tile_row", "tile_column"], shuffle_partitions(members.sparkSession)
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).select("left", "right")

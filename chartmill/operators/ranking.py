@@ -12,19 +12,21 @@ from chartmill.session import materialize
 Order = Sequence[Column | str]
 
 
-def top_k(rows: DataFrame, order: Order, k: int, skip: int = 0) -> DataFrame:
-    """The first ``k`` rows after ``skip``, with their ``position`` from 1. No task keeps more than these."""
-    ordered = rows.orderBy(*order)
-    kept = (ordered.offset(skip) if skip else ordered).limit(k)
-    position = F.row_number().over(Window.orderBy(*order)).cast("bigint") + skip
-    return kept.select(position.alias("position"), "*")
+def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows, with their ``position`` from 1. No task keeps more than these."""
+    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")
 
 
 def page_of(rows: DataFrame, order: Order, page: int, size: int) -> DataFrame:
-    """One page of the sorted rows, counted from 1, with each row's overall ``position``."""
+    """One page of the sorted rows, counted from 1, with each row's overall ``position``.
+
+    All tasks share in the numbering, so a late page costs no task more than the first.
+    """
     if page < 1:
         raise ValueError(f"pages are counted from 1, got {page}")
-    return top_k(rows, order, size, skip=(page - 1) * size)
+    on_page = F.col("position").between((page - 1) * size + 1, page * size)
+    return number_rows(rows, order).where(on_page).orderBy("position")
 
 
 def page_number(position: Column, size: int) -> Column:

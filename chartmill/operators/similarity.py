@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import lookup, tiled_pairs
 from chartmill.session import materialize
 
 _HASHES_PER_BAND = 4
@@ -13,7 +13,6 @@ _HASHES_PER_BAND = 4
 _MISS_RATE = 0.01
 # Sets of up to 2 ** 12 items are compared exactly, and larger ones to about one percentage point.
 _SKETCH_PRECISION = 12
-_TILE_SIZE = 256
 
 
 def _buckets(hashed: DataFrame, threshold: float) -> DataFrame:
@@ -32,12 +31,7 @@ def _candidates(buckets: DataFrame) -> DataFrame:
     """
     contents = buckets.groupBy("bucket").agg(F.expr("count(*) AS count"), F.expr("bit_xor(xxhash64(set)) AS sets"))
     sizes = contents.where("count > 1").groupBy("count", "sets").agg(F.expr("min(bucket) AS bucket"))
-    tiles = sizes.selectExpr("bucket", f"ceil(count / {_TILE_SIZE}) AS tiles")
-    shared = lookup(buckets, tiles, ["bucket"], "inner")
-    in_one_tile = shared.selectExpr("set AS set_a", "bucket", "pmod(xxhash64(set), tiles) AS tile")
-    in_every_tile = shared.selectExpr("set AS set_b", "bucket", "explode(sequence(0, tiles - 1)) AS tile")
-    pairs = in_one_tile.join(in_every_tile, ["bucket", "tile"]).where("set_a < set_b")
-    return pairs.select("set_a", "set_b").distinct()
+    return tiled_pairs(buckets, sizes, "bucket", "set").toDF("set_a", "set_b").where("set_a < set_b").distinct()
 
 
 def similar_sets(items: DataFrame, threshold: float) -> DataFrame:

@@ -27,9 +27,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fraction = min(1.0, _SIGHTINGS / min_rows)
     fingerprint = F.xxhash64(*keys)
     sizes = rows.select(*keys).sample(fraction, seed=0).select(fingerprint.alias("key")).rollup("key").count()
-    largest = dict(sizes.orderBy(F.desc("count")).limit(partitions + 1).collect())
+    large = sizes.where(F.col("count") >= min_rows * fraction)
+    largest = dict(large.orderBy(F.desc("count")).limit(partitions + 1).collect())
     total = largest.pop(None, 0)
-    hot = [key for key, size in largest.items() if size >= min_rows * fraction and size * partitions > total]
+    hot = [key for key, size in largest.items() if size * partitions > total]
     return fingerprint.isin(hot) if hot else None
 
 
