@@ -1,5 +1,8 @@
 """Work on JSON text without a schema, so that members nobody declared are kept."""
 
+import uuid
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
 _MARK_MISFITS = {"columnNameOfCorruptRecord": "misfit"}
 
+# A member name that no input can know.
+_SEAL = f"s{uuid.uuid4().hex[:16]}"
+
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -25,12 +31,15 @@ def parse_whole(text: Column | str, data_type: str) -> Column:
     """Parse text as a struct or map; null unless all of the text is one JSON object of that type.
 
     ``from_json`` stops after the first value and ignores the rest. Here the text is parsed as the first
-    of two array elements: the second is reached only if nothing is cut off or left over.
+    of two members: the sealed second one follows it only if nothing is cut off or left over.
     """
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"pair array<{data_type}>, misfit string", READ_OPTIONS | _MARK_MISFITS)
-    accepted = F.filter(F.array(parsed), lambda result: result["misfit"].isNull() & (F.array_size(result["pair"]) == 2))
-    return F.get(F.get(accepted, 0)["pair"], 0)
+
+    def is_whole(result: Column) -> Column:
+        return result["misfit"].isNull() & (F.map_keys(result[_SEAL]) == F.lit(["", _SEAL]))
+
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    parsed = F.from_json(wrapped, f"{_SEAL} map<string, {data_type}>, misfit string", READ_OPTIONS | _MARK_MISFITS)
+    return F.get(F.map_values(F.get(F.filter(F.array(parsed), is_whole), 0)[_SEAL]), 0)
 
 
 def object_members(text: Column | str) -> Column:
@@ -41,6 +50,26 @@ def object_members(text: Column | str) -> Column:
     return F.map_entries(parse_whole(text, "map<string, string>"))
 
 
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def _requoted(text: Column, chosen: Callable[[Column], Column]) -> Column:
+    """``object_members`` with the chosen string values as JSON text again."""
+
+    def restore(entry: Column, typed: Column) -> Column:
+        is_chosen = (typed["mark"] == "s") & chosen(entry["value"])
+        return entry.withField("value", F.when(is_chosen, _quoted(entry["value"])).otherwise(entry["value"]))
+
+    return F.zip_with(object_members(text), typed_members(text), restore)
+
+
+def structure_members(text: Column) -> Column:
+    """``object_members``, except that a string which could pass for an object or an array keeps its quotes."""
+    lookalikes = _requoted(text, lambda value: value.rlike(r"\A\s*+[\[{]"))
+    return F.when(text.rlike(r':\s*+"\s*+(?:[\[{]|\\[nrt]|\\u00[0257])'), lookalikes).otherwise(object_members(text))
+
+
 def member(members: Column | str, name: Column | str) -> Column:
     """The last of ``object_members`` with this name; null if it is absent."""
     return F.try_element_at(F.filter(members, lambda entry: entry["key"] == name), F.lit(-1))
@@ -58,10 +87,20 @@ def filled_objects(array_text: Column) -> Column:
     ).otherwise(F.transform(elements, lambda element: F.when(element.startswith('{"'), element)))
 
 
+def without_members(object_text: Column, names: Sequence[str]) -> Column:
+    """A compact JSON object without its own members of these names. Nested ones stay."""
+    others = F.filter(_requoted(object_text, F.isnotnull), lambda entry: ~entry["key"].isin(*names))
+    texts = F.transform(
+        others, lambda entry: F.concat(_quoted(entry["key"]), F.lit(":"), F.coalesce(entry["value"], F.lit("null")))
+    )
+    rebuilt = F.concat(F.lit("{"), F.array_join(texts, ","), F.lit("}"))
+    return F.when(object_text.rlike(f'"(?:{"|".join(names)})":'), rebuilt).otherwise(object_text)
+
+
 def with_members(object_text: Column, extra_object_text: Column) -> Column:
-    """Append the members of one compact JSON object to another. Both must have members."""
-    head = F.left(object_text, F.length(object_text) - 1)
-    return F.concat(head, F.lit(","), F.substr(extra_object_text, F.lit(2)))
+    """Append the members of one compact JSON object, which must have some, to another."""
+    head = F.concat(F.left(object_text, F.length(object_text) - 1), F.when(object_text == "{}", "").otherwise(","))
+    return F.concat(head, F.substr(extra_object_text, F.lit(2)))
 
 
 def pad_dates_in_text(object_text: Column, name: str) -> Column:

@@ -1,7 +1,8 @@
 """From saved responses to the JSON lines that are landed in bronze.
 
 Each function takes the opened pages and their ledger, and returns ``resource``, ``request_id``, ``page_no``,
-``item_no``, ``parent_id`` and the ``line`` to land. A line keeps every member that the service sent.
+``item_no``, ``parent_id`` and the ``line`` to land. A line keeps every member that the service sent,
+except those that the stamps or the parent album replace.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions import json_text
 from chartmill.operators.joins import lookup
+from chartmill.schemas import STAMP_COLUMNS
 from chartmill.sources.api_pages import PAGE, PROFILES, SEARCHES, lineage_stamps, page_records
 
 
@@ -23,6 +25,7 @@ def _lines(opened: DataFrame, chosen: DataFrame, added_members: Sequence[str] =
     return (
         page_records(opened, chosen.select(*PAGE, "parent_id", *added_members))
         .withColumn("record", json_text.pad_dates_in_text(F.col("record"), "release_date"))
+        .withColumn("record", json_text.without_members(F.col("record"), [*added_members, *STAMP_COLUMNS]))
         .withColumn("line", json_text.with_members(F.col("record"), json_text.to_json_text(added)))
         .select(*PAGE, "item_no", "parent_id", "line")
     )

@@ -34,11 +34,12 @@ PAGE = (*REQUEST, "page_no")
 def _open_bodies(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by ``is_object``, ``next`` and ``entries``. Searches wrap the last two in an envelope."""
     kept = [column for column in pages.columns if column != "body"]
-    wrapper = json_text.member("top", F.col("resource"))
-    envelope = F.when(wrapper.isNull(), F.col("top")).otherwise(json_text.object_members(wrapper["value"]))
+    wrapper = F.col("wrapper")
+    envelope = F.when(wrapper.isNull(), F.col("top")).otherwise(json_text.structure_members(wrapper["value"]))
     list_name = F.when(F.col("resource") == PROFILES, "artists").otherwise("items")
     return (
-        pages.select(*kept, json_text.object_members("body").alias("top"))
+        pages.select(*kept, json_text.structure_members(F.col("body")).alias("top"))
+        .withColumn("wrapper", json_text.member("top", F.col("resource")))
         .select(*kept, F.isnotnull("top").alias("is_object"), envelope.alias("envelope"))
         .select(
             *kept,

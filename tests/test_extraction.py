@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -9,7 +10,7 @@ from chartmill.jobs.extract import Extraction
 from chartmill.plans import silver
 from chartmill.sources.api_pages import open_pages, page_facts, page_ledger, request_outcomes
 from chartmill.sources.bronze import bronze_folder
-from tests.support import assert_same_rows, local_path, rows_of
+from tests.support import assert_same_rows, local_path, rows_of, tuples
 
 UPLOAD_DATE = date(2025, 6, 5)
 STAMPS = {
@@ -43,6 +44,12 @@ def test_the_first_rule_that_applies_ends_a_request(spark):
         ("status", "failed", 1, 1): [page("status", more=True), page("status", 1, status=429)],
         ("html", "failed", 0, 0): [page("html", body="<html>")],
         ("no body", "failed", 0, 0): [page("no body", body=None)],
+        ("junk after", "failed", 0, 0): [page("junk after", body='{"items":[{"id":1}]},null]} junk')],
+        ("two bodies", "failed", 0, 0): [page("two bodies", body='{"items":[{"id":1}]},"more":{}')],
+        ("quoted items", "empty", 0, 0): [page("quoted items", items='[{"id":1}]')],
+        ("quoted envelope", "empty", 0, 0): [
+            page("quoted envelope", body=json.dumps({"tracks": ' {"items":[{"a":1}]}'}))
+        ],
         ("unwrapped", "last", 1, 1): [page("unwrapped", body='{"items": [{"id": 1}], "next": ""}')],
         ("null envelope", "empty", 0, 0): [page("null envelope", body='{"tracks": null, "items": [{"id": 1}]}')],
         ("endless", "cap", 10, 10): [page("endless", n, more=True) for n in range(12)],
@@ -87,6 +94,19 @@ def test_fan_outs_keep_pages_before_a_failure_and_nest_the_parent(spark, warehou
     assert report.succeeded and report.warnings
 
 
+def test_the_parent_and_the_stamps_replace_members_of_their_names(spark, warehouse):
+    albums = silver.albums(rows_of(spark, "bronze_albums", {"id": "b", "name": "LP"}))
+    others = {"id": "[1]", "n": 5, 'a"b': None, "text": '{"album":"é\n"}', "nested": {"album": [True]}}
+    records = [{"album": {"id": "old"}, "_market": "US"} | others, {"album": None}]
+    pages = rows_of(spark, "api_pages", page("r", items=records, resource="album_tracks", parent_id="b"))
+    extraction = Extraction(warehouse, pages, UPLOAD_DATE, ["album_tracks"], read=lambda _: albums)
+    for (_, line), kept in zip(
+        tuples(extraction.records("album_tracks"), "item_no", "line"), [others, {}], strict=True
+    ):
+        assert [name for name, _ in json.loads(line, object_pairs_hook=list)] == [*kept, "album", *STAMPS]
+        assert json.loads(line) == kept | STAMPS | {"album": mock.ANY} and json.loads(line)["album"]["id"] == "b"
+
+
 def test_profiles_are_all_or_nothing_and_get_a_table(spark, warehouse):
     known = rows_of(spark, "bronze_artists", {"id": "a"}, {"id": "a"}, {"id": None})
     profiles = [{"id": "a", "genres": ["pop"]}, {"id": "other"}, {"id": None}]
