@@ -8,15 +8,16 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.jobs import flows, refresh
-from chartmill.jobs.bronze_tables import open_bronze_tables
+from chartmill.jobs import compaction, flows, refresh
+from chartmill.jobs.bronze_tables import open_bronze_tables, publish_inferred_tables
 from chartmill.jobs.charts import load_chart_folder
 from chartmill.jobs.extract import CATALOG_RESOURCES, Extraction
 from chartmill.jobs.report import RunReport
-from chartmill.jobs.tables import CHART_TABLE, count_rows, stream_table
+from chartmill.jobs.tables import CHART_TABLE, count_rows, read_table, stream_table
 from chartmill.operators.cleaning import union_sources
+from chartmill.plans.models import ALL_MODELS
 from chartmill.plans.streams import track_catalog
-from chartmill.schemas import RESOURCES, TABLE_SCHEMAS
+from chartmill.schemas import LINK_MEMBER, RESOURCES, TABLE_SCHEMAS
 from chartmill.session import build_session, literal_rows
 from chartmill.sources.api_pages import SEARCH_PAGE_CAP
 from chartmill.sources.chart_files import stream_chart_folder
@@ -35,6 +36,10 @@ _OPTIONS = {
     "--only": {"nargs": "*", "default": (), "metavar": "PATTERN", "help": "parts of the table names to rebuild"},
     "--no-checks": {"dest": "check", "action": "store_false", "help": "skip the data-quality rules"},
     "--strict": {"action": "store_true", "help": "fail on the first invalid line"},
+    "--recursive": {"action": "store_true", "help": "also take the files in subfolders"},
+    "--before": {"type": date.fromisoformat, "required": True, "help": "compact the uploads before this date"},
+    "--compacted-before": {"type": date.fromisoformat, "help": "read only the kept records of uploads before it"},
+    "tables": {"nargs": "+", "choices": ALL_MODELS, "metavar": "TABLE", "help": "such as silver_artist_profiles"},
     "--run-id": {"help": "name of this run; repeating a run with its name appends nothing twice"},
 }
 
@@ -58,16 +63,26 @@ def _open_bronze(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
     return RunReport(union_sources(counts))
 
 
+def _infer_bronze(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
+    """Build tables of the landed JSON with every member that it holds, declared or not."""
+    return publish_inferred_tables(warehouse)
+
+
+def _compact_bronze(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
+    """Set aside the old bronze records that no rebuild needs."""
+    return compaction.compact_bronze(warehouse, args.before)
+
+
 def _load_charts(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
-    """Append all chart files of a folder to the chart table."""
-    load = load_chart_folder(warehouse, args.charts, args.run_id)
-    counts = [(load.row_count, load.skipped_files.count())]
-    return RunReport(literal_rows(warehouse.spark, counts, "loaded_rows bigint, skipped_files bigint"))
+    """Append all chart files of a folder to the chart table, and account for each file."""
+    report = load_chart_folder(warehouse, args.charts, args.run_id, args.recursive).report
+    return RunReport(report.drop("file_id").orderBy("rows_loaded", "file_name"))
 
 
 def _load_new_charts(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
     """Append the chart files that this command has not taken before."""
-    charts = ingest_chart_files(warehouse, stream_chart_folder(warehouse.spark, args.charts), CHART_TABLE)
+    deliveries = stream_chart_folder(warehouse.spark, args.charts, args.recursive)
+    charts = ingest_chart_files(warehouse, deliveries, CHART_TABLE)
     return RunReport(charts.selectExpr("count(*) AS stored_rows"))
 
 
@@ -93,6 +108,27 @@ def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
     return refresh.refresh_selected(warehouse, args.as_of, args.only)
 
 
+def _build(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
+    """Build the named tables, which may be ones that a refresh leaves out."""
+    read = functools.partial(read_table, warehouse)
+    if args.compacted_before:
+        read = functools.partial(compaction.read_compacted, warehouse, args.compacted_before)
+    counts = refresh.rebuild(warehouse, args.tables, args.as_of, read=read)
+    return RunReport(literal_rows(warehouse.spark, counts.items(), "table_name string, row_count bigint"))
+
+
+def _build_catalog(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
+    """Build the typed bronze tables, and from them the silver and gold catalog tables."""
+    return flows.build_catalog(warehouse, args.as_of)
+
+
+def _superseded(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
+    """Print the folders that no table reads any more, one on a line, for the storage's own tools to remove."""
+    folders = warehouse.superseded_folders()
+    print(*folders, sep="\n")
+    return RunReport(literal_rows(warehouse.spark, [(len(folders),)], "superseded_folders bigint"))
+
+
 def _check(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
     """Run the data-quality rules on the stored tables."""
     return refresh.run_checks(warehouse).logged("checks")
@@ -121,11 +157,16 @@ def _chart_update(warehouse: Warehouse, args: argparse.Namespace) -> RunReport:
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "extract": (_extract, ["--pages", "--resources", "--max-pages", "--run-id"]),
     "open-bronze": (_open_bronze, ["--strict"]),
-    "load-charts": (_load_charts, ["--charts", "--run-id"]),
-    "load-new-charts": (_load_new_charts, ["--charts"]),
+    "infer-bronze": (_infer_bronze, []),
+    "compact-bronze": (_compact_bronze, ["--before"]),
+    "load-charts": (_load_charts, ["--charts", "--recursive", "--run-id"]),
+    "load-new-charts": (_load_new_charts, ["--charts", "--recursive"]),
     "catch-up": (_catch_up, []),
     "refresh": (_refresh, ["--no-checks"]),
     "rebuild": (_rebuild, ["--only"]),
+    "build": (_build, ["tables", "--compacted-before"]),
+    "build-catalog": (_build_catalog, []),
+    "superseded": (_superseded, []),
     "check": (_check, []),
     "publish-views": (_publish_views, []),
     "weekly": (_weekly, ["--pages", "--charts", "--no-checks", "--run-id"]),
@@ -139,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="folder of the stored tables, on shared storage")
     parser.add_argument("--history", help="snapshot folder with earlier bronze and chart rows")
     parser.add_argument("--namespace", default="chartmill", help="prefix of the catalog databases")
+    parser.add_argument("--link-member", default=LINK_MEMBER, help="member of external_urls with the public page")
     parser.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (command, options) in _COMMANDS.items():
@@ -155,6 +197,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("chartmill").setLevel(logging.INFO)
     spark = spark or build_session()
     history = Snapshot(spark, args.history) if args.history else None
-    report = args.command(Warehouse(spark, args.warehouse, args.namespace, history), args)
+    report = args.command(Warehouse(spark, args.warehouse, args.namespace, history, args.link_member), args)
     report.summary.show(100, truncate=False)
     return 0 if report.succeeded else 1

@@ -1,8 +1,9 @@
 """File operations on whatever storage Spark can reach (HDFS, object stores, local folders)."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
@@ -11,6 +12,19 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _path_strings(spark: SparkSession, statuses):
+    """The paths of listed entries as a Java list, made without a call from Python for each."""
+
+    def as_objects(array):
+        objects = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "java.lang.Object"), len(array))
+        getattr(spark._jvm, "java.lang.System").arraycopy(array, 0, objects, 0, len(array))
+        return objects
+
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    strings = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toStringArray(as_objects(paths))
+    return getattr(spark._jvm, "java.util.Arrays").asList(as_objects(strings))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, so that it means the same on every machine."""
     storage, location = _locate(spark, path)
@@ -37,6 +51,25 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
+def partition_names(spark: SparkSession, folder: str, columns: Sequence[str]) -> list[str]:
+    """The innermost partition folders of a write, relative to it. Without columns that is the folder itself, ''."""
+    if not columns:
+        return [""]
+    storage, pattern = _locate(spark, "/".join([folder, *(f"{column}=*" for column in columns)]))
+    paths = getattr(spark._jvm, "java.lang.String").join("\0", _path_strings(spark, storage.globStatus(pattern)))
+    return ["/".join(path.split("/")[-len(columns) :]) for path in paths.split("\0") if path]
+
+
+def listing(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``path`` of every entry of the folders, hidden and empty ones included. No path passes through Python."""
+    paths = getattr(spark._jvm, "java.util.ArrayList")()
+    for folder in folders:
+        storage, location = _locate(spark, folder)
+        paths.addAll(_path_strings(spark, storage.listStatus(location)))
+    strings = spark._jsparkSession.createDataset(paths, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(strings.toDF(), spark).toDF("path")
+
+
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip one that is a week older than the newest."""
     return spark.readStream.option("maxFileAge", "36500d")

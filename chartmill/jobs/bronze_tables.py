@@ -1,43 +1,77 @@
-"""Typed, columnar tables of the landed JSON, with the bad lines set aside."""
+"""Columnar tables of the landed JSON: typed as declared with the bad lines set aside, or typed as the files are."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.json_text import READ_OPTIONS
-from chartmill.plans.landed_schemas import inferred_fields, inferred_schema
-from chartmill.schemas import RESOURCES, UPLOAD_COLUMNS
-from chartmill.session import in_parallel
-from chartmill.sources.bronze import landed_lines, parse_lines
+from chartmill.jobs.report import RunReport, noting_failure
+from chartmill.jobs.tables import count_rows
+from chartmill.operators.cleaning import union_sources
+from chartmill.plans import landed_schemas
+from chartmill.schemas import RESOURCES
+from chartmill.session import in_parallel, literal_rows
+from chartmill.sources.bronze import has_landed_files, landed_lines, parsed_bronze
 from chartmill.sources.warehouse import Warehouse
 
 REJECTED_LINES = "bronze_rejected_lines"
 
 
-def open_bronze_tables(warehouse: Warehouse, strict: bool = False) -> dict[str, DataFrame]:
+def open_bronze_tables(
+    warehouse: Warehouse, strict: bool = False, errors: list[str] | None = None
+) -> dict[str, DataFrame]:
     """Create or replace ``bronze_<resource>`` for every resource, and return the tables by resource.
 
     Each file is parsed once. Invalid lines go into the partition ``is_valid=false`` with their text, and
-    the view ``bronze_rejected_lines`` lists them all. In strict mode the first one fails the job.
+    the view ``bronze_rejected_lines`` lists them all. In strict mode the first one fails the job. With
+    ``errors``, a table that fails is noted there and left out.
     """
 
-    def build(resource: str) -> DataFrame:
-        rows = parse_lines(landed_lines(warehouse, resource), resource, strict)
-        warehouse.replace(f"bronze_{resource}", rows, partition_by=["is_valid"])
-        return warehouse.read(f"bronze_{resource}")
+    def build(resource: str) -> DataFrame | None:
+        with noting_failure(f"building bronze_{resource}", errors):
+            warehouse.replace(f"bronze_{resource}", parsed_bronze(warehouse, resource, strict), ["is_valid"])
+            return warehouse.read(f"bronze_{resource}")
+        return None
 
-    tables = dict(zip(RESOURCES, in_parallel(warehouse.spark, build, RESOURCES), strict=True))
-    rejected = (
+    built = zip(RESOURCES, in_parallel(warehouse.spark, build, RESOURCES), strict=True)
+    tables = {resource: rows for resource, rows in built if rows is not None}
+    rejected = [
         f"SELECT '{resource}' AS resource, year, month, day, invalid_line AS line "
         f"FROM {warehouse.sql_name(f'bronze_{resource}')} WHERE NOT is_valid"
-        for resource in RESOURCES
-    )
-    warehouse.create_view(REJECTED_LINES, " UNION ALL ".join(rejected), "Landed lines that do not fit their schema.")
+        for resource in tables
+    ]
+    if rejected:
+        warehouse.create_view(REJECTED_LINES, " UNION ALL ".join(rejected), "Landed lines that fit no schema.")
     return tables
 
 
-def read_with_inferred_schema(warehouse: Warehouse, resource: str) -> DataFrame:
-    """The landed records of a resource with every field that they hold, declared or not."""
-    lines = landed_lines(warehouse, resource)
-    schema = inferred_schema(inferred_fields(lines.withColumn("resource", F.lit(resource))), resource)
-    records = lines.withColumn("record", F.from_json("line", schema, READ_OPTIONS))
-    return records.select("record.*", *UPLOAD_COLUMNS)
+def rejected_line_counts(warehouse: Warehouse) -> dict[str, int]:
+    """The number of invalid lines of each resource that has landed files."""
+    landed = (resource for resource in RESOURCES if has_landed_files(warehouse, resource))
+    return count_rows({resource: parsed_bronze(warehouse, resource).where("NOT is_valid") for resource in landed})
+
+
+def rejection_warnings(counts: Mapping[str, int]) -> list[str]:
+    return [f"{resource}: {count} invalid lines were left out" for resource, count in counts.items() if count]
+
+
+def publish_inferred_tables(warehouse: Warehouse) -> RunReport:
+    """Create or replace ``inferred_<resource>``, with every member that any landed line of the resource holds.
+
+    One pass over all lines finds the columns, and a second stores the rows; see ``landed_schemas.as_found``.
+    The summary has each resource's ``row_count`` and its ``other_lines``, which are no JSON objects.
+    """
+    spark = warehouse.spark
+    lines = {resource: landed_lines(warehouse, resource) for resource in RESOURCES}
+
+    def publish(resource: str, shape: str) -> None:
+        warehouse.replace(f"inferred_{resource}", landed_schemas.as_found(lines[resource], shape))
+
+    with landed_schemas.exact_variants(spark):
+        tagged = union_sources(rows.withColumn("resource", F.lit(resource)) for resource, rows in lines.items())
+        shapes = landed_schemas.record_shapes(tagged).collect()
+        in_parallel(spark, lambda row: publish(row.resource, row.shape), [row for row in shapes if row.row_count])
+    counts = [(row.resource, row.row_count, row.other_lines) for row in shapes]
+    summary = literal_rows(spark, counts, "resource string, row_count bigint, other_lines bigint")
+    warnings = [f"{resource}: {others} lines are no JSON objects" for resource, _, others in counts if others]
+    return RunReport(summary, warnings=warnings).logged("publishing inferred tables")

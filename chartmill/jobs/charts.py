@@ -10,11 +10,13 @@ from chartmill.functions.dates import date_literal, year_month
 from chartmill.jobs.tables import CHART_TABLE, read_charts
 from chartmill.operators.cleaning import absent_from
 from chartmill.operators.joins import lookup
+from chartmill.operators.skew import spread_in_order
 from chartmill.plans.chart_history import distinct_lines
 from chartmill.plans.silver import chart_lines
 from chartmill.schemas import CHART_IDENTITY
 from chartmill.session import materialize
-from chartmill.sources.chart_files import classify_files, read_chart_folder
+from chartmill.sources.chart_files import chart_kind, classify_files, read_chart_folder
+from chartmill.sources.staging import load_id_or_new
 from chartmill.sources.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,27 +25,58 @@ REPAIRED_TABLE = "chart_entries_repaired"
 CURRENT_TABLE = "chart_entries_current"
 DELIVERY_LOG = "chart_deliveries"
 
+_CHART_ORDER = (*CHART_IDENTITY, "rank")
+
 
 @dataclass(frozen=True)
 class FolderLoad(Load):
-    """A load from a folder, with the ``file_name`` and ``status`` of the files that were no charts."""
+    """A load of deliveries. Its ``report`` has a row for every file: what it is, and how many rows it added."""
+
+    report: DataFrame
+
+
+def in_date_order(lines: DataFrame) -> DataFrame:
+    """Arrange chart lines so that each file holds one sorted range of dates, which lets date filters skip the rest."""
+    return spread_in_order(lines, _CHART_ORDER).sortWithinPartitions(*_CHART_ORDER)
 
-    skipped_files: DataFrame
+
+def _file_report(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    counted = classify_files(deliveries).join(lines.groupBy("file_id").count(), "file_id", "left")
+    is_chart = F.col("status") == "accepted"
+    return counted.select(
+        "file_id",
+        "file_name",
+        F.when(~is_chart, F.col("status")).when(F.col("count") > 0, "loaded").otherwise("no_rows").alias("status"),
+        F.when(is_chart, chart_kind("file_name")).alias("chart_kind"),
+        "country",
+        "chart_type",
+        "chart_date",
+        F.coalesce("count", F.lit(0)).alias("rows_loaded"),
+    )
 
 
-def load_chart_folder(warehouse: Warehouse, folder: str, load_id: str | None = None) -> FolderLoad:
-    """Append every line of the chart files in a folder to the chart table.
+def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, load_id: str | None = None) -> FolderLoad:
+    """Append every line of the delivered chart files to the chart table.
 
-    Another run adds the same lines again, unless it has the same ``load_id``.
+    Another run adds the same lines again, unless it has the same ``load_id``. In the report, a chart is
+    'loaded' or has 'no_rows'; any other file has the status that its name gives it.
     """
-    deliveries = read_chart_folder(warehouse.spark, folder)
-    # A task reads only a few dozen small files. Rebalancing keeps the table from inheriting their size.
-    load = warehouse.append(CHART_TABLE, chart_lines(deliveries).hint("rebalance"), load_id)
-    skipped = classify_files(deliveries).where("status <> 'accepted'").select("file_name", "status")
-    for status, count, example in skipped.groupBy("status").agg(F.count("*"), F.min("file_name")).collect():
-        log.warning("skipped %d files as %s, such as %s", count, status, example)
-    log.info("loaded %d chart lines from %s", load.row_count, folder)
-    return FolderLoad(load.rows, load.row_count, skipped)
+    load_id = load_id_or_new(load_id)
+    lines = warehouse.stage("delivered_lines", load_id, chart_lines(deliveries, keep=["file_id"]))
+    report = warehouse.stage("delivered_files", load_id, _file_report(deliveries, lines))
+    load = warehouse.append(CHART_TABLE, in_date_order(lines.drop("file_id")), load_id)
+    fruitless = report.where("status <> 'loaded'").groupBy("status").agg(F.count("*"), F.min("file_name"))
+    for status, count, example in fruitless.collect():
+        log.warning("%d files added nothing as %s, such as %s", count, status, example)
+    log.info("loaded %d chart lines", load.row_count)
+    return FolderLoad(load.rows, load.row_count, report)
+
+
+def load_chart_folder(
+    warehouse: Warehouse, folder: str, load_id: str | None = None, recursive: bool = False
+) -> FolderLoad:
+    """``load_deliveries`` for the files in a folder. Subfolders are left alone unless ``recursive`` is set."""
+    return load_deliveries(warehouse, read_chart_folder(warehouse.spark, folder, recursive), load_id)
 
 
 def merge_chart_lines(warehouse: Warehouse, deliveries: DataFrame) -> Load:
@@ -56,7 +89,7 @@ def merge_chart_lines(warehouse: Warehouse, deliveries: DataFrame) -> Load:
     dates = [date_literal(day) for (day,) in delivered_charts.select("chart_date").distinct().collect()]
     on_those_dates = read_charts(warehouse).where(F.col("chart_date").isin(*dates))
     stored = lookup(on_those_dates, delivered_charts, CHART_IDENTITY, "left_semi")
-    load = warehouse.append(CHART_TABLE, absent_from(candidates, stored))
+    load = warehouse.append(CHART_TABLE, in_date_order(absent_from(candidates, stored)))
     log.info("inserted %d new chart lines", load.row_count)
     return load
 
@@ -74,7 +107,6 @@ def replace_redelivered(warehouse: Warehouse, deliveries: DataFrame, load_id: st
     offered = classify_files(deliveries).where("status = 'accepted'").select(
         "file_name", year_month("chart_date").alias("year_month"), F.struct("arrived_at", "file_id").alias("delivery")
     )
-    warehouse.check_no_other_swap(CURRENT_TABLE, load_id)
     warehouse.create_if_absent(DELIVERY_LOG, offered)
     loaded = _newest_deliveries(warehouse.read(DELIVERY_LOG)).selectExpr("file_name", "delivery AS loaded")
     compared = _newest_deliveries(offered).join(loaded, "file_name", "left")

@@ -1,31 +1,35 @@
-"""The end-to-end runs: the weekly job, the deep harvest and the Monday chart update.
+"""The end-to-end runs: the weekly job, the deep harvest, the Monday chart update and the catalog build.
 
-A run's appends are tied to its ``run_id``, which by default follows from its date. Starting a stopped run
-again therefore completes it without appending anything twice. A second run on one date needs its own id.
+The warehouse records which runs have finished. Starting a job completes its stopped run, if there is one, without
+appending anything twice, and otherwise begins a new run; the date plays no part in that. A ``run_id`` names a run
+explicitly, and repeating that name appends nothing.
 """
 
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartmill.jobs import refresh
-from chartmill.jobs.charts import load_chart_folder
+from chartmill.jobs.bronze_tables import open_bronze_tables, rejected_line_counts, rejection_warnings
+from chartmill.jobs.charts import load_chart_folder, load_deliveries
 from chartmill.jobs.extract import Extraction, ResourceResult
 from chartmill.jobs.report import RunReport
-from chartmill.jobs.tables import CHART_TABLE, count_rows, read_table
-from chartmill.plans.models import MODELS
+from chartmill.jobs.tables import CHART_TABLE, count_rows, stored_lines
+from chartmill.operators.cleaning import union_sources
+from chartmill.plans.models import CATALOG_MODELS, MODELS, STREAMS_TABLE
 from chartmill.session import literal_rows
 from chartmill.sources.api_pages import SEARCHES
+from chartmill.sources.bronze import valid_rows
 from chartmill.sources.chart_files import read_chart_folder
 from chartmill.sources.warehouse import Warehouse
 
 # The pages that a search reads at most in the deep harvest.
 DEEP_SEARCH_PAGE_CAP = 20
 # The file names whose presence shows that the week's charts have been delivered.
-WEEKLY_CHART_FILES = "regional-*-weekly-*.csv"
+WEEKLY_CHART_FILES = "regional-%-weekly-%.csv"
 
-_STREAMS_TABLE = "gold_track_streams"
 # Each fan-out, after the silver table that names its parents.
 _FAN_OUT_STAGES = (("silver_artists", "artist_albums"), ("silver_albums", "album_tracks"))
 _SUMMARY_SCHEMA = "table_name string, row_count bigint, added_rows bigint"
@@ -50,13 +54,16 @@ def _added_to_bronze(results: list[ResourceResult]) -> dict[str, int]:
     return {f"bronze_{result.resource}": result.record_count for result in results}
 
 
-def _broken_requests(results: list[ResourceResult]) -> list[str]:
-    return [result.breakage() for result in results if result.broken_requests]
+def _table_sizes(
+    warehouse: Warehouse, added: Mapping[str, int], rebuilt: Mapping[str, int]
+) -> list[tuple[str, int, int | None]]:
+    grown = count_rows({table: stored_lines(warehouse, table) for table in added})
+    return [(table, count, added.get(table)) for table, count in {**grown, **rebuilt}.items()]
 
 
-def _table_sizes(warehouse: Warehouse, added: Mapping[str, int], rebuilt: Mapping[str, int]) -> list[tuple]:
-    grown = count_rows({table: read_table(warehouse, table) for table in added})
-    return [(table, count, added.get(table)) for table, count in {**grown, **rebuilt}.items()]
+def _warnings(warehouse: Warehouse, results: list[ResourceResult]) -> list[str]:
+    broken = [result.breakage() for result in results if result.broken_requests]
+    return broken + rejection_warnings(rejected_line_counts(warehouse))
 
 
 def weekly_flow(
@@ -72,18 +79,20 @@ def weekly_flow(
     Charts are loaded only once the folder holds a weekly regional file. Broken requests are warnings;
     a failed check fails the run.
     """
-    run_id = run_id or f"weekly-{as_of}"
-    results, rebuilt = _grow_catalog(Extraction(warehouse, pages, as_of, load_id=run_id), as_of)
-    added = _added_to_bronze(results) | {CHART_TABLE: 0}
-    if read_chart_folder(warehouse.spark, chart_folder, WEEKLY_CHART_FILES).inputFiles():
-        added[CHART_TABLE] = load_chart_folder(warehouse, chart_folder, run_id).row_count
-    rebuilt |= refresh.rebuild(warehouse, MODELS.keys() - rebuilt.keys(), as_of)
-
-    checks = refresh.run_checks(warehouse) if check else None
+    with warehouse.run("weekly", run_id) as load_id:
+        results, rebuilt = _grow_catalog(Extraction(warehouse, pages, as_of, load_id=load_id), as_of)
+        added = _added_to_bronze(results) | {CHART_TABLE: 0}
+        deliveries = read_chart_folder(warehouse.spark, chart_folder)
+        if not deliveries.where(F.col("file_name").like(WEEKLY_CHART_FILES)).isEmpty():
+            added[CHART_TABLE] = load_deliveries(warehouse, deliveries, load_id).row_count
+        rebuilt |= refresh.rebuild(warehouse, MODELS.keys() - rebuilt.keys(), as_of)
+        checks = refresh.run_checks(warehouse) if check else None
+        sizes, warnings = _table_sizes(warehouse, added, rebuilt), _warnings(warehouse, results)
+
     failed = refresh.failed_checks_per_table(checks)
-    rows = [(table, *sizes, failed[table]) for table, *sizes in _table_sizes(warehouse, added, rebuilt)]
+    rows = [(table, *counts, failed[table]) for table, *counts in sizes]
     summary = literal_rows(warehouse.spark, rows, f"{_SUMMARY_SCHEMA}, failed_checks bigint")
-    return RunReport(summary, checks.failures if checks else (), _broken_requests(results)).logged("weekly run")
+    return RunReport(summary, checks.failures if checks else (), warnings).logged("weekly run")
 
 
 def full_harvest(warehouse: Warehouse, pages: DataFrame, as_of: date, run_id: str | None = None) -> RunReport:
@@ -91,19 +100,43 @@ def full_harvest(warehouse: Warehouse, pages: DataFrame, as_of: date, run_id: st
 
     Trouble before the final rebuild is a warning; only that rebuild can fail the run.
     """
-    run_id = run_id or f"harvest-{as_of}"
-    extraction = Extraction(warehouse, pages, as_of, load_id=run_id, search_page_cap=DEEP_SEARCH_PAGE_CAP)
     warnings: list[str] = []
     failures: list[str] = []
-    results, rebuilt = _grow_catalog(extraction, as_of, warnings)
-    rebuilt |= refresh.rebuild(warehouse, MODELS.keys() - rebuilt.keys() - {_STREAMS_TABLE}, as_of, failures)
-    rows = _table_sizes(warehouse, _added_to_bronze(results), rebuilt)
-    summary = literal_rows(warehouse.spark, rows, _SUMMARY_SCHEMA)
-    return RunReport(summary, failures, warnings + _broken_requests(results)).logged("harvest")
+    with warehouse.run("harvest", run_id) as load_id:
+        extraction = Extraction(warehouse, pages, as_of, load_id=load_id, search_page_cap=DEEP_SEARCH_PAGE_CAP)
+        results, rebuilt = _grow_catalog(extraction, as_of, warnings)
+        rebuilt |= refresh.rebuild(warehouse, CATALOG_MODELS - rebuilt.keys(), as_of, failures)
+        rows = _table_sizes(warehouse, _added_to_bronze(results), rebuilt)
+        warnings += _warnings(warehouse, results)
+    return RunReport(literal_rows(warehouse.spark, rows, _SUMMARY_SCHEMA), failures, warnings).logged("harvest")
 
 
 def chart_update(warehouse: Warehouse, chart_folder: str, as_of: date, run_id: str | None = None) -> RunReport:
     """Append the delivered chart files, then rebuild the streams table and no other."""
-    added = {CHART_TABLE: load_chart_folder(warehouse, chart_folder, run_id or f"charts-{as_of}").row_count}
-    rows = _table_sizes(warehouse, added, refresh.rebuild(warehouse, [_STREAMS_TABLE], as_of))
+    with warehouse.run("charts", run_id) as load_id:
+        added = {CHART_TABLE: load_chart_folder(warehouse, chart_folder, load_id).row_count}
+        rows = _table_sizes(warehouse, added, refresh.rebuild(warehouse, [STREAMS_TABLE], as_of))
     return RunReport(literal_rows(warehouse.spark, rows, _SUMMARY_SCHEMA)).logged("chart update")
+
+
+def build_catalog(warehouse: Warehouse, as_of: date) -> RunReport:
+    """Build typed bronze tables from the landed files, then the silver and gold catalog tables from those.
+
+    Each file is parsed once, and an invalid line reaches no model. A table that fails is reported and fails the
+    run, but the later ones are still built.
+    """
+    failures: list[str] = []
+    typed = open_bronze_tables(warehouse, errors=failures)
+
+    def read(table: str) -> DataFrame:
+        if not table.startswith("bronze_"):
+            return warehouse.read(table)
+        return union_sources([warehouse.read_history(table), valid_rows(warehouse.read(table))])
+
+    rebuilt = refresh.rebuild(warehouse, CATALOG_MODELS, as_of, failures, read)
+    lines = count_rows(typed)
+    rejected = count_rows({resource: rows.where("NOT is_valid") for resource, rows in typed.items()})
+    rows = [(f"bronze_{resource}", lines[resource], rejected[resource]) for resource in typed]
+    rows += [(table, count, None) for table, count in rebuilt.items()]
+    summary = literal_rows(warehouse.spark, rows, "table_name string, row_count bigint, invalid_lines bigint")
+    return RunReport(summary, failures, rejection_warnings(rejected)).logged("catalog build")

@@ -3,19 +3,16 @@
 Each job takes a ``load_id``. A job that was stopped is completed by running it again with the same one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import date_literal
-from chartmill.operators.joins import lookup
-from chartmill.plans import streams
-from chartmill.plans.models import MODELS
+from chartmill.plans import restatement
+from chartmill.plans.models import MODELS, STREAMS_TABLE
 from chartmill.plans.silver import newest_versions
 from chartmill.session import materialize
 from chartmill.sources.warehouse import Warehouse
 
-_STREAMS_TABLE = "gold_track_streams"
-
 
 def merge_silver(warehouse: Warehouse, table: str, batch: DataFrame, load_id: str) -> DataFrame:
     """Upsert the silver rows of newly uploaded records into a silver table, without reading older bronze.
@@ -25,7 +22,6 @@ def merge_silver(warehouse: Warehouse, table: str, batch: DataFrame, load_id: st
     or 'unchanged'.
     """
     warehouse.create_if_absent(table, batch, MODELS[table].partition_by)
-    warehouse.check_no_other_swap(table, load_id)
     stored, batch = warehouse.read(table), materialize(batch)
     contested = stored.join(batch.select("id"), "id", "left_semi")
     versions = contested.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
@@ -43,31 +39,18 @@ def merge_silver(warehouse: Warehouse, table: str, batch: DataFrame, load_id: st
     return warehouse.read(table).join(actions, "id", "left").fillna({"action": "unchanged"})
 
 
-def restate_track_streams(
-    warehouse: Warehouse, charts: DataFrame, arrived: DataFrame, catalog: DataFrame, load_id: str
-) -> DataFrame:
+def restate_track_streams(warehouse: Warehouse, arrived: DataFrame, catalog: DataFrame, load_id: str) -> DataFrame:
     """Update the stored streams table for newly arrived chart lines, and return its new and changed rows.
 
-    ``charts`` holds all lines, the arrived ones included, and the catalog must be the one that the table
-    was built with. A line changes the shares of its country's month and the running totals after it. So
-    each country is recomputed from its first month with an arrival, and earlier months are not rewritten.
+    The catalog must be the one that the table was built with. A line changes the shares of its country's month
+    and the running totals after it. So the months before the earliest arrival stay as they are, and the others
+    are written once, from their stored rows and the arrivals. The chart table is not read.
     """
-    warehouse.check_no_other_swap(_STREAMS_TABLE, load_id)
-    stored = warehouse.read(_STREAMS_TABLE)
-    starts = materialize(arrived.groupBy("country").agg(F.trunc(F.min("chart_date"), "month").alias("since")))
-    (earliest,) = starts.agg(F.min("since")).first()
+    stored = warehouse.read(STREAMS_TABLE)
+    (earliest,) = arrived.agg(F.min("chart_date")).first()
     if earliest is None:
         return stored.limit(0)
-
-    def where(rows: DataFrame, condition: Column) -> DataFrame:
-        return lookup(rows, starts, ["country"]).where(condition).drop("since")
-
-    is_affected = (F.col("chart_date") >= date_literal(earliest)) & F.expr("since IS NOT NULL AND chart_date >= since")
-    restated = streams.track_streams(where(charts, is_affected), catalog, where(charts, F.expr("chart_date < since")))
-    old_months = stored.where(F.col("year_month") >= earliest.isoformat()[:7])
-    new_months = restated.unionByName(where(old_months, ~is_affected))
-    months = warehouse.stage(_STREAMS_TABLE, load_id, new_months, MODELS[_STREAMS_TABLE].partition_by)
-    moved = where(months, is_affected).exceptAll(where(old_months, is_affected))
-    changes = warehouse.stage(f"{_STREAMS_TABLE}_changes", load_id, moved)
-    warehouse.replace_partitions(_STREAMS_TABLE, months, load_id)
-    return changes
+    is_open = F.col("year_month") >= earliest.isoformat()[:7]
+    months = restatement.restated(stored.where(is_open), stored.where(~is_open), arrived, catalog)
+    load = warehouse.replace_partitions(STREAMS_TABLE, MODELS[STREAMS_TABLE].clustered(months), load_id)
+    return restatement.changed_rows(load.rows)

@@ -7,10 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from chartmill.jobs.bronze_tables import rejected_line_counts, rejection_warnings
 from chartmill.jobs.report import RunReport, noting_failure
 from chartmill.jobs.tables import count_rows, read_table, store_model
 from chartmill.plans import quality
-from chartmill.plans.models import GOLD_MODELS, MODELS, SILVER_MODELS
+from chartmill.plans.models import ALL_MODELS, GOLD_MODELS, MODELS, OPTIONAL_MODELS, SILVER_MODELS
 from chartmill.plans.views import VIEWS
 from chartmill.session import in_parallel, literal_rows
 from chartmill.sources.warehouse import Warehouse
@@ -35,11 +36,11 @@ def rebuild(
 
     def build(table: str) -> int | None:
         with noting_failure(f"building {table}", errors):
-            return store_model(warehouse, table, MODELS[table].rows(read, as_of))
+            return store_model(warehouse, table, ALL_MODELS[table].rows(read, as_of))
         return None
 
     chosen, counts = set(tables), {}
-    for layer in (SILVER_MODELS, GOLD_MODELS):
+    for layer in (SILVER_MODELS, GOLD_MODELS | OPTIONAL_MODELS):
         names = [table for table in layer if table in chosen]
         counts.update(zip(names, in_parallel(warehouse.spark, build, names), strict=True))
     return {table: count for table, count in counts.items() if count is not None}
@@ -75,7 +76,8 @@ def refresh_all(warehouse: Warehouse, as_of: date, check: bool = True) -> RunRep
         [(table, count, applied[table], failed[table]) for table, count in counts.items()],
         "table_name string, row_count bigint, check_count bigint, failed_checks bigint",
     )
-    return RunReport(summary, checks.failures if checks else ()).logged("refresh")
+    warnings = rejection_warnings(rejected_line_counts(warehouse))
+    return RunReport(summary, checks.failures if checks else (), warnings).logged("refresh")
 
 
 def refresh_selected(warehouse: Warehouse, as_of: date, patterns: Sequence[str] = ()) -> RunReport:
@@ -92,7 +94,7 @@ def refresh_selected(warehouse: Warehouse, as_of: date, patterns: Sequence[str]
         [(table, table in rebuilt, before.get(table), (before | rebuilt).get(table)) for table in MODELS],
         "table_name string, rebuilt boolean, rows_before bigint, rows_after bigint",
     )
-    warnings = [] if chosen else [f"no table matches {list(patterns)}"]
+    warnings = rejection_warnings(rejected_line_counts(warehouse)) if chosen else [f"no table matches {list(patterns)}"]
     return RunReport(summary, errors, warnings).logged("refresh")
 
 

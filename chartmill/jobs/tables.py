@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.cleaning import union_sources
-from chartmill.plans.models import MODELS
+from chartmill.plans.models import ALL_MODELS
 from chartmill.schemas import CHART_COLUMNS, CHART_SCHEMA
 from chartmill.session import literal_rows
-from chartmill.sources.bronze import read_bronze, stream_bronze
+from chartmill.sources.bronze import landed_lines, read_bronze, stream_bronze
 from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
 
@@ -32,6 +32,14 @@ def read_table(warehouse: Warehouse, table: str) -> DataFrame:
     return read_charts(warehouse) if table == CHART_TABLE else warehouse.read(table)
 
 
+def stored_lines(warehouse: Warehouse, table: str) -> DataFrame:
+    """A row without columns for everything that a table stores, invalid bronze lines included."""
+    if not table.startswith("bronze_"):
+        return read_table(warehouse, table).select()
+    parts = [warehouse.read_history(table), landed_lines(warehouse, table.removeprefix("bronze_"))]
+    return union_sources(part.select() for part in parts if part is not None)
+
+
 def stream_table(warehouse: Warehouse, table: str) -> DataFrame:
     """A bronze table or the chart table as a stream: its history, and every file that is added to it."""
     if table == CHART_TABLE:
@@ -45,14 +53,14 @@ def stream_table(warehouse: Warehouse, table: str) -> DataFrame:
 
 def derive_table(snapshot: Snapshot, table: str, as_of: date) -> DataFrame:
     """A table of the snapshot, or a silver or gold table computed from those without storing it."""
-    if table not in MODELS:
+    if table not in ALL_MODELS:
         return snapshot.read(table)
-    return MODELS[table].rows(lambda name: derive_table(snapshot, name, as_of), as_of)
+    return ALL_MODELS[table].rows(lambda name: derive_table(snapshot, name, as_of), as_of)
 
 
 def store_model(warehouse: Warehouse, table: str, rows: DataFrame) -> int:
     """Replace a silver or gold table, in its usual layout, and return its row count."""
-    return warehouse.replace(table, MODELS[table].clustered(rows), MODELS[table].partition_by)
+    return warehouse.replace(table, ALL_MODELS[table].clustered(rows), ALL_MODELS[table].partition_by)
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:

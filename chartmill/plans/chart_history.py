@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.dates import utc_date
 from chartmill.operators.joins import lookup
+from chartmill.plans.silver import chart_lines
 from chartmill.schemas import CHART_COLUMNS, CHART_IDENTITY
 from chartmill.session import materialize
+from chartmill.sources.chart_files import chart_kind
 
 
 def distinct_lines(charts: DataFrame) -> DataFrame:
@@ -21,18 +23,26 @@ def distinct_lines(charts: DataFrame) -> DataFrame:
 
 
 def audit_charts(charts: DataFrame) -> DataFrame:
-    """One row per chart with what could distort its figures.
+    """One row per regional or viral chart with what could distort its figures.
 
-    That is lines loaded again, lines without a rank or streams, ranks that are skipped or taken by
-    several different lines, and the days until the chart was first loaded.
+    That is lines loaded again, lines without a rank, regional lines without streams, ranks that are skipped
+    or taken by several different lines, and the days until the chart was first loaded.
+
+    The chart table does not keep the kind, but viral charts have no streams. So a date's lines without streams
+    are a viral chart if there are no others, or if they crowd the first ranks as a chart of their own would.
+    Scattered ones are incomplete regional lines.
     """
-    ranks = distinct_lines(charts).groupBy(*CHART_IDENTITY, "rank").agg(
+    lines = distinct_lines(charts)
+    has_viral = "count(streams) = 0 OR avg(if(streams IS NULL, rank, NULL)) <= count_if(streams IS NULL) AS has_viral"
+    kinds = lookup(lines, lines.groupBy(*CHART_IDENTITY).agg(F.expr(has_viral)), CHART_IDENTITY)
+    sorted_out = kinds.withColumn("chart_kind", F.expr("if(has_viral AND streams IS NULL, 'viral', 'regional')"))
+    ranks = sorted_out.groupBy(*CHART_IDENTITY, "chart_kind", "rank").agg(
         F.expr("count(*) AS lines"),
         F.expr("sum(copies - 1) AS repeats"),
-        F.expr("count_if(streams IS NULL) AS without_streams"),
+        F.expr("count_if(streams IS NULL AND chart_kind = 'regional') AS without_streams"),
         F.expr("min(first_loaded_at) AS first_loaded_at"),
     )
-    return ranks.groupBy(*CHART_IDENTITY).agg(
+    return ranks.groupBy(*CHART_IDENTITY, "chart_kind").agg(
         F.expr("sum(lines) AS distinct_lines"),
         F.expr("sum(repeats) AS repeated_lines"),
         F.expr("sum(if(rank >= 1, 0, lines)) AS lines_without_rank"),
@@ -43,6 +53,49 @@ def audit_charts(charts: DataFrame) -> DataFrame:
     )
 
 
+def weekly_streams(charts: DataFrame) -> DataFrame:
+    """The streams of each track per country and week from Thursday, with no play counted twice.
+
+    Of the lines for one track, date and frequency, the one loaded last counts, and on a tie the greatest. The
+    week's ``streams`` are those of its latest weekly line, or else the sum of its daily ones.
+    """
+    usable = charts.withColumn("chart_type", F.lower("chart_type")).where(
+        "track_id <> '' AND streams IS NOT NULL AND chart_type IN ('weekly', 'daily')"
+    )
+    counted = usable.groupBy("country", "track_id", "chart_date", "chart_type").agg(
+        F.expr("max(struct(loaded_at, streams)).streams AS streams")
+    )
+    # Day 0 of the epoch was a Thursday.
+    week_start = F.expr("date_sub(chart_date, pmod(unix_date(chart_date), 7)) AS week_start")
+    weeks = counted.groupBy("country", week_start, "track_id").agg(
+        F.expr("max_by(streams, if(chart_type = 'weekly', chart_date, NULL)) AS weekly_streams"),
+        F.expr("count_if(chart_type = 'daily') AS daily_days"),
+        F.expr("sum(if(chart_type = 'daily', streams, NULL)) AS daily_streams"),
+    )
+    return weeks.withColumn("streams", F.coalesce("weekly_streams", "daily_streams"))
+
+
+def tracks_by_kind(deliveries: DataFrame, kinds: Sequence[str] = (), countries: Sequence[str] = ()) -> DataFrame:
+    """Each track's record in a country's regional and viral charts, which only the file names tell apart.
+
+    ``lead_days`` says how much earlier the track was in this kind of chart than in the other. Choosing ``kinds``
+    or ``countries`` changes no row's values.
+    """
+    lines = chart_lines(deliveries, keep=["file_name"]).where("track_id <> ''")
+    chosen = lines.where(F.col("country").isin(*countries)) if countries else lines
+    records = chosen.groupBy(chart_kind("file_name").alias("chart_kind"), "country", "track_id").agg(
+        F.expr("count(*) AS chart_rows"),
+        F.expr("min(chart_date) AS first_date"),
+        F.expr("max(chart_date) AS last_date"),
+        F.expr("min(rank) AS best_rank"),
+        F.expr("sum(streams) AS streams"),
+    )
+    both_kinds = Window.partitionBy("country", "track_id").orderBy("chart_kind")
+    other_first = F.coalesce(F.lag("first_date").over(both_kinds), F.lead("first_date").over(both_kinds))
+    compared = records.withColumn("lead_days", F.datediff(other_first, "first_date").cast("bigint"))
+    return compared.where(F.col("chart_kind").isin(*kinds)) if kinds else compared
+
+
 def _weekly(charts: DataFrame) -> DataFrame:
     return charts.where("lower(chart_type) = 'weekly'")
 

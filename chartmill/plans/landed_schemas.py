@@ -1,15 +1,20 @@
 """What the landed JSON really holds, as opposed to what the schemas declare.
 
-Both plans take rows of ``resource``, ``year``, ``month``, ``day`` and ``line``, and read every line.
+The plans take rows of ``resource``, ``year``, ``month``, ``day`` and ``line``, and read every line. If an object
+repeats a name, its last value counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from chartmill.functions import json_text
-from chartmill.schemas import RESOURCES, TABLE_SCHEMAS
-from chartmill.session import literal_rows
+from chartmill.schemas import RESOURCES, TABLE_SCHEMAS, UPLOAD_COLUMNS
+from chartmill.session import literal_rows, materialize, switched_on
 
 # The types that Spark reports for variant values, and the column types that hold them.
 _TYPE_NAMES = {
@@ -26,7 +31,7 @@ def _declared_fields(spark: SparkSession) -> DataFrame:
     fields = [
         (resource, field.name, field.dataType.simpleString())
         for resource in RESOURCES
-        for field in StructType.fromDDL(TABLE_SCHEMAS[f"bronze_{resource}"])
+        for field in T.StructType.fromDDL(TABLE_SCHEMAS[f"bronze_{resource}"])
     ]
     return literal_rows(spark, fields, "resource string, field string, declared_type string")
 
@@ -52,38 +57,116 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     return compared.selectExpr(*periods.columns, "declared_type IS NOT NULL AS in_schema")
 
 
-def inferred_fields(lines: DataFrame) -> DataFrame:
-    """Per resource and top-level field: the nested type that fits all its values, beside the declared one.
+@contextmanager
+def exact_variants(spark: SparkSession) -> Iterator[None]:
+    """Let Spark parse objects that repeat a name, and keep it from storing a variant's integers as decimals."""
+    with (
+        switched_on(spark, "spark.sql.variant.allowDuplicateKeys"),
+        switched_on(spark, "spark.sql.variant.inferShreddingSchema", False),
+    ):
+        yield
 
-    Text that is always an ISO date or timestamp is typed as such. Where values disagree, or are only ever
-    null, the type is ``string``, which can hold any JSON value.
-    """
-    values = lines.selectExpr(
-        "resource", "explode(try_variant_get(try_parse_json(line), '$', 'map<string, variant>')) AS (field, value)"
-    ).selectExpr("*", "if(schema_of_variant(value) = 'STRING', string(value), NULL) AS text")
+
+def _with_records(lines: DataFrame) -> DataFrame:
+    """Add each line's ``record``, a variant; null if the line is not exactly one JSON object."""
+    record = F.when(json_text.object_members("line").isNotNull(), F.try_parse_json("line"))
+    return lines.withColumn("record", F.explode(F.array(record)))
+
+
+def _found_fields(lines: DataFrame) -> DataFrame:
+    values = (
+        _with_records(lines)
+        .selectExpr("resource", "explode(CAST(record AS map<string, variant>)) AS (field, value)")
+        .withColumn("kind", F.regexp_extract(F.schema_of_variant("value"), "^(OBJECT|ARRAY|STRING|BOOLEAN|VOID)", 1))
+        .selectExpr("*", "if(kind = 'STRING', string(value), NULL) AS text")
+    )
     day = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
     is_date = F.when(F.col("text").rlike(rf"{day}\z"), F.expr("try_cast(text AS date)"))
     is_moment = F.when(F.col("text").rlike(rf"{day}T"), F.expr("try_cast(text AS timestamp)"))
-    fields = values.groupBy("resource", "field").agg(
+    kinds = values.groupBy("resource", "field", "kind").agg(
         F.expr("schema_of_variant_agg(value) AS shape"),
-        F.expr("count(*) AS line_count"),
-        F.expr("count_if(is_variant_null(value)) AS null_count"),
-        (F.count(is_date) == F.count("text")).alias("all_dates"),
-        (F.count(is_moment) == F.count("text")).alias("all_moments"),
+        F.expr("count(*) AS lines"),
+        F.expr("count_if(kind <> 'VOID') AS filled"),
+        (F.count(is_date) == F.count("*")).alias("all_dates"),
+        (F.count(is_moment) == F.count("*")).alias("all_moments"),
     )
     shape = F.col("shape")
     for pattern, replacement in _TYPE_NAMES.items():
         shape = F.regexp_replace(shape, rf"(?<=\A|: |ARRAY<|array<)(?:{pattern})(?=\z|[<>,])", replacement)
-    inferred = (
-        F.when(F.expr("shape = 'STRING' AND all_dates"), "date")
-        .when(F.expr("shape = 'STRING' AND all_moments"), "timestamp")
-        .otherwise(shape)
+    named = F.when(F.col("all_dates"), "date").when(F.col("all_moments"), "timestamp").otherwise(shape)
+    return kinds.withColumn("type", named).groupBy("resource", "field").agg(
+        F.expr("if(max(filled) = sum(filled), max_by(type, filled), 'string') AS inferred_type"),
+        F.expr("max(struct(filled, type)).type AS prevailing_type"),
+        F.expr("sum(lines) AS line_count"),
+        F.expr("sum(lines - filled) AS null_count"),
+        F.expr("sum(filled) - max(filled) AS misfit_count"),
     )
-    typed = fields.select("resource", "field", inferred.alias("inferred_type"), "line_count", "null_count")
-    return typed.join(_declared_fields(lines.sparkSession), ["resource", "field"], "left")
 
 
-def inferred_schema(fields: DataFrame, resource: str) -> StructType:
-    """One resource's rows of ``inferred_fields`` as a schema for Spark's JSON reader."""
-    columns = fields.where(F.col("resource") == resource).select("field", "inferred_type").orderBy("field")
-    return StructType.fromDDL(", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.collect()))
+def inferred_fields(lines: DataFrame) -> DataFrame:
+    """Per resource and top-level field: the nested types that its values have, beside the declared one.
+
+    ``prevailing_type`` fits the values of the most frequent JSON type, and ``misfit_count`` counts the others.
+    ``inferred_type`` fits all values; where they disagree, or are only ever null, it is ``string``, which can
+    hold any JSON value. Text that is always an ISO date or timestamp is typed as such.
+    """
+    with exact_variants(lines.sparkSession):
+        found = materialize(_found_fields(lines))
+    return found.join(_declared_fields(lines.sparkSession), ["resource", "field"], "left")
+
+
+def record_shapes(lines: DataFrame) -> DataFrame:
+    """Per resource: the ``shape`` that covers all its objects, their ``row_count``, and its ``other_lines``.
+
+    Like ``as_found``, it has to be built and computed under ``exact_variants``.
+    """
+    return _with_records(lines).groupBy("resource").agg(
+        F.expr("schema_of_variant_agg(record) AS shape"),
+        F.expr("count(record) AS row_count"),
+        F.expr("count(*) - count(record) AS other_lines"),
+    )
+
+
+def _storable(found: T.DataType) -> T.DataType:
+    """The plainest column type that keeps the values of a found type as they are."""
+    if isinstance(found, T.ArrayType):
+        return T.ArrayType(_storable(found.elementType))
+    if isinstance(found, T.StructType) and 0 < len(found) == len({name.lower() for name in found.names if name}):
+        return T.StructType([T.StructField(field.name, _storable(field.dataType)) for field in found])
+    # Fractions that are mixed with integers are reported with 20 digits or more.
+    if isinstance(found, T.DecimalType) and found.precision <= 15:
+        return T.DoubleType()
+    return found if isinstance(found, T.StringType | T.LongType | T.BooleanType) else T.VariantType()
+
+
+def as_found(lines: DataFrame, shape: str) -> DataFrame:
+    """The objects among the lines with a column for each member of their shape, and their upload dates.
+
+    A member whose values have different types is a variant, at any depth, so nothing is converted or lost.
+    A name that is empty or taken, in any case of its letters, gets underscores added.
+    """
+    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", shape)
+    members = [T.StructField(field.name, _storable(field.dataType)) for field in T.DataType.fromDDL(ddl)]
+    taken, names = {"", "write", *UPLOAD_COLUMNS}, []
+    for name in (member.name for member in members):
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names.append(name)
+    by_name = F.explode(F.array(F.col("record").cast("map<string, variant>")))
+    objects = _with_records(lines).where("record IS NOT NULL").withColumn("members", by_name)
+    values = (F.col("members")[member.name].cast(member.dataType) for member in members)
+    return objects.select(*values, *UPLOAD_COLUMNS).toDF(*names, *UPLOAD_COLUMNS)
+
+
+def member_of_type(rows: DataFrame, path: str, data_type: str) -> Column:
+    """A nested member of rows from ``as_found``; null wherever it is absent or not wholly of the type.
+
+    The type is ``string``, ``bigint``, ``boolean`` or an array of these. Text is no number, and no number is text.
+    """
+    column, *inner = path.split(".")
+    if column not in rows.columns:
+        return F.lit(None).cast(data_type)
+    value = F.try_variant_get(F.to_variant_object(F.array(column)), ".".join(["$[0]", *inner]), "variant")
+    shapes = [data_type.upper(), re.sub(r"\w+>", "VOID>", data_type.upper())]
+    return F.when(F.schema_of_variant(value).isin(shapes), value.try_cast(data_type))

@@ -1,4 +1,4 @@
-"""The nine silver and gold tables: how each is computed, from what, and how it is laid out."""
+"""The silver and gold tables: how each is computed, from what, and how it is laid out."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,7 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from chartmill.plans import gold, silver, streams
+from chartmill.plans import chart_history, gold, silver, streams
+
+STREAMS_TABLE = "gold_track_streams"
 
 
 @dataclass(frozen=True)
@@ -15,6 +17,7 @@ class Model:
     inputs: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     takes_date: bool = False
 
     def rows(self, read: Callable[[str], DataFrame], as_of: date) -> DataFrame:
@@ -23,9 +26,13 @@ class Model:
         return self.plan(*tables, as_of) if self.takes_date else self.plan(*tables)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """The rows arranged so that each file of the table covers one sorted range of ``cluster_by``."""
-        layout = [*self.partition_by, *self.cluster_by]
-        return rows.repartitionByRange(*layout).sortWithinPartitions(*layout) if self.cluster_by else rows
+        """The rows arranged so that each file of the table covers one sorted range of ``cluster_by``.
+
+        ``sort_by`` only orders the rows within each file, which needs no shuffle.
+        """
+        layout = [*self.partition_by, *self.cluster_by, *self.sort_by]
+        spread = rows.repartitionByRange(*layout) if self.cluster_by else rows
+        return spread.sortWithinPartitions(*layout) if layout else rows
 
 
 def _silver(plan: Callable[..., DataFrame], *inputs: str) -> Model:
@@ -47,8 +54,19 @@ GOLD_MODELS = {
     "gold_album_trends": Model(gold.album_trends, ("silver_albums",), takes_date=True),
     "gold_release_patterns": Model(gold.release_patterns, ("silver_albums",)),
     "gold_playlist_insights": Model(gold.playlist_insights, ("silver_playlists",)),
-    "gold_track_streams": Model(
-        _track_streams, ("chart_entries", "silver_tracks", "silver_artists"), partition_by=("year_month",)
+    STREAMS_TABLE: Model(
+        _track_streams,
+        ("chart_entries", "silver_tracks", "silver_artists"),
+        partition_by=("year_month",),
+        sort_by=("country", "chart_date"),
     ),
 }
 MODELS = SILVER_MODELS | GOLD_MODELS
+CATALOG_MODELS = MODELS.keys() - {STREAMS_TABLE}
+
+# Tables that a refresh leaves out. They are built on request, and no other table reads them.
+OPTIONAL_MODELS = {
+    "silver_artist_profiles": _silver(silver.artist_profiles, "bronze_artist_enriched"),
+    "gold_weekly_streams": Model(chart_history.weekly_streams, ("chart_entries",), sort_by=("week_start", "country")),
+}
+ALL_MODELS = MODELS | OPTIONAL_MODELS

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import year_month
-from chartmill.functions.numbers import add_known
 from chartmill.operators import windows
 from chartmill.operators.joins import lookup
 from chartmill.operators.skew import hot_key_test
@@ -32,9 +31,9 @@ COLUMNS = (
     "pct_monthly_streams",
 )
 SERIES = ("track_id", "country")
-_MARKET_MONTH = ("country", "year_month")
+MARKET_MONTH = ("country", "year_month")
 # By date; the other columns only settle the order of lines that share one.
-_SERIES_ORDER = (
+SERIES_ORDER = (
     "chart_date",
     "chart_type",
     "rank",
@@ -76,7 +75,7 @@ def _enrich(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _accumulate(lines: DataFrame) -> DataFrame:
-    return windows.running_total(lines, SERIES, _SERIES_ORDER, "streams", "cumulative_streams")
+    return windows.running_total(lines, SERIES, SERIES_ORDER, "streams", "cumulative_streams")
 
 
 def _enrich_and_accumulate(charts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -85,29 +84,29 @@ def _enrich_and_accumulate(charts: DataFrame, catalog: DataFrame) -> DataFrame:
     Hot tracks are cut into slices instead. There are fewer of them than shuffle partitions, and that
     bounds the part of the catalog that is broadcast for them.
     """
-    lines = charts.select(*SERIES, *_SERIES_ORDER)
+    lines = charts.select(*SERIES, *SERIES_ORDER)
     is_hot = hot_key_test(lines, ["track_id"])
     if is_hot is None:
         return _accumulate(_enrich(lines, catalog))
     ordinary = _accumulate(_enrich(lines.where(~is_hot), catalog))
     hot = _enrich(lines.where(is_hot), F.broadcast(materialize(catalog.where(is_hot))))
-    return ordinary.unionByName(_accumulate(windows.slice_in_order(hot, SERIES, _SERIES_ORDER)).drop(windows.SLICE))
+    return ordinary.unionByName(_accumulate(windows.slice_in_order(hot, SERIES, SERIES_ORDER)).drop(windows.SLICE))
 
 
-def track_streams(charts: DataFrame, catalog: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def with_monthly_shares(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the calendar columns, and each row's share of the streams that ``lines`` have in its country and month."""
+    month_totals = materialize(windows.group_totals(lines, MARKET_MONTH, "streams"))
+    shared = windows.share_of_partition(rows, MARKET_MONTH, "streams", "pct_monthly_streams", 4, month_totals)
+    calendar = {"chart_year": F.expr("bigint(year(chart_date))"), "chart_month": F.expr("bigint(month(chart_date))")}
+    return shared.withColumns(calendar)
+
+
+def track_streams(charts: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per chart line, with the track's streams so far in that country and its share of the month.
 
     Daily and weekly lines add together, and repeated lines count each time. A track that the catalog
-    lacks keeps its chart name. To compute only recent months, pass those whole months as ``charts`` and
-    the lines before them as ``earlier``; these then only open the running totals.
+    lacks keeps its chart name.
     """
     month = year_month("chart_date")
     rows = _enrich_and_accumulate(charts, catalog).withColumn("year_month", month)
-    if earlier is not None:
-        opening = earlier.groupBy(*SERIES).agg(F.sum("streams").alias("opening_streams"))
-        total = add_known(F.col("opening_streams"), F.col("cumulative_streams"))
-        rows = lookup(rows, opening, SERIES).withColumn("cumulative_streams", total)
-    month_totals = materialize(windows.group_totals(charts.withColumn("year_month", month), _MARKET_MONTH, "streams"))
-    shared = windows.share_of_partition(rows, _MARKET_MONTH, "streams", "pct_monthly_streams", 4, month_totals)
-    calendar = {"chart_year": F.expr("bigint(year(chart_date))"), "chart_month": F.expr("bigint(month(chart_date))")}
-    return shared.withColumns(calendar).select(*COLUMNS)
+    return with_monthly_shares(rows, charts.withColumn("year_month", month)).select(*COLUMNS)

@@ -24,6 +24,9 @@ def _rounded(numerator: str, denominator: str, digits: int) -> str:
     return f"double(round(CAST({numerator} AS DECIMAL(19, 0)) / nullif({denominator}, 0), {digits}))"
 
 
+# The month is a partition column, so finding the latest one reads no values from the files.
+_IN_LATEST_MONTH = "year_month = (SELECT max(year_month) FROM {source})"
+
 VIEWS = {
     "view_streams": View(
         "gold_track_streams",
@@ -64,8 +67,8 @@ VIEWS = {
         f"""SELECT chart_date, country, rank, track_name, artist_names, streams, peak_rank, weeks_on_chart,
                    {rank_bucket("rank")} AS rank_bucket
             FROM {{source}}
-            WHERE chart_date = (SELECT max(chart_date) FROM {{source}})
-              AND year_month = (SELECT date_format(max(chart_date), 'yyyy-MM') FROM {{source}})
+            WHERE {_IN_LATEST_MONTH}
+              AND chart_date = (SELECT max(chart_date) FROM {{source}} WHERE {_IN_LATEST_MONTH})
             ORDER BY country, rank NULLS LAST""",
     ),
 }

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.jobs.tables import derive_table, store_model
 from chartmill.plans.streams import track_catalog
-from chartmill.schemas import ENTITY_RESOURCES
+from chartmill.schemas import ENTITY_RESOURCES, LINK_MEMBER
 from chartmill.session import scratch_folder
-from chartmill.sources.archive import restore_chart_folder
+from chartmill.sources.archive import restore_bronze_files, restore_chart_folder
 from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
 
@@ -28,12 +28,6 @@ def table(spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF) ->
     return derive_table(Snapshot(spark, data_dir), name, as_of)
 
 
-def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw text in the snapshot, for a query that parses it."""
-    snapshot = Snapshot(spark, data_dir)
-    return snapshot.spread(name, snapshot.read(name))
-
-
 def stored_table(spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF) -> DataFrame:
     """Compute a silver or gold table, store it in its layout and read it back."""
     warehouse = Warehouse.scratch(spark)
@@ -57,3 +51,10 @@ def delivery_folder(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "deliveries")
     restore_chart_folder(table(spark, data_dir, "chart_files"), folder)
     return folder
+
+
+def landed_warehouse(spark: SparkSession, data_dir: str, link_member: str = LINK_MEMBER) -> Warehouse:
+    """A scratch warehouse with the bronze files that the snapshot has archived."""
+    warehouse = Warehouse.scratch(spark, link_member=link_member)
+    restore_bronze_files(warehouse, table(spark, data_dir, "landed_lines"))
+    return warehouse

@@ -1,14 +1,20 @@
 """Writing, reading and inspecting the bronze JSON files."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartmill.jobs.bronze_tables import open_bronze_tables
+from chartmill.jobs import compaction
+from chartmill.jobs.bronze_tables import open_bronze_tables, publish_inferred_tables
 from chartmill.operators.cleaning import pad_nested_dates, union_sources
 from chartmill.plans import landed_schemas
-from chartmill.queries import raw_table, table
-from chartmill.schemas import STAMP_COLUMNS, UPLOAD_COLUMNS
-from chartmill.sources.archive import archived_bronze_lines, restore_bronze_files
+from chartmill.queries import landed_warehouse, table
+from chartmill.schemas import STAMP_COLUMNS, UPLOAD_COLUMNS, UPLOAD_SCHEMA
+from chartmill.session import literal_rows
+from chartmill.sources.archive import archived_bronze_lines
 from chartmill.sources.bronze import read_bronze, write_bronze
+from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
 
 _RELEASE_DATE_FIELDS = {
@@ -18,6 +24,15 @@ _RELEASE_DATE_FIELDS = {
     "album_tracks": "album.release_date",
 }
 _SIZE_FIELDS = {"duration_ms": "duration_ms", "total_tracks": "total_tracks", "track_count": "items.total"}
+# Members that some resources hold without declaring them, and the id.
+_FOUND_FIELDS = {
+    "id": "string",
+    "available_markets": "array<string>",
+    "genres": "array<string>",
+    "popularity": "bigint",
+    "followers.total": "bigint",
+    "tracks.total": "bigint",
+}
 
 
 def pad_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +56,7 @@ def write_bronze_files(spark: SparkSession, data_dir: str, resource: str = "trac
 
 def read_bronze_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Open the archived JSON files as typed tables; shows each line's validity and chief fields."""
-    warehouse = Warehouse.scratch(spark)
-    restore_bronze_files(warehouse, table(spark, data_dir, "landed_lines"))
+    warehouse = landed_warehouse(spark, data_dir)
 
     def overview(resource: str, rows: DataFrame) -> DataFrame:
         sizes = (
@@ -55,11 +69,33 @@ def read_bronze_files(spark: SparkSession, data_dir: str, strict: bool = False)
     return union_sources(overview(resource, rows) for resource, rows in open_bronze_tables(warehouse, strict).items())
 
 
+def publish_inferred_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish tables with every member that the archived JSON files hold; shows some undeclared ones of each row."""
+    warehouse = landed_warehouse(spark, data_dir)
+    published = publish_inferred_tables(warehouse).summary.where("row_count > 0").collect()
+    tables = {row.resource: warehouse.read(f"inferred_{row.resource}") for row in published}
+
+    def overview(resource: str, rows: DataFrame) -> DataFrame:
+        found = (
+            landed_schemas.member_of_type(rows, path, data_type).alias(path.replace(".", "_"))
+            for path, data_type in _FOUND_FIELDS.items()
+        )
+        return rows.select(F.lit(resource).alias("resource"), *UPLOAD_COLUMNS, *found)
+
+    no_tables = {"": literal_rows(spark, [], UPLOAD_SCHEMA)}
+    return union_sources(overview(resource, rows) for resource, rows in (tables or no_tables).items())
+
+
 def infer_bronze_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested type of every field of every resource, as its landed files show it."""
-    return landed_schemas.inferred_fields(archived_bronze_lines(raw_table(spark, data_dir, "landed_lines")))
+    return landed_schemas.inferred_fields(archived_bronze_lines(table(spark, data_dir, "landed_lines")))
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the landed files held, and when."""
-    return landed_schemas.schema_drift(archived_bronze_lines(raw_table(spark, data_dir, "landed_lines")))
+    return landed_schemas.schema_drift(archived_bronze_lines(table(spark, data_dir, "landed_lines")))
+
+
+def compact_bronze(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 3, 1)) -> DataFrame:
+    """Archive the superseded and unusable records uploaded before a date; counts both sets per upload day."""
+    return compaction.compact_bronze(Warehouse.scratch(spark, Snapshot(spark, data_dir)), cutoff).summary

@@ -1,5 +1,6 @@
 """Taking in the delivered chart files."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from chartmill.jobs import charts
 from chartmill.jobs.tables import CHART_TABLE
-from chartmill.queries import delivery_folder, raw_table, table
+from chartmill.plans.chart_history import tracks_by_kind
+from chartmill.queries import delivery_folder, table
 from chartmill.schemas import CHART_COLUMNS
 from chartmill.sources.chart_files import CSV_COLUMNS, chart_records, classify_files
 from chartmill.sources.warehouse import Warehouse
@@ -21,7 +23,7 @@ def chart_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_chart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the chart files as raw text, bound by each file's own header."""
-    return chart_records(raw_table(spark, data_dir, "chart_files"), keep=["file_id"]).select("file_id", *CSV_COLUMNS)
+    return chart_records(table(spark, data_dir, "chart_files"), keep=["file_id"]).select("file_id", *CSV_COLUMNS)
 
 
 def load_chart_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +31,30 @@ def load_chart_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.load_chart_folder(Warehouse.scratch(spark), delivery_folder(spark, data_dir)).rows
 
 
+def chart_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a folder of chart files; returns each file's kind, and the rows that it added or why it added none."""
+    return charts.load_chart_folder(Warehouse.scratch(spark), delivery_folder(spark, data_dir)).report
+
+
+def tracks_by_chart_kind(
+    spark: SparkSession, data_dir: str, kinds: Sequence[str] = (), countries: Sequence[str] = ()
+) -> DataFrame:
+    """Each track's record in the delivered regional and viral charts, and which kind it reached first."""
+    return tracks_by_kind(table(spark, data_dir, "chart_files"), kinds, countries)
+
+
 def merge_chart_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the delivered lines that a copy of the chart table lacks; returns the inserted rows."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(CHART_TABLE, table(spark, data_dir, CHART_TABLE).select(*CHART_COLUMNS))
-    return charts.merge_chart_lines(warehouse, raw_table(spark, data_dir, "chart_files")).rows
+    warehouse.replace(CHART_TABLE, charts.in_date_order(table(spark, data_dir, CHART_TABLE).select(*CHART_COLUMNS)))
+    return charts.merge_chart_lines(warehouse, table(spark, data_dir, "chart_files")).rows
 
 
 def replace_redelivered_charts(
     spark: SparkSession, data_dir: str, second_load_from: datetime = datetime(2026, 4, 28, tzinfo=UTC)
 ) -> DataFrame:
     """Take the deliveries in two loads, where a file replaces its earlier delivery; returns the table."""
-    warehouse, deliveries = Warehouse.scratch(spark), raw_table(spark, data_dir, "chart_files")
+    warehouse, deliveries = Warehouse.scratch(spark), table(spark, data_dir, "chart_files")
     is_early = F.col("arrived_at") < second_load_from
     charts.replace_redelivered(warehouse, deliveries.where(is_early), "first")
     return charts.replace_redelivered(warehouse, deliveries.where(~is_early), "second")

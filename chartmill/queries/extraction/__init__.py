@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from chartmill.jobs.extract import CATALOG_RESOURCES, Extraction
 from chartmill.plans import harvest
-from chartmill.queries import AS_OF, raw_table, table
+from chartmill.queries import AS_OF, table
 from chartmill.schemas import RECORD_SCHEMAS, STAMP_COLUMNS
 from chartmill.sources.api_pages import PROFILES, SEARCHES, open_pages, page_facts, page_ledger, request_outcomes
 from chartmill.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ _ORIGIN = ("request_id", "page_no", "item_no")
 
 def _extraction(spark: SparkSession, data_dir: str, resources: Sequence[str], upload_date: date) -> Extraction:
     read = functools.cache(functools.partial(table, spark, data_dir))
-    pages = raw_table(spark, data_dir, "api_pages")
+    pages = table(spark, data_dir, "api_pages")
     return Extraction(Warehouse.scratch(spark), pages, upload_date, resources, read=read)
 
 
@@ -38,7 +38,7 @@ def _landed(spark: SparkSession, data_dir: str, resource: str, upload_date: date
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_ledger(page_facts(open_pages(raw_table(spark, data_dir, "api_pages"))))
+    return page_ledger(page_facts(open_pages(table(spark, data_dir, "api_pages"))))
 
 
 def api_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,11 @@ def gold_playlist_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_table(spark, data_dir, "gold_playlist_insights")
 
 
+def consolidate_weekly_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each track's streams per country and week, so that neither reloads nor daily charts count a play twice."""
+    return stored_table(spark, data_dir, "gold_weekly_streams")
+
+
 def release_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each artist releases."""
     return gold.release_cadence(table(spark, data_dir, "silver_albums"))
@@ -57,4 +62,4 @@ def restate_track_streams(
     tracks = materialize(catalog(spark, data_dir))
     has_arrived = F.col("loaded_at") >= arrived_since
     store_model(warehouse, "gold_track_streams", track_streams(charts.where(~has_arrived), tracks))
-    return incremental.restate_track_streams(warehouse, charts, charts.where(has_arrived), tracks, "arrivals")
+    return incremental.restate_track_streams(warehouse, charts.where(has_arrived), tracks, "arrivals")

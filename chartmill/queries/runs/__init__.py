@@ -1,14 +1,17 @@
 """The runs that span several tables."""
 
+import functools
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartmill.jobs import flows, refresh
 from chartmill.jobs.tables import read_table
-from chartmill.plans.models import MODELS
-from chartmill.queries import AS_OF, delivery_folder, raw_table
+from chartmill.plans.models import MODELS, SILVER_MODELS
+from chartmill.queries import AS_OF, delivery_folder, landed_warehouse, table
+from chartmill.schemas import LINK_MEMBER
 from chartmill.sources.bronze import uploaded_before
 from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
@@ -43,13 +46,13 @@ def refresh_selected(
 
 def weekly_flow(spark: SparkSession, data_dir: str, as_of: date = AS_OF, check: bool = True) -> DataFrame:
     """Land the new responses and charts, then rebuild and check everything; one row per table."""
-    pages, folder = raw_table(spark, data_dir, "api_pages"), delivery_folder(spark, data_dir)
+    pages, folder = table(spark, data_dir, "api_pages"), delivery_folder(spark, data_dir)
     return flows.weekly_flow(_warehouse(spark, data_dir), pages, folder, as_of, check).summary
 
 
 def full_harvest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Land the responses with longer searches, then rebuild the catalog tables; one row per table."""
-    return flows.full_harvest(_warehouse(spark, data_dir), raw_table(spark, data_dir, "api_pages"), as_of).summary
+    return flows.full_harvest(_warehouse(spark, data_dir), table(spark, data_dir, "api_pages"), as_of).summary
 
 
 def weekly_chart_update(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -58,3 +61,15 @@ def weekly_chart_update(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     refresh.rebuild(warehouse, ["silver_artists", "silver_tracks"], as_of)
     flows.chart_update(warehouse, delivery_folder(spark, data_dir), as_of)
     return warehouse.read("gold_track_streams")
+
+
+def build_catalog_from_files(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, link_member: str = LINK_MEMBER
+) -> DataFrame:
+    """Build bronze, silver and gold catalog tables from the archived JSON files; shows the silver rows."""
+    warehouse = landed_warehouse(spark, data_dir, link_member)
+    flows.build_catalog(warehouse, as_of)
+    tables = (warehouse.read(name).withColumn("table_name", F.lit(name)) for name in SILVER_MODELS)
+    entities = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    details = ("primary_artist_id", "duration_ms", "total_tracks", "track_count", "is_public")
+    return entities.select("table_name", "id", "name", "web_url", "extraction_timestamp", *details)

@@ -18,8 +18,8 @@ def silver_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_artist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest popularity, followers and cleaned genres of each artist."""
-    return silver.artist_profiles(table(spark, data_dir, "bronze_artist_enriched"))
+    """Store the newest popularity, followers and cleaned genres of each artist."""
+    return stored_table(spark, data_dir, "silver_artist_profiles")
 
 
 def silver_albums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chartmill.jobs import refresh
 from chartmill.jobs.tables import store_model
 from chartmill.plans.models import MODELS
-from chartmill.plans.streams import named_lines
 from chartmill.plans.views import VIEWS
-from chartmill.queries import AS_OF, catalog, table
+from chartmill.queries import AS_OF, table
 from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
 
@@ -51,10 +50,5 @@ def view_playlist_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_latest_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the latest chart date, by country and rank, as a view of this session.
-
-    It shows no running totals, so it is served straight from the charts and reads only that date.
-    """
-    lines = named_lines(table(spark, data_dir, "chart_entries"), catalog(spark, data_dir, with_artists=False))
-    VIEWS["view_latest_week"].over(lines).createOrReplaceTempView("view_latest_week")
-    return spark.table("view_latest_week")
+    """The lines of the latest chart date, by country and rank."""
+    return _published(spark, data_dir, "view_latest_week")

@@ -1,6 +1,11 @@
 """Declared schemas of the input tables, as Spark DDL."""
 
-_LINKS = "struct<web: string>"
+import re
+
+# The member of external_urls that holds an entity's public page.
+LINK_MEMBER = "web"
+
+_LINKS = f"struct<{LINK_MEMBER}: string>"
 _PICTURES = "array<struct<url: string, height: bigint>>"
 _CREDITS = "array<struct<id: string, name: string>>"
 
@@ -65,3 +70,10 @@ TABLE_SCHEMAS = {
     ),
     "landed_lines": "file_path string, line_no bigint, line string",
 }
+
+
+def landed_schema(resource: str, link_member: str) -> str:
+    """The schema of a resource's lines for a service that has another name for the link member."""
+    if not re.fullmatch(r"\w+", link_member):
+        raise ValueError(f"a link member may hold only letters, digits and '_', got {link_member!r}")
+    return RECORD_SCHEMAS[resource].replace(_LINKS, f"struct<`{link_member}`: string>")

@@ -47,12 +47,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 @contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Turn a session setting on for a block. It is put back when the last thread that needs it is done."""
+def switched_on(spark: SparkSession, setting: str, on: bool = True) -> Iterator[None]:
+    """Turn a session setting on or off for a block. It is put back when the last thread that needs it is done."""
     with _switch_lock:
         users, before = _switches.get((spark, setting)) or (0, spark.conf.get(setting))
         _switches[spark, setting] = users + 1, before
-        spark.conf.set(setting, "true")
+        spark.conf.set(setting, on)
     try:
         yield
     finally:

@@ -1,18 +1,18 @@
 """Raw files that a snapshot keeps as table rows, and putting them back into folders for a replay."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill import files
 from chartmill.schemas import RESOURCES, UPLOAD_COLUMNS
+from chartmill.session import shuffle_partitions
 from chartmill.sources import staging
 from chartmill.sources.bronze import bronze_folder, by_upload_folder
+from chartmill.sources.chart_files import FILED_CONTENTS, FILED_NAMES
 from chartmill.sources.warehouse import Warehouse
 
 _BRONZE_PATH = r"\Abronze/([^/]+)/year=([0-9]{1,18})/month=([0-9]{1,18})/day=([0-9]{1,18})/"
-_LONGEST_NAME = 240
+_SHELVES = 64
 
 
 def archived_bronze_lines(landed_lines: DataFrame) -> DataFrame:
@@ -40,39 +40,16 @@ def restore_bronze_files(warehouse: Warehouse, landed_lines: DataFrame) -> None:
 
 
 def restore_chart_folder(deliveries: DataFrame, folder: str) -> None:
-    """Write archived deliveries as files under their own names into a new folder.
+    """Write archived deliveries into a new folder, each as a file under its ``file_id``.
 
-    Each task has its own subfolders, and a name that comes again goes into the next of them. A task that
-    is run again writes the same files again. A name that no file could have is escaped or shortened in
-    the middle, which keeps the start and the ending that say what it is.
+    A delivered name may come twice, or be one that no file system takes. So the true names are kept in a table
+    beside the files, where ``read_chart_folder`` finds them. It has the true sizes too, as the writer ends
+    every file with a line break.
     """
-    spark = deliveries.sparkSession
-    if files.exists(spark, str(folder)):
+    if files.exists(deliveries.sparkSession, str(folder)):
         raise FileExistsError(folder)
-    target = re.sub(r"^s3[an]:", "s3:", files.qualified(spark, str(folder)))
-
-    def write_files(batches):
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
-
-        storage, root = FileSystem.from_uri(quote(target, safe=":/@"))
-        last_name, copy, subfolders = None, 0, set()
-        for batch in batches:
-            for task, name, content in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                last_name, copy = name, copy + 1 if name == last_name else 0
-                # One level per digit keeps the folders narrow, which Spark lists much faster.
-                subfolder = f"{root}/{task}" + "".join(f"/+{digit}" for digit in str(copy))
-                if subfolder not in subfolders:
-                    storage.create_dir(subfolder)
-                    subfolders.add(subfolder)
-                safe_name = quote(name, safe=" ()") if name.strip(".") else "unnamed"
-                if len(safe_name) > _LONGEST_NAME:
-                    safe_name = f"{safe_name[: _LONGEST_NAME - 20]}~{safe_name[-19:]}"
-                with storage.open_output_stream(f"{subfolder}/{safe_name}", compression=None) as file:
-                    file.write(content)
-        yield from ()
-
-    by_name = deliveries.select(F.spark_partition_id(), "file_name", F.col("content").cast("binary"))
-    written = by_name.sortWithinPartitions("file_name", "content").mapInArrow(write_files, "file_name string")
-    written.write.format("noop").mode("append").save()
+    contents = deliveries.select(F.pmod("file_id", F.lit(_SHELVES)).alias("shelf"), "file_id", "content")
+    tasks = shuffle_partitions(deliveries.sparkSession)
+    contents.repartition(tasks, "file_id").write.partitionBy("shelf", "file_id").text(f"{folder}/{FILED_CONTENTS}")
+    names = deliveries.select("file_id", "file_name", "arrived_at", F.octet_length("content").alias("size"))
+    names.write.parquet(f"{folder}/{FILED_NAMES}")

@@ -1,9 +1,10 @@
 """Bronze: append-only JSON lines under ``bronze/<resource>/year=YYYY/month=MM/day=DD/``."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, StringType, StructType, TimestampType
 
@@ -11,7 +12,7 @@ from chartmill import files
 from chartmill.functions import json_text
 from chartmill.operators.cleaning import union_sources
 from chartmill.operators.skew import spread_in_order
-from chartmill.schemas import RECORD_SCHEMAS, TABLE_SCHEMAS, UPLOAD_COLUMNS, UPLOAD_SCHEMA
+from chartmill.schemas import LINK_MEMBER, RECORD_SCHEMAS, TABLE_SCHEMAS, UPLOAD_COLUMNS, UPLOAD_SCHEMA, landed_schema
 from chartmill.session import literal_rows, shuffle_partitions
 from chartmill.sources import staging
 from chartmill.sources.warehouse import Warehouse
@@ -44,6 +45,18 @@ def write_bronze(warehouse: Warehouse, resource: str, records: DataFrame) -> Non
     writer.partitionBy(*UPLOAD_COLUMNS).json(bronze_folder(warehouse, resource))
 
 
+def _hand_over(spark: SparkSession, source: str, target: str, load_id: str) -> None:
+    """Move staged files into a date folder, which holds its files directly. A repeat moves what is left."""
+
+    def move(name: str) -> None:
+        files.move(spark, f"{source}/{name}", f"{target}/{load_id}.{name.split('.')[0]}.ndjson")
+
+    if names := [name for name in files.child_names(spark, source) if name.startswith("part-")]:
+        files.make_folder(spark, target)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(move, names))
+
+
 def land_lines(
     warehouse: Warehouse, resource: str, lines: DataFrame, upload_date: date, load_id: str | None = None
 ) -> int:
@@ -54,8 +67,9 @@ def land_lines(
     spark, load_id = warehouse.spark, staging.load_id_or_new(load_id)
     target = f"{bronze_folder(warehouse, resource)}/{upload_date:year=%Y/month=%m/day=%d}"
     parent = warehouse.staging_folder(f"landed_{resource}", load_id)
-    staged = staging.write_once(spark, parent, lines.select("line"), file_format="text")
-    staging.hand_over(spark, staged, target, load_id, "ndjson")
+    staged = staging.write_once(parent, lines.select("line"), file_format="text")
+    if staged.row_count:
+        _hand_over(spark, staged.folder, target, load_id)
     return staged.row_count
 
 
@@ -98,46 +112,57 @@ def _has_mistyped_text(line: Column, schema: str) -> Column:
     return F.when(suspect, json_text.without_strings(remainder) != remainder).otherwise(False)
 
 
-def parse_lines(lines: DataFrame, resource: str, strict: bool = False) -> DataFrame:
-    """Type landed lines with the resource's schema, adding ``is_valid`` and ``invalid_line``.
+def parse_lines(lines: DataFrame, resource: str, strict: bool = False, link_member: str = LINK_MEMBER) -> DataFrame:
+    """Replace each landed ``line`` by the resource's fields, adding ``invalid_line`` and ``is_valid``.
 
     A line is invalid if it is not exactly one JSON object, or if a value does not fit its field. It keeps
-    its text and has nulls for all fields. In strict mode it fails the job instead.
+    its text and has nulls for all fields. In strict mode it fails the job instead. Every reader of landed
+    files goes by this one rule.
     """
-    schema, line = RECORD_SCHEMAS[resource], F.col("line")
-    record = F.when(~_has_mistyped_text(line, schema), json_text.parse_whole(line, f"struct<{schema}>"))
+    schema, line = landed_schema(resource, link_member), F.col("line")
+    fitting = F.when(~_has_mistyped_text(line, schema), json_text.parse_whole(line, f"struct<{schema}>"))
+    record = fitting.cast(f"struct<{RECORD_SCHEMAS[resource]}>")
     if strict:
         record = F.coalesce(record, F.raise_error(F.concat(F.lit(f"invalid {resource} line: "), line)))
     # A generator's output stops later filters from being pushed down, which would parse each line again.
-    parsed = lines.select("line", *UPLOAD_COLUMNS, F.explode(F.array(record)).alias("record"))
-    return parsed.selectExpr(
-        "record.*", *UPLOAD_COLUMNS, "if(record IS NULL, line, NULL) AS invalid_line", "record IS NOT NULL AS is_valid"
+    return lines.withColumn("record", F.explode(F.array(record))).selectExpr(
+        "record.*",
+        *lines.drop("line").columns,
+        "if(record IS NULL, line, NULL) AS invalid_line",
+        "record IS NOT NULL AS is_valid",
     )
 
 
+def parsed_bronze(warehouse: Warehouse, resource: str, strict: bool = False) -> DataFrame:
+    """``parse_lines`` for all that has been landed of a resource."""
+    return parse_lines(landed_lines(warehouse, resource), resource, strict, warehouse.link_member)
+
+
+def valid_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.where("is_valid").drop("invalid_line", "is_valid")
+
+
 def read_bronze(warehouse: Warehouse, resource: str, strict: bool = False) -> DataFrame:
-    """All rows of a resource: its history, and what has been landed since. Neither has to exist.
+    """The records of a resource: its history, and the valid lines landed since. Neither has to exist.
 
-    Spark's JSON source parses only the columns that a query needs. What it cannot read is null, so the
-    silver models drop a broken line and the null checks report it. In strict mode it fails the job.
+    An invalid line is left out as a whole. In strict mode it fails the job.
     """
     table = f"bronze_{resource}"
     history = warehouse.read_history(table)
     if not has_landed_files(warehouse, resource):
         return literal_rows(warehouse.spark, [], TABLE_SCHEMAS[table]) if history is None else history
-    reader = warehouse.spark.read.schema(TABLE_SCHEMAS[table]).options(**json_text.READ_OPTIONS)
-    landed = reader.json(bronze_folder(warehouse, resource), mode="FAILFAST" if strict else "PERMISSIVE")
-    return union_sources([history, landed])
+    return union_sources([history, valid_rows(parsed_bronze(warehouse, resource, strict))])
 
 
 def stream_bronze(warehouse: Warehouse, resource: str) -> DataFrame:
-    """The landed records of a resource as a stream, without their upload dates."""
-    reader = files.stream_reader(warehouse.spark).schema(RECORD_SCHEMAS[resource]).options(**json_text.READ_OPTIONS)
-    return reader.json(f"{bronze_folder(warehouse, resource)}/year=*/month=*/day=*")
+    """The valid landed records of a resource as a stream, without their upload dates."""
+    folders = f"{bronze_folder(warehouse, resource)}/year=*/month=*/day=*"
+    lines = files.stream_reader(warehouse.spark).schema("line string").text(folders, lineSep="\n")
+    return valid_rows(parse_lines(lines.select("line"), resource, link_member=warehouse.link_member))
 
 
 def register_landed_table(warehouse: Warehouse, resource: str) -> str:
-    """Create or replace the JSON table ``landed_<resource>`` over the folder, and return its SQL name."""
-    table, schema = f"landed_{resource}", TABLE_SCHEMAS[f"bronze_{resource}"]
-    warehouse.register_folder(table, bronze_folder(warehouse, resource), schema, UPLOAD_COLUMNS, "json")
+    """Create or refresh the unchecked JSON table ``landed_<resource>`` over the folder, and return its SQL name."""
+    table, schema = f"landed_{resource}", f"{landed_schema(resource, warehouse.link_member)}, {UPLOAD_SCHEMA}"
+    warehouse.register_json_folder(table, bronze_folder(warehouse, resource), schema, UPLOAD_COLUMNS)
     return warehouse.sql_name(table)

@@ -4,16 +4,17 @@ Deliveries come from a folder or from an archive table. All steps work row by ro
 and so apply to streams as well.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from chartmill import files
 from chartmill.functions import csv_text
 from chartmill.functions.dates import parse_partial_date
-from chartmill.schemas import CHART_IDENTITY
+from chartmill.schemas import CHART_IDENTITY, TABLE_SCHEMAS
 from chartmill.session import literal_rows
 
 # The columns of a chart file, in their usual order.
@@ -35,24 +36,68 @@ _FILE_NAME = rf"(?i)\A(?:regional|viral)-([a-z]+)-(weekly|daily)-({_DATE})(?:--{
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A filed folder has its deliveries under their numbers, and a table of their names.
+FILED_CONTENTS, FILED_NAMES = "filed_contents", "filed_names"
 
-def _as_deliveries(reader: DataFrameReader | DataStreamReader, folder: str, name_pattern: str) -> DataFrame:
-    found = reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+
+def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str, recursive: bool) -> DataFrame:
+    """Subfolders are always listed, as Spark would otherwise take those with '=' for partitions, but not read."""
+    found = reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    depth = len(re.findall("[^/]+", files.qualified(found.sparkSession, folder))) + 1
+    return found if recursive else found.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth)
+
+
+def _as_deliveries(found: DataFrame) -> DataFrame:
     return found.selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "modificationTime AS arrived_at", "string(content) AS content"
+        "xxhash64(path) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "modificationTime AS arrived_at",
+        "string(content) AS content",
     )
 
 
-def read_chart_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """The files in a folder and its subfolders as deliveries. A missing folder has none."""
-    if not files.exists(spark, str(folder)):
-        return literal_rows(spark, [], "file_name string, arrived_at timestamp, content string")
-    return _as_deliveries(spark.read, str(folder), name_pattern)
+def _passed_over(found: DataFrame, folder: str, recursive: bool) -> list[str]:
+    """The paths of the hidden and the empty files, which Spark's file sources skip without a word."""
+    spark, folders, paths = found.sparkSession, [folder], []
+    while folders:
+        unread = [path for (path,) in files.listing(spark, folders).join(found, "path", "left_anti").collect()]
+        is_file = {path: files.file_size(spark, path) is not None for path in unread}
+        paths += filter(is_file.get, unread)
+        folders = [path for path in unread if recursive and not is_file[path] and path.split("/")[-1][0] not in "._"]
+    return paths
+
+
+def _read_filed(spark: SparkSession, folder: str) -> DataFrame:
+    found = _binary_files(spark.read, f"{folder}/{FILED_CONTENTS}", recursive=True)
+    file_id = F.regexp_extract("path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).cast("bigint").alias("file_id")
+    named = found.select(file_id, "content").join(spark.read.parquet(f"{folder}/{FILED_NAMES}"), "file_id")
+    return named.selectExpr("file_id", "file_name", "arrived_at", "string(substring(content, 1, size)) AS content")
+
+
+def read_chart_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """Every file in a folder as a delivery, and with ``recursive`` those in its subfolders. A missing one has none.
+
+    Hidden files, which are never charts, come without their content. The folder is listed at once, so files that
+    arrive later do not change the rows. A folder that was restored from an archive is read by its table of names.
+    """
+    folder = str(folder)
+    if not files.exists(spark, folder):
+        return literal_rows(spark, [], TABLE_SCHEMAS["chart_files"])
+    if files.exists(spark, f"{folder}/{FILED_NAMES}"):
+        return _read_filed(spark, folder)
+    found = _binary_files(spark.read, folder, recursive)
+    blank = [(path, None, 0, b"") for path in _passed_over(found, folder, recursive)]
+    return _as_deliveries(found.union(literal_rows(spark, blank, _FILE_SCHEMA)))
+
+
+def stream_chart_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The files in a folder as a stream of deliveries, and with ``recursive`` those in its subfolders."""
+    return _as_deliveries(_binary_files(files.stream_reader(spark), str(folder), recursive)).drop("file_id")
 
 
-def stream_chart_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder and its subfolders as a stream of deliveries."""
-    return _as_deliveries(files.stream_reader(spark), str(folder), "*")
+def chart_kind(file_name: Column | str) -> Column:
+    """'regional' or 'viral', for the name of an accepted file."""
+    return F.lower(F.substring_index(file_name, "-", 1))
 
 
 def classify_files(deliveries: DataFrame) -> DataFrame:

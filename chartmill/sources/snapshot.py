@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from chartmill import files
 from chartmill.schemas import TABLE_SCHEMAS
 
-_SMALL_FILE_BYTES = 256 * 2**20
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -26,16 +24,6 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table))
 
-    def spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Prepare rows of a table or its stream for parsing.
-
-        Parsing costs far more than reading, and a small file may be one unsplittable row group. So such a
-        file is dealt out to all cores. Larger tables are parsed where they are read.
-        """
-        size = files.file_size(self.spark, self._path(table))
-        is_small = size is not None and size < _SMALL_FILE_BYTES
-        return rows.repartition(self.spark.sparkContext.defaultParallelism) if is_small else rows
-
     def bronze(self, resource: str) -> DataFrame:
         return self.read(f"bronze_{resource}")
 

@@ -1,37 +1,57 @@
 """Writes that can be stopped at any point and run again.
 
-Rows are always written into a new numbered folder, and a receipt is added once the write has finished.
-Readers ignore folders without a receipt, so a stopped job leaves nothing half visible.
+Rows are always written into a new folder, and a receipt is added once the write has finished. The receipt also
+names the earlier folders that still count. Readers go by the newest receipt, so they see all of a write or none
+of it, and no data file is ever moved or changed.
 """
 
 import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartmill import files
-from chartmill.session import counting
+from chartmill.session import counting, literal_rows
 
+# Folders are named write=<number>.<load id>, so Spark takes them for partitions of one table.
+WRITE_COLUMN = "write"
+_FOLDER = re.compile(rf"{WRITE_COLUMN}=([0-9]+)\.(.+)")
 _RECEIPT = ".receipt.json"
 
 
 @dataclass(frozen=True)
 class Written:
-    """A finished write."""
+    """A finished write of ``row_count`` rows. ``parts`` are the folders under ``parent`` that hold rows after it."""
 
-    folder: str
+    parent: str
+    name: str
     schema: StructType
-    partition_by: tuple[str, ...]
+    partition_by: Sequence[str]
     row_count: int
+    parts: Sequence[str]
 
-    def read(self, spark: SparkSession, **options: str) -> DataFrame:
-        rows = spark.read.schema(self.schema).options(**options).parquet(self.folder)
-        return rows.select(*self.schema.names)
+    @property
+    def folder(self) -> str:
+        return f"{self.parent}/{self.name}"
+
+    def _read(self, spark: SparkSession, parts: Sequence[str], schema: StructType) -> DataFrame:
+        if not parts:
+            return literal_rows(spark, [], schema.toDDL())
+        reader = spark.read.schema(f"{schema.toDDL()}, {WRITE_COLUMN} string").option("basePath", self.parent)
+        return reader.parquet(*(f"{self.parent}/{part}" for part in parts)).to(schema)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows that count after this write."""
+        is_alone = self.parts and all(part.partition("/")[0] == self.name for part in self.parts)
+        return self._read(spark, [self.name] if is_alone else self.parts, self.schema)
+
+    def read_own(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """The rows that this write added."""
+        return self._read(spark, [self.name] if self.row_count else [], schema or self.schema)
 
 
 def load_id_or_new(load_id: str | None) -> str:
@@ -43,23 +63,27 @@ def load_id_or_new(load_id: str | None) -> str:
     return load_id
 
 
-def _numbers(spark: SparkSession, parent: str) -> list[int]:
-    return [int(name[1:]) for name in files.child_names(spark, parent) if re.fullmatch(r"v[0-9]+", name)]
+def write_names(spark: SparkSession, parent: str) -> list[str]:
+    """The folders of all writes under ``parent``, finished or not, oldest first."""
+    return [name for name in files.child_names(spark, parent) if _FOLDER.fullmatch(name)]
+
 
+def write_number(name: str) -> int:
+    return int(_FOLDER.fullmatch(name)[1])
 
-def last_written(spark: SparkSession, parent: str) -> Written | None:
-    """The newest finished write under a folder."""
-    for number in sorted(_numbers(spark, parent), reverse=True):
-        folder = f"{parent}/v{number:06d}"
-        if files.exists(spark, f"{folder}/{_RECEIPT}"):
-            receipt = json.loads(files.read_text(spark, f"{folder}/{_RECEIPT}"))
-            schema = StructType.fromJson(receipt["schema"])
-            return Written(folder, schema, tuple(receipt["partition_by"]), receipt["row_count"])
+
+def last_written(spark: SparkSession, parent: str, load_id: str | None = None) -> Written | None:
+    """The newest finished write under a folder, or that of the given load."""
+    for name in reversed(write_names(spark, parent)):
+        if load_id in (None, _FOLDER.fullmatch(name)[2]) and files.exists(spark, f"{parent}/{name}/{_RECEIPT}"):
+            receipt = json.loads(files.read_text(spark, f"{parent}/{name}/{_RECEIPT}"))
+            return Written(parent, name, **receipt | {"schema": StructType.fromJson(receipt["schema"])})
     return None
 
 
-def _next_folder(spark: SparkSession, parent: str) -> str:
-    return f"{parent}/v{max(_numbers(spark, parent), default=0) + 1:06d}"
+def _next_name(spark: SparkSession, parent: str, load_id: str | None) -> str:
+    number = max(map(write_number, write_names(spark, parent)), default=0) + 1
+    return f"{WRITE_COLUMN}={number:09d}.{load_id_or_new(load_id)}"
 
 
 def _finish(spark: SparkSession, written: Written) -> Written:
@@ -67,62 +91,40 @@ def _finish(spark: SparkSession, written: Written) -> Written:
         "schema": written.schema.jsonValue(),
         "partition_by": written.partition_by,
         "row_count": written.row_count,
+        "parts": written.parts,
     }
     files.write_text(spark, f"{written.folder}/{_RECEIPT}", json.dumps(receipt))
     return written
 
 
 def write_empty(spark: SparkSession, parent: str, schema: StructType, partition_by: Sequence[str]) -> Written:
-    """Start the next numbered folder under ``parent`` without any rows."""
-    return _finish(spark, Written(_next_folder(spark, parent), schema.toNullable(), tuple(partition_by), 0))
+    """Start the next folder under ``parent`` without any rows."""
+    return _finish(spark, Written(parent, _next_name(spark, parent, None), schema.toNullable(), partition_by, 0, []))
 
 
 def write_next(
-    spark: SparkSession,
     parent: str,
     rows: DataFrame,
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
+    load_id: str | None = None,
+    schema: StructType | None = None,
+    kept: Callable[[Sequence[str]], Sequence[str]] = lambda partitions: (),
 ) -> Written:
-    """Write the rows into the next numbered folder under ``parent``."""
-    folder = _next_folder(spark, parent)
+    """Write the rows into the next folder under ``parent``.
+
+    ``kept`` gets the names of the partitions just written, and gives the earlier parts that still count. With a
+    ``schema``, readers see only those columns.
+    """
+    spark = rows.sparkSession
+    name = _next_name(spark, parent, load_id)
     counted, row_count = counting(rows)
-    counted.write.save(folder, format=file_format, partitionBy=list(partition_by) or None)
-    return _finish(spark, Written(folder, rows.schema.toNullable(), tuple(partition_by), row_count()))
+    counted.write.save(f"{parent}/{name}", format=file_format, partitionBy=list(partition_by) or None)
+    partitions = files.partition_names(spark, f"{parent}/{name}", partition_by) if row_count() else []
+    parts = [*kept(partitions), *(f"{name}/{partition}" for partition in partitions)]
+    return _finish(spark, Written(parent, name, schema or rows.schema.toNullable(), partition_by, row_count(), parts))
 
 
-def write_once(
-    spark: SparkSession, parent: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
-) -> Written:
+def write_once(parent: str, rows: DataFrame, file_format: str = "parquet") -> Written:
     """Write the rows under ``parent``, unless an earlier attempt has finished doing so."""
-    return last_written(spark, parent) or write_next(spark, parent, rows, partition_by, file_format)
-
-
-def _move_data_files(spark: SparkSession, source: str, target: str, rename: Callable[[str], str] = str) -> None:
-    """Move the data files of one folder into another, one by one. A repeat moves what is left."""
-    if names := [name for name in files.child_names(spark, source) if name.startswith("part-")]:
-        files.make_folder(spark, target)
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(lambda name: files.move(spark, f"{source}/{name}", f"{target}/{rename(name)}"), names))
-
-
-def hand_over(spark: SparkSession, staged: Written, target: str, load_id: str, extension: str) -> None:
-    """Move staged files into a folder as ``<load_id>.<part>.<extension>``, unless they hold no rows."""
-    if staged.row_count:
-        _move_data_files(spark, staged.folder, target, lambda name: f"{load_id}.{name.split('.')[0]}.{extension}")
-
-
-def swap_partitions(spark: SparkSession, staged: Written, target: str, cleared: Sequence[str]) -> None:
-    """Put staged partitions in place of a table's, and empty those with the ``cleared`` values.
-
-    The old files are kept beside the staged folder. A repeat does what is left.
-    """
-    (column,) = staged.partition_by
-    replaced = f"{staged.folder}-replaced"
-    incoming = [name for name in files.child_names(spark, staged.folder) if name.startswith(f"{column}=")]
-    if not files.exists(spark, f"{replaced}/complete"):
-        for partition in {*incoming, *(f"{column}={value}" for value in cleared)}:
-            _move_data_files(spark, f"{target}/{partition}", f"{replaced}/{partition}")
-        files.write_text(spark, f"{replaced}/complete", "")
-    for partition in incoming:
-        _move_data_files(spark, f"{staged.folder}/{partition}", f"{target}/{partition}")
+    return last_written(rows.sparkSession, parent) or write_next(parent, rows, file_format=file_format)

@@ -1,25 +1,30 @@
 """The stored tables: Parquet folders under one root, registered in one catalog namespace per layer."""
 
 import atexit
+import re
 import uuid
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill import files
+from chartmill.schemas import LINK_MEMBER
 from chartmill.session import scratch_folder
 from chartmill.sources import staging
 from chartmill.sources.snapshot import Snapshot
 
 # The layer of a table follows from the start of its name. All others, like the charts, are silver.
-_LAYERS = {"bronze": "bronze", "landed": "bronze", "gold": "gold", "view": "serving"}
-_SWAP_MARKER = "swapping-"
+_LAYERS = {"bronze": "bronze", "landed": "bronze", "inferred": "bronze", "gold": "gold", "view": "serving"}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that one append added to a table."""
+    """The rows that one write added to a table."""
 
     rows: DataFrame
     row_count: int
@@ -30,6 +35,12 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_clause(parent: str, part: str) -> str:
+    pairs = (folder.split("=", 1) for folder in part.split("/") if folder)
+    values = (f"{name} = {'NULL' if text == _NULL_PARTITION else sql_string(unquote(text))}" for name, text in pairs)
+    return f"PARTITION ({', '.join(values)}) LOCATION {sql_string(f'{parent}/{part}')}"
+
+
 def _drop_scratch_databases(spark: SparkSession, namespace: str) -> None:
     if SparkSession.getActiveSession() is not None:
         for database in spark.catalog.listDatabases(f"{namespace}_*"):
@@ -40,24 +51,35 @@ class Warehouse:
     """Tables under ``root``, visible to SQL as ``<namespace>_<layer>.<table>``.
 
     ``history`` is an optional snapshot with the bronze and chart rows from before this warehouse. They
-    are read where they lie, together with the rows added here. One job at a time may write a table.
+    are read where they lie, together with the rows added here. ``link_member`` is the member of
+    ``external_urls`` in which landed records have their public page. One job at a time may write a table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "chartmill", history: Snapshot | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str = "chartmill",
+        history: Snapshot | None = None,
+        link_member: str = LINK_MEMBER,
+    ):
         if history and not files.exists(spark, str(history.folder)):
             raise FileNotFoundError(f"there is no snapshot at {history.folder}")
         self.spark = spark
         self.root = files.qualified(spark, str(root))
         self.namespace = namespace
         self.history = history
+        self.link_member = link_member
 
     @classmethod
-    def scratch(cls, spark: SparkSession, history: Snapshot | None = None) -> "Warehouse":
+    def scratch(
+        cls, spark: SparkSession, history: Snapshot | None = None, link_member: str = LINK_MEMBER
+    ) -> "Warehouse":
         """A new, empty warehouse that lasts until the application ends."""
         namespace = f"chartmill_{uuid.uuid4().hex[:12]}"
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(_drop_scratch_databases, spark, namespace)
-        return cls(spark, scratch_folder(spark, "warehouse"), namespace, history)
+        return cls(spark, scratch_folder(spark, "warehouse"), namespace, history, link_member)
 
     def _database(self, table: str) -> str:
         return f"{self.namespace}_{_LAYERS.get(table.split('_')[0], 'silver')}"
@@ -86,20 +108,30 @@ class Warehouse:
         """Where the stream that feeds a table keeps its offsets and state."""
         return f"{self.root}/progress/{table}"
 
+    @contextmanager
+    def run(self, job: str, run_id: str | None = None) -> Iterator[str]:
+        """The id for the loads of one run of a job: the given one, else that of an unfinished run, else a new one.
+
+        The run is recorded as finished when the block ends without an error.
+        """
+        folder = f"{self.root}/runs/{job}"
+        finished = [name for name in files.child_names(self.spark, folder) if name.isdigit()]
+        yield run_id or f"{job}-{len(finished) + 1}"
+        if not run_id:
+            files.write_text(self.spark, f"{folder}/{len(finished) + 1}", "")
+
     def exists(self, table: str) -> bool:
         return staging.last_written(self.spark, self._folder(table)) is not None
 
-    def location(self, table: str) -> str:
-        """The folder with the table's current files."""
-        return self._current(table).folder
-
     def read(self, table: str) -> DataFrame:
         return self._current(table).read(self.spark)
 
     def stream(self, table: str) -> DataFrame:
-        """An append-only table as a stream of its loads."""
+        """The loads that an append-only table has by now, as a stream. A later stream resumes with those since."""
         current = self._current(table)
-        return files.stream_reader(self.spark).schema(current.schema).parquet(current.folder)
+        finished = ",".join(sorted({current.name, *(part.partition("/")[0] for part in current.parts)}))
+        reader = files.stream_reader(self.spark).schema(current.schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{current.parent}/{{{finished}}}")
 
     def read_history(self, table: str) -> DataFrame | None:
         """The table's rows from before this warehouse, if there are any."""
@@ -111,33 +143,36 @@ class Warehouse:
         The rows go into a new folder, and the table is switched over afterwards. So a failed build keeps
         the old rows, and ``rows`` may be computed from them. Old folders are never removed here.
         """
-        written = staging.write_next(self.spark, self._folder(table), rows, partition_by)
+        written = staging.write_next(self._folder(table), rows, partition_by)
         self._register(table, written)
         return written.row_count
 
-    def replace_partitions(self, table: str, rows: DataFrame, load_id: str, cleared: Sequence[str] = ()) -> None:
+    def _amend(self, table: str, rows: DataFrame, load_id: str, stays: Callable[[str, Sequence[str]], bool]) -> Load:
+        """Add rows once per load. ``stays`` judges each earlier partition, given the names of the new ones."""
+        current = self._current(table)
+        written = staging.last_written(self.spark, current.parent, load_id)
+        if written is None:
+
+            def kept(incoming: Sequence[str]) -> list[str]:
+                return [part for part in current.parts if stays(part.partition("/")[2], incoming)]
+
+            current = written = staging.write_next(
+                current.parent, rows, current.partition_by, load_id=load_id, schema=current.schema, kept=kept
+            )
+        self._register(table, current)
+        return Load(written.read_own(self.spark, rows.schema.toNullable()), written.row_count)
+
+    def replace_partitions(self, table: str, rows: DataFrame, load_id: str, cleared: Sequence[str] = ()) -> Load:
         """Replace the partitions that occur in ``rows`` or whose values are in ``cleared``; keep all others.
 
-        The rows are staged first, so they may be computed from the table. Then the old files move out, to
-        beside the staged ones, and the new files move in. A load that is stopped on the way is completed by
-        running it again with the same id; until then other loads are refused. None is applied twice.
+        Readers see all partitions change at once, and ``rows`` may be computed from the table. A load with
+        a given id is applied only once. Columns that the table lacks show only in the returned load.
         """
-        spark, current, parent = self.spark, self._current(table), self.staging_folder(table, load_id)
-        if not files.exists(spark, f"{parent}/done"):
-            self.check_no_other_swap(table, load_id)
-            staged = staging.write_once(spark, parent, rows, current.partition_by)
-            marker = f"{self._folder(table)}/{_SWAP_MARKER}{load_id}"
-            if not files.exists(spark, marker):
-                files.write_text(spark, marker, "")
-            staging.swap_partitions(spark, staged, current.folder, cleared)
-            files.move(spark, marker, f"{parent}/done")
-        self._register(table, current)
 
-    def check_no_other_swap(self, table: str, load_id: str) -> None:
-        """Raise if another load has left the table half swapped. Call it before staging rows read from it."""
-        for name in files.child_names(self.spark, self._folder(table)):
-            if name.startswith(_SWAP_MARKER) and (stopped := name.removeprefix(_SWAP_MARKER)) != load_id:
-                raise RuntimeError(f"load {stopped!r} of table {table} was stopped part-way; run it again first")
+        def stays(partition: str, incoming: Sequence[str]) -> bool:
+            return partition not in incoming and unquote(partition.partition("=")[2]) not in cleared
+
+        return self._amend(table, rows, load_id, stays)
 
     def create_if_absent(self, table: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table with the columns of a DataFrame or stream."""
@@ -145,27 +180,30 @@ class Warehouse:
             self._register(table, staging.write_empty(self.spark, self._folder(table), like.schema, partition_by))
 
     def append(self, table: str, rows: DataFrame, load_id: str | None = None) -> Load:
-        """Append to an unpartitioned table, which is created if absent.
+        """Append to a table, which is created if absent. Readers see all of the load or none of it.
 
         A load with a given id is applied only once, however often it is stopped or repeated.
         """
         load_id = staging.load_id_or_new(load_id)
         self.create_if_absent(table, rows)
-        current = self._current(table)
-        if current.partition_by or set(rows.columns) != set(current.schema.names):
+        schema = self._current(table).schema
+        if set(rows.columns) != set(schema.names):
             raise ValueError(f"columns {rows.columns} cannot be appended to table {table}")
-        staged = staging.write_once(self.spark, self.staging_folder(table, load_id), rows.to(current.schema))
-        staging.hand_over(self.spark, staged, current.folder, load_id, "parquet")
-        self._register(table, current)
-        return Load(current.read(self.spark, pathGlobFilter=f"{load_id}.*"), staged.row_count)
-
-    def stage(self, purpose: str, load_id: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store intermediate rows once per load. A restart gets the rows of the first finished attempt.
-
-        Rows staged under a table's name are the ones that this load then puts into the table.
-        """
-        parent = self.staging_folder(purpose, load_id)
-        return staging.write_once(self.spark, parent, rows, partition_by).read(self.spark)
+        return self._amend(table, rows.to(schema), load_id, lambda partition, incoming: True)
+
+    def stage(self, purpose: str, load_id: str, rows: DataFrame) -> DataFrame:
+        """Store intermediate rows once per load. A restart gets the rows of the first finished attempt."""
+        return staging.write_once(self.staging_folder(purpose, load_id), rows).read(self.spark)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier writes that no table reads any more. They may go once no query is using them."""
+        folders = []
+        for table in filter(self.exists, files.child_names(self.spark, f"{self.root}/tables")):
+            current = self._current(table)
+            in_use = {part.partition("/")[0] for part in current.parts}
+            names = staging.write_names(self.spark, current.parent)
+            folders += [f"{current.parent}/{name}" for name in names if name < current.name and name not in in_use]
+        return folders
 
     def register(self, table: str) -> str:
         """Make a stored table known to this session's catalog, and return its SQL name."""
@@ -173,28 +211,53 @@ class Warehouse:
         return self.sql_name(table)
 
     def _register(self, table: str, written: staging.Written) -> None:
-        self.register_folder(table, written.folder, written.schema.toDDL(), written.partition_by)
-
-    def register_folder(
-        self, table: str, folder: str, schema: str, partition_by: Sequence[str], file_format: str = "parquet"
-    ) -> None:
-        """Create or replace an external table over a folder. Its files are left as they are."""
-        name = self.sql_name(table)
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        schema = f"{written.schema.toDDL()}, {staging.WRITE_COLUMN} string"
+        partition_by = [staging.WRITE_COLUMN, *written.partition_by]
+        version = self._create_version(table, staging.write_number(written.name), written.parent, schema, partition_by)
+        if written.parts:
+            partitions = " ".join(_partition_clause(written.parent, part) for part in written.parts)
+            self.spark.sql(f"ALTER TABLE {version} ADD IF NOT EXISTS {partitions}")
+        self._switch(table, version, ", ".join("`" + name.replace("`", "``") + "`" for name in written.schema.names))
+
+    def register_json_folder(self, table: str, folder: str, schema: str, partition_by: Sequence[str]) -> None:
+        """Create or refresh a table over a partitioned folder of JSON files, which are left as they are."""
+        version = self._create_version(table, 0, folder, schema, partition_by, "json")
+        self.spark.catalog.recoverPartitions(version)
+        self._switch(table, version, "*")
+
+    def _create_version(
+        self, table: str, number: int, folder: str, schema: str, partition_by: Sequence[str], source: str = "parquet"
+    ) -> str:
+        """An external table for one state of a table. Its name also tells apart warehouses that share a namespace."""
+        version = f"{self.sql_name(table)}__{number:09d}_{zlib.crc32(f'{folder} {schema}'.encode()):08x}"
         self._create_database(table)
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is taken by a view or by a table that owns its files")
-            self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(
-            f"CREATE TABLE {name} ({schema}) USING {file_format} {partitioning} LOCATION {sql_string(folder)}"
+            f"CREATE TABLE IF NOT EXISTS {version} ({schema}) USING {source} "
+            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {sql_string(folder)}"
         )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+        return version
+
+    def _switch(self, table: str, version: str, columns: str) -> None:
+        """Point a table's SQL name, a view, at a version in one step. One earlier version stays for its readers."""
+        spark, name, database = self.spark, self.sql_name(table), self._database(table)
+        if not spark.catalog.tableExists(name):
+            spark.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM {version}")
+            return
+        if spark.catalog.getTable(name).tableType != "VIEW":
+            raise ValueError(f"{name} is taken by another table")
+        spark.sql(f"ALTER VIEW {name} AS SELECT {columns} FROM {version}")
+        listed = (f"{database}.{row[1]}" for row in spark.sql(f"SHOW TABLES IN {database} LIKE '{table}__*'").collect())
+        others = sorted(other for other in listed if other != version.lower() and re.search(r"__\d{9}_\w{8}$", other))
+        for outdated in others[:-1]:
+            spark.sql(f"DROP TABLE {outdated}")
 
     def create_view(self, view: str, query: str, description: str) -> DataFrame:
-        """Create or replace a view, and return its rows."""
+        """Create a view, or change it in place so that it is never missing, and return its rows."""
         name = self.sql_name(view)
         self._create_database(view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql_string(description)} AS {query}")
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER VIEW {name} AS {query}")
+            self.spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('comment' = {sql_string(description)})")
+        else:
+            self.spark.sql(f"CREATE VIEW {name} COMMENT {sql_string(description)} AS {query}")
         return self.spark.table(name)

@@ -1,6 +1,7 @@
 """Streams of catalog records and responses. Results do not depend on arrival order, batching or restarts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartmill.operators.joins import lookup
 from chartmill.plans import silver
@@ -10,6 +11,7 @@ from chartmill.streaming.sinks import KeyedTable, catch_up, keep_current
 
 _PAGE_TABLE = "harvest_pages"
 _STATUS_TABLE = "harvest_requests"
+_REQUEST_BUCKETS = 32
 
 
 def current_albums(warehouse: Warehouse, searched: DataFrame, discographies: DataFrame | None = None) -> DataFrame:
@@ -21,10 +23,12 @@ def request_status(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Keep the outcome of each request current while its pages arrive; it is 'missing' while it waits.
 
     Each body is parsed once, into a few facts. They are kept in a table rather than in stream state,
-    where a long request would be one huge value. Only requests with new pages are judged again.
+    where a long request would be one huge value. Only requests with new pages are judged again. The table is
+    partitioned by a hash bucket of the request, so a batch reads only its own buckets.
     """
-    facts = page_facts(open_pages(pages))
-    warehouse.create_if_absent(_PAGE_TABLE, facts)
+    bucket = F.pmod(F.hash(*REQUEST), F.lit(_REQUEST_BUCKETS))
+    facts = page_facts(open_pages(pages)).withColumn("bucket", bucket)
+    warehouse.create_if_absent(_PAGE_TABLE, facts, partition_by=["bucket"])
 
     def judged(page_rows: DataFrame) -> DataFrame:
         return request_outcomes(page_ledger(page_rows))
@@ -32,8 +36,10 @@ def request_status(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     status = KeyedTable(warehouse, _STATUS_TABLE, REQUEST, like=judged(warehouse.read(_PAGE_TABLE)))
 
     def take_batch(batch: DataFrame, number: int) -> None:
-        touched = warehouse.append(_PAGE_TABLE, batch, f"batch-{number}").rows.select(*REQUEST).distinct()
-        status.upsert(judged(lookup(warehouse.read(_PAGE_TABLE), touched, REQUEST, "left_semi")), number)
+        added = warehouse.append(_PAGE_TABLE, batch.hint("rebalance", "bucket"), f"batch-{number}").rows
+        buckets = [bucket for (bucket,) in added.select("bucket").distinct().collect()]
+        nearby = warehouse.read(_PAGE_TABLE).where(F.col("bucket").isin(buckets))
+        status.upsert(judged(lookup(nearby, added.select(*REQUEST).distinct(), REQUEST, "left_semi")), number)
 
     catch_up(warehouse, _STATUS_TABLE, facts, take_batch)
     return status.read()

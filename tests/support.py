@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartmill.schemas import TABLE_SCHEMAS
+from chartmill.sources.warehouse import Warehouse
 
 _DEFAULTS = {
     "_extraction_timestamp": datetime(2026, 1, 5, 6, tzinfo=UTC),
@@ -110,10 +112,17 @@ def _same(left, right) -> bool:
     return left == right
 
 
+def _with_dates_as_text(table: pa.Table) -> pa.Table:
+    """Python's dates start in year 1, but the week of a chart in that year may start earlier."""
+    columns = [column.cast("string") if column.type == pa.date32() else column for column in table.columns]
+    return pa.table(columns, table.column_names)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFrame | pa.Table | Iterable) -> None:
     """Both hold the same rows, as often, in any order."""
     if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
         assert actual.column_names == expected.column_names
+        actual, expected = _with_dates_as_text(actual), _with_dates_as_text(expected)
     actual, expected = tuples(actual), tuples(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}: {actual[:9]} {expected[:9]}"
     for got, wanted in zip(actual, expected, strict=True):
@@ -140,6 +149,12 @@ def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
 
+def table_files(warehouse: Warehouse, table: str, partition: str = "") -> list[Path]:
+    """The files that a table reads, or those of the partitions whose folder name starts in the given way."""
+    paths = (local_path(unquote(uri)) for uri in warehouse.read(table).inputFiles())
+    return sorted(path for path in paths if path.parent.name.startswith(partition))
+
+
 class Stopped(BaseException):
     """Stands for the process being killed."""
 

@@ -1,5 +1,6 @@
 """Landed JSON files. The corrupted lines are made up for the tests."""
 
+import functools
 import json
 import re
 from collections import defaultdict
@@ -7,15 +8,24 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
-from chartmill.jobs.bronze_tables import REJECTED_LINES, open_bronze_tables, read_with_inferred_schema
+from chartmill import cli
+from chartmill.jobs import compaction, flows, refresh
+from chartmill.jobs.bronze_tables import REJECTED_LINES, open_bronze_tables, publish_inferred_tables
+from chartmill.jobs.tables import read_table, stored_lines
 from chartmill.plans import landed_schemas
+from chartmill.plans.models import SILVER_MODELS
 from chartmill.queries import bronze as queries
+from chartmill.queries import runs
+from chartmill.queries.definitions import definition
 from chartmill.schemas import RECORD_SCHEMAS, TABLE_SCHEMAS
 from chartmill.sources import bronze
 from chartmill.sources.archive import archived_bronze_lines, restore_bronze_files
-from tests.support import assert_same_rows, data_dir, local_path, read_rows, rows_of, tuples
+from chartmill.sources.snapshot import Snapshot
+from chartmill.sources.warehouse import Warehouse
+from tests.odd_snapshot import write_odd_snapshot
+from tests.support import add_file, assert_same_rows, at, data_dir, duck, local_path, read_rows, rows_of, tuples
 
 
 def archive(spark, lines, folder="bronze/artist_enriched/year=2026/month=04/day=06"):
@@ -114,17 +124,135 @@ def test_schema_drift_takes_the_last_of_a_name_and_ignores_impossible_dates(spar
     assert_same_rows(drift, [("artists", field, kind, 1, None, None, declared) for field, kind, declared in members])
 
 
-def test_the_inferred_schema_reads_every_object_without_loss(spark, warehouse):
-    first = {"n": 1, "mixed": 1, "since": "2026-01-02", "nested": {"a b": [{"STRING": 1}], "none": None}, "empty": []}
-    second = {"n": 1.5, "mixed": "one", "at": "2026-01-02T03:04:05+00:00", "nested": {"flag": True}, "since": None}
-    restore_bronze_files(warehouse, archive(spark, [json.dumps(first), json.dumps(second), "17", '{"cut": ']))
-    records = read_with_inferred_schema(warehouse, "artist_enriched").drop("year", "month", "day")
-    assert records.schema == StructType.fromDDL(
-        "at timestamp, empty array<string>, mixed string, n double, "
-        "nested struct<`a b`: array<struct<STRING: bigint>>, flag: boolean, none: string>, since date"
+MIXED_LINES = [
+    json.dumps(
+        {"n": 1, "mixed": 1, "since": "2026-01-02", "nested": {"a b": [{"STRING": 1}], "none": None}, "empty": []}
+    ),
+    json.dumps({"n": 1.5, "mixed": "one", "at": "2026-01-02T03:04:05+00:00", "nested": {"flag": True}, "since": None}),
+    '{"mixed": "first", "mixed": 2}',
+    "17",
+    '{"cut": ',
+    '{"left": 1} over',
+]
+
+
+def test_inference_reads_every_object_and_tells_the_prevailing_type_from_the_misfits(spark):
+    fields = landed_schemas.inferred_fields(archived_bronze_lines(archive(spark, MIXED_LINES)))
+    nested = "struct<`a b`: array<struct<STRING: bigint>>, flag: boolean, none: string>"
+    assert tuples(fields, "field", "inferred_type", "prevailing_type", "line_count", "null_count", "misfit_count") == [
+        ("at", "timestamp", "timestamp", 1, 0, 0),
+        ("empty", "array<string>", "array<string>", 1, 0, 0),
+        ("mixed", "string", "bigint", 3, 0, 1),
+        ("n", "double", "double", 2, 0, 0),
+        ("nested", nested, nested, 2, 0, 0),
+        ("since", "date", "date", 2, 1, 0),
+    ]
+
+
+def test_a_few_dirty_values_do_not_hide_the_prevailing_types_of_the_sample(spark):
+    fields = queries.infer_bronze_schemas(spark, data_dir("sf0.1")).where("misfit_count > 0")
+    found = set(tuples(fields, "field", "prevailing_type"))
+    assert found >= {
+        ("duration_ms", "bigint"), ("total_tracks", "bigint"), ("popularity", "bigint"), ("public", "boolean")
+    }
+
+
+def test_inferred_tables_keep_every_object_without_loss_and_take_up_new_members(spark, warehouse):
+    restore_bronze_files(warehouse, archive(spark, MIXED_LINES))
+    assert_same_rows(publish_inferred_tables(warehouse).summary, [("artist_enriched", 3, 3)])
+    name = warehouse.sql_name("inferred_artist_enriched")
+    values = spark.table(name).selectExpr("to_json(n)", "to_json(mixed)", "since", "nested.flag", "nested.`a b`", "day")
+    assert_same_rows(
+        values,
+        [
+            ("1", "1", "2026-01-02", None, [(1,)], 6),
+            ("1.5", '"one"', None, True, None, 6),
+            (None, "2", None, None, None, 6),
+        ],
     )
-    values = records.where("n IS NOT NULL").select("n", "mixed", "since", "nested.flag")
-    assert_same_rows(values, [(1.0, "1", date(2026, 1, 2), None), (1.5, "one", None, True)])
+
+    awkward = {"year": 1999, "N": 0.25, "": {}, "a.b`": {"x": 1, "X": 2}, "OBJECT<": "text"}
+    bronze.land_lines(warehouse, "artist_enriched", archive(spark, [json.dumps(awkward)]), date(2026, 4, 7))
+    assert cli.main(f"--warehouse {warehouse.root} --namespace {warehouse.namespace} infer-bronze".split(), spark) == 0
+    later = spark.table(name).where("day = 7").selectExpr(
+        "year", "year_", "N", "to_json(_)", "to_json(`a.b```)", "`OBJECT<`"
+    )
+    assert_same_rows(later, [(2026, 1999, 0.25, "{}", '{"X":2,"x":1}', "text")])
+
+
+def test_published_members_are_null_unless_they_wholly_fit(spark, tmp_path):
+    records = [
+        {"id": "a", "genres": ["x", None, "x"], "popularity": 5, "followers": {"total": 7}, "available_markets": []},
+        {"id": 5, "genres": ["x", 1], "popularity": "5", "followers": {"total": 1.5}, "tracks": {"total": 2**63}},
+        {"genres": "x", "popularity": 5.0, "followers": 3, "tracks": {"total": -1}, "available_markets": [None]},
+    ]
+    add_file(tmp_path, "landed_lines", archive(spark, map(json.dumps, records)).toArrow().to_pylist())
+    assert_same_rows(
+        queries.publish_inferred_bronze(spark, str(tmp_path)).drop("resource", "year", "month", "day"),
+        [("a", [], ["x", None, "x"], 5, 7, None), (None,) * 6, (None, [None], None, None, None, -1)],
+    )
+
+
+def test_published_members_of_the_sample_equal_reading_each_line(spark):
+    texts = ArrayType(StringType())
+    wanted = {"id": StringType(), "available_markets": texts, "genres": texts, "popularity": LongType()}
+    wanted |= {"followers.total": LongType(), "tracks.total": LongType()}
+
+    def value(record, path):
+        for name in path.split("."):
+            record = record.get(name) if isinstance(record, dict) else None
+        return record if fits(record, wanted[path]) else None
+
+    objects = [(resource, upload, record) for resource, upload, record in sample_lines() if record is not None]
+    expected = [(resource, *upload, *(value(record, path) for path in wanted)) for resource, upload, record in objects]
+    assert_same_rows(queries.publish_inferred_bronze(spark, data_dir("sf0.1")), expected)
+
+
+def track_line(day, **members):
+    stamps = {"_extraction_timestamp": at(day).isoformat(), "_extraction_date": str(at(day).date())} if day else {}
+    return json.dumps({"id": "t", "name": "Good", "duration_ms": 1} | stamps | members)
+
+
+@pytest.mark.parametrize(
+    "job", [lambda warehouse, day: refresh.refresh_selected(warehouse, day, ["silver_tracks"]), flows.build_catalog]
+)
+def test_an_invalid_line_reaches_no_model_and_is_reported(spark, job):
+    lines = [track_line(1, external_urls={"site": "link", "web": 5}), track_line(2, duration_ms="1000")]
+    lines += [track_line(3, id=5, name={"x": 1}), track_line(None, name="Undated"), track_line(None, id="u")]
+    warehouse = Warehouse.scratch(spark, link_member="site")
+    restore_bronze_files(warehouse, archive(spark, lines, "bronze/tracks/year=2026/month=04/day=06"))
+    report = job(warehouse, at(9).date())
+    assert report.succeeded and report.warnings == ["tracks: 2 invalid lines were left out"]
+    tracks = tuples(spark.table(warehouse.sql_name("silver_tracks")), "id", "name", "duration_ms", "web_url")
+    assert tracks == [("t", "Good", 1, "link"), ("u", "Good", 1, None)]
+    assert stored_lines(warehouse, "bronze_tracks").count() == 5
+
+
+def test_the_catalog_from_files_is_the_silver_of_the_valid_lines(spark, tmp_path):
+    schemas = {resource: StructType.fromDDL(schema) for resource, schema in RECORD_SCHEMAS.items()}
+    records = {resource: [] for resource in schemas}
+    for resource, _, record in sample_lines():
+        if record is not None and fits(record, schemas[resource]):
+            moment = datetime.fromisoformat(record["_extraction_timestamp"])
+            records[resource].append(record | {"_extraction_timestamp": moment, "_extraction_date": moment.date()})
+    for resource, rows in records.items():
+        add_file(tmp_path, f"bronze_{resource}", rows)
+    built = runs.build_catalog_from_files(spark, data_dir("sf0.1"))
+    tables = " UNION ALL BY NAME ".join(
+        f"SELECT '{name}' AS table_name, * FROM ({definition(name)})" for name in SILVER_MODELS
+    )
+    assert_same_rows(built, duck(tmp_path).sql(f"SELECT {', '.join(built.columns)} FROM ({tables})").to_arrow_table())
+
+
+def test_compaction_loses_no_record_and_changes_no_silver_row(spark, tmp_path):
+    write_odd_snapshot(tmp_path)
+    warehouse, cutoff = Warehouse.scratch(spark, Snapshot(spark, str(tmp_path))), date(2026, 3, 1)
+    assert compaction.compact_bronze(warehouse, cutoff).summary.where("rows_archived > 0").count() > 0
+    tracks = bronze.read_bronze(warehouse, "tracks")
+    assert_same_rows(warehouse.read("bronze_tracks_compacted").select(*tracks.columns), tracks)
+    for model in SILVER_MODELS.values():
+        compacted = model.rows(functools.partial(compaction.read_compacted, warehouse, cutoff), cutoff)
+        assert_same_rows(compacted, model.rows(functools.partial(read_table, warehouse), cutoff))
 
 
 def test_inferred_types_of_the_sample_agree_with_the_declared_ones(spark):

@@ -8,14 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartmill.jobs import charts
+from chartmill.jobs import charts, flows, refresh
 from chartmill.jobs.tables import CHART_TABLE
+from chartmill.plans.chart_history import tracks_by_kind
 from chartmill.plans.silver import chart_lines
 from chartmill.schemas import CHART_COLUMNS
 from chartmill.sources.archive import restore_chart_folder
 from chartmill.sources.chart_files import CSV_COLUMNS, chart_records, classify_files, read_chart_folder
 from chartmill.sources.warehouse import Warehouse
-from tests.support import Stopped, assert_same_rows, at, local_path, rows_of, stopping_at, tuples
+from tests.support import Stopped, assert_same_rows, at, rows_of, stopping_at, table_files, tuples
 
 JANUARY, FEBRUARY = "regional-fr-weekly-2026-01-08.csv", "regional-fr-weekly-2026-02-05.csv"
 
@@ -88,7 +89,7 @@ def test_restored_folders_keep_repeated_and_awkward_names(spark, tmp_path):
     names = [JANUARY, JANUARY, f"{JANUARY} (1).csv", f"{JANUARY}:/../x.csv", f"{JANUARY}{'é' * 400}.csv", "..", ""]
     archived = deliveries(spark, *((n, name, f"rank\n{n}") for n, name in enumerate(names))).coalesce(1)
     restore_chart_folder(archived, tmp_path / "in box")
-    assert_same_rows(chart_lines(read_chart_folder(spark, tmp_path / "in box")), chart_lines(archived))
+    assert_same_rows(read_chart_folder(spark, tmp_path / "in box"), archived)
     with pytest.raises(FileExistsError):
         restore_chart_folder(archived, tmp_path / "in box")
 
@@ -102,10 +103,72 @@ def test_loading_a_folder_appends_again_unless_the_load_is_the_same(warehouse, t
     (tmp_path / "notes.csv").write_text("rank\n3\n")
     loads = [charts.load_chart_folder(warehouse, tmp_path, load_id) for load_id in ("monday", "monday", None)]
     assert [(load.row_count, load.rows.count()) for load in loads] == [(2, 2)] * 3
-    assert tuples(loads[0].skipped_files) == [("notes.csv", "bad_name")]
+    assert tuples(loads[0].report, "file_name", "status") == [("notes.csv", "bad_name"), (JANUARY, "loaded")]
     assert tuples(warehouse.read(CHART_TABLE), "rank") == [(1,), (1,), (2,), (2,)]
 
 
+def test_a_chart_with_a_very_long_name_is_loaded_from_a_folder_and_from_an_archive(spark, warehouse, tmp_path):
+    name = f"regional-{'x' * 215}-weekly-2026-01-08.csv"
+    (tmp_path / name).write_text("rank\n1\n2")
+    restore_chart_folder(deliveries(spark, (1, name, "rank\n1\n2"), (2, name, "")), tmp_path / "restored")
+    assert len(name) == 246
+    assert [charts.load_chart_folder(warehouse, box).row_count for box in (tmp_path, tmp_path / "restored")] == [2, 2]
+
+
+def test_every_file_is_reported_and_subfolders_are_left_alone_unless_asked(warehouse, tmp_path):
+    viral, empty = "VIRAL-be-daily-2026-01-09.csv", "regional-ch-weekly-2026-01-08.csv"
+    contents = {viral: "rank\n1\n1", JANUARY: "rank\n", empty: "", "empty.csv": "", "_notes.csv": "x", ".draft": "x"}
+    inbox = tmp_path / "in böx"
+    (inbox / "done").mkdir(parents=True)
+    for name, content in (contents | {f"done/{FEBRUARY}": "rank\n7", "done/_log": "x"}).items():
+        (inbox / name).write_text(content)
+
+    def report(**options):
+        load = charts.load_chart_folder(warehouse, inbox, **options)
+        return set(tuples(load.report, "file_name", "status", "chart_kind", "rows_loaded"))
+
+    top_level = {(viral, "loaded", "viral", 2), (JANUARY, "no_rows", "regional", 0), (empty, "no_rows", "regional", 0)}
+    top_level |= {
+        ("empty.csv", "bad_name", None, 0), ("_notes.csv", "bad_name", None, 0), (".draft", "not_csv", None, 0)
+    }
+    assert report() == top_level
+    assert report(recursive=True) == top_level | {(FEBRUARY, "loaded", "regional", 1), ("_log", "not_csv", None, 0)}
+
+
+def test_a_stopped_update_is_resumed_on_a_later_date_and_a_second_one_takes_new_files(warehouse, tmp_path):
+    def update(day):
+        flows.chart_update(warehouse, tmp_path, at(day).date())
+        return tuples(warehouse.read("gold_track_streams"), "rank")
+
+    refresh.rebuild(warehouse, ["silver_artists", "silver_tracks"], at(1).date())
+    (tmp_path / JANUARY).write_text("rank\n1")
+    with stopping_at(refresh, "rebuild"), pytest.raises(Stopped):
+        update(12)
+    assert update(13) == [(1,)]
+
+    (tmp_path / "done").mkdir()
+    (tmp_path / JANUARY).rename(tmp_path / "done" / JANUARY)
+    (tmp_path / FEBRUARY).write_text("rank\n2")
+    assert update(13) == [(1,), (2,)]
+
+
+def test_the_kind_that_a_track_reached_first_leads_whatever_the_filters(spark):
+    delivered = deliveries(
+        spark,
+        (1, "Viral-fr-daily-2026-01-02.csv", "rank,uri\n5,t\n6,"),
+        (2, JANUARY, "rank,uri,streams\n3,t,10\n,u,"),
+        (3, FEBRUARY, "rank,uri,streams\n2,t,20"),
+        (4, "viral-be-daily-2026-01-02.csv", "rank,uri\n1,t"),
+    )
+    viral = ("viral", "FR", "t", 1, date(2026, 1, 2), date(2026, 1, 2), 5, None, 6)
+    regional = [
+        ("regional", "FR", "t", 2, date(2026, 1, 8), date(2026, 2, 5), 2, 30, -6),
+        ("regional", "FR", "u", 1, date(2026, 1, 8), date(2026, 1, 8), None, None, None),
+    ]
+    assert_same_rows(tracks_by_kind(delivered, countries=["FR"]), [viral, *regional])
+    assert_same_rows(tracks_by_kind(delivered, ["viral"], ["FR"]), [viral])
+
+
 def test_merging_inserts_only_what_is_new(spark, warehouse):
     warehouse.append(CHART_TABLE, chart_lines(deliveries(spark, (1, JANUARY, "rank,streams\n1,\n1,\n2,5"))))
     delivered = deliveries(spark, (2, JANUARY, "rank,streams\n1,\n2,6\n2,6"))
@@ -119,7 +182,7 @@ def test_only_the_newest_delivery_of_a_name_keeps_its_rows(spark, warehouse):
         return tuples(charts.replace_redelivered(warehouse, deliveries(spark, *files), load_id), "file_id", "rank")
 
     def february_files():
-        return sorted(local_path(warehouse.location(charts.CURRENT_TABLE)).glob("year_month=2026-02/*.parquet"))
+        return table_files(warehouse, charts.CURRENT_TABLE, "year_month=2026-02")
 
     first = (1, JANUARY, "rank\n1\n1"), (2, FEBRUARY, "rank\n2")
     assert load("first", *first) == [(1, 1), (1, 1), (2, 2)]
@@ -127,7 +190,7 @@ def test_only_the_newest_delivery_of_a_name_keeps_its_rows(spark, warehouse):
     with stopping_at(Warehouse, "append"), pytest.raises(Stopped):
         load("revised", (5, JANUARY, "rank\n5"))
     assert load("revised", (5, JANUARY, "rank\n5")) == [(2, 2), (5, 5)]
-    assert february_files() == untouched
+    assert february_files() == untouched != []
     assert load("first", *first) == [(2, 2), (5, 5)]
     assert load("withdrawn", (7, JANUARY, "rank\n")) == [(2, 2)]
     assert load("straggler", (6, JANUARY, "rank\n6")) == [(2, 2)]

@@ -1,15 +1,28 @@
+import random
 from datetime import date
 
 import pytest
 
 from chartmill.jobs import incremental
 from chartmill.jobs.tables import store_model
+from chartmill.operators.skew import HOT_KEY_SETTING
 from chartmill.plans import silver, streams
 from chartmill.queries import gold
 from chartmill.queries.definitions import definition
 from chartmill.sources import staging
 from chartmill.sources.warehouse import Warehouse
-from tests.support import Stopped, assert_same_rows, at, data_dir, duck, local_path, rows_of, stopping_at, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    at,
+    data_dir,
+    duck,
+    rows_of,
+    settings,
+    stopping_at,
+    table_files,
+    tuples,
+)
 
 
 def tracks(spark, *versions):
@@ -25,13 +38,13 @@ def test_merging_keeps_the_version_that_a_rebuild_would(spark, warehouse):
         return tuples(incremental.merge_silver(warehouse, "silver_tracks", batch, load_id), "id", "name", "action")
 
     def files_of(day):
-        return sorted(local_path(warehouse.location("silver_tracks")).glob(f"extraction_date=2026-01-{day}/*.parquet"))
+        return table_files(warehouse, "silver_tracks", f"extraction_date=2026-01-{day}")
 
     stored = tracks(spark, ("moved", "x", 1), ("late", "x", 2), ("tie", "x", 2), ("same", "x", 9))
     batch = tracks(spark, ("moved", "y", 3), ("late", "older", 1), ("tie", "a", 2), ("same", "x", 9), ("new", "z", 3))
     store_model(warehouse, "silver_tracks", stored)
     untouched = files_of("09")
-    with stopping_at(staging, "_move_data_files", call=5), pytest.raises(Stopped):
+    with stopping_at(staging, "_finish", call=2), pytest.raises(Stopped):
         merge("week")
 
     assert merge("week") == [
@@ -42,9 +55,9 @@ def test_merging_keeps_the_version_that_a_rebuild_would(spark, warehouse):
         ("tie", "a", "updated"),
     ]
     assert files_of("01") == [] and files_of("09") == untouched != []
-    merged = files_of("*")
+    merged = files_of("")
     assert {action for *_, action in merge("again")} == {"unchanged"}
-    assert files_of("*") == merged
+    assert files_of("") == merged
 
 
 def test_restating_equals_a_rebuild_and_leaves_earlier_months_alone(spark, warehouse):
@@ -53,7 +66,7 @@ def test_restating_equals_a_rebuild_and_leaves_earlier_months_alone(spark, wareh
         return rows_of(spark, "chart_entries", *(dict(zip(columns, row, strict=True)) for row in rows))
 
     def january_files():
-        return sorted(local_path(warehouse.location("gold_track_streams")).glob("year_month=2026-01/*.parquet"))
+        return table_files(warehouse, "gold_track_streams", "year_month=2026-01")
 
     january, february, march = (date(2026, month, 5) for month in (1, 2, 3))
     old = lines(*((country, "t", day, 10) for country in ("FR", "BE", "CH") for day in (january, february, march)))
@@ -64,16 +77,36 @@ def test_restating_equals_a_rebuild_and_leaves_earlier_months_alone(spark, wareh
     untouched = january_files()
 
     def restate(new_lines, load_id):
-        return incremental.restate_track_streams(warehouse, old.union(arrived), new_lines, catalog, load_id)
+        return incremental.restate_track_streams(warehouse, new_lines, catalog, load_id)
 
-    with stopping_at(Warehouse, "register_folder"), pytest.raises(Stopped):
+    with stopping_at(Warehouse, "_register"), pytest.raises(Stopped):
         restate(arrived, "week")
     assert_same_rows(restate(arrived, "week"), after.exceptAll(before))
     assert_same_rows(warehouse.read("gold_track_streams"), after)
-    assert january_files() == untouched
+    assert january_files() == untouched != []
     assert restate(lines(), "nothing").isEmpty()
 
 
+@pytest.mark.parametrize("hot_rows", ["1", "100000"], ids=["sliced", "plain"])
+def test_restating_twice_among_repeated_null_and_zero_lines_equals_rebuilding(spark, warehouse, hot_rows):
+    def lines(count, months):
+        choices = {"country": ["FR", "BE"], "track_id": "tttu", "streams": [None, 0, 5, 5, -5], "chart_date": months}
+        rows = ({name: rng.choice(values) for name, values in choices.items()} for _ in range(count))
+        return rows_of(spark, "chart_entries", *rows)
+
+    rng, days = random.Random(0), [date(2026, month, 5) for month in (1, 2, 3, 4)]
+    catalog = streams.track_catalog(tracks(spark, ("u", "Known", 1)), silver.artists(rows_of(spark, "bronze_artists")))
+    charts = lines(120, days)
+    store_model(warehouse, "gold_track_streams", streams.track_streams(charts, catalog))
+    for load_id, arrived in {"late": lines(9, days[1:2]), "new": lines(9, days[3:])}.items():
+        before, charts = warehouse.read("gold_track_streams"), charts.union(arrived)
+        with settings(spark, {HOT_KEY_SETTING: hot_rows}):
+            changes = incremental.restate_track_streams(warehouse, arrived, catalog, load_id)
+        after = streams.track_streams(charts, catalog)
+        assert_same_rows(warehouse.read("gold_track_streams"), after)
+        assert_same_rows(changes, after.exceptAll(before))
+
+
 def test_restated_rows_are_the_difference_of_two_full_builds(spark):
     tables = duck(data_dir("sf0.01"))
     tables.execute(f"CREATE TABLE new AS {definition('gold_track_streams')}")

@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from chartmill.operators.joins import lookup
+from chartmill.jobs.charts import in_date_order
+from chartmill.jobs.tables import CHART_TABLE, read_charts
+from chartmill.operators.joins import lookup, tiled_pairs
 from chartmill.operators.skew import HOT_KEY_SETTING
 from chartmill.plans.stream_reports import StreamFilter
 from chartmill.plans.streams import track_streams
@@ -89,3 +91,47 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
         plain, copied = facts.join(dimension, "key", "left"), lookup(facts, dimension, ["key"])
         assert "skew=true" not in final_plan(plain.groupBy("key").max("value", "count"))
         assert "skew=true" in final_plan(copied.groupBy("key").max("value", "count"))
+
+
+def test_no_limit_grows_with_the_page_number(spark, sample):
+    late_page = dashboard.track_leaderboard(spark, sample, page=1_000_000)
+    assert not re.search("TakeOrdered|Limit", late_page._jdf.queryExecution().executedPlan().toString())
+    assert late_page.isEmpty()
+
+
+def test_the_pairs_of_one_crowded_group_are_made_by_many_tasks(spark):
+    members = spark.range(1000).selectExpr("'track' AS group", "id AS member")
+    pairs = tiled_pairs(members, members.groupBy("group").count(), "group", "member")
+    per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 1000**2 and max(per_task) < sum(per_task) / 2
+
+
+def scanned_rows(rows):
+    """The number of rows that each file scan of a query read, in its subqueries too, with the scan's columns."""
+
+    def scans(plan):
+        name, inner = plan.nodeName(), plan.children().toList().concat(plan.subqueries())
+        if name.startswith("Scan parquet"):
+            yield plan.metrics().apply("numOutputRows").value(), list(plan.requiredSchema().fieldNames())
+        elif name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            yield from scans(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+        for index in range(inner.size()):
+            yield from scans(inner.apply(index))
+
+    rows.toArrow()
+    return list(scans(rows._jdf.queryExecution().executedPlan()))
+
+
+def test_the_published_latest_week_reads_values_of_the_latest_month_only(spark, sample):
+    in_april = table(spark, sample, "chart_entries").where("chart_date >= '2026-04-01'").count()
+    sizes = [size for size, columns in scanned_rows(views.view_latest_week(spark, sample)) if columns]
+    # One scan finds the date. The other runs twice, as sorting first samples its input.
+    assert sorted(sizes) == [in_april, 2 * in_april]
+
+
+def test_loaded_charts_are_read_for_the_needed_dates_only(spark, warehouse):
+    lines = table(spark, data_dir("sf0.01"), "chart_entries").drop("loaded_at")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        total = warehouse.append(CHART_TABLE, in_date_order(lines)).row_count
+    ((size, _),) = scanned_rows(read_charts(warehouse).where(F.col("chart_date").isin(date(2026, 1, 8))))
+    assert 0 < size < total / 3

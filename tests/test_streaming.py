@@ -72,6 +72,8 @@ def test_a_watched_folder_gives_each_file_once(spark, warehouse, tmp_path):
 
     assert ranks_after("regional-fr-weekly-2026-01-08.csv", "rank,streams\n1,9") == [(1,)]
     assert ranks_after("regional-be-weekly-2026-01-08.csv", "streams,rank\n9,2") == [(1,), (2,)]
+    (tmp_path / "done").mkdir()
+    assert ranks_after("done/regional-fr-weekly-2026-01-08.csv", "rank\n1") == [(1,), (2,)]
     assert ranks_after("notes.csv", "rank\n3") == [(1,), (2,)]
     assert ranks_after("regional-ch-weekly-2025-01-09.csv", "rank\n4", age=timedelta(days=400)) == [(1,), (2,), (4,)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -6,10 +7,11 @@ from pyspark.errors import SparkRuntimeException
 
 from chartmill import files
 from chartmill.plans.models import Model
-from chartmill.session import literal_rows, materialize
+from chartmill.session import literal_rows, materialize, scratch_folder, switched_on
 from chartmill.sources.snapshot import Snapshot
 from chartmill.sources.warehouse import Warehouse
-from tests.support import Stopped, assert_same_rows, local_path, stopping_at
+from chartmill.streaming.sinks import catch_up
+from tests.support import Stopped, assert_same_rows, local_path, settings, stopping_at, table_files, tuples
 
 
 def test_a_replaced_table_is_partitioned_clustered_and_registered(spark, warehouse):
@@ -18,8 +20,7 @@ def test_a_replaced_table_is_partitioned_clustered_and_registered(spark, warehou
     assert warehouse.replace("silver_things", model.clustered(rows), model.partition_by) == 90
     assert warehouse.read("silver_things").dtypes == rows.dtypes
     assert_same_rows(spark.table(f"{warehouse.namespace}_silver.silver_things").select("part", "id"), rows)
-    folder = local_path(warehouse.location("silver_things"))
-    stored = [pq.read_table(path)["id"].to_pylist() for path in folder.glob("part=*/*.parquet")]
+    stored = [pq.read_table(path)["id"].to_pylist() for path in table_files(warehouse, "silver_things", "part=")]
     assert len(stored) >= 3 and all(ids == sorted(ids) for ids in stored)
 
 
@@ -42,34 +43,79 @@ def test_tables_are_found_without_the_catalog_that_they_were_written_with(spark,
         reopened.read("gold_other_things")
 
 
-@pytest.mark.parametrize("call", [1, 2, 4], ids=["before the receipt", "at the first file", "at a later file"])
-def test_a_stopped_append_is_completed_exactly_once(spark, warehouse, call):
+STOPS = {
+    "before the receipt": (files, "move"),
+    "before the catalog knows": (Warehouse, "_register"),
+    "before the switch": (Warehouse, "_switch"),
+}
+
+
+@pytest.mark.parametrize("stop", STOPS)
+def test_a_stopped_append_shows_whole_or_not_at_all_and_is_completed_exactly_once(spark, warehouse, stop):
     rows = spark.range(0, 40, numPartitions=4)
     warehouse.create_if_absent("things", rows)
-    with stopping_at(files, "move", call), pytest.raises(Stopped):
+    with stopping_at(*STOPS[stop]), pytest.raises(Stopped):
         warehouse.append("things", rows, "load")
+    assert warehouse.read("things").count() in (0, 40) and spark.table(warehouse.sql_name("things")).isEmpty()
     assert warehouse.append("things", rows, "load").row_count == 40
     assert_same_rows(spark.table(warehouse.sql_name("things")), rows)
+    streamed = []
+    catch_up(warehouse, "things", warehouse.stream("things"), lambda batch, _: streamed.extend(tuples(batch)))
+    assert_same_rows(streamed, rows)
+
+
+def test_an_append_moves_no_file_but_its_receipt(spark, warehouse):
+    warehouse.append("things", spark.range(5))
+    with mock.patch.object(files, "move", wraps=files.move) as move:
+        warehouse.append("things", spark.range(0, 40, numPartitions=8))
+    assert move.call_count == 1 and warehouse.read("things").count() == 45
 
 
-@pytest.mark.parametrize("call", range(1, 8))
-def test_a_stopped_partition_swap_is_completed_exactly_once(spark, warehouse, call):
-    rows = literal_rows(spark, [(1, "kept"), (2, "doubled"), (3, "cleared")], "id bigint, part string").coalesce(1)
-    warehouse.replace("things", rows, ["part"])
+@pytest.mark.parametrize("stop", STOPS)
+def test_a_stopped_partition_swap_shows_whole_or_not_at_all_and_is_completed_exactly_once(spark, warehouse, stop):
+    before = [(0, None), (1, "kept: 50%/'a'"), (2, "doubled"), (3, "cleared")]
+    after = [*before[:2], (4, "doubled"), (4, "new")]
+    warehouse.replace("things", literal_rows(spark, before, "id bigint, part string").coalesce(1), ["part"])
 
     def swap():
         doubled = warehouse.read("things").where("part = 'doubled'")
         new_rows = doubled.selectExpr("id * 2 AS id", "explode(array(part, 'new')) AS part")
         warehouse.replace_partitions("things", new_rows, "load", cleared=["cleared"])
 
-    with stopping_at(files, "move", call), pytest.raises(Stopped):
+    with stopping_at(*STOPS[stop]), pytest.raises(Stopped):
         swap()
-    if call > 2:
-        with pytest.raises(RuntimeError, match="'load' of table things was stopped"):
-            warehouse.replace_partitions("things", rows, "other")
+    assert tuples(warehouse.read("things")) in (before, after)
+    assert tuples(spark.table(warehouse.sql_name("things"))) == before
     for _ in range(2):
         swap()
-        assert_same_rows(spark.table(warehouse.sql_name("things")), [(1, "kept"), (4, "doubled"), (4, "new")])
+        assert tuples(spark.table(warehouse.sql_name("things"))) == tuples(warehouse.read("things")) == after
+
+
+def test_a_view_stays_readable_after_every_statement_that_replaces_its_table(spark, warehouse, monkeypatch):
+    def replace(count):
+        warehouse.replace("gold_things", spark.range(count).selectExpr("id", "string(id) AS part"), ["part"])
+        warehouse.create_view("view_things", f"SELECT id FROM {warehouse.sql_name('gold_things')}", "Things.")
+
+    def run_and_look(statement, sql=spark.sql):
+        result = sql(statement)
+        seen.append(spark.table(warehouse.sql_name("view_things")).count())
+        return result
+
+    seen = []
+    replace(1)
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    replace(2)
+    replace(3)
+    assert seen == sorted(seen) and set(seen) == {1, 2, 3}
+    assert len(spark.catalog.listTables(f"{warehouse.namespace}_gold")) == 3
+
+
+def test_only_folders_that_no_table_reads_are_listed_as_superseded(spark, warehouse):
+    warehouse.replace("things", spark.range(2))
+    (old,) = {path.parent for path in table_files(warehouse, "things")}
+    warehouse.replace("things", spark.range(3))
+    warehouse.append("things", spark.range(4))
+    assert list(map(local_path, warehouse.superseded_folders())) == [old] and old.exists()
 
 
 def test_bad_appends_are_refused(spark, warehouse):
@@ -105,7 +151,30 @@ def test_scratch_databases_are_dropped_from_a_lasting_catalog_at_exit(spark, war
     assert spark.table(warehouse.sql_name("gold_things")).count() == 1
 
 
-def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
-    stored = materialize(spark.range(3))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(local_path(shared) in local_path(path).parents for path in stored.inputFiles())
+def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark, tmp_path):
+    with mock.patch.object(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get):
+        stored = materialize(spark.range(3))
+    assert stored.inputFiles() and all(tmp_path in local_path(path).parents for path in stored.inputFiles())
+
+
+def test_only_a_local_session_may_lack_a_checkpoint_folder_and_is_not_given_one():
+    def session(master):
+        unset = {"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+        return mock.Mock(**unset, **{"sparkContext.master": master})
+
+    with mock.patch.object(files, "make_temporary_folder"):
+        assert scratch_folder(local := session("local[2]"), "rows").startswith("file:/")
+        local.sparkContext.setCheckpointDir.assert_not_called()
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch_folder(session("local-cluster[2,1,1024]"), "rows")
+
+
+def test_a_setting_stays_on_until_its_last_user_is_done(spark):
+    setting = "spark.sql.caseSensitive"
+    first, second = switched_on(spark, setting), switched_on(spark, setting)
+    with settings(spark, {setting: "false"}), ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get(setting) == "true"
+        later.close()
+        assert spark.conf.get(setting) == "false"
