@@ -9,18 +9,17 @@ than nearly all training texts of that language do.
 import dataclasses
 import functools
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
 from chartmill.llm.runtime import Fields, annotate, byte_slices, map_tasks, ship_library, whole_text
-from chartmill.llm.sampling import sample_by_label
 from chartmill.llm.words import all_characters, code_points
 
 UNDETERMINED = "und"
@@ -30,6 +29,7 @@ _DIMENSIONS = 2**_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTER_STEPS = 8
 _LEAST_CLUSTER = 8
+_LOTS = 2**40
 
 
 @functools.cache
@@ -122,6 +122,19 @@ def _inverse_frequencies(examples: DataFrame, n_texts: int) -> np.ndarray:
     return (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)
 
 
+def _sample(examples: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFrame:
+    """At most ``limit`` distinct texts of each language, chosen by their hashes, with their ``rank``.
+
+    ``sizes`` has the rough number of distinct texts per language. It lets tasks discard those that have no
+    chance, so that a language with most of the table sends no more through the shuffle than any other.
+    """
+    lot = F.pmod(F.xxhash64("text"), F.lit(_LOTS))
+    chances = [F.lit(entry) for label, size in sizes.items() for entry in (label, (2 * limit + 20) / size)]
+    likely = examples.where(lot < F.create_map(*chances)[F.col("label")] * _LOTS).distinct()
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(lot, "text"))
+    return likely.withColumn("rank", rank).where(F.col("rank") <= limit)
+
+
 def _vectorise(idf: np.ndarray, texts: pa.Array) -> Fields:
     vectors = _Vectors.of(texts, idf)
     return {name: arrays.arrow_lists(getattr(vectors, name), vectors.bounds) for name in ("dimensions", "weights")}
@@ -178,7 +191,7 @@ def train_language_model(
 
     idf = _inverse_frequencies(examples, sum(rows for _, rows, _ in sizes))
     distinct = {label: texts for label, _, texts in sizes}
-    sample = sample_by_label(examples, F.col("text"), distinct, max_rows_per_language)
+    sample = _sample(examples, distinct, max_rows_per_language)
     found = _centroids(sample, idf, centroids_per_language)
     languages = np.array(found["label"].to_pylist())
     model = LanguageModel(idf, np.stack(found["centroid"].to_numpy()), languages, np.ones(len(languages)))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
 from chartmill.llm.runtime import Fields, annotate, store, whole_text
-from chartmill.llm.sampling import binary_labels, sample_by_label, texts_of
+from chartmill.llm.sampling import binary_labels, sample_of_each_label, texts_of
 from chartmill.llm.words import Words, all_characters, code_points, sequence_hashes
+from chartmill.session import literal_rows
 
 _SYMBOL, _LETTER, _CAPITAL, _DIGIT, _SPACE, _LINE_BREAK, _PUNCTUATION = _CLASSES = range(7)
 
@@ -94,24 +95,16 @@ class Ranker:
 def preferences_from_labels(
     labels: DataFrame, *, doc_id: str = "doc_id", label: str = "quality", max_rows_per_label: int = 8000, turns: int = 4
 ) -> DataFrame:
-    """Pairs of a ``winner`` labelled 1 and a ``loser`` labelled 0, from a repeatable sample of each label.
+    """Pairs of a ``winner`` labelled 1 and a ``loser`` labelled 0, among ``max_rows_per_label`` ids of each label.
 
     The samples form two rings that are turned against each other, so every document has ``turns`` partners or
     more, and the pairs stay linear in number. Null ids and null or conflicting labels make no pairs.
     """
-    known = store(binary_labels(labels, doc_id, label))
-    sizes = dict(known.groupBy("label").count().collect())
-    sample = store(sample_by_label(known, F.col("id"), sizes, max_rows_per_label))
-    rings = dict(sample.groupBy("label").count().collect())
-    losers, winners = rings.get(0, 1), rings.get(1, 1)
-    seats = max(losers, winners)
-    pairs = labels.sparkSession.range(turns * seats).selectExpr(
-        f"id % {seats} % {winners} AS winner_rank", f"(id % {seats} + id div {seats}) % {losers} AS loser_rank"
-    )
-    for value, side in enumerate(("loser", "winner")):
-        ring = sample.where(F.col("label") == value).selectExpr(f"rank AS {side}_rank", f"id AS {side}")
-        pairs = pairs.join(F.broadcast(ring), f"{side}_rank")
-    return pairs.select("winner", "loser")
+    losers, winners = sample_of_each_label(binary_labels(labels, doc_id, label), max_rows_per_label)
+    seats = range(max(len(losers), len(winners)) if losers and winners else 0)
+    pairs = [(winners[at % len(winners)], losers[(at + turn) % len(losers)]) for turn in range(turns) for at in seats]
+    id_type = labels.select(doc_id).dtypes[0][1]
+    return literal_rows(labels.sparkSession, pairs, f"winner {id_type}, loser {id_type}")
 
 
 def _fit_differences(differences: np.ndarray, ridge: float) -> np.ndarray:

@@ -1,13 +1,9 @@
 """Bounded, repeatable samples of labelled rows for fitting classifiers."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.runtime import whole_text
-
-_LOTS = 2**40
+from chartmill.llm.runtime import store, whole_text
 
 
 def binary_labels(labels: DataFrame, doc_id: str, label: str) -> DataFrame:
@@ -17,17 +13,11 @@ def binary_labels(labels: DataFrame, doc_id: str, label: str) -> DataFrame:
     return verdicts.where("label IN (0, 1)").withColumn("label", F.col("label").cast("int"))
 
 
-def sample_by_label(rows: DataFrame, key: Column, sizes: Mapping, limit: int) -> DataFrame:
-    """At most ``limit`` distinct rows of each ``label``, chosen by a hash of the key, with their ``rank`` from 0.
-
-    ``sizes`` has the rough number of distinct rows per label. It lets tasks discard the rows that have no
-    chance, so that a label with most of the table sends no more through the shuffle than any other.
-    """
-    lot = F.pmod(F.xxhash64(key), F.lit(_LOTS))
-    chances = [F.lit(entry) for label, size in sizes.items() for entry in (label, (2 * limit + 20) / max(size, 1))]
-    likely = rows.where(lot < F.create_map(*chances)[F.col("label")] * _LOTS) if sizes else rows
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(lot, key)) - 1
-    return likely.distinct().withColumn("rank", rank).where(F.col("rank") < limit)
+def sample_of_each_label(labels: DataFrame, limit: int) -> list[list]:
+    """For label 0 and for label 1, at most ``limit`` ids in a fixed random order. No task passes on more."""
+    stored = store(labels)
+    ordered = (stored.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id") for label in (0, 1))
+    return [[row.id for row in rows.limit(limit).collect()] for rows in ordered]
 
 
 def texts_of(docs: DataFrame, sample: DataFrame, doc_id: str, text: str) -> DataFrame:

@@ -12,19 +12,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
 from chartmill.llm.runtime import Fields, annotate, map_slices, store, whole_text
-from chartmill.llm.sampling import binary_labels, sample_by_label, texts_of
+from chartmill.llm.sampling import binary_labels, sample_of_each_label, texts_of
 from chartmill.llm.words import LOWER_ALPHANUMERIC, NOT_SPACE, Words, cut_texts, utf8_bytes
+from chartmill.session import literal_rows
 
 _STOPS = bytes(byte in b".!?" for byte in range(256))
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _NO_TERM = 0
 
-_START_BIAS = -6.0
+# The share of labels that is taken to be wrong, so that no single document can force a cue in or out.
+_WRONG_LABELS = 0.02
+# A term that has nothing to do with the labels reaches this evidence about once in 100,000.
+_SURE_EVIDENCE = 9.0
+_START_BIAS, _LEAST_BIAS = -6.0, -12.0
 _STEPS = 300
 
 
@@ -40,11 +45,11 @@ def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of each text, and their bounds: a number for every lower-cased word and each of its stems."""
+    """The terms of each text, and their bounds: a number for every lower-cased word and its shorter stems."""
     words = Words.of(pc.utf8_lower(texts), LOWER_ALPHANUMERIC)
     lengths = words.ends - words.starts
     heads = words.read(words.starts, lengths)
-    stems = [np.where(lengths >= size, heads & np.uint64(256**size - 1), _NO_TERM) for size in _STEM_BYTES]
+    stems = [np.where(lengths > size, heads & np.uint64(256**size - 1), _NO_TERM) for size in _STEM_BYTES]
     terms = np.column_stack([words.hashes(), *stems])
     return terms.ravel().view(np.int64), words.bounds * terms.shape[1]
 
@@ -121,42 +126,53 @@ def _bags(cues: np.ndarray, texts: pa.Array) -> Fields:
     }
 
 
-def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias that maximise the labels' likelihood under lasso penalties, by Adam."""
-    n_cues = len(penalties)
+def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Non-negative weights and a bias that maximise the labels' likelihood under a lasso penalty, by Adam.
+
+    An insult that never comes alone is not needed to explain any label. So every other step hides half of the
+    sentences. Only the cues that are beyond doubt learn from these steps, as the others would take the blame for
+    a hidden offence.
+    """
     sentences, bag_bounds = arrays.flat_lists(bags["cued"].combine_chunks())
     cues, sentence_bounds = arrays.flat_lists(sentences)
     cue, sentence, bag = cues.to_numpy(), arrays.owners_of(sentence_bounds), arrays.owners_of(bag_bounds)
     plain, toxic = bags["plain"].to_numpy(), bags["label"].to_numpy() == 1
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards, base = np.logaddexp(0, bias + arrays.list_sums(weights[cue], sentence_bounds)), np.logaddexp(0, bias)
-        totals = np.clip(arrays.list_sums(hazards, bag_bounds) + plain * base, 1e-12, 50)
-        by_total = np.where(toxic, -1 / np.expm1(totals), 1)
+    def gradient(weights: np.ndarray, bias: float, shown: np.ndarray | bool = True) -> np.ndarray:
+        hazards = shown * np.logaddexp(0, bias + arrays.list_sums(weights[cue], sentence_bounds))
+        base = np.logaddexp(0, bias)
+        clean = (1 - 2 * _WRONG_LABELS) * np.exp(-arrays.list_sums(hazards, bag_bounds) - plain * base)
+        by_total = clean / (clean + _WRONG_LABELS - toxic)
         by_logit = by_total[bag] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() + by_total @ plain * -np.expm1(-base)
-        return np.append(np.bincount(cue, by_logit[sentence], n_cues) + penalties, by_bias)
+        by_weight = np.bincount(cue, by_logit[sentence], len(weights)) + penalty / (1 + evidence**2)
+        return np.append(by_weight, by_logit.sum() + by_total @ plain * -np.expm1(-base))
 
-    values = np.append(np.zeros(n_cues), _START_BIAS)
-    mean, square = np.zeros((2, n_cues + 1))
+    values, is_sure = np.append(np.zeros(len(evidence)), _START_BIAS), np.append(evidence >= _SURE_EVIDENCE, False)
+    (mean, square), coin = np.zeros((2, len(values))), np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
-        slope = gradient(values[:-1], values[-1])
+        if step % 2:
+            slope = gradient(values[:-1], values[-1])
+        else:
+            slope = gradient(values[:-1], values[-1], coin.random(len(bag)) < 0.5) * is_sure
         mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
         values -= 0.5 * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-8)
-        np.maximum(values[:-1], 0, out=values[:-1])
+        values = np.append(np.maximum(values[:-1], 0), max(values[-1], _LEAST_BIAS))
     return values[:-1], float(values[-1])
 
 
 def _examples(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, rows: int, size: int) -> DataFrame:
     """Distinct non-empty texts with their labels: of each label at most so many rows and bytes."""
-    sizes = dict(labels.groupBy("label").count().collect())
-    texts = texts_of(docs, sample_by_label(labels, F.col("id"), sizes, rows), doc_id, text)
+    chosen = enumerate(sample_of_each_label(labels, rows))
+    ranked = [(key, label, rank) for label, keys in chosen for rank, key in enumerate(keys)]
+    texts = texts_of(docs, literal_rows(docs.sparkSession, ranked, f"{labels.schema.toDDL()}, rank int"), doc_id, text)
     usable = texts.where(F.octet_length("text").between(1, size))
     distinct = store(usable.groupBy("label", "text").agg(F.min("rank").alias("rank")))
-    filled = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("rank"))
-    fitting = distinct.select("label", "rank", filled.alias("filled")).where(F.col("filled") <= size)
-    last = dict(fitting.groupBy("label").max("rank").collect())
-    return distinct.where(F.col("rank") <= F.when(F.col("label") == 1, last.get(1, 0)).otherwise(last.get(0, 0)))
+    room, last = [size, size], [0, 0]
+    for label, rank, length in sorted(distinct.select("label", "rank", F.octet_length("text")).collect()):
+        room[label] -= length
+        if room[label] >= 0:
+            last[label] = rank
+    return distinct.where(F.col("rank") <= F.lit(last)[F.col("label")])
 
 
 def train_toxicity(
@@ -169,7 +185,7 @@ def train_toxicity(
     max_rows_per_label: int = 12_000,
     max_bytes_per_label: int = 48 * 2**20,
     max_cues: int = 1024,
-    penalty: float = 10.0,
+    penalty: float = 8.0,
 ) -> ToxicityModel:
     """Fit sentence scores to ``labels``, which mark documents as toxic (1) or clean (0).
 
@@ -180,14 +196,14 @@ def train_toxicity(
     Null ids, null or conflicting labels and empty texts teach nothing, and copies of a text count once.
     Without examples of both labels, and so for empty tables, the model has no cues and rejects nothing.
     """
-    known = store(binary_labels(labels, doc_id, label))
+    known = binary_labels(labels, doc_id, label)
     examples = _examples(docs, known, doc_id, text, max_rows_per_label, max_bytes_per_label)
     cues, evidence = _likely_cues(examples, max_cues)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0), -np.inf)
     bags = annotate(examples, functools.partial(_bags, cues), ["text"], "cued array<array<int>>, plain bigint")
     ordered = bags.drop("text").toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
-    weights, bias = _fit_noisy_or(ordered, penalty / (1 + evidence**2))
+    weights, bias = _fit_noisy_or(ordered, evidence, penalty)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
