@@ -1,11 +1,13 @@
 """Which tracks are about to drop out of a country's weekly chart."""
 
+import functools
 import logging
 import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.learning import features
@@ -18,13 +20,17 @@ _POSITION = ("country", "track_id", "chart_date", "rank", "exited")
 _FEATURES = features.TREND_FEATURES + features.RISK_FEATURES
 
 
-def _fit(examples: DataFrame) -> LinearScore:
+def _fit(names: Sequence[str], examples: DataFrame) -> LinearScore:
     """Logistic regression, or just the smoothed exit rate if one outcome is too rare to learn from."""
     exits, stays = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if min(exits, stays) <= len(_FEATURES):
+    if min(exits, stays) <= len(names):
         return LinearScore(math.log((exits + 0.5) / (stays + 0.5)), {})
     logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-2)
-    return LinearScore.fit(logistic, examples, _FEATURES)
+    return LinearScore.fit(logistic, examples, names)
+
+
+def _probability(model: LinearScore) -> Column:
+    return 1 / (1 + F.exp(-model.column()))
 
 
 def _quality(predictions: DataFrame) -> DataFrame:
@@ -47,10 +53,11 @@ def predict_exits(charts: DataFrame, train_until: date) -> Backtest:
     )
     # In a country's first chart every track looks like a debut, so that chart teaches nothing.
     known = positions.where(F.col("next_chart_date") <= train_until).where("chart_no > 1")
-    model = _fit(known.selectExpr("double(exited) AS label", *_FEATURES))
-    probability = 1 / (1 + F.exp(-model.column()))
+    examples = known.selectExpr("chart_date", "double(exited) AS label", *_FEATURES)
+    fits = [functools.partial(_fit, names) for names in (_FEATURES, features.RISK_FEATURES, features.TREND_FEATURES)]
+    model = features.best_fit(fits, lambda trial: (_probability(trial) - F.col("label")) ** 2, examples, train_until)
     predictions = positions.where(F.col("chart_date") >= train_until).select(
-        *_POSITION, probability.alias("exit_probability")
+        *_POSITION, _probability(model).alias("exit_probability")
     )
     backtest = Backtest(model, predictions, _quality(predictions).first().asDict())
     log.info("chart exits from %s: %s", train_until, backtest.quality)
