@@ -1,5 +1,6 @@
-"""Column expressions for spans: structs with a ``start`` and an exclusive ``end``, in code points from 0."""
+"""Column expressions that the operators share. A span has a ``start`` and an exclusive ``end`` in code points."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -8,6 +9,16 @@ from pyspark.sql import functions as F
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
+def spare_name() -> str:
+    """A name for a working column that no column of the caller has."""
+    return f"_{uuid.uuid4().hex[:16]}"
+
+
+def whole_text(column: str) -> Column:
+    """A text column as the operators take it: null is empty, and bytes that are no UTF-8 are U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once. Spark shares no subexpressions inside array functions."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

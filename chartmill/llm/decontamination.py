@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
-from chartmill.llm.runtime import Fields, annotate, in_blocks, spare_name, store_each, whole_text
-from chartmill.llm.spans import replace_spans
+from chartmill.llm.columns import replace_spans, spare_name, whole_text
+from chartmill.llm.runtime import Fields, annotate, in_blocks, store_each
 from chartmill.llm.suffix_automaton import SuffixAutomaton
 from chartmill.llm.words import LOWER_ALPHANUMERIC, Words
 from chartmill.operators.joins import lookup

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
-from chartmill.llm.runtime import Fields, annotate, byte_slices, map_tasks, ship_library, whole_text
+from chartmill.llm.columns import whole_text
+from chartmill.llm.runtime import Fields, annotate, byte_slices, map_tasks, ship_library
 from chartmill.llm.words import all_characters, code_points
 
 UNDETERMINED = "und"

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.llm import arrays, setsketch
-from chartmill.llm.runtime import Fields, annotate, in_tables, map_tasks, spare_name, store, whole_text
+from chartmill.llm.columns import spare_name, whole_text
+from chartmill.llm.runtime import Fields, annotate, in_tables, map_tasks, store
 from chartmill.llm.words import Words, utf8_bytes
 from chartmill.operators.graph import connected_components
 from chartmill.operators.joins import lookup

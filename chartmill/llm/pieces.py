@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from chartmill.llm import arrays
+from chartmill.llm.columns import whole_text
 from chartmill.llm.lattice import Lattice, PieceTrie
-from chartmill.llm.runtime import Fields, annotate, whole_text
+from chartmill.llm.runtime import Fields, annotate
 from chartmill.llm.vocabularies import SPACE_PIECE, read_vocabulary
 from chartmill.llm.words import code_points, cut_texts, utf8_bytes
 

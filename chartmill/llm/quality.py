@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
-from chartmill.llm.runtime import Fields, annotate, store, whole_text
+from chartmill.llm.columns import whole_text
+from chartmill.llm.runtime import Fields, annotate, store
 from chartmill.llm.sampling import binary_labels, sample_of_each_label, texts_of
 from chartmill.llm.words import Words, all_characters, code_points, sequence_hashes
 from chartmill.session import literal_rows

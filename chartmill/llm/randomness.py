@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartmill.llm.spans import let
+from chartmill.llm.columns import let
 
 _ALPHANUMERIC = string.digits + string.ascii_uppercase + string.ascii_lowercase
 

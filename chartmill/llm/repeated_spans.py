@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
-from chartmill.llm.runtime import Fields, annotate, map_slices, spare_name, store, whole_text
+from chartmill.llm.columns import spare_name, whole_text
+from chartmill.llm.runtime import Fields, annotate, map_slices, store
 from chartmill.llm.words import Words, cut_texts, sequence_hashes
 from chartmill.operators.joins import lookup
 

@@ -3,7 +3,6 @@
 import functools
 import io
 import math
-import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -17,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartmill import files
+from chartmill.llm.columns import spare_name
 from chartmill.session import materialize, scratch_folder, switched_on
 
 Fields = Mapping[str, pa.Array | np.ndarray | list]
@@ -43,16 +43,6 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(files.qualified(spark, path))
 
 
-def spare_name() -> str:
-    """A name for a working column that no column of the caller has."""
-    return f"_{uuid.uuid4().hex[:16]}"
-
-
-def whole_text(column: str) -> Column:
-    """A text column as kernels take it: null is empty, and bytes that are no UTF-8 are U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
 def _row_bytes(column: pa.Array) -> np.ndarray | int:
     if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
         return pc.binary_length(column).fill_null(0).to_numpy()

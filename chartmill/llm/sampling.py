@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.runtime import store, whole_text
+from chartmill.llm.columns import whole_text
+from chartmill.llm.runtime import store
 
 
 def binary_labels(labels: DataFrame, doc_id: str, label: str) -> DataFrame:

@@ -17,7 +17,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from chartmill.llm import arrays
-from chartmill.llm.runtime import Fields, annotate, byte_slices, whole_text
+from chartmill.llm.columns import whole_text
+from chartmill.llm.runtime import Fields, annotate, byte_slices
 from chartmill.llm.vocabularies import SPACE_PIECE, read_vocabulary
 
 _LONE_SPACE = re.compile(r"(?<=\w) (?=\w)")

@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
+from chartmill.llm.columns import replace_spans
 from chartmill.llm.runtime import byte_slices, in_blocks, in_tables
-from chartmill.llm.spans import replace_spans
 from chartmill.llm.words import Words
 from chartmill.session import literal_rows
 from tests.llm.support import by_id
