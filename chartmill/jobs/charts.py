@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import date_literal, year_month
-from chartmill.jobs.tables import CHART_TABLE, read_charts
+from chartmill.jobs.tables import append_charts, read_charts
 from chartmill.operators.cleaning import absent_from
 from chartmill.operators.joins import lookup
-from chartmill.operators.skew import spread_in_order
 from chartmill.plans.chart_history import distinct_lines
 from chartmill.plans.silver import chart_lines
 from chartmill.schemas import CHART_IDENTITY
@@ -25,8 +24,6 @@ REPAIRED_TABLE = "chart_entries_repaired"
 CURRENT_TABLE = "chart_entries_current"
 DELIVERY_LOG = "chart_deliveries"
 
-_CHART_ORDER = (*CHART_IDENTITY, "rank")
-
 
 @dataclass(frozen=True)
 class FolderLoad(Load):
@@ -35,11 +32,6 @@ class FolderLoad(Load):
     report: DataFrame
 
 
-def in_date_order(lines: DataFrame) -> DataFrame:
-    """Arrange chart lines so that each file holds one sorted range of dates, which lets date filters skip the rest."""
-    return spread_in_order(lines, _CHART_ORDER).sortWithinPartitions(*_CHART_ORDER)
-
-
 def _file_report(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     counted = classify_files(deliveries).join(lines.groupBy("file_id").count(), "file_id", "left")
     is_chart = F.col("status") == "accepted"
@@ -64,7 +56,7 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, load_id: str |
     load_id = load_id_or_new(load_id)
     lines = warehouse.stage("delivered_lines", load_id, chart_lines(deliveries, keep=["file_id"]))
     report = warehouse.stage("delivered_files", load_id, _file_report(deliveries, lines))
-    load = warehouse.append(CHART_TABLE, in_date_order(lines.drop("file_id")), load_id)
+    load = append_charts(warehouse, lines.drop("file_id"), load_id)
     fruitless = report.where("status <> 'loaded'").groupBy("status").agg(F.count("*"), F.min("file_name"))
     for status, count, example in fruitless.collect():
         log.warning("%d files added nothing as %s, such as %s", count, status, example)
@@ -89,7 +81,7 @@ def merge_chart_lines(warehouse: Warehouse, deliveries: DataFrame) -> Load:
     dates = [date_literal(day) for (day,) in delivered_charts.select("chart_date").distinct().collect()]
     on_those_dates = read_charts(warehouse).where(F.col("chart_date").isin(*dates))
     stored = lookup(on_those_dates, delivered_charts, CHART_IDENTITY, "left_semi")
-    load = warehouse.append(CHART_TABLE, in_date_order(absent_from(candidates, stored)))
+    load = append_charts(warehouse, absent_from(candidates, stored))
     log.info("inserted %d new chart lines", load.row_count)
     return load
 

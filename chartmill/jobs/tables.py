@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.cleaning import union_sources
 from chartmill.plans.models import ALL_MODELS
-from chartmill.schemas import CHART_COLUMNS, CHART_SCHEMA
+from chartmill.schemas import CHART_COLUMNS, CHART_IDENTITY, CHART_SCHEMA
 from chartmill.session import literal_rows
 from chartmill.sources.bronze import landed_lines, read_bronze, stream_bronze
 from chartmill.sources.snapshot import Snapshot
-from chartmill.sources.warehouse import Warehouse
+from chartmill.sources.warehouse import Load, Warehouse
 
 CHART_TABLE = "chart_entries"
+CHART_PARTITIONS = ("chart_date",)
 
 
 def read_charts(warehouse: Warehouse) -> DataFrame:
@@ -25,6 +26,13 @@ def read_charts(warehouse: Warehouse) -> DataFrame:
     return union_sources(present or [literal_rows(warehouse.spark, [], CHART_SCHEMA)])
 
 
+def append_charts(warehouse: Warehouse, lines: DataFrame, load_id: str | None = None, table: str = CHART_TABLE) -> Load:
+    """Append to a chart table. It is partitioned by date, and its files are sorted by country."""
+    warehouse.create_if_absent(table, lines, CHART_PARTITIONS)
+    arranged = lines.hint("rebalance", *CHART_PARTITIONS).sortWithinPartitions(*CHART_IDENTITY)
+    return warehouse.append(table, arranged, load_id)
+
+
 def read_table(warehouse: Warehouse, table: str) -> DataFrame:
     """A bronze, chart, silver or gold table as it is stored."""
     if table.startswith("bronze_"):
@@ -43,7 +51,7 @@ def stored_lines(warehouse: Warehouse, table: str) -> DataFrame:
 def stream_table(warehouse: Warehouse, table: str) -> DataFrame:
     """A bronze table or the chart table as a stream: its history, and every file that is added to it."""
     if table == CHART_TABLE:
-        warehouse.create_if_absent(table, read_charts(warehouse))
+        warehouse.create_if_absent(table, read_charts(warehouse), CHART_PARTITIONS)
         added = warehouse.stream(table)
     else:
         added = stream_bronze(warehouse, table.removeprefix("bronze_"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.jobs import charts
-from chartmill.jobs.tables import CHART_TABLE
+from chartmill.jobs.tables import CHART_TABLE, append_charts
 from chartmill.plans.chart_history import tracks_by_kind
 from chartmill.queries import delivery_folder, table
 from chartmill.schemas import CHART_COLUMNS
@@ -46,7 +46,7 @@ def tracks_by_chart_kind(
 def merge_chart_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the delivered lines that a copy of the chart table lacks; returns the inserted rows."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(CHART_TABLE, charts.in_date_order(table(spark, data_dir, CHART_TABLE).select(*CHART_COLUMNS)))
+    append_charts(warehouse, table(spark, data_dir, CHART_TABLE).select(*CHART_COLUMNS))
     return charts.merge_chart_lines(warehouse, table(spark, data_dir, "chart_files")).rows
 
 

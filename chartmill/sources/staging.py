@@ -49,6 +49,12 @@ class Written:
         is_alone = self.parts and all(part.partition("/")[0] == self.name for part in self.parts)
         return self._read(spark, [self.name] if is_alone else self.parts, self.schema)
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The writes that count after this one as a stream, if none of them has been replaced in part."""
+        finished = ",".join(sorted({self.name, *(part.partition("/")[0] for part in self.parts)}))
+        reader = files.stream_reader(spark).schema(f"{self.schema.toDDL()}, {WRITE_COLUMN} string")
+        return reader.option("basePath", self.parent).parquet(f"{self.parent}/{{{finished}}}").to(self.schema)
+
     def read_own(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """The rows that this write added."""
         return self._read(spark, [self.name] if self.row_count else [], schema or self.schema)

@@ -128,10 +128,7 @@ class Warehouse:
 
     def stream(self, table: str) -> DataFrame:
         """The loads that an append-only table has by now, as a stream. A later stream resumes with those since."""
-        current = self._current(table)
-        finished = ",".join(sorted({current.name, *(part.partition("/")[0] for part in current.parts)}))
-        reader = files.stream_reader(self.spark).schema(current.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{current.parent}/{{{finished}}}")
+        return self._current(table).stream(self.spark)
 
     def read_history(self, table: str) -> DataFrame | None:
         """The table's rows from before this warehouse, if there are any."""

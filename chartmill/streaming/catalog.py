@@ -40,6 +40,8 @@ def request_status(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         buckets = [bucket for (bucket,) in added.select("bucket").distinct().collect()]
         nearby = warehouse.read(_PAGE_TABLE).where(F.col("bucket").isin(buckets))
         status.upsert(judged(lookup(nearby, added.select(*REQUEST).distinct(), REQUEST, "left_semi")), number)
+        if (number + 1) % status.compact_every == 0:
+            warehouse.replace(_PAGE_TABLE, warehouse.read(_PAGE_TABLE).hint("rebalance", "bucket"), ["bucket"])
 
     catch_up(warehouse, _STATUS_TABLE, facts, take_batch)
     return status.read()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import date_literal, year_month
+from chartmill.jobs.tables import CHART_PARTITIONS, append_charts
 from chartmill.operators.cleaning import absent_from
 from chartmill.plans.silver import chart_lines
 from chartmill.schemas import CHART_COLUMNS
@@ -21,8 +22,8 @@ def ingest_chart_files(warehouse: Warehouse, deliveries: DataFrame, table: str =
     Deliveries from an archive have a ``file_id``, which their lines keep.
     """
     lines = chart_lines(deliveries, keep=["file_id"] if "file_id" in deliveries.columns else [])
-    warehouse.create_if_absent(table, lines)
-    catch_up(warehouse, table, lines, lambda batch, number: warehouse.append(table, batch, f"batch-{number}"))
+    warehouse.create_if_absent(table, lines, CHART_PARTITIONS)
+    catch_up(warehouse, table, lines, lambda batch, number: append_charts(warehouse, batch, f"batch-{number}", table))
     return warehouse.read(table)
 
 

@@ -177,6 +177,14 @@ def test_merging_inserts_only_what_is_new(spark, warehouse):
     assert warehouse.read(CHART_TABLE).count() == 4
 
 
+def test_merging_opens_no_file_of_another_date(spark, warehouse):
+    charts.load_deliveries(warehouse, deliveries(spark, (1, JANUARY, "rank\n1"), (2, FEBRUARY, "rank\n1")))
+    (january_file,) = table_files(warehouse, CHART_TABLE, "chart_date=2026-01")
+    # Damaged on purpose, so that any attempt to read it fails.
+    january_file.write_text("no Parquet")
+    assert charts.merge_chart_lines(warehouse, deliveries(spark, (3, FEBRUARY, "rank\n1\n2"))).row_count == 1
+
+
 def test_only_the_newest_delivery_of_a_name_keeps_its_rows(spark, warehouse):
     def load(load_id, *files):
         return tuples(charts.replace_redelivered(warehouse, deliveries(spark, *files), load_id), "file_id", "rank")

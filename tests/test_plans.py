@@ -6,8 +6,6 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from chartmill.jobs.charts import in_date_order
-from chartmill.jobs.tables import CHART_TABLE, read_charts
 from chartmill.operators.joins import lookup, tiled_pairs
 from chartmill.operators.skew import HOT_KEY_SETTING
 from chartmill.plans.stream_reports import StreamFilter
@@ -127,11 +125,3 @@ def test_the_published_latest_week_reads_values_of_the_latest_month_only(spark,
     sizes = [size for size, columns in scanned_rows(views.view_latest_week(spark, sample)) if columns]
     # One scan finds the date. The other runs twice, as sorting first samples its input.
     assert sorted(sizes) == [in_april, 2 * in_april]
-
-
-def test_loaded_charts_are_read_for_the_needed_dates_only(spark, warehouse):
-    lines = table(spark, data_dir("sf0.01"), "chart_entries").drop("loaded_at")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        total = warehouse.append(CHART_TABLE, in_date_order(lines)).row_count
-    ((size, _),) = scanned_rows(read_charts(warehouse).where(F.col("chart_date").isin(date(2026, 1, 8))))
-    assert 0 < size < total / 3

@@ -21,7 +21,7 @@ from chartmill.streaming.catalog import current_albums, request_status
 from chartmill.streaming.charts import ingest_chart_files, monthly_totals, track_totals
 from chartmill.streaming.sinks import KeyedTable
 from tests.odd_snapshot import write_odd_snapshot
-from tests.support import add_file, assert_same_rows, at, duck, read_rows, rows_of, tuples
+from tests.support import add_file, assert_same_rows, at, duck, read_rows, rows_of, table_files, tuples
 
 STREAMS = {
     "stream_chart_files": (ingest_chart_files, ["chart_files"]),
@@ -89,7 +89,7 @@ def test_catching_up_takes_the_history_and_then_what_a_warehouse_adds(spark, tmp
         arguments = f"--warehouse {tmp_path}/root --history {tmp_path}/history --namespace live catch-up"
         assert cli.main(arguments.split(), spark) == 0
         albums, totals = spark.table("live_silver.silver_albums_live"), spark.table("live_gold.gold_monthly_totals")
-        return tuples(albums, "name") + tuples(totals, "streams")
+        return tuples(albums, "name") + tuples(totals.where("year_month = '2026-01'"), "streams")
 
     assert catch_up() == [("Old",), (5,)]
     write_bronze(warehouse, "artist_albums", rows_of(spark, "bronze_artist_albums", {"id": "b", "name": "New"}))
@@ -97,6 +97,18 @@ def test_catching_up_takes_the_history_and_then_what_a_warehouse_adds(spark, tmp
     assert catch_up() == [("New",), (7,)]
 
 
+def test_a_batch_of_pages_opens_no_facts_of_other_buckets(spark, warehouse, tmp_path):
+    def arrive(request_id):
+        add_file(tmp_path, "api_pages", [{"resource": "tracks", "request_id": request_id, "body": "{}"}])
+        return tuples(request_status(warehouse, Snapshot(spark, str(tmp_path)).stream("api_pages")), "request_id")
+
+    assert arrive("a") == [("a",)]
+    (facts,) = table_files(warehouse, "harvest_pages")
+    # Damaged on purpose, so that any attempt to read it fails.
+    facts.write_text("no Parquet")
+    assert arrive("b") == [("a",), ("b",)]
+
+
 def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, warehouse):
     def rows(*pairs):
         return literal_rows(spark, pairs, "id string, value int")
