@@ -11,29 +11,40 @@ from sentencepiece import SentencePieceProcessor
 from chartmill.llm import queries
 from tests.llm.support import by_id
 from tests.llm.test_secret_scan import by_patterns
-from tests.support import assert_same_rows, data_dir, read_rows
+from tests.support import assert_same_rows, data_dir, read_rows, settings
+from tests.test_lost_executors import losing_shuffle_output
+
+DEDUPLICATING = [queries.near_duplicate_groups, queries.repeated_passages]
 
 
 def texts(scale):
     return [row["text"] for row in sorted(read_rows(data_dir(scale), "documents"), key=lambda row: row["doc_id"])]
 
 
-@pytest.mark.parametrize(
-    "query", [
-        queries.near_duplicate_groups, queries.repeated_passages, queries.benchmark_overlap, queries.nearest_vectors
-    ]
-)
-def test_a_query_equals_its_sql(spark, query):
+def by_sql(query, scale):
     tables = duckdb.connect()
     for name in ("documents", "benchmark", "embeddings"):
-        tables.read_parquet(f"{data_dir('sf0.01')}/{name}.parquet").create_view(name)
-    actual, expected = query(spark, data_dir("sf0.01")).toArrow(), tables.sql(
-        queries.definition(query.__name__)
-    ).to_arrow_table()
+        tables.read_parquet(f"{data_dir(scale)}/{name}.parquet").create_view(name)
+    return tables.sql(queries.definition(query.__name__)).to_arrow_table()
+
+
+@pytest.mark.parametrize("query", [*DEDUPLICATING, queries.benchmark_overlap, queries.nearest_vectors])
+def test_a_query_equals_its_sql(spark, query):
+    actual, expected = query(spark, data_dir("sf0.01")).toArrow(), by_sql(query, "sf0.01")
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("query", DEDUPLICATING)
+def test_results_stay_whole_when_shuffle_output_is_lost(spark, query):
+    many_tasks = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks), losing_shuffle_output(spark) as hit:
+        rows = query(spark, data_dir("sf0.001")).toArrow()
+    stages = filter(None, map(spark.sparkContext.statusTracker().getStageInfo, hit))
+    assert any(stage.currentAttemptId > 0 for stage in stages)
+    assert_same_rows(rows, by_sql(query, "sf0.001"))
+
+
 def held_out_recalls(rows, prediction, truth):
     """For each true value, the share of the held-out documents that get it."""
     hits = {}
