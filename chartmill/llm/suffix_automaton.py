@@ -1,5 +1,6 @@
 """A generalised suffix automaton: the smallest one that accepts every run of tokens within any of some items."""
 
+import bisect
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,6 +9,8 @@ import pandas as pd
 from chartmill.llm import arrays
 
 _TOKEN_BITS = 32
+# It sorts after every real move, and leads to the root.
+_NO_MOVE = (2**62, 0)
 
 
 class _Growth:
@@ -54,8 +57,9 @@ class SuffixAutomaton:
             state = 0
             for token in tokens:
                 state = growth.extend(state, token)
-        moves = {state << _TOKEN_BITS | by: to for state, out in enumerate(growth.moves) for by, to in out.items()}
-        self._moves, self._targets = pd.Index(list(moves), np.int64), np.array([*moves.values(), 0])
+        moves = [(state << _TOKEN_BITS | by, to) for state, out in enumerate(growth.moves) for by, to in out.items()]
+        keys, self._targets = np.array([*sorted(moves), _NO_MOVE]).T.copy()
+        self._moves = pd.Index(keys)
         self._links, self._longest = np.maximum(growth.links, 0), np.array(growth.longest)
         self._limits = np.array(limits, np.int64)
         self._mark_windows(growth, items, limits)
@@ -85,26 +89,31 @@ class SuffixAutomaton:
     def scan(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The state after each token of some texts, and the length of the longest match that ends there.
 
-        Unknown tokens are -1. A match never spans two tokens that follow each other in no item, so the stream
-        falls into stretches that are walked side by side.
+        Unknown tokens are -1. A match never spans two tokens that follow each other in no item. So the matches
+        of up to two tokens are looked up all at once, and only the tokens that may extend those are walked.
         """
         states = self._move(np.zeros_like(tokens), tokens)
         lengths = np.minimum(states, 1)
-        continues = np.zeros(len(tokens) + 1, bool)
+        after_pair = np.zeros(len(tokens) + 1, np.int64)
         pairs = np.flatnonzero(lengths[:-1] & lengths[1:])
-        continues[pairs + 1] = self._move(states[pairs], tokens[pairs + 1]) > 0
-        continues[bounds] = False
-        at = np.flatnonzero(continues[1:] & ~continues[:-1]) + 1
-        while len(at):
-            waiting, state, length = at, states[at - 1], lengths[at - 1]
-            while len(waiting):
-                states[waiting], lengths[waiting] = self._move(state, tokens[waiting]), length + 1
-                stuck = states[waiting] == 0
-                waiting, state = waiting[stuck], self._links[state[stuck]]
-                length = self._longest[state]
-            at = at[continues[at + 1]] + 1
+        after_pair[pairs + 1] = self._move(states[pairs], tokens[pairs + 1])
+        after_pair[bounds] = 0
+        paired = np.flatnonzero(after_pair)
+        states[paired], lengths[paired] = after_pair[paired], 2
+        self._walk(paired[after_pair[paired - 1] > 0].tolist(), tokens.data, states.data, lengths.data)
         return states, lengths
 
+    def _walk(self, positions: list[int], tokens: memoryview, states: memoryview, lengths: memoryview) -> None:
+        """Extend the match before each position by its token, falling back along suffix links until that works."""
+        moves, targets = self._moves.to_numpy().data, self._targets.data
+        links, longest = self._links.data, self._longest.data
+        for at in positions:
+            state, length = states[at - 1], lengths[at - 1]
+            while moves[found := bisect.bisect_left(moves, move := state << _TOKEN_BITS | tokens[at])] != move:
+                state = links[state]
+                length = longest[state]
+            states[at], lengths[at] = targets[found], length + 1
+
     def windows(self, states: np.ndarray, lengths: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[set]]:
         """After a scan: the length of the longest window that ends at each token, and each text's items."""
         widths, items = np.zeros(len(states), np.int64), [set() for _ in bounds[1:]]
