@@ -21,7 +21,8 @@ def final_plan(rows):
     """The plan that ran, after adaptive execution."""
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
         rows.toArrow()
-        return rows._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+        plan = rows._jdf.queryExecution().executedPlan()
+        return (plan.finalPhysicalPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 @pytest.fixture(scope="module")
