@@ -1,7 +1,8 @@
 """Removing repeated passages by compacting a de Bruijn graph of word k-mers.
 
 1. A k-mer can only repeat if its minimiser does: the run of a few words in it with the least hash. Counting
-   minimisers, which neighbouring k-mers share, narrows the corpus to the passages that may repeat.
+   minimisers, which neighbouring k-mers share, narrows the corpus to the passages that may repeat. Of equal
+   passages only the first goes on, as the others would add nothing to the graph and are repeats as a whole.
 2. The k-mers of these passages are the edges of the graph. An aggregation finds the repeated ones, and notes
    where the graph branches: where the occurrences of an edge differ in the word before or after it.
 3. A join of the edges with their successors compacts each nonbranching path into one row. The end of a passage
@@ -30,6 +31,7 @@ _PASSAGE_BITS = 28
 # Longer passages are stored in overlapping parts. The unused last offset keeps their sites apart.
 _PASSAGE_KMERS = 2**_OFFSET_BITS - 1
 
+_COORDINATES = ("doc", "variant", "start")
 _LAST_ID = 2**63 - 1
 _LOW_HALF = np.uint64(2**32 - 1)
 
@@ -72,6 +74,7 @@ def _cut_passages(k: int, docs: pa.Array, variants: pa.Array, texts: pa.Array, r
         "doc": docs.take(owners),
         "variant": variants.take(owners),
         "start": starts - words.bounds[owners],
+        "end": starts - words.bounds[owners] + lengths,
         "text": pc.binary_join(arrays.arrow_lists(taken, arrays.bounds_of(lengths)), " "),
     }
 
@@ -81,16 +84,22 @@ def _spans_by_document(spans: DataFrame) -> DataFrame:
 
 
 def _suspect_passages(texts: DataFrame, k: int) -> DataFrame:
-    """Numbered passages that hold every occurrence of every repeated k-mer, with their words joined by spaces."""
+    """Passages that hold every occurrence of every repeated k-mer, with their words joined by spaces."""
     schema = "minimiser bigint, doc bigint, variant bigint, start int, end int"
     runs = map_slices(texts, functools.partial(_minimiser_runs, k), schema)
     repeated = store(runs.groupBy("minimiser").count().where("count > 1").select("minimiser"))
     suspects = store(_spans_by_document(lookup(runs, repeated, ["minimiser"], "left_semi")))
     marked = lookup(texts, suspects, ["doc", "variant"], "inner")
-    schema = "doc bigint, variant bigint, start int, text string"
+    schema = "doc bigint, variant bigint, start int, end int, text string"
+    return map_slices(marked, functools.partial(_cut_passages, k), schema)
+
+
+def _first_copies(passages: DataFrame) -> DataFrame:
+    """Each distinct text at its earliest coordinates, with a ``passage`` number."""
     task = F.spark_partition_id().cast("bigint")
     number = F.shiftleft(task, _PASSAGE_BITS) + F.monotonically_increasing_id() % 2**_PASSAGE_BITS
-    return map_slices(marked, functools.partial(_cut_passages, k), schema).withColumn("passage", number)
+    earliest = passages.groupBy("text").agg(F.min(F.struct(*_COORDINATES)).alias("source"))
+    return earliest.select("source.*", "text", number.alias("passage"))
 
 
 def _kmers(k: int, passages: pa.Array, texts: pa.Array) -> Fields:
@@ -154,7 +163,7 @@ def _occurrences(paths: DataFrame, passages: DataFrame, k: int) -> DataFrame:
 
 
 def _later_occurrences(occurrences: DataFrame) -> DataFrame:
-    coordinates = F.struct("doc", "variant", "start")
+    coordinates = F.struct(*_COORDINATES)
     sources = occurrences.groupBy("digest").agg(F.min(coordinates).alias("source"))
     return lookup(occurrences, sources, ["digest"], "inner").where(coordinates > F.col("source"))
 
@@ -193,9 +202,11 @@ def remove_repeated_spans(
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, got {window_words}")
     texts = docs.select(*_identity(doc_id, text), whole_text(text)).toDF("doc", "variant", "text")
-    passages = store(_suspect_passages(texts, window_words))
+    suspects = store(_suspect_passages(texts, window_words).withColumn("digest", F.unhex(F.sha2("text", 256))))
+    passages = store(_first_copies(suspects))
     paths = _nonbranching_paths(store(_repeated_edges(passages, window_words)))
-    repeats = store(_spans_by_document(_later_occurrences(store(_occurrences(paths, passages, window_words)))))
+    occurrences = store(_occurrences(paths, passages, window_words)).unionByName(suspects.drop("text"))
+    repeats = store(_spans_by_document(_later_occurrences(occurrences)))
 
     *keys, spans = spare_name(), spare_name(), spare_name()
     keyed = docs.withColumns(dict(zip(keys, _identity(doc_id, text), strict=True)))
