@@ -79,7 +79,7 @@ def merge_chart_lines(warehouse: Warehouse, deliveries: DataFrame) -> Load:
     candidates = materialize(chart_lines(deliveries))
     delivered_charts = materialize(candidates.select(*CHART_IDENTITY).distinct())
     dates = [date_literal(day) for (day,) in delivered_charts.select("chart_date").distinct().collect()]
-    on_those_dates = read_charts(warehouse).where(F.col("chart_date").isin(*dates))
+    on_those_dates = read_charts(warehouse).drop("loaded_at").where(F.col("chart_date").isin(*dates))
     stored = lookup(on_those_dates, delivered_charts, CHART_IDENTITY, "left_semi")
     load = append_charts(warehouse, absent_from(candidates, stored))
     log.info("inserted %d new chart lines", load.row_count)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.cleaning import union_sources
 from chartmill.plans.models import ALL_MODELS
-from chartmill.schemas import CHART_COLUMNS, CHART_IDENTITY, CHART_SCHEMA
+from chartmill.schemas import CHART_COLUMNS, CHART_IDENTITY, TABLE_SCHEMAS
 from chartmill.session import literal_rows
 from chartmill.sources.bronze import landed_lines, read_bronze, stream_bronze
 from chartmill.sources.snapshot import Snapshot
@@ -19,11 +19,15 @@ CHART_PARTITIONS = ("chart_date",)
 
 
 def read_charts(warehouse: Warehouse) -> DataFrame:
-    """All chart lines: the history, and what has been loaded since. Neither has to exist."""
-    loaded = warehouse.read(CHART_TABLE) if warehouse.exists(CHART_TABLE) else None
+    """All chart lines: the history, and what has been loaded since. Neither has to exist.
+
+    A loaded line's ``loaded_at`` is the time at which its file was written.
+    """
+    written_at = F.col("_metadata.file_modification_time")
+    loaded = warehouse.read(CHART_TABLE, loaded_at=written_at) if warehouse.exists(CHART_TABLE) else None
     parts = [warehouse.read_history(CHART_TABLE), loaded]
-    present = [part.select(*CHART_COLUMNS) for part in parts if part is not None]
-    return union_sources(present or [literal_rows(warehouse.spark, [], CHART_SCHEMA)])
+    present = [part.select(*CHART_COLUMNS, "loaded_at") for part in parts if part is not None]
+    return union_sources(present or [literal_rows(warehouse.spark, [], TABLE_SCHEMAS[CHART_TABLE])])
 
 
 def append_charts(warehouse: Warehouse, lines: DataFrame, load_id: str | None = None, table: str = CHART_TABLE) -> Load:
@@ -51,7 +55,7 @@ def stored_lines(warehouse: Warehouse, table: str) -> DataFrame:
 def stream_table(warehouse: Warehouse, table: str) -> DataFrame:
     """A bronze table or the chart table as a stream: its history, and every file that is added to it."""
     if table == CHART_TABLE:
-        warehouse.create_if_absent(table, read_charts(warehouse), CHART_PARTITIONS)
+        warehouse.create_if_absent(table, read_charts(warehouse).drop("loaded_at"), CHART_PARTITIONS)
         added = warehouse.stream(table)
     else:
         added = stream_bronze(warehouse, table.removeprefix("bronze_"))

@@ -1,5 +1,6 @@
 """The silver and gold tables: how each is computed, from what, and how it is laid out."""
 
+from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -69,4 +70,4 @@ OPTIONAL_MODELS = {
     "silver_artist_profiles": _silver(silver.artist_profiles, "bronze_artist_enriched"),
     "gold_weekly_streams": Model(chart_history.weekly_streams, ("chart_entries",), sort_by=("week_start", "country")),
 }
-ALL_MODELS = MODELS | OPTIONAL_MODELS
+ALL_MODELS = ChainMap(MODELS, OPTIONAL_MODELS)

@@ -11,7 +11,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartmill import files
@@ -23,6 +24,11 @@ _FOLDER = re.compile(rf"{WRITE_COLUMN}=([0-9]+)\.(.+)")
 _RECEIPT = ".receipt.json"
 
 
+def sql_column(name: str) -> str:
+    """Any column name in the form that Spark SQL takes."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 @dataclass(frozen=True)
 class Written:
     """A finished write of ``row_count`` rows. ``parts`` are the folders under ``parent`` that hold rows after it."""
@@ -38,16 +44,17 @@ class Written:
     def folder(self) -> str:
         return f"{self.parent}/{self.name}"
 
-    def _read(self, spark: SparkSession, parts: Sequence[str], schema: StructType) -> DataFrame:
+    def _read(self, spark: SparkSession, parts: Sequence[str], schema: StructType, **extra: Column) -> DataFrame:
         if not parts:
-            return literal_rows(spark, [], schema.toDDL())
+            return literal_rows(spark, [], schema.toDDL()).withColumns(dict.fromkeys(extra, F.lit(None)))
         reader = spark.read.schema(f"{schema.toDDL()}, {WRITE_COLUMN} string").option("basePath", self.parent)
-        return reader.parquet(*(f"{self.parent}/{part}" for part in parts)).to(schema)
+        rows = reader.parquet(*(f"{self.parent}/{part}" for part in parts))
+        return rows.select(*map(sql_column, schema.names), *(value.alias(name) for name, value in extra.items()))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows that count after this write."""
+    def read(self, spark: SparkSession, **extra: Column) -> DataFrame:
+        """All rows that count after this write, with ``extra`` columns that may draw on the files' metadata."""
         is_alone = self.parts and all(part.partition("/")[0] == self.name for part in self.parts)
-        return self._read(spark, [self.name] if is_alone else self.parts, self.schema)
+        return self._read(spark, [self.name] if is_alone else self.parts, self.schema, **extra)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The writes that count after this one as a stream, if none of them has been replaced in part."""

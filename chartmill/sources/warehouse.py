@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chartmill import files
 from chartmill.schemas import LINK_MEMBER
@@ -123,8 +123,8 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return staging.last_written(self.spark, self._folder(table)) is not None
 
-    def read(self, table: str) -> DataFrame:
-        return self._current(table).read(self.spark)
+    def read(self, table: str, **extra: Column) -> DataFrame:
+        return self._current(table).read(self.spark, **extra)
 
     def stream(self, table: str) -> DataFrame:
         """The loads that an append-only table has by now, as a stream. A later stream resumes with those since."""
@@ -214,7 +214,7 @@ class Warehouse:
         if written.parts:
             partitions = " ".join(_partition_clause(written.parent, part) for part in written.parts)
             self.spark.sql(f"ALTER TABLE {version} ADD IF NOT EXISTS {partitions}")
-        self._switch(table, version, ", ".join("`" + name.replace("`", "``") + "`" for name in written.schema.names))
+        self._switch(table, version, ", ".join(map(staging.sql_column, written.schema.names)))
 
     def register_json_folder(self, table: str, folder: str, schema: str, partition_by: Sequence[str]) -> None:
         """Create or refresh a table over a partitioned folder of JSON files, which are left as they are."""

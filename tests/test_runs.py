@@ -148,6 +148,24 @@ def test_a_failed_check_fails_the_command_but_keeps_tables_and_report(spark, tmp
     assert not spark.table("checked_silver.silver_albums").isEmpty()
 
 
+def test_commands_build_optional_tables_report_files_and_list_old_folders(spark, tmp_path, capsys):
+    def output_of(command):
+        arguments = f"--warehouse {tmp_path}/root --history {data_dir('sf0.001')} --namespace extras {command}"
+        assert cli.main(arguments.split(), spark) == 0
+        return capsys.readouterr().out
+
+    (tmp_path / "regional-zz-weekly-2026-04-23.csv").write_text("uri,streams\nt,7\n")
+    assert "|loaded|regional" in output_of(f"load-charts --charts {tmp_path}")
+    (tmp_path / "regional-zz-weekly-2026-04-23.csv").write_text("uri,streams\nt,5\n")
+    output_of(f"load-charts --charts {tmp_path}")
+    output_of("build silver_artist_profiles gold_weekly_streams")
+    assert tuples(spark.table("extras_gold.gold_weekly_streams").where("country = 'ZZ'"), "streams") == [(5,)]
+    output_of("build silver_artist_profiles")
+    profiles = spark.table("extras_silver.silver_artist_profiles")
+    assert_same_rows(profiles.toArrow(), Expected("sf0.001").rows("silver_artist_profiles"))
+    assert output_of("superseded").count("/tables/silver_artist_profiles/") == 1
+
+
 def test_publish_views(spark):
     expected = {name: Expected("sf0.001").rows(name) for name in VIEWS}
     assert_same_rows(
