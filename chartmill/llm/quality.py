@@ -172,9 +172,12 @@ def strength_quantile(ranked: DataFrame, share: float) -> float:
 
 
 def share_to_reject(ranked: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", label: str = "quality") -> float:
-    """The share of the corpus to reject, so that as many labelled documents go as have label 0; 0 without labels."""
+    """The share of the corpus to reject, so that as many labelled texts go as have label 0; 0 without labels.
+
+    The labels of texts without words play no part, as those always go.
+    """
     strengths = ranked.select(F.col(doc_id).alias("id"), "strength")
-    labelled = store(strengths.join(binary_labels(labels, doc_id, label), "id"))
+    labelled = store(strengths.where(F.col("strength") > -_LIMIT).join(binary_labels(labels, doc_id, label), "id"))
     bad_share = labelled.agg(F.avg(1 - F.col("label"))).first()[0]
     if not bad_share:
         return 0.0
