@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
 from chartmill.llm.columns import whole_text
-from chartmill.llm.runtime import Fields, annotate, byte_slices, map_tasks, ship_library
+from chartmill.llm.runtime import Fields, annotate, byte_slices, map_tasks
 from chartmill.llm.words import all_characters, code_points
 
 UNDETERMINED = "und"
@@ -154,7 +154,6 @@ def _centroids(sample: DataFrame, idf: np.ndarray, per_language: int) -> pa.Tabl
             centroids = vectors.means(vectors.cosines(centroids).argmax(axis=0))
         return pa.table({"label": rows["label"][: len(centroids)], "centroid": list(centroids)})
 
-    ship_library(sample.sparkSession)
     vectors = annotate(
         sample, functools.partial(_vectorise, idf), ["text"], "dimensions array<smallint>, weights array<float>"
     )

@@ -26,12 +26,12 @@ Kernel = Callable[..., Fields]
 SLICE_BYTES = 2**20
 _ROW_BYTES = 64
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @functools.cache
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers, whether or not it is installed there."""
+def _ship_library(spark: SparkSession) -> None:
     package, archive = Path(__file__).parents[1], io.BytesIO()
     if not package.is_dir():
         return
@@ -43,6 +43,17 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(files.qualified(spark, path))
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the session's Python workers, and have them sent small batches.
+
+    Spark holds several copies of a batch outside its heap, and by default lets it grow to 64 MB. The limit is read
+    when a query runs, so it stays set for the session; one that the user has chosen is left alone.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 4 * SLICE_BYTES)
+
+
 def _row_bytes(column: pa.Array) -> np.ndarray | int:
     if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
         return pc.binary_length(column).fill_null(0).to_numpy()
@@ -70,7 +81,7 @@ def annotate(rows: DataFrame, kernel: Kernel, inputs: Sequence[Column | str], sc
 
     Only the inputs travel to Python, and nothing is shuffled. Columns of the same names are replaced.
     """
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -90,7 +101,7 @@ def map_tasks(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[Fields]], schema: str
 ) -> DataFrame:
     """The rows that ``task`` makes of all batches of each partition."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
