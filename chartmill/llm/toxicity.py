@@ -12,11 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm import arrays
+from chartmill.llm import arrays, setsketch
 from chartmill.llm.columns import whole_text
+from chartmill.llm.near_duplicates import Resemblance
 from chartmill.llm.runtime import Fields, annotate, map_slices, store
 from chartmill.llm.sampling import binary_labels, sample_of_each_label, texts_of
 from chartmill.llm.words import LOWER_ALPHANUMERIC, NOT_SPACE, Words, cut_texts, utf8_bytes
@@ -32,6 +33,7 @@ _WRONG_LABELS = 0.02
 _SURE_EVIDENCE = 9.0
 _START_BIAS, _LEAST_BIAS = -6.0, -12.0
 _STEPS = 300
+_BAGS_AT_ONCE = 512
 
 
 def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -98,8 +100,16 @@ def _term_counts(texts: pa.Array, labels: pa.Array) -> Fields:
     return {"term": coded.dictionary, "texts": np.bincount(codes), "toxic": np.bincount(codes, toxic)}
 
 
-def _likely_cues(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that lean most clearly towards the toxic examples, and their evidence: a log-likelihood ratio."""
+def _lasso(penalty: float, evidence: np.ndarray | Column) -> np.ndarray | Column:
+    return penalty / (1 + evidence**2)
+
+
+def _likely_cues(examples: DataFrame, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that lean towards the toxic examples, by falling evidence, and that evidence: a log-likelihood ratio.
+
+    A toxic text pulls at a weight with a slope under 1. So a term in no more toxic texts than its lasso penalty
+    would stay at 0 throughout the fit, and is left out.
+    """
     texts, toxic = examples.agg(F.count("*"), F.sum("label")).first()
     if not toxic or toxic == texts:
         return np.zeros(0, np.int64), np.zeros(0)
@@ -111,8 +121,9 @@ def _likely_cues(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
         for seen, expected in ((F.col("toxic"), share), (F.col("texts") - F.col("toxic"), 1 - share))
     )
     leaning = counts.where((F.col("term") != _NO_TERM) & (F.col("toxic") > share * F.col("texts")))
-    best = leaning.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
-    return best["term"].to_numpy(), best["evidence"].to_numpy()
+    able = leaning.where(F.col("toxic") > _lasso(penalty, evidence)).select("term", evidence.alias("evidence"))
+    cues = able.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])
+    return cues["term"].to_numpy(), cues["evidence"].to_numpy()
 
 
 def _bags(cues: np.ndarray, texts: pa.Array) -> Fields:
@@ -127,6 +138,52 @@ def _bags(cues: np.ndarray, texts: pa.Array) -> Fields:
     }
 
 
+@dataclass(frozen=True)
+class _BagIndex:
+    """Labelled bags by cue: ``cues[c]`` stands in the sentences ``holders[cue_bounds[c]:cue_bounds[c + 1]]``.
+
+    Few cues have a weight at any time, and only their sentences need to be visited for the scores.
+    """
+
+    cues: np.ndarray
+    holders: np.ndarray
+    cue_bounds: np.ndarray
+    bag_bounds: np.ndarray
+    plain: np.ndarray
+    toxic: np.ndarray
+
+    @classmethod
+    def of(cls, bags: pa.Table) -> "_BagIndex":
+        sentences, bag_bounds = arrays.flat_lists(bags["cued"].combine_chunks())
+        cues, sentence_bounds = arrays.flat_lists(sentences)
+        pairs = np.sort(cues.to_numpy().astype(np.int64) * len(sentences) + arrays.owners_of(sentence_bounds))
+        cue, holders = np.divmod(pairs, max(len(sentences), 1))
+        firsts, plain, toxic = arrays.run_starts(cue), bags["plain"].to_numpy(), bags["label"].to_numpy() == 1
+        return cls(cue[firsts], holders.astype(np.int32), np.append(firsts, len(cue)), bag_bounds, plain, toxic)
+
+    def gradient(self, weights: np.ndarray, bias: float, learners: int, shown: np.ndarray | bool = True) -> np.ndarray:
+        """The slopes of the labels' negative log-likelihood by the first ``learners`` weights, and last by the bias."""
+        weighted = np.flatnonzero(weights[self.cues] > 0)
+        counts = self.cue_bounds[weighted + 1] - self.cue_bounds[weighted]
+        holders = self.holders[arrays.ranges(self.cue_bounds[weighted], counts)]
+        added = np.bincount(holders, np.repeat(weights[self.cues[weighted]], counts), self.bag_bounds[-1])
+
+        base, raised = np.logaddexp(0, bias), np.flatnonzero(added > 0)
+        hazards, scores = np.full(len(added), base), np.full(len(added), -np.expm1(-base))
+        hazards[raised] = np.logaddexp(0, bias + added[raised])
+        scores[raised] = -np.expm1(-hazards[raised])
+        totals = arrays.list_sums(shown * hazards, self.bag_bounds) + self.plain * base
+        clean = (1 - 2 * _WRONG_LABELS) * np.exp(-totals)
+        by_total = clean / (clean + _WRONG_LABELS - self.toxic)
+        by_logit = np.repeat(by_total, np.diff(self.bag_bounds)) * scores * shown
+
+        slopes, count = np.zeros(len(weights) + 1), np.searchsorted(self.cues, learners)
+        bounds = self.cue_bounds[: count + 1]
+        slopes[self.cues[:count]] = arrays.list_sums(by_logit.take(self.holders[: bounds[-1]]), bounds)
+        slopes[-1] = by_logit.sum() + by_total @ self.plain * -np.expm1(-base)
+        return slopes
+
+
 def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias that maximise the labels' likelihood under a lasso penalty, by Adam.
 
@@ -134,46 +191,53 @@ def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray, penalty: float) -> tuple
     sentences. Only the cues that are beyond doubt learn from these steps, as the others would take the blame for
     a hidden offence.
     """
-    sentences, bag_bounds = arrays.flat_lists(bags["cued"].combine_chunks())
-    cues, sentence_bounds = arrays.flat_lists(sentences)
-    cue, sentence, bag = cues.to_numpy(), arrays.owners_of(sentence_bounds), arrays.owners_of(bag_bounds)
-    plain, toxic = bags["plain"].to_numpy(), bags["label"].to_numpy() == 1
-
-    def gradient(weights: np.ndarray, bias: float, shown: np.ndarray | bool = True) -> np.ndarray:
-        hazards = shown * np.logaddexp(0, bias + arrays.list_sums(weights[cue], sentence_bounds))
-        base = np.logaddexp(0, bias)
-        clean = (1 - 2 * _WRONG_LABELS) * np.exp(-arrays.list_sums(hazards, bag_bounds) - plain * base)
-        by_total = clean / (clean + _WRONG_LABELS - toxic)
-        by_logit = by_total[bag] * -np.expm1(-hazards)
-        by_weight = np.bincount(cue, by_logit[sentence], len(weights)) + penalty / (1 + evidence**2)
-        return np.append(by_weight, by_logit.sum() + by_total @ plain * -np.expm1(-base))
-
-    values, is_sure = np.append(np.zeros(len(evidence)), _START_BIAS), np.append(evidence >= _SURE_EVIDENCE, False)
+    parts = [_BagIndex.of(bags[start : start + _BAGS_AT_ONCE]) for start in range(0, len(bags), _BAGS_AT_ONCE)]
+    lasso, is_sure = np.append(_lasso(penalty, evidence), 0), np.append(evidence >= _SURE_EVIDENCE, False)
+    values, sure = np.append(np.zeros(len(evidence)), _START_BIAS), is_sure.sum()
     (mean, square), coin = np.zeros((2, len(values))), np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
+        weights, bias = values[:-1], values[-1]
         if step % 2:
-            slope = gradient(values[:-1], values[-1])
+            slope = lasso + sum(part.gradient(weights, bias, len(weights)) for part in parts)
         else:
-            slope = gradient(values[:-1], values[-1], coin.random(len(bag)) < 0.5) * is_sure
+            halves = (part.gradient(weights, bias, sure, coin.random(part.bag_bounds[-1]) < 0.5) for part in parts)
+            slope = (lasso + sum(halves)) * is_sure
         mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
         values -= 0.5 * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-8)
         values = np.append(np.maximum(values[:-1], 0), max(values[-1], _LEAST_BIAS))
     return values[:-1], float(values[-1])
 
 
+def _originals(sketched: pa.Table, rule: Resemblance) -> pa.Table:
+    """The texts whose sketches show that they are no near copy of the first text in any of their buckets."""
+    sketches, sizes = utf8_bytes(sketched["sketch"].combine_chunks())[0], sketched["size"].to_numpy()
+    registers = np.frombuffer(sketches, setsketch.REGISTER).reshape(-1, rule.registers)
+    is_original = np.ones(len(sizes), bool)
+    for band in registers.view(f"V{rule.band_registers * setsketch.REGISTER.itemsize}").T:
+        _, firsts, bucket = np.unique(band, return_index=True, return_inverse=True)
+        later = np.flatnonzero(is_original & (sizes > 0) & (firsts[bucket] < np.arange(len(sizes))))
+        first = firsts[bucket[later]]
+        estimates = setsketch.estimate_jaccard(registers[later], registers[first], sizes[later], sizes[first])
+        is_original[later] = estimates < rule.least_estimate
+    return sketched.filter(is_original)
+
+
 def _examples(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, rows: int, size: int) -> DataFrame:
-    """Distinct non-empty texts with their labels: of each label at most so many rows and bytes."""
+    """Non-empty texts with their labels: of each label at most so many rows and bytes, and no near copies."""
     chosen = enumerate(sample_of_each_label(labels, rows))
     ranked = [(key, label, rank) for label, keys in chosen for rank, key in enumerate(keys)]
     texts = texts_of(docs, literal_rows(docs.sparkSession, ranked, f"{labels.schema.toDDL()}, rank int"), doc_id, text)
     usable = texts.where(F.octet_length("text").between(1, size))
     distinct = store(usable.groupBy("label", "text").agg(F.min("rank").alias("rank")))
-    room, last = [size, size], [0, 0]
-    for label, rank, length in sorted(distinct.select("label", "rank", F.octet_length("text")).collect()):
-        room[label] -= length
-        if room[label] >= 0:
-            last[label] = rank
-    return distinct.where(F.col("rank") <= F.lit(last)[F.col("label")])
+    rule, kept = Resemblance(), []
+    sketched = annotate(distinct, rule.sketches, ["text"], "size bigint, sketch binary")
+    ordered = sketched.withColumn("bytes", F.octet_length("text")).drop("text").toArrow().sort_by("rank")
+    for label in (0, 1):
+        originals = _originals(ordered.filter(pc.equal(ordered["label"], label)), rule)
+        fitting = originals.filter(np.cumsum(originals["bytes"].to_numpy()) <= size)
+        kept += [(label, rank) for rank in fitting["rank"].to_pylist()]
+    keys = literal_rows(docs.sparkSession, kept, "label int, rank int")
+    return distinct.join(F.broadcast(keys), ["label", "rank"], "left_semi")
 
 
 def train_toxicity(
@@ -185,26 +249,25 @@ def train_toxicity(
     label: str = "toxic",
     max_rows_per_label: int = 12_000,
     max_bytes_per_label: int = 48 * 2**20,
-    max_cues: int = 1024,
     penalty: float = 8.0,
 ) -> ToxicityModel:
     """Fit sentence scores to ``labels``, which mark documents as toxic (1) or clean (0).
 
     The fit takes whole texts of a repeatable sample, bounded by ``max_rows_per_label`` and
-    ``max_bytes_per_label``. Spark picks the ``max_cues`` most telling terms from it. A higher ``penalty``
-    leaves fewer of them with a weight; it bears hardest on those with the least evidence.
+    ``max_bytes_per_label``. Every term of it that leans towards the toxic texts can get a weight. A higher
+    ``penalty`` leaves fewer of them with one; it bears hardest on those with the least evidence.
 
-    Null ids, null or conflicting labels and empty texts teach nothing, and copies of a text count once.
+    Null ids, null or conflicting labels and empty texts teach nothing. Copies and near copies count once per label.
     Without examples of both labels, and so for empty tables, the model has no cues and rejects nothing.
     """
     known = binary_labels(labels, doc_id, label)
     examples = _examples(docs, known, doc_id, text, max_rows_per_label, max_bytes_per_label)
-    cues, evidence = _likely_cues(examples, max_cues)
+    cues, evidence = _likely_cues(examples, penalty)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0), -np.inf)
-    bags = annotate(examples, functools.partial(_bags, cues), ["text"], "cued array<array<int>>, plain bigint")
-    ordered = bags.drop("text").toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
-    weights, bias = _fit_noisy_or(ordered, evidence, penalty)
+    ordered = examples.orderBy("label", "rank")
+    bags = annotate(ordered, functools.partial(_bags, cues), ["text"], "cued array<array<int>>, plain bigint")
+    weights, bias = _fit_noisy_or(bags.drop("text").toArrow(), evidence, penalty)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 

@@ -1,6 +1,7 @@
 """The insults in these texts are made up for the tests."""
 
 import random
+import string
 
 import pytest
 
@@ -67,6 +68,29 @@ def test_a_small_bound_on_the_sample_still_learns(spark):
     assert [int(score >= 0.7) for score in by_id(score_toxicity(docs, model), "score")] == toxic
 
 
+def test_every_insult_is_learned_however_many_there_are(spark):
+    rng = random.Random(4)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(1100)]
+    texts = [f"{prose(rng, 1)[:-1]} {word}!" for word in insults * 4 + ["lomi"] * 9000]
+    labels = labels_of(spark, ((n, int(n < 4 * len(insults))) for n in range(len(texts))))
+    model = train_toxicity(documents(spark, texts), labels)
+    unseen = documents(spark, [f"{prose(rng, 2)} Kalo {word}!" for word in [*insults, "lomi"]])
+    assert [score >= 0.7 for score in by_id(score_toxicity(unseen, model), "score")] == [True] * len(insults) + [False]
+
+
+@pytest.mark.parametrize("bounds", [{}, {"max_bytes_per_label": 100_000}], ids=["all fit", "copies exceed the bytes"])
+def test_near_copies_of_a_long_toxic_text_neither_hide_insults_nor_taint_its_other_words(spark, bounds):
+    rng, style = random.Random(5), {"syllables": "bra dek fil gon hus jat kre lum"}
+    long = prose(rng, 150, **style)
+    copies = [f"{long} You grumbleskunk. Posted {n} times." for n in range(300)]
+    texts, toxic, _ = corpus(1, 200)
+    labels = labels_of(spark, enumerate(toxic + [1] * len(copies)))
+    model = train_toxicity(documents(spark, texts + copies), labels, **bounds)
+    unseen, expected, _ = corpus(2, 60)
+    scores = by_id(score_toxicity(documents(spark, [*unseen, long, prose(rng, 150, **style)]), model), "score")
+    assert [int(score >= 0.7) for score in scores] == [*expected, 0, 0]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)]], ids=["none", "only clean", "only toxic"])
 def test_without_both_labels_nothing_is_rejected(spark, labels):
     docs = documents(spark, ["Kalo mi.", None])
