@@ -16,6 +16,7 @@ from chartmill.llm.columns import let
 _ALPHANUMERIC = string.digits + string.ascii_uppercase + string.ascii_lowercase
 
 # The alphabets in which keys are written, smallest first: hexadecimal, base32, base36, base62 and base64.
+# The last has the signs of both forms of base64, so that every run of key characters has an alphabet.
 ALPHABETS = (
     string.digits + "abcdef",
     string.digits + "ABCDEF",
@@ -25,6 +26,7 @@ ALPHABETS = (
     _ALPHANUMERIC,
     _ALPHANUMERIC + "+/",
     _ALPHANUMERIC + "-_",
+    _ALPHANUMERIC + "+/-_",
 )
 
 _CHARACTER_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[+/_-]")

@@ -51,6 +51,36 @@ def test_random_keys_of_every_encoding_are_added(spark):
     assert sum(cut_out(text, spans) == [key] for text, spans, key in zip(texts, found, keys)) >= 0.96 * len(keys)
 
 
+def test_keys_in_runs_with_both_kinds_of_signs_are_listed_once_and_redacted(spark):
+    rng = random.Random(2)
+
+    def drawn(length, signs=""):
+        return "".join(rng.choices(string.ascii_letters + string.digits + signs, k=length))
+
+    forms = [
+        lambda: ("v1/access-keys/", drawn(40), ""),
+        lambda: ("sk_live_", f"{drawn(15, '+/')}/{drawn(24, '+/')}", ""),
+        lambda: ("", f"{drawn(25)}+{drawn(14)}", "_backup_of_the_old_settings_file"),
+        lambda: ("srv/application/settings/", f"{drawn(15, '-_')}_{drawn(16, '-_')}", "/current/status"),
+        lambda: ("", f"{drawn(8)}/{drawn(8)}-{drawn(8)}+{drawn(8)}", ""),
+    ]
+    cases = [form() for form in forms for _ in range(50)]
+    texts = [f"🎵 use {before}{key}{after}, please" for before, key, after in cases]
+    found = by_id(scan_secrets(documents(spark, texts)), "secrets", "redacted_text")
+    caught = [
+        sum(key in secret for secret in cut_out(text, spans)) == 1 and key[:8] not in left and key[-8:] not in left
+        for (_, key, _), text, (spans, left) in zip(cases, texts, found, strict=True)
+    ]
+    per_form = [sum(caught[start : start + 50]) for start in range(0, len(cases), 50)]
+    assert min(per_form) >= 0.96 * 50, per_form
+    assert all(len({span["start"] for span in spans}) == len(spans) for spans, _ in found)
+
+
+def test_paths_with_both_kinds_of_signs_are_left_alone(spark):
+    texts = ["charts/regional-global-weekly-2026-01-08/part_1", "my_project/src/main/python3/resources/test-data"]
+    assert by_id(scan_secrets(documents(spark, texts)), "redacted_text") == texts
+
+
 def test_words_identifiers_paths_and_counters_are_left_alone(spark):
     texts = [
         "Donaudampfschifffahrtsgesellschaft",
