@@ -82,7 +82,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 20 words that stand earlier in the corpus."""
-    kept_words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace("kept_text", r"\s(?:\s+|(?<! ))", " "))
     return remove_repeated_spans(_texts(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )

@@ -5,13 +5,17 @@
    passages only the first goes on, as the others would add nothing to the graph and are repeats as a whole.
 2. The k-mers of these passages are the edges of the graph. An aggregation finds the repeated ones, and notes
    where the graph branches: where the occurrences of an edge differ in the word before or after it.
-3. A join of the edges with their successors compacts each nonbranching path into one row. The end of a passage
-   counts as a branch, so every occurrence of a path's first edge is an occurrence of the whole path.
+3. Neighbouring edges are glued into short pieces, and a join of the pieces with their successors compacts each
+   nonbranching path into one row. The end of a passage counts as a branch, so every occurrence of a path's first
+   edge is an occurrence of the whole path.
 4. Each occurrence is read back at its source coordinates. It is a repeat only if those very words also stand
    at earlier coordinates, so a collision of k-mer hashes never removes anything.
+
+Minimisers and k-mers are nearly as many as the words, so they are shuffled in packed buckets.
 """
 
 import functools
+import hashlib
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
+from chartmill.llm.buckets import Buckets, gather, records_of
 from chartmill.llm.columns import spare_name, whole_text
 from chartmill.llm.runtime import Fields, annotate, map_slices, store
-from chartmill.llm.words import Words, cut_texts, sequence_hashes
+from chartmill.llm.words import Words, cut_texts, sequence_hashes, utf8_bytes
 from chartmill.operators.joins import lookup
 
 # A site numbers an occurrence of a k-mer: the task that stored its passage, the passage, and its offset there.
@@ -30,6 +35,17 @@ _OFFSET_BITS = 12
 _PASSAGE_BITS = 28
 # Longer passages are stored in overlapping parts. The unused last offset keeps their sites apart.
 _PASSAGE_KMERS = 2**_OFFSET_BITS - 1
+# Edges whose sites differ only in so many bits meet in one bucket, and can be glued there.
+_PIECE_BITS = 8
+# An edge with more occurrences in one block would crowd its bucket.
+_CROWD = 32
+
+_SPAN = np.dtype([("doc", "i8"), ("variant", "i8"), ("start", "i4"), ("end", "i4")])
+_RUN = np.dtype([("minimiser", "i8"), *_SPAN.descr, ("repeated", "?")])
+_EDGE = np.dtype([("edge", "i8"), ("site", "i8"), ("merges", "?"), ("forks", "?")])
+_KMER = np.dtype([("before", "i8"), ("after", "i8"), *_EDGE.descr, ("repeated", "?")])
+_PROBE = np.dtype([("edge", "i8"), ("site", "i8"), ("is_path", "?"), ("crowded", "?")])
+_OCCURRENCE = np.dtype([("digest", "i8", 4), *_SPAN.descr, ("later", "?")])
 
 _COORDINATES = ("doc", "variant", "start")
 _LAST_ID = 2**63 - 1
@@ -79,16 +95,57 @@ def _cut_passages(k: int, docs: pa.Array, variants: pa.Array, texts: pa.Array, r
     }
 
 
-def _spans_by_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc", "variant").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often the key at each position occurs, and the first position of every distinct key."""
+    order = np.argsort(keys)
+    firsts = arrays.run_starts(keys[order])
+    sizes, counts = np.diff(firsts, append=len(keys)), np.empty(len(keys), np.int64)
+    counts[order] = np.repeat(sizes, sizes)
+    return counts, np.minimum.reduceat(order, firsts)
+
+
+def _by_minimiser(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One run of a block stands for each minimiser. The others are known to repeat, and can go to any bucket."""
+    counts, firsts = _tally(runs["minimiser"])
+    runs["repeated"] = counts > 1
+    keys = runs["doc"] ^ runs["variant"]
+    keys[firsts] = runs["minimiser"][firsts]
+    return runs, keys
+
+
+def _by_document(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return records_of(_SPAN, records), records["doc"] ^ records["variant"]
+
+
+def _repeated_by_document(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return _by_document(runs.compress(runs["repeated"] | (_tally(runs["minimiser"])[0] > 1)))
+
+
+def _joined_runs(runs: np.ndarray) -> Fields:
+    """The ``spans`` of each document: its runs, joined where one touches the next."""
+    order = np.lexsort([runs[name] for name in reversed(_COORDINATES)])
+    docs, variants, starts, ends = (runs[name][order] for name in _SPAN.names)
+    is_first = np.append(True, (docs[1:] != docs[:-1]) | (variants[1:] != variants[:-1]))
+    opening = np.flatnonzero(is_first | (starts > np.roll(ends, 1)))
+    bounds = np.append(np.flatnonzero(is_first[opening]), len(opening))
+    return {
+        "doc": docs[is_first],
+        "variant": variants[is_first],
+        "spans": arrays.struct_lists(bounds, start=starts[opening], end=np.maximum.reduceat(ends, opening)),
+    }
+
+
+def _spans_by_document(packed: DataFrame) -> DataFrame:
+    return gather(packed, _SPAN, _joined_runs, "doc bigint, variant bigint, spans array<struct<start: int, end: int>>")
 
 
 def _suspect_passages(texts: DataFrame, k: int) -> DataFrame:
     """Passages that hold every occurrence of every repeated k-mer, with their words joined by spaces."""
-    schema = "minimiser bigint, doc bigint, variant bigint, start int, end int"
-    runs = map_slices(texts, functools.partial(_minimiser_runs, k), schema)
-    repeated = store(runs.groupBy("minimiser").count().where("count > 1").select("minimiser"))
-    suspects = store(_spans_by_document(lookup(runs, repeated, ["minimiser"], "left_semi")))
+    buckets = Buckets.for_words(texts)
+    # The bucket of a run depends on its block, so a task that is run again must form the same blocks.
+    ordered = texts.sortWithinPartitions("doc", "variant")
+    runs = buckets.deal(ordered, functools.partial(_minimiser_runs, k), _RUN, _by_minimiser)
+    suspects = store(_spans_by_document(buckets.redeal(runs, _RUN, _repeated_by_document)))
     marked = lookup(texts, suspects, ["doc", "variant"], "inner")
     schema = "doc bigint, variant bigint, start int, end int, text string"
     return map_slices(marked, functools.partial(_cut_passages, k), schema)
@@ -117,17 +174,42 @@ def _kmers(k: int, passages: pa.Array, texts: pa.Array) -> Fields:
     }
 
 
+def _by_edge(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One record per edge: its least site, whether it is repeated, and whether paths merge into or fork after it."""
+    ordered = kmers.take(np.argsort(kmers["edge"]))
+    firsts = arrays.run_starts(ordered["edge"])
+    edges, sizes = ordered.take(firsts), np.diff(firsts, append=len(ordered))
+    edges["site"] = np.minimum.reduceat(ordered["site"], firsts)
+    edges["repeated"] |= sizes > 1
+    for branches, side in (("merges", "before"), ("forks", "after")):
+        differs = ordered[side] != np.repeat(edges[side], sizes)
+        edges[branches] = np.logical_or.reduceat(ordered[branches] | differs, firsts)
+    return edges, edges["edge"]
+
+
+def _repeated_by_site(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    edges, _ = _by_edge(kmers)
+    repeated = records_of(_EDGE, edges.compress(edges["repeated"]))
+    return repeated, repeated["site"] >> _PIECE_BITS
+
+
+def _pieces(edges: np.ndarray) -> Fields:
+    ordered = edges.take(np.argsort(edges["site"]))
+    breaks = (np.diff(ordered["site"]) > 1) | ordered["merges"][1:] | ordered["forks"][:-1]
+    firsts, lasts = np.flatnonzero(np.append(True, breaks)), np.flatnonzero(np.append(breaks, True))
+    heads = {name: ordered[name][firsts] for name in ("edge", "site", "merges")}
+    return heads | {"forks": ordered["forks"][lasts], "length": lasts - firsts + 1}
+
+
 def _repeated_edges(passages: DataFrame, k: int) -> DataFrame:
-    """The k-mers with several occurrences: their least ``site``, and whether paths merge into or fork after them."""
-    schema = "edge bigint, site bigint, before bigint, after bigint"
-    kmers = map_slices(passages.select("passage", "text"), functools.partial(_kmers, k), schema)
-    edges = kmers.groupBy("edge").agg(
-        F.min("site").alias("site"),
-        F.count("*").alias("occurrences"),
-        (F.min("before") < F.max("before")).alias("merges"),
-        (F.min("after") < F.max("after")).alias("forks"),
-    )
-    return edges.where("occurrences > 1").drop("occurrences")
+    """The k-mers with several occurrences, in unbranched pieces of ``length`` edges.
+
+    A piece has its first ``edge``, the least ``site`` of that, and whether paths merge into or fork after it.
+    """
+    buckets = Buckets.for_words(passages)
+    kmers = buckets.deal(passages.select("passage", "text"), functools.partial(_kmers, k), _KMER, _by_edge)
+    schema = "edge bigint, site bigint, length int, merges boolean, forks boolean"
+    return gather(buckets.redeal(kmers, _KMER, _repeated_by_site), _EDGE, _pieces, schema)
 
 
 def _nonbranching_paths(edges: DataFrame) -> DataFrame:
@@ -136,36 +218,93 @@ def _nonbranching_paths(edges: DataFrame) -> DataFrame:
     Edges that always follow each other have adjacent least sites. So one join finds all places where a path
     breaks, however long it is, and a path runs from one break to the next.
     """
-    arriving = edges.selectExpr("site + 1 AS site", "forks")
+    arriving = edges.selectExpr("site + length AS site", "forks")
     breaks = edges.drop("forks").join(arriving, "site", "full").where("coalesce(merges OR forks, true)")
     along_passage = Window.partitionBy(F.shiftright("site", _OFFSET_BITS)).orderBy("site")
     paths = breaks.select("edge", (F.lead("site").over(along_passage) - F.col("site")).cast("int").alias("edges"))
     return paths.where("edge IS NOT NULL")
 
 
-def _occurrences(paths: DataFrame, passages: DataFrame, k: int) -> DataFrame:
-    """Where each path stands in the documents, with a ``digest`` of the words that are found there."""
-    kmers = map_slices(passages.select("passage", "text"), functools.partial(_kmers, k), "edge bigint, site bigint")
+def _probes_by_edge(probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    probes["crowded"] = _tally(probes["edge"])[0] > _CROWD
+    return probes, np.where(probes["crowded"], probes["site"], probes["edge"])
+
+
+def _answered(probes: np.ndarray) -> Fields:
+    edges, is_path = np.ascontiguousarray(probes["edge"]), probes["is_path"]
+    opens_path = pc.is_in(edges, pa.array(edges[is_path])).to_numpy(zero_copy_only=False)
+    kept = (opens_path | probes["crowded"]) & ~is_path
+    return {"edge": edges[kept], "site": probes["site"][kept]}
+
+
+def _possible_starts(paths: DataFrame, passages: DataFrame, k: int, buckets: Buckets) -> DataFrame:
+    """The k-mers with which a path begins. Very frequent ones all pass, and are left to a join that can split them."""
+    kmers = buckets.deal(passages.select("passage", "text"), functools.partial(_kmers, k), _PROBE, _probes_by_edge)
+    firsts = buckets.deal(paths.select("edge"), lambda edges: {"edge": edges, "is_path": True}, _PROBE, _probes_by_edge)
+    return gather(kmers.union(firsts), _PROBE, _answered, "edge bigint, site bigint")
+
+
+def _read_back(docs: pa.Array, variants: pa.Array, origins: pa.Array, texts: pa.Array, places: pa.ListArray) -> Fields:
+    words, (flat, bounds) = Words.of(texts), arrays.flat_lists(places)
+    owners, skips = arrays.owners_of(bounds), flat.field("skip").to_numpy()
+    first = words.bounds[owners] + skips
+    beyond = np.minimum(first + flat.field("length").to_numpy(), words.bounds[owners + 1])
+    starts = origins.to_numpy()[owners] + skips
+    extents = zip(words.starts[first].tolist(), words.ends[beyond - 1].tolist(), strict=True)
+    digests = b"".join(hashlib.sha256(words.data[start:end]).digest() for start, end in extents)
+    return {
+        "doc": docs.take(owners),
+        "variant": variants.take(owners),
+        "start": starts,
+        "end": starts + beyond - first,
+        "digest": np.frombuffer(digests, _OCCURRENCE["digest"]),
+    }
+
+
+def _whole_passages(docs: pa.Array, variants: pa.Array, starts: pa.Array, ends: pa.Array, digests: pa.Array) -> Fields:
+    digest = np.frombuffer(utf8_bytes(digests)[0], _OCCURRENCE["digest"])
+    return {"doc": docs, "variant": variants, "start": starts, "end": ends, "digest": digest}
+
+
+def _is_later(found: np.ndarray) -> np.ndarray:
+    """Which occurrences have the digest of one at earlier coordinates."""
+    order = np.lexsort([*(found[name] for name in reversed(_COORDINATES)), found["digest"][:, 0]])
+    firsts = arrays.run_starts(found["digest"][order, 0])
+    earliest = np.empty_like(order)
+    earliest[order] = np.repeat(order[firsts], np.diff(firsts, append=len(order)))
+    sources = found.take(earliest)
+    elsewhere = np.any([found[name] != sources[name] for name in _COORDINATES], axis=0)
+    return elsewhere & (found["digest"] == sources["digest"]).all(axis=1)
+
+
+def _by_digest(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest occurrence in a block stands for its digest. The others are repeats, and can go to any bucket."""
+    found["later"] = _is_later(found)
+    return found, np.where(found["later"], found["doc"] ^ found["variant"], found["digest"][:, 0])
+
+
+def _later_by_document(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return _by_document(found.compress(found["later"] | _is_later(found)))
+
+
+def _occurrences(paths: DataFrame, passages: DataFrame, k: int, buckets: Buckets) -> DataFrame:
+    """Where each path stands in the documents, packed by a digest of the words that are found there."""
     place = F.expr(f"struct(int(site % {2**_OFFSET_BITS}) AS skip, edges + {k - 1} AS length)")
     places = (
-        lookup(kmers, paths, ["edge"], "inner")
+        lookup(_possible_starts(paths, passages, k, buckets), paths, ["edge"], "inner")
         .groupBy(F.shiftright("site", _OFFSET_BITS).alias("passage"))
         .agg(F.collect_list(place).alias("places"))
     )
-    opened = passages.join(places, "passage").withColumn("words", F.expr("split(text, ' ')"))
-    return opened.select("*", F.inline("places")).selectExpr(
-        "doc",
-        "variant",
-        "start + skip AS start",
-        "start + skip + length AS end",
-        "unhex(sha2(array_join(slice(words, skip + 1, length), ' '), 256)) AS digest",
-    )
+    opened = passages.join(places, "passage").sortWithinPartitions("passage").select(*_COORDINATES, "text", "places")
+    return buckets.deal(opened, _read_back, _OCCURRENCE, _by_digest)
 
 
-def _later_occurrences(occurrences: DataFrame) -> DataFrame:
-    coordinates = F.struct(*_COORDINATES)
-    sources = occurrences.groupBy("digest").agg(F.min(coordinates).alias("source"))
-    return lookup(occurrences, sources, ["digest"], "inner").where(coordinates > F.col("source"))
+def _later_occurrences(paths: DataFrame, passages: DataFrame, suspects: DataFrame, k: int) -> DataFrame:
+    """The ``spans`` of each document where a path or a whole passage stands that also stands earlier."""
+    buckets = Buckets.for_words(suspects)
+    whole = buckets.deal(suspects.select(*_SPAN.names, "digest"), _whole_passages, _OCCURRENCE, _by_digest)
+    found = _occurrences(paths, passages, k, buckets).union(whole)
+    return _spans_by_document(buckets.redeal(found, _OCCURRENCE, _later_by_document))
 
 
 def _remove(texts: pa.Array, spans: pa.ListArray) -> Fields:
@@ -204,9 +343,8 @@ def remove_repeated_spans(
     texts = docs.select(*_identity(doc_id, text), whole_text(text)).toDF("doc", "variant", "text")
     suspects = store(_suspect_passages(texts, window_words).withColumn("digest", F.unhex(F.sha2("text", 256))))
     passages = store(_first_copies(suspects))
-    paths = _nonbranching_paths(store(_repeated_edges(passages, window_words)))
-    occurrences = store(_occurrences(paths, passages, window_words)).unionByName(suspects.drop("text"))
-    repeats = store(_spans_by_document(_later_occurrences(occurrences)))
+    paths = store(_nonbranching_paths(store(_repeated_edges(passages, window_words))))
+    repeats = store(_later_occurrences(paths, passages, suspects, window_words))
 
     *keys, spans = spare_name(), spare_name(), spare_name()
     keyed = docs.withColumns(dict(zip(keys, _identity(doc_id, text), strict=True)))

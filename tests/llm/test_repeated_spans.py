@@ -1,14 +1,17 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chartmill.llm import repeated_spans
+from chartmill.llm.buckets import records_of
 from chartmill.llm.repeated_spans import remove_repeated_spans
+from chartmill.llm.runtime import store
 from chartmill.session import literal_rows
 from tests.llm.support import ODD_TEXTS, by_id, cut_out, documents, invented_words
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, settings, tuples
 
 
 def words_of(text):
@@ -75,3 +78,20 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     rows = [(None, "a b c"), (5, "a b"), (5, "a b"), (-1, "b c"), (8, "x y 1"), (8, "x y 2")]
     cleaned = remove_repeated_spans(literal_rows(spark, rows, "doc_id bigint, text string"), 2)
     assert_same_rows(cleaned.select("doc_id", "n_removed"), [(None, 3), (5, 0), (5, 0), (-1, 0), (8, 0), (8, 2)])
+
+
+def test_the_join_gets_a_long_repeat_in_few_pieces_and_makes_one_path_of_them(spark):
+    text = " ".join(f"w{n}" for n in range(4000))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        passages = literal_rows(spark, enumerate([text, text]), "passage bigint, text string")
+        pieces = store(repeated_spans._repeated_edges(passages, 20))
+    assert 1 < pieces.count() <= 16
+    assert tuples(repeated_spans._nonbranching_paths(pieces), "edges") == [(3981,)]
+
+
+def test_a_very_frequent_minimiser_or_edge_does_not_fill_one_bucket():
+    same, places = np.full(1000, -1), np.arange(1000)
+    runs, keys = repeated_spans._by_minimiser(records_of(repeated_spans._RUN, {"minimiser": same, "doc": places}))
+    assert runs["repeated"].all() and len(set(keys)) == 1000 and -1 in keys
+    probes, keys = repeated_spans._probes_by_edge(records_of(repeated_spans._PROBE, {"edge": same, "site": places}))
+    assert len(set(keys)) == len(repeated_spans._answered(probes)["site"]) == 1000
