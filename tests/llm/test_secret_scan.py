@@ -21,7 +21,7 @@ RULES = [
 
 def by_patterns(text):
     found = [
-        (match.start(1), kind, match.end(1))
+        (match.start(), kind, match.end())
         for kind, (pattern, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -39,6 +39,13 @@ def test_known_forms_are_found_where_plain_patterns_find_them(spark):
     assert {span["kind"] for spans in found for span in spans} == set(PATTERN_KINDS)
 
 
+def test_an_assignment_is_listed_from_its_keyword_on_and_only_its_value_is_redacted(spark):
+    text = f"🎵 my Api_Key': 'hunter22', token=short, secret = {'0f' * 12}"
+    [(spans, left)] = by_id(scan_secrets(documents(spark, [text])), "secrets", "redacted_text")
+    assert cut_out(text, spans) == ["Api_Key': 'hunter22", f"secret = {'0f' * 12}", "0f" * 12]
+    assert left == "🎵 my Api_Key': '[REDACTED]', token=short, secret = [REDACTED]"
+
+
 def test_random_keys_of_every_encoding_are_added(spark):
     rng = random.Random(1)
     keys = [
