@@ -1,5 +1,7 @@
 """Raw files that a snapshot keeps as table rows, and putting them back into folders for a replay."""
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,17 +41,37 @@ def restore_bronze_files(warehouse: Warehouse, landed_lines: DataFrame) -> None:
             files.move(spark, f"{staged}/resource={resource}", bronze_folder(warehouse, resource))
 
 
+def _file_directly(deliveries: DataFrame, root: str) -> DataFrame:
+    """Add each delivery's ``path`` under a mounted folder. The task that computes a path also writes that file."""
+
+    def write(path: str, content: bytes | None) -> str:
+        os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
+        # Not truncated first, so a second attempt, which writes the same bytes, cannot disturb a reader.
+        with open(os.open(f"{root}/{path}", os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+            file.write(content or b"")
+        return path
+
+    shelf = F.pmod(F.xxhash64("file_id"), F.lit(_SHELVES))
+    path = F.format_string("%d/%d_%x.csv", shelf, "file_id", F.xxhash64("content"))
+    written = F.udf(write, "string", useArrow=False).asNondeterministic()
+    return deliveries.withColumn("path", written(path, F.col("content").cast("binary")))
+
+
 def restore_chart_folder(deliveries: DataFrame, folder: str) -> None:
     """Write archived deliveries into a new folder, each as a file under its ``file_id``.
 
     A delivered name may come twice, or be one that no file system takes. So the true names are kept in a table
-    beside the files, where ``read_chart_folder`` finds them. It has the true sizes too, as the writer ends
-    every file with a line break.
+    beside the files, where ``read_chart_folder`` finds them. It has the true sizes too, as Spark's writer ends
+    every file with a line break. That writer needs a folder for each file and commits them one by one on the
+    driver, so it is used only for storage that is not mounted.
     """
     if files.exists(deliveries.sparkSession, str(folder)):
         raise FileExistsError(folder)
-    contents = deliveries.select(F.pmod("file_id", F.lit(_SHELVES)).alias("shelf"), "file_id", "content")
-    tasks = shuffle_partitions(deliveries.sparkSession)
-    contents.repartition(tasks, "file_id").write.partitionBy("shelf", "file_id").text(f"{folder}/{FILED_CONTENTS}")
-    names = deliveries.select("file_id", "file_name", "arrived_at", F.octet_length("content").alias("size"))
+    if root := files.mounted_path(deliveries.sparkSession, f"{folder}/{FILED_CONTENTS}"):
+        deliveries, paths = _file_directly(deliveries, root), ["path"]
+    else:
+        contents = deliveries.select(F.pmod("file_id", F.lit(_SHELVES)).alias("shelf"), "file_id", "content")
+        tasks, paths = shuffle_partitions(deliveries.sparkSession), []
+        contents.repartition(tasks, "file_id").write.partitionBy("shelf", "file_id").text(f"{folder}/{FILED_CONTENTS}")
+    names = deliveries.select("file_id", "file_name", "arrived_at", F.octet_length("content").alias("size"), *paths)
     names.write.parquet(f"{folder}/{FILED_NAMES}")

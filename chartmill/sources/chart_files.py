@@ -38,6 +38,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 # A filed folder has its deliveries under their numbers, and a table of their names.
 FILED_CONTENTS, FILED_NAMES = "filed_contents", "filed_names"
+_TASK_BYTES = 32 * 2**20
 
 
 def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str, recursive: bool) -> DataFrame:
@@ -67,10 +68,30 @@ def _passed_over(found: DataFrame, folder: str, recursive: bool) -> list[str]:
     return paths
 
 
+def _open_directly(names: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` of the file at each ``path`` under a mounted folder.
+
+    Nothing is listed, and a query that does not need the content opens no file.
+    """
+
+    def read(path: str) -> bytes:
+        with open(f"{root}/{path}", "rb") as file:
+            return file.read()
+
+    count, size = names.agg(F.count("*"), F.sum("size")).first()
+    tasks = max(min(count, names.sparkSession.sparkContext.defaultParallelism), (size or 0) // _TASK_BYTES + 1)
+    return names.repartition(tasks, "path").withColumn("content", F.udf(read, "binary", useArrow=False)("path"))
+
+
 def _read_filed(spark: SparkSession, folder: str) -> DataFrame:
-    found = _binary_files(spark.read, f"{folder}/{FILED_CONTENTS}", recursive=True)
-    file_id = F.regexp_extract("path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).cast("bigint").alias("file_id")
-    named = found.select(file_id, "content").join(spark.read.parquet(f"{folder}/{FILED_NAMES}"), "file_id")
+    names, contents = spark.read.parquet(f"{folder}/{FILED_NAMES}"), f"{folder}/{FILED_CONTENTS}"
+    if "path" in names.columns and (root := files.mounted_path(spark, contents)):
+        named = _open_directly(names, root)
+    else:
+        file_id = F.regexp_extract("path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).cast("bigint")
+        key, value = ("path", F.substring_index("path", "/", -2)) if "path" in names.columns else ("file_id", file_id)
+        found = _binary_files(spark.read, contents, recursive=True).select(value.alias(key), "content")
+        named = found.join(names, key, "right").withColumn("content", F.expr("if(size = 0, X'', content)"))
     return named.selectExpr("file_id", "file_name", "arrived_at", "string(substring(content, 1, size)) AS content")
 
 

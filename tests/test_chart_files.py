@@ -14,7 +14,7 @@ from chartmill.plans.chart_history import tracks_by_kind
 from chartmill.plans.silver import chart_lines
 from chartmill.schemas import CHART_COLUMNS
 from chartmill.sources.archive import restore_chart_folder
-from chartmill.sources.chart_files import CSV_COLUMNS, chart_records, classify_files, read_chart_folder
+from chartmill.sources.chart_files import CSV_COLUMNS, FILED_CONTENTS, chart_records, classify_files, read_chart_folder
 from chartmill.sources.warehouse import Warehouse
 from tests.support import Stopped, assert_same_rows, at, rows_of, stopping_at, table_files, tuples
 
@@ -94,6 +94,28 @@ def test_restored_folders_keep_repeated_and_awkward_names(spark, tmp_path):
         restore_chart_folder(archived, tmp_path / "in box")
 
 
+def test_a_restored_folder_has_one_plain_file_per_delivery_and_is_read_without_a_listing(spark, tmp_path):
+    contents = [f"rank\r\n{n}" for n in range(300)] + [""]
+    rows = ({"file_id": n, "file_name": JANUARY, "content": text} for n, text in enumerate(contents))
+    archived = rows_of(spark, "chart_files", *rows)
+    restore_chart_folder(archived, tmp_path / "box")
+    entries = list((tmp_path / "box" / FILED_CONTENTS).rglob("*"))
+    assert sorted(entry.read_bytes().decode() for entry in entries if entry.is_file()) == sorted(contents)
+    assert sum(entry.is_dir() for entry in entries) <= 64
+    read = read_chart_folder(spark, tmp_path / "box")
+    assert not any(FILED_CONTENTS in path for path in read.inputFiles())
+    assert_same_rows(read, archived)
+
+
+def test_folders_are_restored_and_read_on_storage_that_is_not_mounted(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.charts.link./store", tmp_path.as_uri())
+    archived = deliveries(spark, (1, JANUARY, "rank\n1"), (2, JANUARY, ""), (3, ".draft", "é\n"))
+    restore_chart_folder(archived, "viewfs://charts/store/remote")
+    restore_chart_folder(archived, tmp_path / "mounted")
+    for name in ("remote", "mounted"):
+        assert_same_rows(read_chart_folder(spark, f"viewfs://charts/store/{name}"), archived)
+
+
 def test_loading_a_folder_appends_again_unless_the_load_is_the_same(warehouse, tmp_path):
     for folder in (tmp_path / "missing", tmp_path):
         assert charts.load_chart_folder(warehouse, folder).row_count == 0
