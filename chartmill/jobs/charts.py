@@ -13,7 +13,7 @@ from chartmill.operators.joins import lookup
 from chartmill.plans.chart_history import distinct_lines
 from chartmill.plans.silver import chart_lines
 from chartmill.schemas import CHART_IDENTITY
-from chartmill.session import materialize
+from chartmill.session import in_small_tasks, materialize
 from chartmill.sources.chart_files import chart_kind, classify_files, read_chart_folder
 from chartmill.sources.staging import load_id_or_new
 from chartmill.sources.warehouse import Load, Warehouse
@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 REPAIRED_TABLE = "chart_entries_repaired"
 CURRENT_TABLE = "chart_entries_current"
 DELIVERY_LOG = "chart_deliveries"
+# Most lines are distinct, so a task of the repair holds nearly all that it reads.
+REPAIR_TASK_LINES = 500_000
 
 
 @dataclass(frozen=True)
@@ -117,5 +119,6 @@ def replace_redelivered(warehouse: Warehouse, deliveries: DataFrame, load_id: st
 
 def repair_chart_table(warehouse: Warehouse, charts: DataFrame) -> DataFrame:
     """Store each distinct line of a chart table with ``loaded_at`` once, and return the repaired table."""
-    warehouse.replace(REPAIRED_TABLE, distinct_lines(charts))
+    with in_small_tasks(charts, REPAIR_TASK_LINES):
+        warehouse.replace(REPAIRED_TABLE, distinct_lines(charts))
     return warehouse.read(REPAIRED_TABLE)
