@@ -7,6 +7,7 @@ to point at the offence (Viola et al., Multiple Instance Boosting for Object Det
 """
 
 import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from chartmill.llm import arrays, setsketch
 from chartmill.llm.columns import whole_text
 from chartmill.llm.near_duplicates import Resemblance
-from chartmill.llm.runtime import Fields, annotate, map_slices, store
+from chartmill.llm.runtime import Fields, annotate, in_tables, map_slices, release_memory, store
 from chartmill.llm.sampling import binary_labels, sample_of_each_label, texts_of
 from chartmill.llm.words import LOWER_ALPHANUMERIC, NOT_SPACE, Words, cut_texts, utf8_bytes
 from chartmill.session import literal_rows
@@ -34,6 +35,7 @@ _SURE_EVIDENCE = 9.0
 _START_BIAS, _LEAST_BIAS = -6.0, -12.0
 _STEPS = 300
 _BAGS_AT_ONCE = 512
+_RANKS_AT_ONCE = 2048
 
 
 def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -159,7 +161,8 @@ class _BagIndex:
         pairs = np.sort(cues.to_numpy().astype(np.int64) * len(sentences) + arrays.owners_of(sentence_bounds))
         cue, holders = np.divmod(pairs, max(len(sentences), 1))
         firsts, plain, toxic = arrays.run_starts(cue), bags["plain"].to_numpy(), bags["label"].to_numpy() == 1
-        return cls(cue[firsts], holders.astype(np.int32), np.append(firsts, len(cue)), bag_bounds, plain, toxic)
+        narrow = (values.astype(np.int32) for values in (cue[firsts], holders, np.append(firsts, len(cue))))
+        return cls(*narrow, bag_bounds, plain.copy(), toxic)
 
     def gradient(self, weights: np.ndarray, bias: float, learners: int, shown: np.ndarray | bool = True) -> np.ndarray:
         """The slopes of the labels' negative log-likelihood by the first ``learners`` weights, and last by the bias."""
@@ -177,21 +180,29 @@ class _BagIndex:
         by_total = clean / (clean + _WRONG_LABELS - self.toxic)
         by_logit = np.repeat(by_total, np.diff(self.bag_bounds)) * scores * shown
 
-        slopes, count = np.zeros(len(weights) + 1), np.searchsorted(self.cues, learners)
+        slopes, count = np.zeros(len(weights) + 1), np.searchsorted(self.cues, np.int32(learners))
         bounds = self.cue_bounds[: count + 1]
         slopes[self.cues[:count]] = arrays.list_sums(by_logit.take(self.holders[: bounds[-1]]), bounds)
         slopes[-1] = by_logit.sum() + by_total @ self.plain * -np.expm1(-base)
         return slopes
 
 
-def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def _by_rank(bags: DataFrame) -> Iterator[pa.RecordBatch]:
+    """Stored bags by label and rank. They are fetched a few at a time, so that only their index piles up."""
+    portion = F.floor(F.col("rank") / _RANKS_AT_ONCE)
+    for label, number in sorted(bags.select("label", portion).distinct().collect()):
+        yield from bags.where((F.col("label") == label) & (portion == number)).toArrow().sort_by("rank").to_batches()
+
+
+def _fit_noisy_or(bags: Iterator[pa.RecordBatch], evidence: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias that maximise the labels' likelihood under a lasso penalty, by Adam.
 
     An insult that never comes alone is not needed to explain any label. So every other step hides half of the
     sentences. Only the cues that are beyond doubt learn from these steps, as the others would take the blame for
     a hidden offence.
     """
-    parts = [_BagIndex.of(bags[start : start + _BAGS_AT_ONCE]) for start in range(0, len(bags), _BAGS_AT_ONCE)]
+    parts = list(map(_BagIndex.of, in_tables(bags, _BAGS_AT_ONCE)))
+    release_memory()
     lasso, is_sure = np.append(_lasso(penalty, evidence), 0), np.append(evidence >= _SURE_EVIDENCE, False)
     values, sure = np.append(np.zeros(len(evidence)), _START_BIAS), is_sure.sum()
     (mean, square), coin = np.zeros((2, len(values))), np.random.default_rng(0)
@@ -265,9 +276,9 @@ def train_toxicity(
     cues, evidence = _likely_cues(examples, penalty)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0), -np.inf)
-    ordered = examples.orderBy("label", "rank")
-    bags = annotate(ordered, functools.partial(_bags, cues), ["text"], "cued array<array<int>>, plain bigint")
-    weights, bias = _fit_noisy_or(bags.drop("text").toArrow(), evidence, penalty)
+    bags = annotate(examples, functools.partial(_bags, cues), ["text"], "cued array<array<int>>, plain bigint")
+    weights, bias = _fit_noisy_or(_by_rank(store(bags.drop("text"))), evidence, penalty)
+    release_memory()
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 

@@ -95,3 +95,22 @@ def test_near_copies_of_a_long_toxic_text_neither_hide_insults_nor_taint_its_oth
 def test_without_both_labels_nothing_is_rejected(spark, labels):
     docs = documents(spark, ["Kalo mi.", None])
     assert by_id(score_toxicity(docs, train_toxicity(docs, labels_of(spark, labels))), "score") == [0, 0]
+
+
+def test_the_sample_is_fetched_in_portions_that_do_not_change_the_model(spark, monkeypatch):
+    # The insult is made up for the test.
+    docs = documents(spark, [f"note {n} of w{n % 7}. " + ("you blorf" if n % 3 == 0 else "be well") for n in range(90)])
+    labels = docs.selectExpr("doc_id", "int(contains(text, 'blorf')) AS toxic")
+    whole, fetch, sizes = train_toxicity(docs, labels), type(docs).toArrow, []
+
+    def counted(rows):
+        table = fetch(rows)
+        if "cued" in rows.columns:
+            sizes.append(len(table))
+        return table
+
+    monkeypatch.setattr(type(docs), "toArrow", counted)
+    monkeypatch.setattr("chartmill.llm.toxicity._RANKS_AT_ONCE", 25, raising=False)
+    model = train_toxicity(docs, labels)
+    assert max(sizes) <= 25 and sum(sizes) == 90
+    assert len(model.cues) and model.bias == whole.bias and model.weights.tolist() == whole.weights.tolist()
