@@ -2,26 +2,36 @@
 
 A task packs a block of records, a structured array, into one row per hash bucket. Spark shuffles and sorts these
 rows, and the next task gets whole buckets as one array again.
+
+Blocks and buckets both grow in number with the corpus and the cluster, so a row for each pair of them would be
+quadratic. A block is therefore cut into a bounded number of rows. Where there are more buckets, a row holds a range of
+them, which is cut further after a shuffle.
 """
 
+import functools
 import itertools
+import math
 import operator
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
-from chartmill.llm.runtime import Fields, byte_slices, map_tasks
+from chartmill.llm.runtime import Fields, Kernel, byte_slices, map_tasks
 from chartmill.llm.words import cut_texts, utf8_bytes
 from chartmill.session import shuffle_partitions
 
 BLOCK_RECORDS = 2**18
 _BUCKET_TEXT_BYTES = 2 * 2**20
 _BUCKETS_PER_PARTITION = 4
+# A block may be cut into a row for so much of a task's text, within the two bounds.
+_ROW_TEXT_BYTES = 2**12
+_MIN_FAN_OUT, _MAX_FAN_OUT = 2**6, 2**12
 _PACKED = "bucket int, records binary"
 
 # Takes a block, and gives the records to pass on with a 64-bit key for each. Equal keys meet in one bucket.
@@ -66,28 +76,67 @@ def _by_bucket(packed: DataFrame) -> DataFrame:
     return packed.repartition("bucket").sortWithinPartitions("bucket")
 
 
-def gather(packed: DataFrame, dtype: np.dtype, kernel: Callable[[np.ndarray], Fields], schema: str) -> DataFrame:
-    """The rows that ``kernel`` makes of blocks of whole buckets."""
-    return map_tasks(_by_bucket(packed), lambda batches: map(kernel, _unpacked(batches, dtype)), schema)
+def _addressed(dtype: np.dtype) -> np.dtype:
+    return np.dtype([("bucket", "i4"), ("record", dtype)])
+
+
+def _rows(records: np.ndarray, labels: np.ndarray) -> Fields:
+    """One packed row for each distinct label."""
+    order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
+    firsts = arrays.run_starts(labels[order])
+    packed = cut_texts(records.take(order).view(np.uint8), np.append(firsts, len(order)) * records.itemsize)
+    return {"bucket": labels[order[firsts]].astype(np.int32), "records": packed.view(pa.large_binary())}
 
 
 @dataclass(frozen=True)
 class Buckets:
+    """``count`` buckets, shuffled over ``partitions`` tasks. One shuffle cuts a range into at most ``fan_out``."""
+
     count: int
+    partitions: int
+    fan_out: int
 
     @classmethod
     def for_words(cls, texts: DataFrame) -> "Buckets":
         """So many that a bucket stays small with a record for every word of the column ``text``."""
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        return cls(max(size // _BUCKET_TEXT_BYTES, _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession)))
+        partitions = shuffle_partitions(texts.sparkSession)
+        fan_out = min(max(size // partitions // _ROW_TEXT_BYTES, _MIN_FAN_OUT), _MAX_FAN_OUT)
+        return cls(max(size // _BUCKET_TEXT_BYTES, _BUCKETS_PER_PARTITION * partitions), partitions, fan_out)
+
+    @property
+    def _widths(self) -> list[int]:
+        """How many buckets share a row in each shuffle. In the last it is one."""
+        shuffles = next(number for number in itertools.count(1) if self.fan_out**number >= self.count)
+        ranges = next(number for number in itertools.count(1) if number**shuffles >= self.count)
+        return [ranges**later for later in reversed(range(shuffles))]
+
+    def _cut(self, records: np.ndarray, buckets: np.ndarray, width: int) -> Fields:
+        """One row for each range of ``width`` buckets.
+
+        Where ranges are fewer than tasks, each has several lanes. A task keeps to one, also when it is run again.
+        """
+        if width == 1:
+            return _rows(records, buckets)
+        lanes = math.ceil(self.partitions * width / self.count)
+        addressed = records_of(_addressed(records.dtype), {"bucket": buckets, "record": records})
+        return _rows(addressed, buckets // width * lanes + TaskContext.get().partitionId() % lanes)
 
     def _pack(self, blocks: Iterator[np.ndarray], keying: Keying) -> Iterator[Fields]:
+        width = self._widths[0]
         for records, keys in map(keying, blocks):
-            buckets = (arrays.mix(keys.astype(np.uint64)) % self.count).astype(np.min_scalar_type(self.count))
-            order = np.argsort(buckets, kind="stable")
-            firsts = arrays.run_starts(buckets[order])
-            packed = cut_texts(records.take(order).view(np.uint8), np.append(firsts, len(order)) * records.itemsize)
-            yield {"bucket": buckets[order[firsts]].astype(np.int32), "records": packed.view(pa.large_binary())}
+            yield self._cut(records, arrays.mix(keys.astype(np.uint64)) % self.count, width)
+
+    def _narrow(self, dtype: np.dtype, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
+        """Cut sorted rows into narrower ranges, block by block, so that no range has to fit into memory."""
+        parts = (np.frombuffer(utf8_bytes(batch["records"])[0], _addressed(dtype)) for batch in batches)
+        return (self._cut(block["record"], block["bucket"], width) for block in _blocks(parts))
+
+    def _delivered(self, packed: DataFrame, dtype: np.dtype) -> DataFrame:
+        """Rows of one bucket each, with all rows of a bucket in a run."""
+        for width in self._widths[1:]:
+            packed = map_tasks(_by_bucket(packed), functools.partial(self._narrow, dtype, width), _PACKED)
+        return _by_bucket(packed)
 
     def deal(self, rows: DataFrame, kernel: Callable[..., Fields], dtype: np.dtype, keying: Keying) -> DataFrame:
         """The records that ``kernel`` makes of slices of the columns of ``rows``, packed."""
@@ -100,4 +149,9 @@ class Buckets:
 
     def redeal(self, packed: DataFrame, dtype: np.dtype, keying: Keying) -> DataFrame:
         """What ``keying`` makes of blocks of whole buckets, packed under its new keys."""
-        return map_tasks(_by_bucket(packed), lambda batches: self._pack(_unpacked(batches, dtype), keying), _PACKED)
+        delivered = self._delivered(packed, dtype)
+        return map_tasks(delivered, lambda batches: self._pack(_unpacked(batches, dtype), keying), _PACKED)
+
+    def gather(self, packed: DataFrame, dtype: np.dtype, kernel: Kernel, schema: str) -> DataFrame:
+        """The rows that ``kernel`` makes of blocks of whole buckets."""
+        return map_tasks(self._delivered(packed, dtype), lambda batches: map(kernel, _unpacked(batches, dtype)), schema)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
-from chartmill.llm.buckets import Buckets, gather, records_of
+from chartmill.llm.buckets import Buckets, records_of
 from chartmill.llm.columns import spare_name, whole_text
 from chartmill.llm.runtime import Fields, annotate, map_slices, store
 from chartmill.llm.words import Words, cut_texts, sequence_hashes, utf8_bytes
@@ -135,8 +135,9 @@ def _joined_runs(runs: np.ndarray) -> Fields:
     }
 
 
-def _spans_by_document(packed: DataFrame) -> DataFrame:
-    return gather(packed, _SPAN, _joined_runs, "doc bigint, variant bigint, spans array<struct<start: int, end: int>>")
+def _spans_by_document(packed: DataFrame, buckets: Buckets) -> DataFrame:
+    schema = "doc bigint, variant bigint, spans array<struct<start: int, end: int>>"
+    return buckets.gather(packed, _SPAN, _joined_runs, schema)
 
 
 def _suspect_passages(texts: DataFrame, k: int) -> DataFrame:
@@ -145,7 +146,7 @@ def _suspect_passages(texts: DataFrame, k: int) -> DataFrame:
     # The bucket of a run depends on its block, so a task that is run again must form the same blocks.
     ordered = texts.sortWithinPartitions("doc", "variant")
     runs = buckets.deal(ordered, functools.partial(_minimiser_runs, k), _RUN, _by_minimiser)
-    suspects = store(_spans_by_document(buckets.redeal(runs, _RUN, _repeated_by_document)))
+    suspects = store(_spans_by_document(buckets.redeal(runs, _RUN, _repeated_by_document), buckets))
     marked = lookup(texts, suspects, ["doc", "variant"], "inner")
     schema = "doc bigint, variant bigint, start int, end int, text string"
     return map_slices(marked, functools.partial(_cut_passages, k), schema)
@@ -209,7 +210,7 @@ def _repeated_edges(passages: DataFrame, k: int) -> DataFrame:
     buckets = Buckets.for_words(passages)
     kmers = buckets.deal(passages.select("passage", "text"), functools.partial(_kmers, k), _KMER, _by_edge)
     schema = "edge bigint, site bigint, length int, merges boolean, forks boolean"
-    return gather(buckets.redeal(kmers, _KMER, _repeated_by_site), _EDGE, _pieces, schema)
+    return buckets.gather(buckets.redeal(kmers, _KMER, _repeated_by_site), _EDGE, _pieces, schema)
 
 
 def _nonbranching_paths(edges: DataFrame) -> DataFrame:
@@ -241,7 +242,7 @@ def _possible_starts(paths: DataFrame, passages: DataFrame, k: int, buckets: Buc
     """The k-mers with which a path begins. Very frequent ones all pass, and are left to a join that can split them."""
     kmers = buckets.deal(passages.select("passage", "text"), functools.partial(_kmers, k), _PROBE, _probes_by_edge)
     firsts = buckets.deal(paths.select("edge"), lambda edges: {"edge": edges, "is_path": True}, _PROBE, _probes_by_edge)
-    return gather(kmers.union(firsts), _PROBE, _answered, "edge bigint, site bigint")
+    return buckets.gather(kmers.union(firsts), _PROBE, _answered, "edge bigint, site bigint")
 
 
 def _read_back(docs: pa.Array, variants: pa.Array, origins: pa.Array, texts: pa.Array, places: pa.ListArray) -> Fields:
@@ -304,7 +305,7 @@ def _later_occurrences(paths: DataFrame, passages: DataFrame, suspects: DataFram
     buckets = Buckets.for_words(suspects)
     whole = buckets.deal(suspects.select(*_SPAN.names, "digest"), _whole_passages, _OCCURRENCE, _by_digest)
     found = _occurrences(paths, passages, k, buckets).union(whole)
-    return _spans_by_document(buckets.redeal(found, _OCCURRENCE, _later_by_document))
+    return _spans_by_document(buckets.redeal(found, _OCCURRENCE, _later_by_document), buckets)
 
 
 def _remove(texts: pa.Array, spans: pa.ListArray) -> Fields:
