@@ -68,6 +68,11 @@ def _passed_over(found: DataFrame, folder: str, recursive: bool) -> list[str]:
     return paths
 
 
+def _reading_tasks(names: DataFrame) -> int:
+    count, size = names.agg(F.count("*"), F.sum("size")).first()
+    return max(min(count, names.sparkSession.sparkContext.defaultParallelism), (size or 0) // _TASK_BYTES + 1)
+
+
 def _open_directly(names: DataFrame, root: str) -> DataFrame:
     """Add the ``content`` of the file at each ``path`` under a mounted folder.
 
@@ -78,9 +83,20 @@ def _open_directly(names: DataFrame, root: str) -> DataFrame:
         with open(f"{root}/{path}", "rb") as file:
             return file.read()
 
-    count, size = names.agg(F.count("*"), F.sum("size")).first()
-    tasks = max(min(count, names.sparkSession.sparkContext.defaultParallelism), (size or 0) // _TASK_BYTES + 1)
-    return names.repartition(tasks, "path").withColumn("content", F.udf(read, "binary", useArrow=False)("path"))
+    spread = names.repartition(_reading_tasks(names), "path")
+    return spread.withColumn("content", F.udf(read, "binary", useArrow=False)("path"))
+
+
+def _open_through_spark(names: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of each file. Tasks are sized by bytes, where Spark would start one for every few files."""
+    places = {
+        "path": F.substring_index("path", "/", -2),
+        "file_id": F.regexp_extract("path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).cast("bigint"),
+    }
+    key = next(column for column in places if column in names.columns)
+    found = _binary_files(names.sparkSession.read, folder, recursive=True).select(places[key].alias(key), "content")
+    named = found.coalesce(_reading_tasks(names)).join(names, key, "right")
+    return named.withColumn("content", F.expr("if(size = 0, X'', content)"))
 
 
 def _read_filed(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,10 +104,7 @@ def _read_filed(spark: SparkSession, folder: str) -> DataFrame:
     if "path" in names.columns and (root := files.mounted_path(spark, contents)):
         named = _open_directly(names, root)
     else:
-        file_id = F.regexp_extract("path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).cast("bigint")
-        key, value = ("path", F.substring_index("path", "/", -2)) if "path" in names.columns else ("file_id", file_id)
-        found = _binary_files(spark.read, contents, recursive=True).select(value.alias(key), "content")
-        named = found.join(names, key, "right").withColumn("content", F.expr("if(size = 0, X'', content)"))
+        named = _open_through_spark(names, contents)
     return named.selectExpr("file_id", "file_name", "arrived_at", "string(substring(content, 1, size)) AS content")
 
 
