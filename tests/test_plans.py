@@ -12,7 +12,7 @@ from chartmill.plans.stream_reports import StreamFilter
 from chartmill.plans.streams import track_streams
 from chartmill.queries import analysis, catalog, chart_loading, dashboard, extraction, harvest, table, views
 from chartmill.session import materialize
-from tests.support import data_dir, settings
+from tests.support import assert_same_rows, data_dir, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -68,6 +68,17 @@ def test_chart_lines_are_shuffled_once_for_both_catalog_and_running_total(spark,
     assert plan.count(" Exchange ") == 2
 
 
+def test_more_chart_lines_are_sorted_by_more_tasks_in_the_same_one_shuffle(spark, sample, monkeypatch):
+    charts, tracks = table(spark, sample, "chart_entries"), materialize(catalog(spark, sample)).hint("merge")
+    expected = track_streams(charts, tracks)
+    monkeypatch.setattr("chartmill.plans.streams.TASK_LINES", charts.count() // 20 + 1, raising=False)
+    rows = track_streams(charts, tracks)
+    plan = final_plan(rows)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, 20\)", plan) == ["track_id", "track_id"]
+    assert plan.count(" Exchange ") == 2
+    assert_same_rows(rows, expected)
+
+
 def test_a_hot_track_is_accumulated_by_many_tasks(spark, sample):
     charts = table(spark, sample, "chart_entries").withColumns({"track_id": F.lit(""), "country": F.lit("FR")})
     with settings(spark, {HOT_KEY_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
