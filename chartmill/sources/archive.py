@@ -1,13 +1,13 @@
 """Raw files that a snapshot keeps as table rows, and putting them back into folders for a replay."""
 
+import math
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill import files
 from chartmill.schemas import RESOURCES, UPLOAD_COLUMNS
-from chartmill.session import shuffle_partitions
 from chartmill.sources import staging
 from chartmill.sources.bronze import bronze_folder, by_upload_folder
 from chartmill.sources.chart_files import FILED_CONTENTS, FILED_NAMES
@@ -15,6 +15,7 @@ from chartmill.sources.warehouse import Warehouse
 
 _BRONZE_PATH = r"\Abronze/([^/]+)/year=([0-9]{1,18})/month=([0-9]{1,18})/day=([0-9]{1,18})/"
 _SHELVES = 64
+_SHELF_FILES = 5_000
 
 
 def archived_bronze_lines(landed_lines: DataFrame) -> DataFrame:
@@ -57,21 +58,32 @@ def _file_directly(deliveries: DataFrame, root: str) -> DataFrame:
     return deliveries.withColumn("path", written(path, F.col("content").cast("binary")))
 
 
+def _file_through_spark(deliveries: DataFrame, folder: str) -> DataFrame:
+    """Write a file for each delivery, and add its ``slot``: its shelf, and the number that the writer gives it there.
+
+    One task fills a whole shelf, so the commit moves a few folders and not every file.
+    """
+    shelves = max(_SHELVES, math.ceil(deliveries.count() / _SHELF_FILES))
+    keyed = deliveries.withColumns({"shelf": F.pmod(F.xxhash64("file_id"), shelves), "digest": F.xxhash64("content")})
+    order = ["file_id", "digest"]
+    shelved = keyed.repartitionById(shelves, F.col("shelf").cast("int")).sortWithinPartitions("shelf", *order)
+    shelved.select("shelf", "content").write.option("maxRecordsPerFile", 1).partitionBy("shelf").text(folder)
+    number = F.row_number().over(Window.partitionBy("shelf").orderBy(*order)) - 1
+    return keyed.withColumn("slot", F.format_string("%d/%03d", "shelf", number))
+
+
 def restore_chart_folder(deliveries: DataFrame, folder: str) -> None:
     """Write archived deliveries into a new folder, each as a file under its ``file_id``.
 
     A delivered name may come twice, or be one that no file system takes. So the true names are kept in a table
     beside the files, where ``read_chart_folder`` finds them. It has the true sizes too, as Spark's writer ends
-    every file with a line break. That writer needs a folder for each file and commits them one by one on the
-    driver, so it is used only for storage that is not mounted.
+    every file with a line break. That writer is slower, so it is used only for storage that is not mounted.
     """
     if files.exists(deliveries.sparkSession, str(folder)):
         raise FileExistsError(folder)
     if root := files.mounted_path(deliveries.sparkSession, f"{folder}/{FILED_CONTENTS}"):
-        deliveries, paths = _file_directly(deliveries, root), ["path"]
+        filed, place = _file_directly(deliveries, root), "path"
     else:
-        contents = deliveries.select(F.pmod("file_id", F.lit(_SHELVES)).alias("shelf"), "file_id", "content")
-        tasks, paths = shuffle_partitions(deliveries.sparkSession), []
-        contents.repartition(tasks, "file_id").write.partitionBy("shelf", "file_id").text(f"{folder}/{FILED_CONTENTS}")
-    names = deliveries.select("file_id", "file_name", "arrived_at", F.octet_length("content").alias("size"), *paths)
+        filed, place = _file_through_spark(deliveries, f"{folder}/{FILED_CONTENTS}"), "slot"
+    names = filed.select("file_id", "file_name", "arrived_at", F.octet_length("content").alias("size"), place)
     names.write.parquet(f"{folder}/{FILED_NAMES}")

@@ -91,6 +91,7 @@ def _open_through_spark(names: DataFrame, folder: str) -> DataFrame:
     """Add the ``content`` of each file. Tasks are sized by bytes, where Spark would start one for every few files."""
     places = {
         "path": F.substring_index("path", "/", -2),
+        "slot": F.regexp_replace(F.substring_index("path", "/", -2), r"\Ashelf=([0-9]+)/.*\.c([0-9]+)\..*", "$1/$2"),
         "file_id": F.regexp_extract("path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).cast("bigint"),
     }
     key = next(column for column in places if column in names.columns)

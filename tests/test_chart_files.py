@@ -116,6 +116,17 @@ def test_folders_are_restored_and_read_on_storage_that_is_not_mounted(spark, tmp
         assert_same_rows(read_chart_folder(spark, f"viewfs://charts/store/{name}"), archived)
 
 
+def test_many_deliveries_share_few_folders_on_storage_that_is_not_mounted(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shelves.link./store", tmp_path.as_uri())
+    rows = [{"file_id": n % 250, "file_name": f"{n}.csv", "content": f"rank\r\n{n % 290}"} for n in range(300)]
+    archived = rows_of(spark, "chart_files", *rows, rows[0])
+    restore_chart_folder(archived, "viewfs://shelves/store/box")
+    contents = tmp_path / "box" / FILED_CONTENTS
+    assert sum(entry.is_dir() for entry in contents.rglob("*")) <= 64
+    assert len(list(contents.rglob("part-*"))) == 301
+    assert_same_rows(read_chart_folder(spark, "viewfs://shelves/store/box"), archived)
+
+
 def test_loading_a_folder_appends_again_unless_the_load_is_the_same(warehouse, tmp_path):
     for folder in (tmp_path / "missing", tmp_path):
         assert charts.load_chart_folder(warehouse, folder).row_count == 0
